@@ -139,7 +139,7 @@ def type_lines(split: DataFrame) -> DataFrame:
     """The ok lines of dated files with the dashboard's columns, and a flag ``has_invalid_date``."""
     fields = split.schema["places"].dataType.names
     text = split.where("status = 'ok' and places.admitted_at is not null").selectExpr(
-        "*", *(f"nullif(element_at(field_values, places.{field}), '') as {field}" for field in fields)
+        "*", *(f"nullif(try_element_at(field_values, places.{field}), '') as {field}" for field in fields)
     )
     dates = {column: parsing.to_instant(column) for column in ("admitted_at", "discharge_date")}
     unreadable = [F.isnotnull(column) & parsed.isNull() for column, parsed in dates.items()]

@@ -9,29 +9,37 @@ from wardlight.operators.ordered import position, scan
 from wardlight.schema import TEST_OUTCOMES
 
 
-def _draw(rows: DataFrame, column: str, row_key: str, choices: Column, seed: int) -> Column:
-    """A number from 1 to ``choices`` where the column is null, empty or absent; null where it has a value."""
-    has_value = F.expr(f"coalesce({column} != '', false)") if column in rows.columns else F.lit(False)
-    return F.when(~has_value, F.pmod(F.xxhash64(F.lit(f"{seed}/{column}"), row_key), choices) + 1)
-
-
-def _fill(rows: DataFrame, column: str, flag: str, choice: Column) -> DataFrame:
-    value = F.coalesce(choice, column) if column in rows.columns else choice
-    return rows.withColumns({column: value, flag: choice.isNotNull()})
+def _draw(column: str, row_key: str, choices: Column | int, seed: int) -> Column:
+    """A number from 0 to below ``choices`` where the column is null or empty; null where it has a value."""
+    is_absent = F.expr(f"coalesce({column}, '') = ''")
+    return F.when(is_absent, F.pmod(F.xxhash64(F.lit(f"{seed}/{column}"), row_key), choices))
 
 
 def impute_categories(rows: DataFrame, insurer: DataFrame, row_key: str = "source_row", seed: int = 0) -> DataFrame:
     """Fill ``insurance_provider`` from the insurer table and ``medical_condition`` from the test outcomes.
 
-    Choices are uniform, and depend only on the seed and ``row_key``, so a retried task repeats them.
-    ``insurer_filled`` and ``condition_filled`` mark the fills. An empty insurer table fills nothing.
+    A column that the rows lack is filled throughout. Choices are uniform, and depend only on the seed and
+    ``row_key``, so a retried task repeats them. An empty insurer table fills nothing.
     """
+    lacking = [column for column in ("insurance_provider", "medical_condition") if column not in rows.columns]
     names = insurer.select("provider_name").distinct()
-    numbered = scan(names, [], ["provider_name"], {"draw": position()})
+    numbered = scan(names, [], ["provider_name"], {"place": position()})
     insurers = names.agg(F.nullifzero(F.count("*"))).scalar()
-    rows = rows.withColumn("draw", _draw(rows, "insurance_provider", row_key, insurers, seed))
-    rows = _fill(rows.join(numbered, "draw", "left"), "insurance_provider", "insurer_filled", F.col("provider_name"))
-
-    outcome = _draw(rows, "medical_condition", row_key, F.lit(len(TEST_OUTCOMES)), seed).cast("int")
-    rows = _fill(rows, "medical_condition", "condition_filled", F.element_at(F.lit(list(TEST_OUTCOMES)), outcome))
-    return rows.drop("draw", "provider_name")
+    draws = {
+        "insurer_draw": _draw("insurance_provider", row_key, insurers, seed),
+        "condition_draw": _draw("medical_condition", row_key, len(TEST_OUTCOMES), seed).cast("int"),
+    }
+    return (
+        rows.withColumns(dict.fromkeys(lacking, F.lit(None).cast("string")))
+        .withColumns(draws)
+        .join(numbered.selectExpr("place - 1 as insurer_draw", "provider_name as drawn_insurer"), "insurer_draw", "left")
+        .withColumns(
+            {
+                "insurance_provider": F.coalesce("drawn_insurer", "insurance_provider"),
+                "medical_condition": F.expr(f"coalesce(get(array{TEST_OUTCOMES}, condition_draw), medical_condition)"),
+                "insurer_filled": F.isnotnull("insurer_draw"),
+                "condition_filled": F.isnotnull("condition_draw"),
+            }
+        )
+        .drop(*draws, "drawn_insurer")
+    )

@@ -21,9 +21,9 @@ def display_type() -> Column:
     return F.expr("coalesce(admission_type, 'Standard')")
 
 
-def age_group() -> Column:
-    """The reporting band of ``age``, null for an unknown age."""
+def age_group(age: str = "age") -> Column:
+    """The reporting band of an age, null for an unknown one."""
     return F.expr(
-        "case when age < 18 then '0-17' when age < 35 then '18-34' when age < 50 then '35-49'"
-        " when age < 65 then '50-64' when age >= 65 then '65+' end"
+        f"case when {age} < 18 then '0-17' when {age} < 35 then '18-34' when {age} < 50 then '35-49'"
+        f" when {age} < 65 then '50-64' when {age} >= 65 then '65+' end"
     )

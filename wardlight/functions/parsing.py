@@ -53,8 +53,8 @@ def to_bill(text: str) -> Column:
 
 def to_instant(text: str) -> Column:
     """A valid ``yyyy-MM-dd``, optionally followed by a space or ``T`` and ``HH:mm:ss``, taken as UTC."""
-    since_epoch = f"try_cast({text} as timestamp_ntz) - timestamp_ntz'1970-01-01'"
-    return _guarded(text, _DATE, f"timestamp_seconds(bigint({since_epoch}))")
+    in_utc = f"concat(trim({text}), if(contains({text}, ':'), 'Z', ' 00:00:00Z'))"
+    return _guarded(text, _DATE, f"try_cast({in_utc} as timestamp)")
 
 
 def strip(text: str | Column) -> Column:

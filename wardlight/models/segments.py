@@ -40,7 +40,7 @@ def segment_patients(admission: DataFrame, patient: DataFrame, segments: int = 6
         .agg(F.array([F.avg(axis) for axis in point]).alias("mean"), F.count("*").alias("weight"))
         .orderBy("cell")
     ).withColumn("features", array_to_vector("mean"))
-    if cells.isEmpty():
+    if cells.count() < 2:
         return profiles.withColumn("segment", F.lit(1))
     starts = [KMeans(k=segments, weightCol="weight", seed=seed, maxIter=50, tol=0.01) for seed in range(_STARTS)]
     models = run_together(admission.sparkSession, [partial(start.fit, cells) for start in starts])

@@ -2,13 +2,15 @@
 
 from wardlight.functions.expected_sql import TIMELINES, WHITE_SPACE
 
+# One edit cannot change both the first and the last four characters of a name, unless the name is short.
 PERSONS = f"""
 WITH RECURSIVE folded AS (
     SELECT * REPLACE (trim(regexp_replace(lower(nfc_normalize(name)), '{WHITE_SPACE}+', ' ', 'g'), ' ') AS name)
     FROM patient),
+blocked AS (SELECT *, unnest([name[:4], name[-4:], if(length(name) <= 8, '', NULL)]) AS block FROM folded),
 links AS (
     SELECT x.patient_id AS a, y.patient_id AS b
-    FROM folded x JOIN folded y USING (gender, blood_type)
+    FROM blocked x JOIN blocked y USING (block, gender, blood_type)
     WHERE abs(x.age::BIGINT - y.age) <= 1 AND length(x.name) - length(y.name) IN (0, 1)
       AND list_bool_or([x.name[:i] = y.name[:i] AND x.name[i + 2:] = y.name[i + 2 - length(x.name) + length(y.name):]
                         FOR i IN generate_series(0, length(x.name))])),

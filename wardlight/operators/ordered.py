@@ -22,6 +22,7 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 SLICE_ROWS_SETTING = "spark.wardlight.sliceRows"
 _DEFAULT_SLICE_ROWS = 16_384
@@ -137,7 +138,7 @@ def scan(
             rows = _scan_slices(rows, keys, order, measures, sliced_by)
         return rows
     cuts = _find_cuts(rows, keys, order)
-    rows = rows.withColumn(_SLICE, _slice_number(rows, keys, order, cuts))
+    rows = _number_slices(rows, keys, order, cuts, _SLICE)
     if cuts:
         return scan(rows, keys, order, *steps, sliced_by=_SLICE).drop(_SLICE)
     window = Window.partitionBy(*keys, _SLICE).orderBy(*order)
@@ -151,7 +152,7 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
 
     The numbers stay valid for any subset of the rows, and when they are stored.
     """
-    return rows.withColumn(name, _slice_number(rows, keys, order, _find_cuts(rows, keys, order)))
+    return _number_slices(rows, keys, order, _find_cuts(rows, keys, order), name)
 
 
 def _group_hash(keys: Sequence[str]) -> Column:
@@ -182,21 +183,22 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> li
     ]
 
 
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[dict]) -> Column:
-    """One more than the number of cuts up to the row, by binary search; 0 in groups without a cut."""
+def _number_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[dict], name: str
+) -> DataFrame:
+    """Add one more than the number of cuts up to each row, or 0 in a group without a cut."""
     if keys and not cuts:
-        return F.lit(0)
-    point = _point(keys, order)
-    cut_array = F.from_json(F.lit(json.dumps(cuts)), rows.select(F.array(point)).schema[0].dataType)
-    strides = F.lit([2**power for power in range(len(cuts).bit_length(), -1, -1)])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cut_array, passed + stride - 1) <= point, passed + stride).otherwise(passed)
-
-    number = F.aggregate(strides, F.lit(0), advance) + 1
-    if not keys:
-        return number
-    return F.when(_group_hash(keys).isin({cut["_group"] for cut in cuts}), number).otherwise(0)
+        return rows.withColumn(name, F.lit(0))
+    is_cut = _group_hash(keys).isin({cut["_group"] for cut in cuts}) if keys else F.lit(True)
+    search = rows.withColumns({"_point": _point(keys, order), "_branch": F.when(is_cut, 0)})
+    point_array = ArrayType(search.schema["_point"].dataType)
+    # A binary search, one projection per level of the tree, which keeps it in generated code.
+    for level in reversed(range(len(cuts).bit_length())):
+        pivots = F.from_json(F.lit(json.dumps(cuts[2**level - 1 :: 2 ** (level + 1)])), point_array)
+        goes_right = F.when(F.get(pivots, "_branch") <= F.col("_point"), 1).otherwise(0)
+        search = search.withColumn("_branch", F.expr("2 * _branch") + goes_right)
+    # Exploding a single value keeps filters on it from being pushed into, and multiplying, those levels.
+    return search.selectExpr("*", f"explode(array(coalesce(_branch + 1, 0))) as {name}").drop("_point", "_branch")
 
 
 def _scan_slices(

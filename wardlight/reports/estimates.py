@@ -73,6 +73,8 @@ def frequent_cases(admission: DataFrame, share: float = 0.001) -> DataFrame:
         )
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(pair, {counters}) as sketch"), F.count("*").alias("admissions"))
+        # Grouping gives no row for an empty table, where combining no sketches would fail.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {counters}) as sketch"),
             F.sum("admissions").alias("total_admissions"),

@@ -11,6 +11,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
 }
@@ -41,4 +42,5 @@ def read_text(spark: SparkSession, paths: Sequence[str], multiline: bool = True)
 
     Pass ``multiline=False`` if no field holds a line break: Spark can then split large files.
     """
-    return spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(list(paths))
+    header = spark.read.options(**_DIALECT).csv(list(paths)).schema
+    return spark.read.schema(header).options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(list(paths))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -30,6 +31,11 @@ def describe(spark: SparkSession, path: str) -> FileInfo:
     return FileInfo(path, status.getLen(), status.getModificationTime())
 
 
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = _locate(spark, pattern)

@@ -40,6 +40,10 @@ class _Entry:
     folders: list[str]
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.removeprefix("write=v").partition("-")[0])
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
@@ -74,15 +78,19 @@ class Store:
         return draft.publish()
 
     def unused_folders(self, oldest_version: int) -> list[str]:
-        """Writes that no version from ``oldest_version`` on reads, for a retention job to remove."""
+        """Writes that no version from ``oldest_version`` on reads, for a retention job to remove.
+
+        Writes for the next version are not listed, as a running job may still publish them.
+        """
+        latest = self.latest_version()
         used = {
-            f"{name}/{folder.partition('/')[0]}"
-            for snapshot in map(self.snapshot, range(oldest_version, self.latest_version() + 1))
+            folder.partition("/")[0]
+            for snapshot in map(self.snapshot, range(min(oldest_version, latest), latest + 1))
             for name in snapshot
             for folder in snapshot.folders(name)
         }
-        written = files.matching(self.spark, f"{self.root}/*/write=*")
-        return [path for path in written if "/".join(path.split("/")[-2:]) not in used]
+        written = {path.rpartition("/")[2]: path for path in files.matching(self.spark, f"{self.root}/*/write=v*")}
+        return [path for folder, path in written.items() if folder not in used and _version_of(folder) <= latest]
 
 
 class Snapshot(Mapping[str, DataFrame]):

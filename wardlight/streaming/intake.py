@@ -10,6 +10,7 @@ from wardlight.functions.dates import utc_month
 from wardlight.ingest import cleaning, load
 from wardlight.ingest.deliveries import read_delivery
 from wardlight.schema import ADMISSION, RAW_FIELDS
+from wardlight.sources.files import as_pattern
 from wardlight.sources.scratch import materialize
 from wardlight.sources.store import Draft
 from wardlight.streaming.runner import ANY_FILE_AGE, MONTH, Sink
@@ -42,7 +43,7 @@ def ingest_csv_files(folder: str, sink: Sink, max_batch_files: int = 1000) -> St
     )
 
     def load_files(draft: Draft, batch: DataFrame) -> None:
-        if paths := [row.path for row in batch.collect()]:
+        if paths := [as_pattern(row.path) for row in batch.collect()]:
             _load_batch(draft, read_delivery(spark, *paths))
 
     return sink.start("ingest_csv_files", names, load_files)

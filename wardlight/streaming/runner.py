@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.schema import TABLES
+from wardlight.sources import files
 from wardlight.sources.scratch import temporary_tables
 from wardlight.sources.store import Draft, Store
 
@@ -42,7 +43,9 @@ class Sink:
         A batch's tables are published together with its number, so a batch that Spark replays after a stop
         is recognized. The stream's checkpoint lies in the store, and the two must be kept together.
         """
-        note = f"stream:{name}"
+        note, checkpoint = f"stream:{name}", f"{self.store.root}/_streams/{name}"
+        if note in self.store.snapshot().notes and not files.exists(self.store.spark, checkpoint):
+            raise RuntimeError(f"Stream {name} has published before, but its checkpoint is gone")
 
         def publish_batch(batch: DataFrame, batch_id: int) -> None:
             draft = self.store.draft()
@@ -62,7 +65,7 @@ class Sink:
         return (
             stream.writeStream.foreachBatch(publish_batch)
             .outputMode(output_mode)
-            .option("checkpointLocation", f"{self.store.root}/_streams/{name}")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )
