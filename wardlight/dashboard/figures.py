@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.dates import stay_days, utc_day, weekday_name
 from wardlight.functions.money import total
+from wardlight.operators.combine import fresh_key
 from wardlight.operators.ordered import group_sum, position, scan
 from wardlight.sources.scratch import materialize
 
@@ -54,7 +55,7 @@ def headline_figures(rows: DataFrame, *groups: str) -> DataFrame:
     )
     stay = stay_days() if "discharge_date" in rows.columns else F.lit(0)
     # Two distinct counts triple their input, so it is first reduced to pairs of doctor and hospital.
-    pairs = rows.groupBy(*groups, doctor, hospital).agg(
+    pairs = rows.groupBy(*groups, fresh_key(doctor, hospital)).agg(
         _revenue().alias("revenue"),
         F.sum("records").alias("admissions"),
         F.sum(stay * F.col("records")).alias("days"),
@@ -63,8 +64,8 @@ def headline_figures(rows: DataFrame, *groups: str) -> DataFrame:
     return pairs.groupBy(*groups).agg(
         total("revenue").alias("total_revenue"),
         F.coalesce(F.sum("admissions"), F.lit(0)).alias("admissions"),
-        F.count_distinct(doctor).alias("doctors"),
-        F.count_distinct(hospital).alias("hospitals"),
+        F.count_distinct(f"key.{doctor}").alias("doctors"),
+        F.count_distinct(f"key.{hospital}").alias("hospitals"),
         F.expr("sum(days) / sum(discharged) as avg_stay_days"),
     )
 

@@ -117,31 +117,38 @@ def _tally(assessed: DataFrame, delivery: str | None) -> LoadReport:
 def add_records(draft: Draft, assessed: DataFrame, delivery: str) -> dict[str, int]:
     """Add assessed, materialized records to a draft's tables. Returns the number of new rows per table."""
     spark, records = draft.spark, cleaning.accepted(assessed)
-    parents = run_together(spark, [partial(_add_parents, draft, records, parent) for parent in PARENT_TABLES])
+    named, new_parents = zip(*run_together(spark, [partial(_add_parents, draft, records, p) for p in PARENT_TABLES]))
+    keyed = materialize(
+        normalize.attach_ids(_number_records(draft, records), dict(zip(PARENT_TABLES, named))).select(
+            *ADMISSION.columns, "test_result_id", "test_result", "source_row"
+        )
+    )
+    label = F.lit(delivery).alias("delivery")
+    admissions, results, _, _ = run_together(
+        spark,
+        [
+            partial(append_rows, draft, ADMISSION, keyed),
+            partial(append_rows, draft, TEST_RESULT, keyed.dropna(subset="test_result")),
+            partial(draft.append, LINEAGE, keyed.select(label, "source_row", "admission_id", "test_result_id")),
+            partial(draft.append, QUARANTINE, cleaning.rejected(assessed).select("*", label)),
+        ],
+    )
+    counts = run_together(spark, [rows.count for rows in (*new_parents, admissions, results)])
+    return {table.name: count for table, count in zip(STORED_TABLES, counts)}
+
+
+def _number_records(draft: Draft, records: DataFrame) -> DataFrame:
+    """Give accepted records, in file order, the admission and test result ids that follow the stored ones."""
 
     def next_ids(table: Table) -> Column:
         return F.col("place") + (normalize.highest_id(draft[table.name], table) if table.name in draft else 0)
 
-    numbered = scan(records, ["status"], ["source_row"], {"place": position()}).withColumns(
+    return scan(records, ["status"], ["source_row"], {"place": position()}).withColumns(
         {
             "admission_id": next_ids(ADMISSION),
             "test_result_id": F.when(F.isnotnull("test_result"), next_ids(TEST_RESULT)),
         }
     )
-    lineage = numbered.select(F.lit(delivery).alias("delivery"), "source_row", "admission_id", "test_result_id")
-    lookups = {parent: named for parent, (named, _) in zip(PARENT_TABLES, parents)}
-    admissions, results, *_ = run_together(
-        spark,
-        [
-            partial(append_rows, draft, ADMISSION, normalize.attach_ids(numbered, lookups)),
-            partial(append_rows, draft, TEST_RESULT, numbered.where(F.isnotnull("test_result"))),
-            partial(draft.append, LINEAGE, lineage),
-            partial(draft.append, QUARANTINE, cleaning.rejected(assessed).withColumn("delivery", F.lit(delivery))),
-        ],
-    )
-    added = [*(new for _, new in parents), admissions, results]
-    counts = run_together(spark, [rows.count for rows in added])
-    return {table.name: count for table, count in zip(STORED_TABLES, counts)}
 
 
 def _add_parents(draft: Draft, records: DataFrame, parent: Table) -> tuple[DataFrame, DataFrame]:

@@ -63,7 +63,8 @@ def match_parents(records: DataFrame, parent: Table, stored: DataFrame) -> tuple
     If several stored rows match, the lowest id wins. New ids continue after the highest stored one.
     """
     seen = first_seen(records, parent)
-    matching = _lowest_ids(stored.join(seen, parent.attributes, "semi"), parent)
+    # If the delivery is small enough to broadcast, Spark applies this semi-join before it shuffles the table.
+    matching = _lowest_ids(stored, parent).join(seen, parent.attributes, "semi")
     matched = materialize(seen.join(matching, parent.attributes, "left"))
     known = matched.where(F.isnotnull(parent.key)).select(parent.columns)
     return known, number_parents(matched.where(F.isnull(parent.key)), parent, highest_id(stored, parent))

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.money import total
-from wardlight.session import run_together
 from wardlight.sources.scratch import materialize
 
 _COORDINATES = ("double(age)", "log1p(admissions)", "log1p(greatest(total_billing, 0))")
@@ -18,11 +15,8 @@ _COORDINATES = ("double(age)", "log1p(admissions)", "log1p(greatest(total_billin
 # The side of a grid cell, in standard deviations.
 _CELL_SIZE = 0.1
 
-# k-means can end in a poor local optimum, so the best of several starts is kept.
-_STARTS = 3
-
 
-def segment_patients(admission: DataFrame, patient: DataFrame, segments: int = 6) -> DataFrame:
+def segment_patients(admission: DataFrame, patient: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
     """Each listed patient who has an admission, with a ``segment`` from 1 to ``segments``.
 
     The centres are fitted on the weighted cells of a fine grid, whose number does not grow with the
@@ -42,10 +36,8 @@ def segment_patients(admission: DataFrame, patient: DataFrame, segments: int = 6
     ).withColumn("features", array_to_vector("mean"))
     if cells.count() < 2:
         return profiles.withColumn("segment", F.lit(1))
-    starts = [KMeans(k=segments, weightCol="weight", seed=seed, maxIter=50, tol=0.01) for seed in range(_STARTS)]
-    models = run_together(admission.sparkSession, [partial(start.fit, cells) for start in starts])
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    placed = best.transform(profiles.withColumn("features", array_to_vector(F.array(point))))
+    model = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=50, tol=0.01).fit(cells)
+    placed = model.transform(profiles.withColumn("features", array_to_vector(F.array(point))))
     return placed.selectExpr(*profiles.columns, "prediction + 1 as segment")
 
 

@@ -17,13 +17,10 @@ from wardlight.sources.scratch import materialize
 _WEIGHT_PER_PATIENT = 1_000_000
 
 
-def _listed_stays(admission: DataFrame, patient: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    return with_timeline_slices(admission).join(parent, key, "semi").join(patient, "patient_id", "semi")
-
-
 def _move_counts(admission: DataFrame, patient: DataFrame, hospital: DataFrame) -> DataFrame:
     return (
-        hospital_moves(_listed_stays(admission, patient, hospital, "hospital_id"))
+        hospital_moves(with_timeline_slices(admission).join(hospital, "hospital_id", "semi"))
+        .join(patient, "patient_id", "semi")
         .groupBy(F.col("from_hospital_id").alias("a"), F.col("to_hospital_id").alias("b"))
         .agg(F.count("*").alias("weight"))
     )
@@ -66,8 +63,9 @@ def handovers(admission: DataFrame, patient: DataFrame, doctor: DataFrame) -> Da
     """
     measures = {"previous_doctor_id": previous("doctor_id"), "stays": group_sum(F.lit(1))}
     return (
-        along_timeline(_listed_stays(admission, patient, doctor, "doctor_id"), measures)
+        along_timeline(with_timeline_slices(admission).join(doctor, "doctor_id", "semi"), measures)
         .where("previous_doctor_id != doctor_id")
+        .join(patient, "patient_id", "semi")
         .selectExpr("previous_doctor_id as a", "doctor_id as b", f"ceil({_WEIGHT_PER_PATIENT} / stays) as weight")
     )
 

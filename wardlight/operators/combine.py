@@ -1,13 +1,23 @@
-"""Stacking DataFrames."""
+"""Stacking and regrouping DataFrames."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
+def fresh_key(*columns: str) -> Column:
+    """The columns as one grouping key named ``key``, for an aggregate that follows a join on one of them.
+
+    Grouped by the plain columns, the aggregate would reuse the join's partitions, and by default Spark then
+    leaves a hot join key in one task. With this key it splits the hot key and shuffles the partial sums.
+    """
+    return F.struct(*columns).alias("key")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.operators.combine import union_all
+from wardlight.operators.combine import fresh_key, union_all
 from wardlight.operators.components import relabel
 from wardlight.sources.scratch import materialize
 
@@ -60,6 +60,7 @@ def _sweep(arcs: DataFrame, members: DataFrame, total_degree: int, seed: int, do
         .join(volumes, "community")
         .join(members.withColumnRenamed("community", "current"), "node")
         .where(f"xxhash64({seed}, community) {direction} xxhash64({seed}, current)")
-        .groupBy("node", "degree")
+        .groupBy(fresh_key("node", "degree"))
         .agg(F.expr(f"max_by(community, struct({gain}, community = current, community)) as community"))
+        .select("key.*", "community")
     )

@@ -130,20 +130,16 @@ def scan(
     one shuffle. Empty ``keys`` make the whole input one group. The ``order`` columns must not be null
     and together should tell a group's rows apart.
 
-    ``rows`` is read more than once, so materialize it if it is expensive. If it has a column from
-    ``with_slices`` for the same keys and order, name that in ``sliced_by`` and no sample is taken.
+    ``rows`` is read more than once, so materialize it if it is expensive. Do the same after a join on
+    ``keys``, or the window would inherit the join's partitions, each with whole groups. If ``rows`` has a
+    column from ``with_slices`` for the same keys and order, name it in ``sliced_by`` and no sample is taken.
     """
-    if sliced_by:
-        for measures in steps:
-            rows = _scan_slices(rows, keys, order, measures, sliced_by)
-        return rows
-    cuts = _find_cuts(rows, keys, order)
-    rows = _number_slices(rows, keys, order, cuts, _SLICE)
-    if cuts:
-        return scan(rows, keys, order, *steps, sliced_by=_SLICE).drop(_SLICE)
-    window = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+    cuts = None if sliced_by else _find_cuts(rows, keys, order)
+    if not sliced_by:
+        rows = _number_slices(rows, keys, order, cuts, _SLICE)
+    scan_step = _scan_across_slices if sliced_by or cuts else _scan_within_slices
     for measures in steps:
-        rows = rows.withColumns({name: measure.within_slice(window) for name, measure in measures.items()})
+        rows = scan_step(rows, keys, order, measures, sliced_by or _SLICE)
     return rows.drop(_SLICE)
 
 
@@ -201,27 +197,31 @@ def _number_slices(
     return search.selectExpr("*", f"explode(array(coalesce(_branch + 1, 0))) as {name}").drop("_point", "_branch")
 
 
-def _scan_slices(
+def _scan_within_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure], slices: str
 ) -> DataFrame:
+    window = Window.partitionBy(*keys, slices).orderBy(*order)
+    return rows.withColumns({name: measure.within_slice(window) for name, measure in measures.items()})
+
+
+def _scan_across_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure], slices: str
+) -> DataFrame:
+    slice_key = [*keys, slices]
     summaries = (
-        rows.where(F.col(slices) > 0)
-        .groupBy(*keys, slices)
+        rows.where(f"{slices} > 0")
+        .groupBy(slice_key)
         .agg(*(measure.summarize_slice(F.struct(*order)).alias(name) for name, measure in measures.items()))
     )
     # One row per slice of a large group, so the cuts bound both this window and the broadcast below.
     across = Window.partitionBy(*keys).orderBy(slices)
-    carried = summaries.select(
-        *(F.col(column).alias(f"_carried_{column}") for column in (*keys, slices)),
-        *(measure.across_slices(name, across).alias(f"_carried_{name}") for name, measure in measures.items()),
-    )
-    within = Window.partitionBy(*keys, slices).orderBy(*order)
-    same_slice = [F.col(column).eqNullSafe(F.col(f"_carried_{column}")) for column in (*keys, slices)]
+    carried = summaries.withColumns({name: measure.across_slices(name, across) for name, measure in measures.items()})
+    carried = carried.toDF(*(f"_carried_{column}" for column in carried.columns))
+    same_slice = F.expr(" and ".join(f"{column} <=> _carried_{column}" for column in slice_key))
+    corrected = {name: measure.combine(F.col(name), F.col(f"_carried_{name}")) for name, measure in measures.items()}
     return (
-        rows.withColumns({name: measure.within_slice(within) for name, measure in measures.items()})
+        _scan_within_slices(rows, keys, order, measures, slices)
         .join(F.broadcast(carried), same_slice, "left")
-        .withColumns(
-            {name: measure.combine(F.col(name), F.col(f"_carried_{name}")) for name, measure in measures.items()}
-        )
+        .withColumns(corrected)
         .drop(*carried.columns)
     )

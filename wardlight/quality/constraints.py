@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.operators.combine import union_all
+from wardlight.operators.combine import fresh_key, union_all
 from wardlight.quality.integrity import without_parent
 from wardlight.schema import ADMISSION, PARENT_TABLES, STORED_TABLES, VALUE_CHECKS
 from wardlight.sources.tables import Tables
@@ -27,7 +27,7 @@ def run_tests(model: str, rows: DataFrame, unique: str, row_tests: RowTests) ->
 
     ``failures`` counts failing rows, or for uniqueness the non-null values that occur more than once.
     """
-    per_value = rows.groupBy(unique).agg(
+    per_value = rows.groupBy(fresh_key(unique)).agg(
         F.count(unique).alias("copies"),
         *(F.expr(f"count_if({fails}) as failures_{index}") for index, fails in enumerate(row_tests.values())),
     )

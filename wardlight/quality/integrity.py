@@ -46,19 +46,22 @@ def verify_tables(spark: SparkSession, tables: Tables) -> DataFrame:
     checks = [_check(table.name, "row_count", table.name in present) for table in STORED_TABLES]
     checks += [_check(key.child.name, key.column, key in checkable) for key in _REQUIRED_KEYS]
 
-    parts = [spark.range(1).select(F.inline(F.array(checks)), F.lit(None).cast("bigint").alias("child_id"))]
-    parts += [
-        rows.selectExpr(f"'{name}' as table_name", "'row_count' as check_name", "1L as row_count")
+    counted = [spark.range(1).select(F.inline(F.array(checks)), F.lit(None).cast("bigint").alias("child_id"))]
+    if checkable:
+        found = orphans(present, checkable).selectExpr("child_table as table_name", "key_column as check_name", "child_id")
+        counted.append(materialize(found).withColumn("row_count", F.lit(1)))
+    samples = _lowest_child_ids(union_all(counted))
+    counted += [
+        rows.selectExpr(f"'{name}' as table_name", "'row_count' as check_name", "1 as row_count")
         for name, rows in present.items()
     ]
-    if checkable:
-        parts += _orphan_counts_and_samples(orphans(present, checkable))
-    passed = "coalesce(row_count = 0 or (check_name = 'row_count' and row_count > 0), false) as passed"
+    passed = "if(check_name = 'row_count', row_count is not null, row_count <=> 0) as passed"
     return (
-        union_all(parts)
+        union_all(counted)
         .groupBy(_CHECK_KEY)
-        .agg(F.sum("row_count").alias("row_count"), F.sort_array(F.collect_list("child_id")).alias("sample_ids"))
-        .selectExpr(*_CHECK_KEY, "row_count", passed, "sample_ids")
+        .agg(F.sum("row_count").alias("row_count"))
+        .join(samples, _CHECK_KEY, "left")
+        .selectExpr(*_CHECK_KEY, "row_count", passed, "coalesce(sample_ids, array()) as sample_ids")
     )
 
 
@@ -66,12 +69,16 @@ def _check(table: str, name: str, can_run: bool) -> Column:
     return F.expr(f"struct('{table}' as table_name, '{name}' as check_name, if({can_run}, 0L, null) as row_count)")
 
 
-def _orphan_counts_and_samples(found: DataFrame) -> list[DataFrame]:
-    found = materialize(found.selectExpr("child_table as table_name", "key_column as check_name", "child_id"))
+def _lowest_child_ids(found: DataFrame) -> DataFrame:
     # Spark applies a limit on a row number before the shuffle, so each task sends five ids per check.
     place = F.row_number().over(Window.partitionBy(_CHECK_KEY).orderBy("child_id"))
-    samples = found.withColumn("place", place).where(F.col("place") <= SAMPLE_ORPHANS).drop("place")
-    return [found.selectExpr(*_CHECK_KEY, "1L as row_count"), samples]
+    return (
+        found.dropna(subset="child_id")
+        .withColumn("place", place)
+        .where(F.col("place") <= SAMPLE_ORPHANS)
+        .groupBy(_CHECK_KEY)
+        .agg(F.sort_array(F.collect_list("child_id")).alias("sample_ids"))
+    )
 
 
 def all_passed(results: DataFrame) -> bool:

@@ -45,17 +45,14 @@ def episodes(admission: DataFrame, patient: DataFrame) -> DataFrame:
         {"previous_admission_date": previous("date_of_admission")},
         {"opening": running_max(F.when(opens_episode, F.struct(*TIMELINE_ORDER)))},
     )
-    return (
-        stays.join(patient, "patient_id", "semi")
-        .groupBy(F.col("opening.admission_id").alias("first_admission_id"), "patient_id")
-        .agg(
-            F.min("date_of_admission").alias("first_admitted"),
-            F.max("date_of_admission").alias("last_admitted"),
-            F.count("*").alias("admissions"),
-            F.count_distinct("hospital_id").alias("hospitals"),
-            total().alias("total_billing"),
-        )
+    chains = stays.groupBy(F.col("opening.admission_id").alias("first_admission_id"), "patient_id").agg(
+        F.min("date_of_admission").alias("first_admitted"),
+        F.max("date_of_admission").alias("last_admitted"),
+        F.count("*").alias("admissions"),
+        F.count_distinct("hospital_id").alias("hospitals"),
+        total().alias("total_billing"),
     )
+    return chains.join(patient, "patient_id", "semi").select(chains.columns)
 
 
 def risk_adjusted(admission: DataFrame, patient: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from wardlight.functions.dates import utc_day, utc_month, whole_days
 from wardlight.functions.labels import display_hospital
 from wardlight.operators.combine import union_all
 from wardlight.operators.ordered import previous
-from wardlight.operators.timeline import READMISSION_DAYS, along_timeline, with_timeline_slices, within_days
+from wardlight.operators.timeline import READMISSION_DAYS, along_timeline, within_days
 from wardlight.sources.scratch import materialize
 from wardlight.sources.store import Draft
 from wardlight.streaming.runner import MONTH, Sink, months_around
@@ -45,7 +45,7 @@ def _merge_readmissions(patient: DataFrame, draft: Draft, stays: DataFrame) -> N
     )
     added = draft.append(_TIMELINES, listed, partition_by=[MONTH])
     nearby = months_around(draft[_TIMELINES], added.select(utc_day("date_of_admission")), READMISSION_DAYS)
-    timelines = with_timeline_slices(nearby).join(added.select("patient_id").distinct(), "patient_id", "semi")
+    timelines = materialize(nearby.join(materialize(added.select("patient_id").distinct()), "patient_id", "semi"))
     alerts = materialize(
         along_timeline(timelines, {"before": previous(F.struct("admission_id", "date_of_admission", "added_in"))})
         .where(f"{version} in (added_in, before.added_in)")

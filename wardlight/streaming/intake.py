@@ -13,7 +13,7 @@ from wardlight.schema import ADMISSION, RAW_FIELDS
 from wardlight.sources.files import as_pattern
 from wardlight.sources.scratch import materialize
 from wardlight.sources.store import Draft
-from wardlight.streaming.runner import ANY_FILE_AGE, MONTH, Sink
+from wardlight.streaming.runner import ANY_FILE_AGE, MONTH, Sink, state_on_disk
 from wardlight.warehouse.changes import CHANGE_ORDER, INVALID_CHANGES, SETS_ROW, invalid_changes, winning_changes
 
 FIRST_COPIES = "first_copies"
@@ -64,7 +64,8 @@ def drop_resent_records(raw: DataFrame, sink: Sink) -> StreamingQuery:
     def append_new(draft: Draft, batch: DataFrame) -> None:
         draft.append(FIRST_COPIES, batch.where("is_new").drop("is_new"))
 
-    return sink.start("drop_resent_records", sightings, append_new, output_mode="update")
+    with state_on_disk(raw.sparkSession):
+        return sink.start("drop_resent_records", sightings, append_new, output_mode="update")
 
 
 def follow_changes(admission: DataFrame, changes: DataFrame, sink: Sink) -> StreamingQuery:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ MONTH = "month_start"
 # Spark would skip a new file whose time is a week behind the newest one's, as a copied backlog's can be.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def arriving(spark: SparkSession, folder: str, name: str, max_batch_bytes: int = 2**38) -> DataFrame:
     """The Parquet files at ``<folder>/<name>.parquet``, one file or many, as a stream with a declared schema."""
@@ -71,6 +75,19 @@ class Sink:
         )
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in the block keep their state in RocksDB, unless the session names another store."""
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)
+
+
 def months_around(stored: DataFrame, days: DataFrame, reach: int) -> DataFrame:
     """The partitions of a stored table within ``reach`` days of any date in the one-column ``days``."""
     months = f"explode(sequence(trunc(day - {reach}, 'month'), day + {reach}, interval 1 month))"
