@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={home / 'derby.log'}",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.ui.showConsoleProgress": "false",

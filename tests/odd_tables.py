@@ -11,7 +11,8 @@ from decimal import Decimal
 from tests.support import at, change, record, stay
 from wardlight.schema import ADMISSION, RAW_FIELDS
 
-NAMES = ["Hill", "hill", "Hill ", " ", 'St. "Ann", East', "back\\slash", "two\nlines", "Café", "Cafe\u0301", "病院", "😀", "～"]
+NAMES = ["Hill", "hill", "Hill ", " ", 'St. "Ann", East', "back\\slash", "two\nlines"]
+NAMES += ["Café", "Cafe\u0301", "病院", "😀", "～"]
 TYPES = ["Emergency", "Emergency", "Elective", "Elective", "Routine", "emergency", "nan", ""]
 RESULTS = ["Normal", "Abnormal", "Abnormal", "Inconclusive", "abnormal", "Abnormal ", "", "nan", "see\r\nnote"]
 MISSING = [None, "", "NA", "N/A", "NULL", "NaN", "None"]
@@ -35,12 +36,15 @@ EXTRACTS = {
         '"Hill" ,Dee,2024-01-01,,5,1',
         *["back\\slash,Dee,2024-01-01,,5,1"] * 20,
     ],
-    "rivals.csv": ["Facility,\tHOSPITAL\u00a0,Visit Date,Date,Age,AGE ,Blood  Type,,", "a,b,2024-01-01,2024-05-05,1,2,O+,,"],
+    "rivals.csv": [
+        "Facility,\tHOSPITAL\u00a0,Visit Date,Date,Age,AGE ,Blood  Type,,",
+        "a,b,2024-01-01,2024-05-05,1,2,O+,,",
+    ],
     "keys.csv": ["hospital_key,doctor_name,doctor_key,date,type", "7,,8,2024-01-01,", ",,,2024-01-01,Routine"],
     "only_date.csv": ["Date", "2024-01-01", '""', ""],
     "undated.csv": ["Hospital,Admitted", "Hill,2024-01-01"],
     "bad_header.csv": ['Date,"Bill', "2024-01-01,5", ""],
-    "blank_header.csv": ["", "2024-01-01"],
+    "blank_header.csv": ["", "2024-01-01", "2024-01-01,5"],
     "header_only.csv": ["Date,Payer"],
 }
 
@@ -71,7 +75,8 @@ def _skewed(rng, choices):
 
 
 def _patients(rng):
-    names = ["Ann Ash", "ANN  ASH ", "Ann\u00a0Ash", "Ann Ashe", "Anne Ashe", "Nan Ash", "Zoë", "Zoe\u0308", "Zoe", "Z", " "]
+    names = ["Ann Ash", "ANN  ASH ", "Ann\u00a0Ash", "Ann Ashe", "Anne Ashe", "Nan Ash"]
+    names += ["Zoë", "Zoe\u0308", "Zoe", "Z", " "]
     ages = [0, 17, 18, 19, 34, 35, 49, 50, 64, 65, 100]
     return [
         (number, rng.choice(names), rng.choice(ages), rng.choice(["Female", "Female", "female"]), "A+")
@@ -110,7 +115,8 @@ def _raw_records(rng, patients):
         records.append(usual | fields)
     records += [records[-1]] * 100 + records[:40:3]
     positions = rng.sample(range(-50, 10**12), len(records))
-    return [record(row, file_name=f"week{_skewed(rng, range(40))}.csv", **fields) for row, fields in zip(positions, records)]
+    files = [f"week{week}.csv" for week in range(40)]
+    return [record(row, file_name=_skewed(rng, files), **fields) for row, fields in zip(positions, records)]
 
 
 def _changes(rng, admission_ids):

@@ -71,7 +71,8 @@ def arrow_table(name, rows):
     """A declared table from dicts or tuples."""
     table = TABLES[name]
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in table.types.items()})
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark, name, rows):
@@ -122,7 +123,8 @@ def rows(result, *columns):
     """The rows of a DataFrame or Arrow table as tuples, in a fixed order, with timestamps in UTC."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
     chosen = (table.select(columns) if columns else table).columns
-    values = [column.cast(_ARROW_TYPES["timestamp"]) if pa.types.is_timestamp(column.type) else column for column in chosen]
+    in_utc = _ARROW_TYPES["timestamp"]
+    values = [column.cast(in_utc) if pa.types.is_timestamp(column.type) else column for column in chosen]
     exact_first = sorted(range(len(values)), key=lambda index: pa.types.is_floating(values[index].type))
     return sorted(
         zip(*(column.to_pylist() for column in values)),

@@ -95,7 +95,8 @@ def test_fills_are_uniform_independent_and_repeatable(spark):
     insurer = frame(spark, "insurance_provider", list(enumerate(insurers)))
     without_columns = spark.range(0, 108_000, 6).toDF("source_row")
     filled = impute_categories(without_columns, insurer)
-    pairs = Counter(rows(filled.where("insurer_filled and condition_filled"), "insurance_provider", "medical_condition"))
+    flagged = filled.where("insurer_filled and condition_filled")
+    pairs = Counter(rows(flagged, "insurance_provider", "medical_condition"))
     expected = {(name, outcome): 1000 for name in insurers for outcome in TEST_OUTCOMES}
     assert dict(pairs) == pytest.approx(expected, abs=5 * math.sqrt(1000))
     assert rows(filled) == rows(impute_categories(without_columns.repartition(3), insurer.repartition(2)))
@@ -103,7 +104,8 @@ def test_fills_are_uniform_independent_and_repeatable(spark):
 
 
 def test_only_null_and_empty_values_are_filled(spark, odd_folder):
-    delivered = rows(run_sql("SELECT source_row, insurance_provider, medical_condition FROM raw_admissions", odd_folder))
+    raw = run_sql("SELECT * FROM raw_admissions", odd_folder)
+    delivered = rows(raw, "source_row", "insurance_provider", "medical_condition")
     choices = ({name for _, name in odd_tables.build()["insurance_provider"]}, TEST_OUTCOMES)
     for before, after in zip(delivered, rows(queries.impute_categories(spark, odd_folder)), strict=True):
         for old, new, is_filled, allowed in zip(before[1:], after[1:3], after[3:], choices, strict=True):
@@ -137,4 +139,5 @@ def test_very_long_lines_are_split_whole(spark):
     note = 'a "quote", ' * 100_000
     quoted = '"' + note.replace('"', '""') + '"'
     lines = spark.createDataFrame([(1, quoted + ",x"), (2, quoted[:-1]), (3, '"",' * 50_000)], "line int, text string")
-    assert rows(lines.select("line", extracts.split_record("text"))) == [(1, [note, "x"]), (2, None), (3, [""] * 50_001)]
+    split = lines.select("line", extracts.split_record("text"))
+    assert rows(split) == [(1, [note, "x"]), (2, None), (3, [""] * 50_001)]

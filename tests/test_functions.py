@@ -18,7 +18,8 @@ def evaluate(spark, function, inputs, kind="string"):
     ("function", "expected"),
     [
         (parsing.unless_missing, {"": None, "N/A": None, None: None, "na": "na", " NA": " NA", " ": " "}),
-        (parsing.to_int, {" +45.00 ": 45, "-2147483648": -(2**31), "0" * 50 + "7": 7, "45.5": None, "2147483648": None}),
+        (parsing.to_int, {" +45.00 ": 45, "-2147483648": -(2**31), "0" * 50 + "7": 7}),
+        (parsing.to_int, {"45.5": None, "2147483648": None}),
         (parsing.to_double, {"-1.5": -1.5, "1e3": None, ".5": None, "5.": None, "NaN": None, "4\n": None, "\t4": None}),
         (
             parsing.to_bill,
@@ -63,7 +64,11 @@ def test_whole_days_are_floored(spark):
 
 
 def test_days_are_utc_in_any_session_zone(spark):
-    expected = {at(): date(2024, 1, 1), at(microseconds=-1): date(2023, 12, 31), at(-20_000, hours=1): date(1969, 3, 30)}
+    expected = {
+        at(): date(2024, 1, 1),
+        at(microseconds=-1): date(2023, 12, 31),
+        at(-20_000, hours=1): date(1969, 3, 30),
+    }
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         assert evaluate(spark, dates.utc_day, list(expected), "timestamp") == expected
 

@@ -42,7 +42,8 @@ def test_pagerank_with_a_sharded_hub_a_cycle_and_dead_ends(spark, monkeypatch):
     monkeypatch.setattr(pagerank, "_EDGES_PER_SHARD", 8)
     moves = [*((0, leaf) for leaf in range(1, 60)), *((leaf, 0) for leaf in range(1, 30)), *pairwise(range(59, 66))]
     moves += [(65, 62), (1, 2), (1, 2)]
-    edges = spark.createDataFrame([(*move, count) for move, count in Counter(moves).items()], "a long, b long, weight long")
+    counted = [(*move, count) for move, count in Counter(moves).items()]
+    edges = spark.createDataFrame(counted, "a long, b long, weight long")
     scores = dict(rows(pagerank.pagerank(spark.range(70).toDF("node"), edges)))
     assert scores == pytest.approx(exact_pagerank(range(70), moves), rel=1e-3)
 

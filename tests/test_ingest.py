@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from tests import odd_tables
-from tests.support import assert_matches_sql, frame, record, rows, run_sql, settings, write_csv
+from tests.support import assert_matches_sql, frame, record, rows, run_sql, settings, write_csv, write_tables
 from wardlight.ingest import cleaning, expected_sql, load, queries
 from wardlight.ingest.deliveries import read_delivery
 from wardlight.schema import DOCTOR, PARENT_TABLES, RAW_FIELDS, STORED_TABLES
@@ -23,7 +23,8 @@ def test_a_csv_of_odd_records_is_loaded_and_can_be_restored(spark, store, tmp_pa
 
     tables = store.snapshot()
     loaded = tables["admission"].join(tables["test_result"], "admission_id")
-    assert_matches_sql(loaded, expected_sql.LOADED_ADMISSIONS, odd_folder)
+    empty = write_tables(tmp_path / "empty", raw_admissions=records, **{table.name: [] for table in STORED_TABLES})
+    assert_matches_sql(loaded, f"SELECT * EXCLUDE (source_row) FROM ({expected_sql.APPENDED_ADMISSIONS})", empty)
     for parent in PARENT_TABLES:
         loaded = loaded.join(tables[parent.name], parent.key, "left")
     restored = loaded.withColumnsRenamed({"name": "patient_name", "provider_name": "insurance_provider"})
@@ -75,6 +76,17 @@ def test_a_delivery_is_appended_once(spark, store):
     assert rows(tables[load.QUARANTINE], "source_row", "age", "failed_columns") == [(2, "40", "patient_name")]
 
 
+def test_a_reset_leaves_empty_typed_tables_and_forgets_deliveries(spark, store):
+    delivery = raw(spark, record(1))
+    load.append_delivery(delivery, store)
+    load.reset_tables(store)
+    tables = store.snapshot()
+    assert all(dict(tables[table.name].dtypes) == table.types for table in STORED_TABLES)
+    assert all(table.isEmpty() for table in tables.values())
+    load.append_delivery(delivery, store)
+    assert rows(store.snapshot()["admission"], "admission_id", "patient_id") == [(1, 1)]
+
+
 def test_an_existing_primary_key_is_refused(spark, store):
     draft = store.draft()
     load.append_rows(draft, DOCTOR, frame(spark, "doctor", [(1, "A"), (5, "B")]))

@@ -47,7 +47,8 @@ def test_readmission_risk_ranks_returning_patients_higher(spark, folder):
 
 def test_outcomes_beat_the_overall_shares(spark, folder):
     scored = queries.predict_test_result(spark, folder).toPandas()
-    shares = f"""SELECT t.test_result, count(*) / sum(count(*)) OVER () FROM test_result t JOIN admission USING (admission_id)
+    shares = f"""SELECT t.test_result, count(*) / sum(count(*)) OVER ()
+                 FROM test_result t JOIN admission USING (admission_id)
                  WHERE NOT {SCORED} AND t.test_result IN {TEST_OUTCOMES} GROUP BY 1"""
     chances = scored[["p_normal", "p_abnormal", "p_inconclusive"]].to_numpy()
     loss = -np.log(chances[scored.index, scored.test_result.map(TEST_OUTCOMES.index)]).mean()
@@ -94,8 +95,10 @@ KNOWN_COLUMNS = {
         SELECT test_result_id, t.test_result FROM test_result t JOIN admission USING (admission_id)
         WHERE {SCORED} AND t.test_result IN {TEST_OUTCOMES}""",
     queries.forecast_daily_admissions: """
-        WITH stays AS (SELECT condition_id, date_of_admission::DATE AS day, max(day) OVER () - 27 AS start FROM admission),
-        wanted AS (SELECT DISTINCT condition_id, start + unnest(range(28))::INT AS day FROM stays WHERE stays.day < start)
+        WITH stays AS (
+            SELECT condition_id, date_of_admission::DATE AS day, max(day) OVER () - 27 AS start FROM admission),
+        wanted AS (
+            SELECT DISTINCT condition_id, start + unnest(range(28))::INT AS day FROM stays WHERE stays.day < start)
         SELECT condition_id, day AS forecast_day, count(start) AS actual_admissions
         FROM wanted LEFT JOIN stays USING (condition_id, day) GROUP BY ALL""",
     queries.segment_patients: f"""

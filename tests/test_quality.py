@@ -46,5 +46,6 @@ def test_a_stay_is_open_until_but_not_at_its_discharge(spark):
         stay(number, date_of_admission=at(start), discharge_date=end and at(end))
         for number, (start, end) in enumerate(spans)
     ]
-    found = rows(overlapping_stays(frame(spark, "admission", admission)), "admission_id", "open_stays", "latest_discharge")
+    overlaps = overlapping_stays(frame(spark, "admission", admission))
+    found = rows(overlaps, "admission_id", "open_stays", "latest_discharge")
     assert found == [(1, 1, at(10)), (2, 1, at(10)), (3, 2, at(10))]

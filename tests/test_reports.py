@@ -62,17 +62,18 @@ def test_ranked_reports_come_in_order(spark, medium_folder, query, sort_key):
 
 
 def test_distinct_counts_are_within_five_percent(spark, folder):
-    exact = """SELECT unnest([strftime(date_of_admission, '%Y-%m'), strftime(date_of_admission, '%Y'), 'all']) AS period, *
-               FROM admission"""
-    exact = f"""SELECT period, count(*), count(DISTINCT patient_id), count(DISTINCT doctor_id),
-                       count(DISTINCT hospital_id) FROM ({exact}) GROUP BY period"""
-    for estimate, truth in zip(rows(queries.approx_distinct_counts(spark, folder)), rows(run_sql(exact, folder)), strict=True):
+    exact = """
+        SELECT period, count(*), count(DISTINCT patient_id), count(DISTINCT doctor_id), count(DISTINCT hospital_id)
+        FROM (SELECT *, strftime(date_of_admission, unnest(['%Y-%m', '%Y', 'all'])) AS period FROM admission)
+        GROUP BY period"""
+    found = queries.approx_distinct_counts(spark, folder)
+    for estimate, truth in zip(rows(found), rows(run_sql(exact, folder)), strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
 
 
 def test_quantiles_are_bills_of_nearly_the_right_rank(spark, folder):
-    exact = "SELECT admission_type, condition_id, list(billing_amount ORDER BY billing_amount) FROM admission GROUP BY ALL"
+    exact = "SELECT admission_type, condition_id, list_sort(list(billing_amount)) FROM admission GROUP BY ALL"
     found = estimates.billing_quantiles(read_table(spark, folder, "admission").repartition(7))
     for estimate, (*group, bills) in zip(rows(found), rows(run_sql(exact, folder)), strict=True):
         assert estimate[:3] == (*group, len(bills))

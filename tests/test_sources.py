@@ -50,12 +50,21 @@ def test_the_later_of_two_writers_is_refused(spark, store):
 def test_merge_rewrites_only_the_partitions_that_change(spark, store):
     draft = store.draft()
     draft.replace("t", spark.range(4).selectExpr("id", "int(id) as month"), partition_by=["month"])
-    before = set(draft.folders("t"))
+    before = set(draft.partitions("t"))
     moved = spark.createDataFrame([(0, 1)], "id long, month int")
     draft.merge("t", moved, spark.createDataFrame([(0,), (2,)], "id long"), ["month"])
     assert rows(draft["t"]) == [(0, 1), (1, 1), (3, 3)]
-    assert [Path(folder).name for folder in before & set(draft.folders("t"))] == ["month=3"]
-    assert len(draft.folders("t")) == 2
+    assert [Path(folder).name for folder in before & set(draft.partitions("t"))] == ["month=3"]
+    assert len(draft.partitions("t")) == 2
+
+
+def test_compaction_keeps_the_rows_and_the_partitions(spark, store):
+    draft = store.draft()
+    for start in (0, 2):
+        draft.append("t", spark.range(start, start + 2).selectExpr("id", "id % 2 as month"), partition_by=["month"])
+    draft.compact("t")
+    assert rows(draft["t"]) == [(0, 0), (1, 1), (2, 0), (3, 1)]
+    assert len(draft.partitions("t")) == 2
 
 
 def test_replaced_folders_are_reported_but_kept(spark, store):

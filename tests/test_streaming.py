@@ -110,7 +110,8 @@ def test_streamed_records_get_ids_that_never_change(spark, store, tmp_path, monk
         "hospital_id": ["hospital_name"],
     }
     for key, identity in identities.items():
-        assert len(set(rows(loaded, key))) == len(set(rows(loaded, *identity))) == len(set(rows(loaded, key, *identity)))
+        pairs = set(rows(loaded, key, *identity))
+        assert len(pairs) == len(set(rows(loaded, key))) == len(set(rows(loaded, *identity)))
     rejected = f"SELECT source_row, failed_columns FROM ({ingest_sql.RECORD_VERDICTS}) WHERE status = 'rejected'"
     assert_matches_sql(store.snapshot()[QUARANTINE].select("source_row", "failed_columns"), rejected, odd_folder)
 

@@ -49,6 +49,12 @@ def test_timelines_on_the_clustered_copy_need_no_shuffle_of_admissions(spark, tm
     assert "Exchange" not in final_plan(layouts.patient_timelines(clustered)).partition("BroadcastQueryStage")[0]
 
 
+def test_a_managed_table_is_never_replaced(spark, tmp_path):
+    spark.range(1).write.saveAsTable("precious")
+    with pytest.raises(ValueError, match="would delete its data"):
+        layouts.store_by_patient(frame(spark, "admission", [stay(1)]), str(tmp_path), table="precious")
+
+
 def test_a_date_range_reads_only_its_months(spark, store):
     days = [at(hours=-1), at(), at(31, hours=23), at(32), at(60)]
     admission = frame(spark, "admission", [stay(number, date_of_admission=day) for number, day in enumerate(days)])
@@ -63,19 +69,19 @@ def test_rewriting_a_month_leaves_the_others(spark, store):
     admission = frame(spark, "admission", [stay(1), stay(2), stay(3, date_of_admission=at(40))])
     layouts.store_by_month(admission, store)
     assert layouts.store_by_month(admission, store).count() == 3
-    february = store.snapshot().folders(layouts.BY_MONTH)[1]
+    february = store.snapshot().partitions(layouts.BY_MONTH)[1]
     assert rows(layouts.rewrite_months(frame(spark, "admission", [stay(9)]), store), "admission_id") == [(3,), (9,)]
-    assert february in store.snapshot().folders(layouts.BY_MONTH)
+    assert february in store.snapshot().partitions(layouts.BY_MONTH)
 
 
 def test_a_refresh_touches_only_changed_months_and_can_be_repeated(spark, store):
     stays = [stay(1), stay(2, hospital_id=2), stay(3, date_of_admission=at(40)), stay(4, date_of_admission=at(70))]
     admission = frame(spark, "admission", stays)
     log = frame(spark, "admission_changes", [change(1, "D", 3), change(2, "U", 1, date_of_admission=at(100), bill="7")])
-    march = rollups.store_monthly_billing(admission, store).folders(rollups.MONTHLY_BILLING)[2]
+    march = rollups.store_monthly_billing(admission, store).partitions(rollups.MONTHLY_BILLING)[2]
     for _ in range(2):
         refreshed = rollups.refresh_monthly_billing(admission, log, store)
-        assert march in refreshed.folders(rollups.MONTHLY_BILLING)
+        assert march in refreshed.partitions(rollups.MONTHLY_BILLING)
         assert rows(refreshed[rollups.MONTHLY_BILLING]) == [
             (1, date(2024, 3, 1), 1, Decimal(100)),
             (1, date(2024, 4, 1), 1, Decimal(7)),
@@ -92,11 +98,19 @@ def test_invalid_changes_are_set_aside_and_never_win(spark, store, tmp_path):
 
 def test_the_table_can_be_read_as_of_any_instant(spark):
     log = [change(3, "U", 1, day=1, bill="2"), change(2, "D", 1, day=2), change(1, "I", 1, day=3, bill="3")]
-    versions = changes.version_history(frame(spark, "admission", [stay(1, "1")]), frame(spark, "admission_changes", log))
+    admission = frame(spark, "admission", [stay(1, "1")])
+    versions = changes.version_history(admission, frame(spark, "admission_changes", log))
     bills = [rows(changes.as_of(versions, F.lit(at(400 + day))), "billing_amount") for day in range(4)]
     assert bills == [[(1,)], [(2,)], [], [(3,)]]
 
 
+class RetryingDatabase(Database):
+    """Behaves as if every writing task were lost after its commit."""
+
+    def insert(self, table, rows):
+        super().insert(table, rows.union(rows))
+
+
 def one_row_each(spark, key, result_of):
     tables = {table.name: [(key, f'"Name", {key} ')] for table in STORED_TABLES}
     tables["patient"] = [(key, "Zoë\n😀", 40, "Female", "A+")]
@@ -110,8 +124,7 @@ def test_a_database_takes_all_eight_tables_or_none(spark):
     database = Database(spark, f"jdbc:derby:memory:test{uuid4().hex};create=true", connections=2)
     exchange.create_tables(database)
     sound = one_row_each(spark, key=-3, result_of=-3)
-    written_twice = {name: table.union(table) for name, table in sound.items()}
-    assert exchange.append_tables(written_twice, database) == dict.fromkeys(sound, 1)
+    assert exchange.append_tables(sound, RetryingDatabase(spark, database.url)) == dict.fromkeys(sound, 1)
 
     for refused in (one_row_each(spark, key=2, result_of=77), sound):
         with pytest.raises(Py4JJavaError, match="constraint"):

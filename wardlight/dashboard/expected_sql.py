@@ -8,7 +8,8 @@ from wardlight.warehouse.expected_sql import FACT_ADMISSIONS
 RECORDS = f"""
 SELECT fact.*, hospital_name, doctor_name, age, gender, blood_type, provider_name AS insurance_provider,
        condition_name AS medical_condition, coalesce(hospital_name, 'Hospital ' || hospital_key) AS display_hospital,
-       coalesce(doctor_name, 'Dr. ' || doctor_key) AS display_doctor, coalesce(admission_type, 'Standard') AS display_type
+       coalesce(doctor_name, 'Dr. ' || doctor_key) AS display_doctor,
+       coalesce(admission_type, 'Standard') AS display_type
 FROM ({FACT_ADMISSIONS}) fact
 LEFT JOIN hospital ON hospital_id = hospital_key LEFT JOIN doctor ON doctor_id = doctor_key
 LEFT JOIN patient ON patient_id = patient_key LEFT JOIN insurance_provider ON insurance_id = insurer_key
@@ -26,7 +27,8 @@ _TEXT_COLUMNS = (
 ).split()
 
 EXPORTED_RECORDS = f"""
-SELECT * REPLACE ({", ".join(f"nullif({column}, '') AS {column}" for column in _TEXT_COLUMNS)}) FROM ({SELECTED_RECORDS})
+SELECT * REPLACE ({", ".join(f"nullif({column}, '') AS {column}" for column in _TEXT_COLUMNS)})
+FROM ({SELECTED_RECORDS})
 """
 
 PANELS = f"""
@@ -47,7 +49,8 @@ FROM sums QUALIFY place <= CASE panel WHEN 'top_hospitals' THEN 15 WHEN 'top_doc
 
 SELECTION_KPIS = f"""
 SELECT filter_id, {TOTAL_BILLING} AS total_revenue, count(admission_key) AS admissions,
-       count(DISTINCT doctor_key) AS doctors, count(DISTINCT hospital_key) AS hospitals, avg({STAY_DAYS}) AS avg_stay_days
+       count(DISTINCT doctor_key) AS doctors, count(DISTINCT hospital_key) AS hospitals,
+       avg({STAY_DAYS}) AS avg_stay_days
 FROM dashboard_filters f LEFT JOIN ({RECORDS}) r
   ON (coalesce(start_date > end_date, false)
       OR coalesce(date_of_admission::DATE >= start_date, true) AND coalesce(date_of_admission::DATE <= end_date, true))
@@ -68,7 +71,9 @@ SELECT *, row_number() OVER (PARTITION BY filter_name ORDER BY label) AS place
 FROM (SELECT DISTINCT * FROM (UNPIVOT labels ON COLUMNS(*) INTO NAME filter_name VALUE label))
 """
 
-DATE_BOUNDS = "SELECT min(date_of_admission)::DATE AS first_date, max(date_of_admission)::DATE AS last_date FROM admission"
+DATE_BOUNDS = """
+SELECT min(date_of_admission)::DATE AS first_date, max(date_of_admission)::DATE AS last_date FROM admission
+"""
 
 CONDITION_HIERARCHY = f"""
 WITH diagnosed AS (SELECT * FROM ({RECORDS}) WHERE medical_condition IS NOT NULL)
@@ -122,7 +127,7 @@ _FIELD = '"(?:[^"]|"")*"|[^",]*'
 
 _SPLIT_LINES = f"""
 SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no, line_id) = 1 AS is_header,
-       CASE WHEN line_text <> '' AND regexp_full_match(line_text, '(?:{_FIELD})(?:,(?:{_FIELD}))*')
+       CASE WHEN regexp_full_match(line_text, '(?:{_FIELD})(?:,(?:{_FIELD}))*')
             THEN [if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field)
                   FOR field IN regexp_extract_all(line_text || ',', '({_FIELD}),', 1)] END AS fields
 FROM extract_lines
@@ -146,7 +151,7 @@ _ALIAS_ROWS = ", ".join(
 EXTRACT_HEADERS = f"""
 WITH headers AS (
     SELECT file_name, generate_subscripts(fields, 1)::INT AS place, unnest(fields) AS header
-    FROM ({_SPLIT_LINES}) WHERE is_header),
+    FROM ({_SPLIT_LINES}) WHERE is_header AND line_text <> ''),
 normalized AS (SELECT *, replace({stripped("lower(header)")}, ' ', '_') AS plain FROM headers),
 named AS (SELECT *, if(place = min(place) OVER (PARTITION BY file_name, plain), plain, NULL) AS name FROM normalized),
 ranked AS (

@@ -50,16 +50,14 @@ _FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
 
 
 def split_record(text: str) -> Column:
-    """The unquoted fields of one CSV record; null if it is empty or its quotes are not in order.
+    """The unquoted fields of one CSV record; null if its quotes are not in order.
 
     ``from_csv`` cannot be used: it needs the number of fields beforehand, and repairs bad quotes silently.
     """
     quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return (
-        F.when(F.col(text) == "", None)
-        .when(~F.col(text).contains('"'), F.split(text, ","))
-        .when(F.col(text).rlike(rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"), F.transform(quoted_fields, _unquote))
-    )
+    is_plain = ~F.col(text).contains('"')
+    is_well_quoted = F.col(text).rlike(rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
+    return F.when(is_plain, F.split(text, ",")).when(is_well_quoted, F.transform(quoted_fields, _unquote))
 
 
 def _unquote(field: Column) -> Column:
@@ -73,10 +71,10 @@ def _first_place(candidates: tuple[str, ...]) -> Column:
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
-    """One row per file: its header line, the ``headers`` and their normalized ``names``, and ``places``.
+    """One row per file: its header line and width, the ``headers``, their normalized ``names``, and ``places``.
 
     ``places`` holds the position, from 1, of each column that the dashboard uses, or null if the file lacks
-    it. An empty or malformed header line gives nulls throughout.
+    it. An empty or malformed header line names no column.
     """
     candidates = {column: (column, *aliases) for column, aliases in ALIASES.items()}
     candidates |= {column: (column,) for column in ("hospital_key", "doctor_key", "discharge_date")}
@@ -88,7 +86,13 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     return materialize(
         lines.groupBy("file_name")
         .agg(F.min(F.struct("line_no", "line_id", "line_text")).alias("top"))
-        .select("file_name", F.col("top.line_id").alias("header_line"), split_record("top.line_text").alias("headers"))
+        .withColumn("fields", split_record("top.line_text"))
+        .selectExpr(
+            "file_name",
+            "top.line_id as header_line",
+            "array_size(fields) as width",
+            "if(top.line_text = '', null, fields) as headers",
+        )
         .withColumn("names", F.transform("headers", normalize))
         .withColumn("places", F.struct([_first_place(names).alias(column) for column, names in candidates.items()]))
     )
@@ -114,7 +118,7 @@ def split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """All lines but the headers, with a ``status`` of ok, blank or malformed, and an ok line's fields."""
     status = (
         "case when line_text = '' then 'blank'"
-        " when array_size(field_values) = array_size(headers) then 'ok' else 'malformed' end"
+        " when array_size(field_values) = width then 'ok' else 'malformed' end"
     )
     return (
         lines.join(layouts, "file_name")

@@ -24,6 +24,7 @@ def impute_categories(rows: DataFrame, insurer: DataFrame, row_key: str = "sourc
     lacking = [column for column in ("insurance_provider", "medical_condition") if column not in rows.columns]
     names = insurer.select("provider_name").distinct()
     numbered = scan(names, [], ["provider_name"], {"place": position()})
+    choices = numbered.selectExpr("place - 1 as insurer_draw", "provider_name as drawn_insurer")
     insurers = names.agg(F.nullifzero(F.count("*"))).scalar()
     draws = {
         "insurer_draw": _draw("insurance_provider", row_key, insurers, seed),
@@ -32,7 +33,7 @@ def impute_categories(rows: DataFrame, insurer: DataFrame, row_key: str = "sourc
     return (
         rows.withColumns(dict.fromkeys(lacking, F.lit(None).cast("string")))
         .withColumns(draws)
-        .join(numbered.selectExpr("place - 1 as insurer_draw", "provider_name as drawn_insurer"), "insurer_draw", "left")
+        .join(choices, "insurer_draw", "left")
         .withColumns(
             {
                 "insurance_provider": F.coalesce("drawn_insurer", "insurance_provider"),

@@ -1,6 +1,7 @@
 """The results of the ingest queries, stated plainly in DuckDB SQL. The tests compare the queries with it."""
 
 from wardlight.functions.expected_sql import WHITE_SPACE
+from wardlight.schema import PARENT_TABLES
 
 MISSING = "('', 'NA', 'N/A', 'NULL', 'NaN', 'None')"
 
@@ -106,7 +107,7 @@ SELECT (SELECT coalesce(max(patient_id), 0) FROM patient) + row_number() OVER (O
 FROM ({PATIENTS}) delivered ANTI JOIN patient USING (name, age, gender, blood_type)
 """
 
-_FIRST_ROWS = f"""
+FIRST_ROWS = f"""
 SELECT *, row_number() OVER (ORDER BY source_row) AS place,
        min(source_row) OVER (PARTITION BY patient_name, age, gender, blood_type) AS first_patient_id,
        min(source_row) OVER (PARTITION BY doctor_name) AS first_doctor_id,
@@ -117,31 +118,16 @@ SELECT *, row_number() OVER (ORDER BY source_row) AS place,
 FROM ({ACCEPTED_RECORDS})
 """
 
-_PARENTS = {
-    "patient_id": "patient",
-    "doctor_id": "doctor",
-    "hospital_id": "hospital",
-    "insurance_id": "insurance_provider",
-    "condition_id": "medical_condition",
-    "medication_id": "medication",
-}
-_FRESH_IDS = ", ".join(
-    f"if(first_{key} IS NULL, NULL, dense_rank() OVER (ORDER BY first_{key} NULLS LAST)) AS {key}" for key in _PARENTS
-)
+_PARENTS = {parent.key: parent.name for parent in PARENT_TABLES}
 _CONTINUED_IDS = ", ".join(
     f"""if(first_{key} IS NULL, NULL, coalesce(r.{key}, (SELECT coalesce(max({key}), 0) FROM {table})
         + dense_rank() OVER (PARTITION BY r.{key} IS NULL ORDER BY first_{key} NULLS LAST))) AS {key}"""
     for key, table in _PARENTS.items()
 )
-_VALUES = "date_of_admission, discharge_date, room_number, admission_type, billing_amount"
-
-LOADED_ADMISSIONS = f"""
-SELECT place AS admission_id, {_FRESH_IDS}, {_VALUES}, place AS test_result_id, test_result FROM ({_FIRST_ROWS})
-"""
 
 APPENDED_ADMISSIONS = f"""
 SELECT source_row, (SELECT coalesce(max(admission_id), 0) FROM admission) + place AS admission_id,
-       {_CONTINUED_IDS}, {_VALUES},
+       {_CONTINUED_IDS}, date_of_admission, discharge_date, room_number, admission_type, billing_amount,
        (SELECT coalesce(max(test_result_id), 0) FROM test_result) + place AS test_result_id, test_result
-FROM (SELECT * FROM ({_FIRST_ROWS}) {_STORED_IDS}) r
+FROM (SELECT * FROM ({FIRST_ROWS}) {_STORED_IDS}) r
 """

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlight.ingest import cleaning, normalize
 from wardlight.ingest.deliveries import read_delivery
@@ -77,10 +78,23 @@ def append_delivery(raw: DataFrame, store: Store, delivery: str | None = None, s
 
 def replace_tables(draft: Draft, raw: DataFrame, strict: bool = False) -> LoadReport:
     """``load_delivery`` within a draft that the caller publishes."""
+    _drop_tables(draft)
+    return _add_once(draft, raw, None, strict)
+
+
+def reset_tables(store: Store) -> None:
+    """Publish the eight tables empty, and forget which deliveries were loaded."""
+    draft = store.draft()
+    _drop_tables(draft)
+    for table in STORED_TABLES:
+        draft.create(table.name, StructType.fromDDL(table.ddl))
+    draft.publish()
+
+
+def _drop_tables(draft: Draft) -> None:
     for name in (*(table.name for table in STORED_TABLES), QUARANTINE, LINEAGE):
         draft.drop(name)
     draft.notes.pop(_DELIVERIES_NOTE, None)
-    return _add_once(draft, raw, None, strict)
 
 
 def _add_once(draft: Draft, raw: DataFrame, delivery: str | None, strict: bool) -> LoadReport:

@@ -27,9 +27,8 @@ _WEEKDAY_PRIOR = 10
 
 def forecast_last_days(admission: DataFrame, days: int = 28) -> DataFrame:
     """Forecast the table's last ``days`` UTC days from the days before, beside what happened on them."""
-    daily = materialize(
-        admission.groupBy("condition_id", utc_day("date_of_admission").alias("day")).agg(F.count("*").alias("admissions"))
-    )
+    day = utc_day("date_of_admission").alias("day")
+    daily = materialize(admission.groupBy("condition_id", day).agg(F.count("*").alias("admissions")))
     last_day = daily.agg(F.max("day")).first()[0] or date.today()
     first_day = last_day - timedelta(days - 1)
     return (

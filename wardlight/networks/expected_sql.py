@@ -24,8 +24,10 @@ SELECT patient_id, min(other) AS person_id, count(*) AS person_rows FROM reach G
 MISSED_READMISSIONS = f"""
 SELECT admission_id, person_id, patient_id, date_of_admission, lag(patient_id) OVER person AS previous_patient_id,
        lag(date_of_admission) OVER person AS previous_admission_date,
-       ((epoch_us(date_of_admission) - epoch_us(previous_admission_date)) // 86400000000)::INT AS days_since_last_admission
-FROM (SELECT admission_id, patient_id, date_of_admission, is_readmission FROM ({TIMELINES})) JOIN ({PERSONS}) USING (patient_id)
+       ((epoch_us(date_of_admission) - epoch_us(previous_admission_date)) // 86400000000)::INT
+           AS days_since_last_admission
+FROM (SELECT admission_id, patient_id, date_of_admission, is_readmission FROM ({TIMELINES}))
+JOIN ({PERSONS}) USING (patient_id)
 WINDOW person AS (PARTITION BY person_id ORDER BY date_of_admission, admission_id)
 QUALIFY date_of_admission <= previous_admission_date + INTERVAL 720 HOUR AND NOT is_readmission
 """

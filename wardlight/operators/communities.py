@@ -29,7 +29,8 @@ def communities(edges: DataFrame, levels: int = 3, sweeps: int = 3) -> DataFrame
 
     members = assignments[0]
     for coarser in assignments[1:]:
-        members = members.join(coarser.toDF("community", "merged"), "community").selectExpr("node", "merged as community")
+        merged = members.join(coarser.toDF("community", "merged"), "community")
+        members = merged.selectExpr("node", "merged as community")
     return members
 
 

@@ -59,8 +59,7 @@ def check_tables(tables: Tables) -> DataFrame:
         values = {(column, "check"): f"not ({rule})" for column, rule in VALUE_CHECKS.items() if column in table.types}
         rows = tables[table.name]
         results.append(run_tests(table.name, rows, table.key, _not_null([table.key, *table.required]) | values))
-        if len(table.attributes) == 1:
-            results.append(run_tests(table.name, rows, table.attributes[0], {}))
+        results += [run_tests(table.name, rows, column, {}) for column in table.unique]
     return union_all(results)
 
 

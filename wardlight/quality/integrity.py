@@ -48,8 +48,8 @@ def verify_tables(spark: SparkSession, tables: Tables) -> DataFrame:
 
     counted = [spark.range(1).select(F.inline(F.array(checks)), F.lit(None).cast("bigint").alias("child_id"))]
     if checkable:
-        found = orphans(present, checkable).selectExpr("child_table as table_name", "key_column as check_name", "child_id")
-        counted.append(materialize(found).withColumn("row_count", F.lit(1)))
+        found = materialize(orphans(present, checkable).select("child_table", "key_column", "child_id"))
+        counted.append(found.toDF(*_CHECK_KEY, "child_id").withColumn("row_count", F.lit(1)))
     samples = _lowest_child_ids(union_all(counted))
     counted += [
         rows.selectExpr(f"'{name}' as table_name", "'row_count' as check_name", "1 as row_count")

@@ -43,7 +43,8 @@ FROM admission JOIN insurance_provider USING (insurance_id) GROUP BY provider_na
 """
 
 ROLLING_REVENUE = """
-WITH daily AS (SELECT insurance_id, date_of_admission::DATE AS day, sum(billing_amount) AS amount FROM admission GROUP BY ALL),
+WITH daily AS (
+    SELECT insurance_id, date_of_admission::DATE AS day, sum(billing_amount) AS amount FROM admission GROUP BY ALL),
 calendar AS (
     SELECT insurance_id,
            unnest((SELECT generate_series(min(day), max(day), INTERVAL 1 DAY) FROM daily))::DATE AS admission_day
@@ -51,7 +52,8 @@ calendar AS (
 SELECT insurance_id, admission_day,
        sum(if(day = admission_day, amount, 0))::DECIMAL(22,2) AS revenue,
        sum(if(day BETWEEN admission_day - 29 AND admission_day, amount, 0))::DECIMAL(22,2) AS revenue_30_days,
-       sum(if(day <= admission_day AND year(day) = year(admission_day), amount, 0))::DECIMAL(22,2) AS revenue_year_to_date
+       sum(if(day <= admission_day AND year(day) = year(admission_day), amount, 0))::DECIMAL(22,2)
+           AS revenue_year_to_date
 FROM calendar JOIN daily USING (insurance_id) GROUP BY 1, 2
 """
 
@@ -111,7 +113,8 @@ FROM counted a JOIN counted b USING (patient_id) WHERE a.condition_name < b.cond
 
 HOSPITAL_SCORECARD = f"""
 SELECT h.hospital_id, hospital_name, count(admission_id) AS admissions, count(DISTINCT patient_id) AS patients,
-       {TOTAL_BILLING} AS total_revenue, avg({STAY_DAYS}) AS avg_stay_days, avg(is_readmission::INT) AS readmission_rate,
+       {TOTAL_BILLING} AS total_revenue, avg({STAY_DAYS}) AS avg_stay_days,
+       avg(is_readmission::INT) AS readmission_rate,
        (SELECT avg((t.test_result = 'Abnormal')::INT) FROM test_result t JOIN admission a USING (admission_id)
         WHERE a.hospital_id = h.hospital_id) AS abnormal_rate
 FROM hospital h LEFT JOIN ({TIMELINES}) USING (hospital_id) GROUP BY h.hospital_id, hospital_name

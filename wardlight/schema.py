@@ -18,6 +18,7 @@ class Table:
     name: str
     types: dict[str, str]
     optional: tuple[str, ...] = ()
+    unique: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -54,15 +55,19 @@ class ForeignKey:
         return self.parent.key
 
 
+def _name_table(table: str, key: str, name: str) -> Table:
+    return Table(table, {key: "bigint", name: "string"}, unique=(name,))
+
+
 PATIENT = Table(
     "patient",
     {"patient_id": "bigint", "name": "string", "age": "int", "gender": "string", "blood_type": "string"},
 )
-DOCTOR = Table("doctor", {"doctor_id": "bigint", "doctor_name": "string"})
-HOSPITAL = Table("hospital", {"hospital_id": "bigint", "hospital_name": "string"})
-INSURER = Table("insurance_provider", {"insurance_id": "bigint", "provider_name": "string"})
-CONDITION = Table("medical_condition", {"condition_id": "bigint", "condition_name": "string"})
-MEDICATION = Table("medication", {"medication_id": "bigint", "medication_name": "string"})
+DOCTOR = _name_table("doctor", "doctor_id", "doctor_name")
+HOSPITAL = _name_table("hospital", "hospital_id", "hospital_name")
+INSURER = _name_table("insurance_provider", "insurance_id", "provider_name")
+CONDITION = _name_table("medical_condition", "condition_id", "condition_name")
+MEDICATION = _name_table("medication", "medication_id", "medication_name")
 ADMISSION = Table(
     "admission",
     {

@@ -42,6 +42,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last of ``matching``, without fetching the others from the JVM."""
+    system, location = _locate(spark, pattern)
+    statuses = system.globStatus(location)
+    return statuses[-1].getPath().toString() if statuses else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -60,8 +60,8 @@ class Store:
 
     def latest_version(self) -> int:
         """The number of the newest published version, 0 if there is none."""
-        manifests = files.matching(self.spark, f"{self.root}/_versions/*.json")
-        return int(manifests[-1].rpartition("/")[2].removesuffix(".json")) if manifests else 0
+        newest = files.last_match(self.spark, f"{self.root}/_versions/*.json")
+        return int(newest.rpartition("/")[2].removesuffix(".json")) if newest else 0
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The published tables, by default at their newest version."""
@@ -124,6 +124,16 @@ class Snapshot(Mapping[str, DataFrame]):
         """The full paths of those subfolders, for readers other than this library."""
         return [f"{self.store.root}/{name}/{folder}" for folder in self.folders(name)]
 
+    def partitions(self, name: str) -> list[str]:
+        """The subfolders of a partitioned table, down to single partitions."""
+        return [leaf for folder in self.folders(name) for leaf in self._leaves(name, folder)]
+
+    def _leaves(self, name: str, folder: str) -> list[str]:
+        if _partition_of(folder):
+            return [folder]
+        pattern = f"{self.store.root}/{name}/{folder}" + "/*=*" * len(self._entries[name].partition_by)
+        return [path[path.index(folder) :] for path in files.matching(self.spark, pattern)]
+
     def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
         entry = self._entries[name]
         schema = StructType.fromJson(entry.schema)
@@ -156,16 +166,16 @@ class Draft(Snapshot):
         """Add rows to a table, which is created if need be. Returns the added rows as stored."""
         if name not in self:
             self.create(name, rows.schema, partition_by)
-        folders = self._write(name, rows)
-        self._entries[name].folders += folders
-        return self._read(name, folders)
+        folder = self._write(name, rows)
+        self._entries[name].folders.append(folder)
+        return self._read(name, [folder])
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ) -> None:
         """Make the rows the whole table."""
         self.create(name, rows.schema, partition_by, file_format)
-        self._entries[name].folders = self._write(name, rows)
+        self._entries[name].folders.append(self._write(name, rows))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables side by side."""
@@ -186,10 +196,13 @@ class Draft(Snapshot):
         leaving = replacing if set(partition_by) <= set(keys) else self[name].join(replacing, keys, "semi")
         partition = F.concat_ws("/", *(F.concat(F.lit(f"{column}="), column) for column in partition_by))
         touched = {row[0] for row in leaving.select(partition).union(rows.select(partition)).distinct().collect()}
-        stale = [folder for folder in entry.folders if _partition_of(folder) in touched]
-        staying = self._read(name, stale).join(replacing, keys, "anti")
-        untouched = [folder for folder in entry.folders if _partition_of(folder) not in touched]
-        entry.folders = untouched + self._write(name, staying.unionByName(rows))
+        staying = self._read(name, self._take_out(name, touched)).join(replacing, keys, "anti")
+        entry.folders.append(self._write(name, staying.unionByName(rows)))
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have spread over many small folders."""
+        entry = self._entries[name]
+        self.replace(name, self[name], entry.partition_by, entry.file_format)
 
     def publish(self) -> Snapshot:
         """Make all of the draft's changes and notes visible at once."""
@@ -202,7 +215,18 @@ class Draft(Snapshot):
             raise PublishConflict(f"{self.store.root} already has version {version}") from error
         return self.store.snapshot(version)
 
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
+    def _take_out(self, name: str, partitions: set[str]) -> list[str]:
+        """Strike the given partitions from a table's entry, and return their folders."""
+        kept, taken = [], []
+        for folder in self.folders(name):
+            leaves = self._leaves(name, folder)
+            others = [leaf for leaf in leaves if _partition_of(leaf) not in partitions]
+            kept += [folder] if others and others == leaves else others
+            taken += [leaf for leaf in leaves if _partition_of(leaf) in partitions]
+        self._entries[name].folders = kept
+        return taken
+
+    def _write(self, name: str, rows: DataFrame) -> str:
         entry = self._entries[name]
         folder = f"write=v{self.version + 1}-{uuid4().hex}"
         path = f"{self.store.root}/{name}/{folder}"
@@ -210,11 +234,9 @@ class Draft(Snapshot):
         rows = rows.select(schema.names).to(schema)
         if entry.file_format == "csv":
             csv_files.write(rows, path)
-            return [folder]
-        if not entry.partition_by:
+        elif entry.partition_by:
+            # Rebalancing gives each partition few files, and still spreads a large one over many tasks.
+            rows.hint("rebalance", *entry.partition_by).write.partitionBy(entry.partition_by).parquet(path)
+        else:
             rows.write.parquet(path)
-            return [folder]
-        # Rebalancing gives each partition few files, and still spreads a large one over many tasks.
-        rows.hint("rebalance", *entry.partition_by).write.partitionBy(entry.partition_by).parquet(path)
-        leaves = files.matching(self.spark, path + "/*=*" * len(entry.partition_by))
-        return [leaf[leaf.index(folder) :] for leaf in leaves]
+        return folder

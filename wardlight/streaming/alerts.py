@@ -60,7 +60,9 @@ def _merge_readmissions(patient: DataFrame, draft: Draft, stays: DataFrame) -> N
     draft.merge(READMISSION_ALERTS, alerts, alerts.select("admission_id", MONTH), [MONTH])
 
 
-def follow_abnormal_results(admissions: DataFrame, results: DataFrame, hospital: DataFrame, sink: Sink) -> StreamingQuery:
+def follow_abnormal_results(
+    admissions: DataFrame, results: DataFrame, hospital: DataFrame, sink: Sink
+) -> StreamingQuery:
     """Append each abnormal result to ``ABNORMAL_RESULTS`` as soon as both it and its admission have arrived."""
     arrivals = union_all(
         [

@@ -7,7 +7,9 @@ _KEYS = """admission_id AS admission_key, patient_id AS patient_key, doctor_id A
            hospital_id AS hospital_key, insurance_id AS insurer_key, condition_id AS condition_key"""
 _VALUES = "date_of_admission, discharge_date, room_number, admission_type, billing_amount"
 
-FACT_ADMISSIONS = f"SELECT {_KEYS}, {_VALUES}, t.test_result AS tr FROM admission LEFT JOIN test_result t USING (admission_id)"
+FACT_ADMISSIONS = f"""
+SELECT {_KEYS}, {_VALUES}, t.test_result AS tr FROM admission LEFT JOIN test_result t USING (admission_id)
+"""
 
 FACT_STAYS = f"""
 SELECT {_KEYS}, medication_id AS medication_key, strftime(date_of_admission, '%Y%m%d')::INT AS admit_date_key,
@@ -62,7 +64,8 @@ WHERE op = 'D' OR op IN ('I', 'U') AND billing_amount > 0 AND patient_id IS NOT
 
 CURRENT_ADMISSIONS = f"""
 SELECT * EXCLUDE (change_id, changed_at, op), change_id AS last_change_id FROM ({_EVENTS})
-QUALIFY op <> 'D' AND row_number() OVER (PARTITION BY admission_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
+QUALIFY op <> 'D'
+    AND row_number() OVER (PARTITION BY admission_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
 """
 
 MERGED_ADMISSIONS = f"SELECT * EXCLUDE (last_change_id) FROM ({CURRENT_ADMISSIONS})"
@@ -82,7 +85,8 @@ WITH before AS (
 after AS (
     SELECT hospital_id, {ADMISSION_MONTH} AS month_start, count(*) AS n, {TOTAL_BILLING} AS billing
     FROM ({MERGED_ADMISSIONS}) GROUP BY 1, 2)
-SELECT hospital_id, month_start, coalesce(before.n, 0) AS admissions_before, coalesce(before.billing, 0) AS billing_before,
+SELECT hospital_id, month_start,
+       coalesce(before.n, 0) AS admissions_before, coalesce(before.billing, 0) AS billing_before,
        coalesce(after.n, 0) AS admissions_after, coalesce(after.billing, 0) AS billing_after
 FROM before FULL JOIN after USING (hospital_id, month_start)
 """

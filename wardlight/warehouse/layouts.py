@@ -29,6 +29,8 @@ def store_by_patient(admission: DataFrame, folder: str, table: str = BY_PATIENT,
     subfolder and points the table at it. ``buckets`` defaults to the session's shuffle width.
     """
     spark = admission.sparkSession
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} is not an external table, so replacing it would delete its data")
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     bucket_key = ("patient_id", TIMELINE_SLICE)
     (

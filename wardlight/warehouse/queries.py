@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,12 +88,12 @@ def exchange_with_database(spark: SparkSession, location: str, database: Databas
     """Append the eight tables to a database in one transaction, read them back and count what arrived.
 
     The database comes from the argument or the session's settings. Without either, a local session rehearses
-    the exchange on an in-memory Derby database inside its own process. Missing tables are created without
-    foreign keys, because copies of the tables may hold orphans; create them beforehand to enforce those.
+    the exchange on an embedded Derby database that only its own process sees. Missing tables are created
+    without foreign keys, because copies of the tables may hold orphans; create them beforehand to enforce those.
     """
     database = database or Database.from_settings(spark) or _rehearsal_database(spark)
     tables = open_tables(spark, location)
-    exchange.create_tables(database, foreign_keys=False)
+    exchange.create_tables(database, strict=False)
     exchange.append_tables(tables, database)
     return exchange.compare_tables(tables, exchange.read_tables(database))
 
@@ -101,4 +101,5 @@ def exchange_with_database(spark: SparkSession, location: str, database: Databas
 def _rehearsal_database(spark: SparkSession) -> Database:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach.")
-    return Database(spark, f"jdbc:derby:memory:rehearsal{uuid4().hex};create=true", connections=2)
+    folder = urlparse(scratch_path(spark, "database")).path
+    return Database(spark, f"jdbc:derby:{folder};create=true", connections=2)
