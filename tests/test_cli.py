@@ -21,6 +21,11 @@ def test_the_exit_status_tells_whether_checks_passed(spark, odd_folder, empty_fo
     assert cli.main(["run", "check_star_schema", empty_folder]) == cli.OK
 
 
+def test_a_missing_table_is_named(spark, tmp_path, capsys):
+    assert cli.main(["run", "date_bounds", str(tmp_path)]) == cli.BAD_INPUT
+    assert "no table admission" in capsys.readouterr().err
+
+
 def test_load_then_report_then_export(spark, store, tmp_path, capsys):
     path = write_csv(tmp_path / "week1.csv", [record(1), record(2), record(3, hospital="Dale"), record(4, age="")])
     assert cli.main(["load", path, store.root, "--strict"]) == cli.BAD_INPUT
@@ -39,7 +44,7 @@ def test_load_then_report_then_export(spark, store, tmp_path, capsys):
 
 def test_the_whole_run_resumes_after_a_stop(spark, store, tmp_path, monkeypatch):
     records = [record(1), record(2, doctor="Eve", date_of_admission="2024-01-03 01:00:00"), record(3, gender="NA")]
-    path = write_csv(tmp_path / "week1.csv", records)
+    path = write_csv(tmp_path / "week 1.csv", records)
 
     def stop(*args):
         raise OSError("stopped on purpose")
@@ -56,5 +61,5 @@ def test_the_whole_run_resumes_after_a_stop(spark, store, tmp_path, monkeypatch)
     assert rows(finished[end_to_end.SUMMARY]) == [(200, 2, 2, 1, 0.5, date(2024, 1, 1), date(2024, 1, 3))]
     assert end_to_end.csv_to_dashboard(path, store).version == finished.version
 
-    write_csv(tmp_path / "week1.csv", [])
+    write_csv(tmp_path / "week 1.csv", [])
     assert rows(end_to_end.csv_to_dashboard(path, store)[end_to_end.SUMMARY]) == [(0, 0, 0, 0, None, None, None)]

@@ -6,6 +6,7 @@ from tests import odd_tables
 from tests.support import assert_matches_sql, frame, record, rows, run_sql, settings, write_csv, write_tables
 from wardlight.ingest import cleaning, expected_sql, load, queries
 from wardlight.ingest.deliveries import read_delivery
+from wardlight.ingest.keys import DuplicateKey, KeyedAppend
 from wardlight.schema import DOCTOR, PARENT_TABLES, RAW_FIELDS, STORED_TABLES
 
 
@@ -89,10 +90,16 @@ def test_a_reset_leaves_empty_typed_tables_and_forgets_deliveries(spark, store):
 
 def test_an_existing_primary_key_is_refused(spark, store):
     draft = store.draft()
-    load.append_rows(draft, DOCTOR, frame(spark, "doctor", [(1, "A"), (5, "B")]))
-    load.append_rows(draft, DOCTOR, frame(spark, "doctor", [(3, "C")]))
-    with pytest.raises(load.DuplicateKey, match="doctor_id 5"):
-        load.append_rows(draft, DOCTOR, frame(spark, "doctor", [(4, "D"), (5, "E")]))
+
+    def add_doctors(*doctors):
+        append = KeyedAppend(draft)
+        append.add(DOCTOR, frame(spark, "doctor", doctors))
+        return append.verify()["doctor"]
+
+    assert add_doctors((1, "A"), (5, "B")) == 2
+    assert add_doctors((3, "C")) == 1
+    with pytest.raises(DuplicateKey, match="doctor_id 5"):
+        add_doctors((4, "D"), (5, "E"))
 
 
 def test_rejected_records_are_quarantined_as_delivered(spark, store, odd_folder):

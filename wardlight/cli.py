@@ -23,7 +23,7 @@ from wardlight.plans import end_to_end
 from wardlight.quality.integrity import all_passed
 from wardlight.session import build_session
 from wardlight.sources.scratch import materialize
-from wardlight.sources.store import Store
+from wardlight.sources.store import MissingTable, Store
 from wardlight.sources.tables import open_tables
 from wardlight.warehouse import star
 
@@ -45,11 +45,11 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _show(*results: DataFrame) -> int:
-    """Print the first rows of each result. The status tells whether all checks among them passed."""
+    """Print the first rows of each result, failed checks first. The status tells whether all checks passed."""
     status = OK
     for result in results:
         if "passed" in result.columns:
-            result = materialize(result)
+            result = materialize(result).orderBy("passed", *result.columns)
             status = status if all_passed(result) else CHECK_FAILED
         result.show(_SHOWN_ROWS, truncate=60)
     return status
@@ -153,6 +153,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("wardlight").setLevel(logging.INFO)
     try:
         return args.handler(args)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileNotFoundError, MissingTable, ValueError) as error:
         print(f"wardlight: {error}", file=sys.stderr)
         return BAD_INPUT

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +25,8 @@ def _require(spark: SparkSession, paths: Sequence[str]) -> None:
 def delivery_signature(spark: SparkSession, path: str) -> str:
     """A digest of the files' names, sizes and times, which recognizes a delivery without reading it."""
     _require(spark, [path])
-    listing = [files.describe(spark, file) for file in sorted(spark.read.text(path).inputFiles())]
-    return hashlib.sha256(repr(listing).encode()).hexdigest()
+    listing = spark.read.format("binaryFile").load(path)
+    return listing.selectExpr("concat_ws('-', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
 def read_delivery(spark: SparkSession, *paths: str, multiline: bool = True) -> DataFrame:

@@ -6,12 +6,13 @@ import logging
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlight.ingest import cleaning, normalize
 from wardlight.ingest.deliveries import read_delivery
+from wardlight.ingest.keys import KeyedAppend
 from wardlight.operators.ordered import position, scan
 from wardlight.schema import ADMISSION, PARENT_TABLES, STORED_TABLES, TEST_RESULT, Table
 from wardlight.session import run_together
@@ -32,10 +33,6 @@ class RejectedRecords(ValueError):
     """A strict load met records that break a constraint."""
 
 
-class DuplicateKey(ValueError):
-    """Rows were to be added under a primary key that their table already has."""
-
-
 @dataclass(frozen=True)
 class LoadReport:
     """What became of a delivery's records."""
@@ -130,61 +127,44 @@ def _tally(assessed: DataFrame, delivery: str | None) -> LoadReport:
 
 def add_records(draft: Draft, assessed: DataFrame, delivery: str) -> dict[str, int]:
     """Add assessed, materialized records to a draft's tables. Returns the number of new rows per table."""
-    spark, records = draft.spark, cleaning.accepted(assessed)
-    named, new_parents = zip(*run_together(spark, [partial(_add_parents, draft, records, p) for p in PARENT_TABLES]))
-    keyed = materialize(
-        normalize.attach_ids(_number_records(draft, records), dict(zip(PARENT_TABLES, named))).select(
-            *ADMISSION.columns, "test_result_id", "test_result", "source_row"
-        )
-    )
+    append, records = KeyedAppend(draft), cleaning.accepted(assessed)
+    numbering = partial(_number_records, append, records)
+    additions = [partial(_add_parents, append, records, parent) for parent in PARENT_TABLES]
+    numbered, *parents = run_together(draft.spark, [numbering, *additions])
+
+    resolved = normalize.attach_ids(numbered, dict(zip(PARENT_TABLES, parents)))
+    keyed = materialize(resolved.select(*ADMISSION.columns, "test_result_id", "test_result", "source_row"))
     label = F.lit(delivery).alias("delivery")
-    admissions, results, _, _ = run_together(
-        spark,
+    run_together(
+        draft.spark,
         [
-            partial(append_rows, draft, ADMISSION, keyed),
-            partial(append_rows, draft, TEST_RESULT, keyed.dropna(subset="test_result")),
+            partial(append.add, ADMISSION, keyed),
+            partial(append.add, TEST_RESULT, keyed.dropna(subset="test_result")),
             partial(draft.append, LINEAGE, keyed.select(label, "source_row", "admission_id", "test_result_id")),
             partial(draft.append, QUARANTINE, cleaning.rejected(assessed).select("*", label)),
         ],
     )
-    counts = run_together(spark, [rows.count for rows in (*new_parents, admissions, results)])
-    return {table.name: count for table, count in zip(STORED_TABLES, counts)}
+    return append.verify()
 
 
-def _number_records(draft: Draft, records: DataFrame) -> DataFrame:
+def _number_records(append: KeyedAppend, records: DataFrame) -> DataFrame:
     """Give accepted records, in file order, the admission and test result ids that follow the stored ones."""
-
-    def next_ids(table: Table) -> Column:
-        return F.col("place") + (normalize.highest_id(draft[table.name], table) if table.name in draft else 0)
-
+    place = F.col("place")
     return scan(records, ["status"], ["source_row"], {"place": position()}).withColumns(
         {
-            "admission_id": next_ids(ADMISSION),
-            "test_result_id": F.when(F.isnotnull("test_result"), next_ids(TEST_RESULT)),
+            "admission_id": place + append.highest_id(ADMISSION),
+            "test_result_id": F.when(F.isnotnull("test_result"), place + append.highest_id(TEST_RESULT)),
         }
     )
 
 
-def _add_parents(draft: Draft, records: DataFrame, parent: Table) -> tuple[DataFrame, DataFrame]:
-    """Store the parent rows that are new. Returns all rows that the records name, and the new ones."""
-    if parent.name not in draft:
-        added = append_rows(draft, parent, normalize.number_parents(normalize.first_seen(records, parent), parent))
-        return added, added
-    known, new = normalize.match_parents(records, parent, draft[parent.name])
-    added = append_rows(draft, parent, new)
-    return known.unionByName(added), added
-
-
-def append_rows(draft: Draft, table: Table, rows: DataFrame) -> DataFrame:
-    """Add keyed rows to one of the eight tables, refusing a primary key that it already has."""
-    stored = draft[table.name] if table.name in draft else None
-    added = draft.append(table.name, rows.select(table.columns))
-    if stored is not None:
-        candidates = stored.where(F.col(table.key) >= added.agg(F.min(table.key)).scalar())
-        clash = candidates.join(added, table.key, "semi").select(table.key).first()
-        if clash:
-            raise DuplicateKey(f"{table.name} already has {table.key} {clash[0]}")
-    return added
+def _add_parents(append: KeyedAppend, records: DataFrame, parent: Table) -> DataFrame:
+    """Store the parent rows that are new, and return all parent rows that the records name."""
+    seen = normalize.first_seen(records, parent)
+    if parent not in append.stored:
+        return append.add(parent, normalize.number_parents(seen, parent))
+    known, unknown = normalize.match_parents(seen, parent, append.stored[parent])
+    return known.unionByName(append.add(parent, normalize.number_parents(unknown, parent, append.highest_id(parent))))
 
 
 def copy_tables(tables: Tables, store: Store) -> None:

@@ -42,11 +42,6 @@ def first_seen(records: DataFrame, parent: Table) -> DataFrame:
     return materialize(named.dropna().groupBy(parent.attributes).agg(F.min("source_row").alias("first_row")))
 
 
-def highest_id(stored: DataFrame, table: Table) -> int:
-    """A table's highest key, 0 if it is empty."""
-    return stored.agg(F.coalesce(F.max(table.key), F.lit(0))).first()[0]
-
-
 def number_parents(seen: DataFrame, parent: Table, after: int = 0) -> DataFrame:
     """Give first-seen rows the ids that follow ``after``, without gaps."""
     numbered = scan(seen, [], ["first_row"], {"place": position()})
@@ -57,17 +52,19 @@ def _lowest_ids(stored: DataFrame, parent: Table) -> DataFrame:
     return stored.groupBy(parent.attributes).agg(F.min(parent.key).alias(parent.key))
 
 
-def match_parents(records: DataFrame, parent: Table, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the parent rows that the records name into known ones and new ones, both with ids.
-
-    If several stored rows match, the lowest id wins. New ids continue after the highest stored one.
-    """
-    seen = first_seen(records, parent)
+def match_parents(seen: DataFrame, parent: Table, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split first-seen rows into the known ones, with the lowest matching id, and the unknown ones."""
     # If the delivery is small enough to broadcast, Spark applies this semi-join before it shuffles the table.
     matching = _lowest_ids(stored, parent).join(seen, parent.attributes, "semi")
     matched = materialize(seen.join(matching, parent.attributes, "left"))
-    known = matched.where(F.isnotnull(parent.key)).select(parent.columns)
-    return known, number_parents(matched.where(F.isnull(parent.key)), parent, highest_id(stored, parent))
+    return matched.where(F.isnotnull(parent.key)).select(parent.columns), matched.where(F.isnull(parent.key))
+
+
+def merge_parents(records: DataFrame, parent: Table, stored: DataFrame) -> DataFrame:
+    """A stored parent table, unchanged, plus the rows that only the records name, which are ``is_new``."""
+    _, unknown = match_parents(first_seen(records, parent), parent, stored)
+    new = number_parents(unknown, parent, after=stored.agg(F.max(parent.key)).first()[0] or 0)
+    return stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
 
 
 def name_dimensions(records: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlight.ingest import cleaning, load, normalize
 from wardlight.schema import ADMISSION, PATIENT
@@ -46,8 +45,7 @@ def resolve_keys(spark: SparkSession, location: str) -> DataFrame:
 def merge_patients(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Publish the patient table with a delivery's new patients added. Existing ids do not change."""
     raw, patient = read_tables(spark, location, "raw_admissions", "patient")
-    _, new = normalize.match_parents(cleaning.accepted(cleaning.assess(raw)), PATIENT, patient)
-    merged = patient.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    merged = normalize.merge_parents(cleaning.accepted(cleaning.assess(raw)), PATIENT, patient)
     return Store(spark, target).publish({"merged_patient": merged})["merged_patient"]
 
 

@@ -3,18 +3,11 @@
 from __future__ import annotations
 
 import re
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-class FileInfo(NamedTuple):
-    path: str
-    size: int
-    modified: int
-
-
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -25,10 +18,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def describe(spark: SparkSession, path: str) -> FileInfo:
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root."""
     system, location = _locate(spark, path)
-    status = system.getFileStatus(location)
-    return FileInfo(path, status.getLen(), status.getModificationTime())
+    return system.makeQualified(location).toString()
 
 
 def as_pattern(path: str) -> str:

@@ -26,6 +26,14 @@ from wardlight.sources import csv_files, files
 from wardlight.sources.scratch import scratch_path
 
 
+class MissingTable(KeyError):
+    """A table was asked for at a location that does not have it."""
+
+    def __str__(self) -> str:
+        name, location = self.args
+        return f"There is no table {name} at {location}"
+
+
 class PublishConflict(RuntimeError):
     """Another job published to the store after this draft was begun."""
 
@@ -105,6 +113,8 @@ class Snapshot(Mapping[str, DataFrame]):
         self._entries = {name: _Entry(**entry) for name, entry in manifest.get("tables", {}).items()}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise MissingTable(name, self.store.root)
         return self._read(name, self.folders(name))
 
     def __contains__(self, name: object) -> bool:

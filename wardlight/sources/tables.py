@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.schema import TABLES
 from wardlight.sources import files
-from wardlight.sources.store import Snapshot, Store
+from wardlight.sources.store import MissingTable, Snapshot, Store
 
 Tables = Mapping[str, DataFrame]
 
@@ -24,6 +24,8 @@ class TableFolder(Mapping[str, DataFrame]):
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise MissingTable(name, self.folder)
         return self.spark.read.schema(TABLES[name].ddl).parquet(self.path(name))
 
     def __contains__(self, name: object) -> bool:

@@ -12,6 +12,7 @@ from wardlight.functions.dates import utc_day, utc_midnight
 from wardlight.functions.money import total
 from wardlight.operators.ordered import position, previous
 from wardlight.operators.timeline import TIMELINE_ORDER, TIMELINE_SLICE, along_timeline, with_timeline_slices
+from wardlight.sources import files
 from wardlight.sources.scratch import materialize
 from wardlight.sources.store import Store
 
@@ -32,13 +33,14 @@ def store_by_patient(admission: DataFrame, folder: str, table: str = BY_PATIENT,
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise ValueError(f"{table} is not an external table, so replacing it would delete its data")
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = files.absolute(spark, f"{folder}/{table}-{uuid4().hex}")
     bucket_key = ("patient_id", TIMELINE_SLICE)
     (
         with_timeline_slices(admission)
         .repartition(buckets, *bucket_key)
         .write.bucketBy(buckets, *bucket_key)
         .sortBy(*bucket_key, *TIMELINE_ORDER)
-        .saveAsTable(table, format="parquet", mode="overwrite", path=f"{folder}/{table}-{uuid4().hex}")
+        .saveAsTable(table, format="parquet", mode="overwrite", path=path)
     )
     return spark.table(table)
 
