@@ -3,8 +3,6 @@ from pathlib import Path
 
 import pytest
 
-pytest.register_assert_rewrite("tests.support")
-
 from tests import odd_tables
 from tests.support import settings, write_tables
 from wardlight.operators.ordered import SLICE_ROWS_SETTING

@@ -135,6 +135,18 @@ def test_extracts_are_conformed_and_the_rest_is_accounted_for(spark, store, odd_
     assert malformed == {"plain.csv": 4, "bad_header.csv": 1, "blank_header.csv": 1}
 
 
+def test_extract_files_become_numbered_lines(spark, tmp_path):
+    (tmp_path / "b.csv").write_text("Date\n2024-01-01")
+    (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbfFacility,Date\r\n\r\nHill,2024-01-01\r\n")
+    assert rows(extracts.read_extract_files(spark, str(tmp_path)), "line_id", "line_no", "line_text") == [
+        (1, 1, "Facility,Date"),
+        (2, 2, ""),
+        (3, 3, "Hill,2024-01-01"),
+        (4, 1, "Date"),
+        (5, 2, "2024-01-01"),
+    ]
+
+
 def test_very_long_lines_are_split_whole(spark):
     note = 'a "quote", ' * 100_000
     quoted = '"' + note.replace('"', '""') + '"'

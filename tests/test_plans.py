@@ -12,8 +12,8 @@ from wardlight.dashboard.filters import DEFAULT_SELECTION
 from wardlight.networks import care
 from wardlight.quality import queries as quality
 from wardlight.reports import queries as reports
-from wardlight.sources.tables import read_table, read_tables
-from wardlight.warehouse import rollups
+from wardlight.sources.tables import open_tables, read_table, read_tables
+from wardlight.warehouse import rollups, star
 
 # Nothing is small enough to broadcast, and every partition counts as skewed.
 AS_IF_HUGE = {
@@ -53,7 +53,7 @@ def two_file_folder(tmp_path_factory):
 def test_joins_on_hot_keys_can_be_split(spark, two_file_folder, tiny_slices, query, hot_keys):
     with settings(spark, AS_IF_HUGE):
         plan = final_plan(query(spark, two_file_folder))
-    assert hot_keys <= set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan))
+    assert hot_keys <= set(re.findall(r"Join\(skew=true\) \[(?:coalesce\()?(\w+)#", plan))
     assert "Cartesian" not in plan
     assert "NestedLoop" not in plan
 
@@ -65,6 +65,12 @@ def test_a_timeline_between_joins_is_still_shuffled_by_slice(spark, two_file_fol
     assert re.search(r"Exchange hashpartitioning\(patient_id#\w+, timeline_slice#", main_branch)
 
 
+def test_the_fact_shuffles_the_admissions_once(spark, two_file_folder):
+    with settings(spark, AS_IF_HUGE):
+        plan = final_plan(star.fact_admissions(open_tables(spark, two_file_folder)))
+    assert re.search(r"ReusedExchange \[admission_id#\w+, patient_id#", plan)
+
+
 def test_a_selection_reaches_the_scan(spark, small_folder):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(DEFAULT_SELECTION.apply(dashboard.dashboard_dataset(spark, small_folder)))

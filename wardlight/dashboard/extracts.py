@@ -6,12 +6,13 @@ to its lines, so the number of files and layouts never reaches the query plan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions import parsing
 from wardlight.functions.labels import display_doctor, display_hospital, display_type
 from wardlight.schema import BILL_TYPE
+from wardlight.sources.file_order import number_rows
 from wardlight.sources.scratch import materialize
 
 # Other names under which senders deliver a column. If a file has several, the first in the list wins.
@@ -49,6 +50,12 @@ CONFORMED_COLUMNS = (
 _FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
 
 
+def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
+    """Extract files with one record per line, as the ``extract_lines`` table that the functions below take."""
+    numbered = number_rows(spark.read.text(path), F.col("value").alias("line_text"))
+    return numbered.selectExpr("source_row as line_id", "file_name", "int(row_in_file) as line_no", "line_text")
+
+
 def split_record(text: str) -> Column:
     """The unquoted fields of one CSV record; null if its quotes are not in order.
 

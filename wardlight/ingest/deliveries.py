@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.operators.ordered import running_sum, scan
 from wardlight.schema import RAW_HEADERS
 from wardlight.sources import csv_files, files
-from wardlight.sources.scratch import materialize
+from wardlight.sources.file_order import number_rows
 
 # A delivery without this column is loaded without test results.
 _OPTIONAL_HEADER = RAW_HEADERS["test_results"]
@@ -32,8 +31,7 @@ def delivery_signature(spark: SparkSession, path: str) -> str:
 def read_delivery(spark: SparkSession, *paths: str, multiline: bool = True) -> DataFrame:
     """Read CSV files, folders or patterns into raw records, finding the fields by header name.
 
-    ``source_row`` numbers the records from 1, by file path and then by position in the file. The text is
-    parsed once into a scratch table, so the numbers stay the same if tasks run again.
+    ``source_row`` numbers the records from 1, by file path and then by position in the file.
     """
     _require(spark, paths)
     text = csv_files.read_text(spark, paths, multiline)
@@ -41,21 +39,5 @@ def read_delivery(spark: SparkSession, *paths: str, multiline: bool = True) -> D
     if absent:
         raise ValueError(f"The admissions CSV lacks the columns {', '.join(absent)}")
     fields = [field for field, header in RAW_HEADERS.items() if header in text.columns]
-    landed = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("received_at"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            *(F.col(RAW_HEADERS[field]).alias(field) for field in fields),
-        )
-    )
-    # One task reads a block from start to end, so the serial numbers within a block are consecutive.
-    block_key = ["file_name", "block"]
-    blocks = materialize(
-        landed.groupBy(block_key).agg(F.max("serial").alias("last_serial"), F.count("*").alias("records"))
-    )
-    block_ends = scan(blocks, [], block_key, {"last_row": running_sum("records")})
-    return landed.join(block_ends, block_key).selectExpr(
-        "last_row - (last_serial - serial) as source_row", "file_name", "received_at", *fields
-    )
+    numbered = number_rows(text, *(F.col(RAW_HEADERS[field]).alias(field) for field in fields))
+    return numbered.select("source_row", "file_name", "received_at", *fields)

@@ -31,25 +31,34 @@ def _fold_names(patient: DataFrame) -> DataFrame:
 def _links(identities: DataFrame) -> DataFrame:
     """Edges that connect the same identities as all links would, without comparing names in pairs.
 
-    Two names are at most one edit apart exactly if both are the same head and tail around at most one
-    character. So each name is filed under every such (head, tail), and all names in one file are close.
-    Within a file, joining each identity to the next younger one connects all whose ages are close too. A
-    file holds at most one identity per character and age, however common the name is.
+    Each name is filed under itself (gap 0) and under each string that is left when one character is cut out.
+    Within a file, names with the same gap differ by one replacement, and the uncut name is one deletion from
+    all others. So it is enough to join each identity to the next younger one with its gap, and to the
+    youngest and oldest uncut ones of a close age. A file holds at most one identity per gap, character and
+    age, however common the name is.
     """
-    rest = "overlay(name placing '' from head + 1 for skipped)"
-    filed = (
-        identities.selectExpr("*", "explode(sequence(0, 2 * length(name))) as gap")
-        .selectExpr("*", "int(gap div 2) as head", "gap % 2 as skipped")
-        .selectExpr("*", f"if(length(name) - skipped > 64, sha2({rest}, 256), {rest}) as rest")
+    rest = "if(gap = 0, name, overlay(name placing '' from gap for 1))"
+    filed = identities.selectExpr("*", "explode(sequence(0, length(name))) as gap").selectExpr(
+        "*", "bigint(age) as years", f"if(length(name) - sign(gap) > 64, sha2({rest}, 256), {rest}) as rest"
     )
-    file = ["head", "rest", "gender", "blood_type"]
+    file_key = ["rest", "gender", "blood_type"]
     # The hash comes first only to speed up the sort.
-    by_age = Window.partitionBy(F.xxhash64(*file), *file).orderBy("age", "node")
-    return filed.select(
-        F.col("node").alias("a"),
-        F.lag("node").over(by_age).alias("b"),
-        (F.col("age").cast("bigint") - F.lag("age").over(by_age)).alias("years_apart"),
-    ).where("years_apart <= 1")
+    file = Window.partitionBy("file_hash", *file_key)
+    close_ages = file.orderBy("years").rangeBetween(-1, 1)
+    uncut = F.expr("if(gap = 0, struct(years, node), null)")
+    neighbours = {
+        "younger": F.lag(F.struct("gap", "years", "node")).over(file.orderBy("gap", "years", "node")),
+        "youngest_uncut": F.min(uncut).over(close_ages),
+        "oldest_uncut": F.max(uncut).over(close_ages),
+    }
+    replaced = "if(younger.gap = gap and years - younger.years <= 1, younger.node, null)"
+    return (
+        filed.withColumn("file_hash", F.xxhash64(*file_key))
+        .withColumn("in_file", F.count("*").over(file))
+        .where("in_file > 1")
+        .withColumns(neighbours)
+        .selectExpr("node as a", f"explode(array({replaced}, youngest_uncut.node, oldest_uncut.node)) as b")
+    )
 
 
 def link_patients(patient: DataFrame) -> DataFrame:
@@ -59,7 +68,7 @@ def link_patients(patient: DataFrame) -> DataFrame:
     at most one inserted, deleted or replaced character. A person is all rows connected by links.
     """
     folded = materialize(_fold_names(patient))
-    # Filing multiplies the rows some thirty times, so they are spread over all tasks beforehand.
+    # Filing multiplies the rows by the length of a name, so they are spread over all tasks beforehand.
     width = int(patient.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     identities = materialize(folded.groupBy(_IDENTITY).agg(F.min("patient_id").alias("node")))
     members = folded.join(identities, _IDENTITY).select("patient_id", "node")

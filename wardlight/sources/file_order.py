@@ -1,0 +1,35 @@
+"""Numbering the rows of a file scan in file order, without sorting or shuffling the rows themselves."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardlight.operators.ordered import running_sum, scan
+from wardlight.sources.scratch import materialize
+
+
+def number_rows(file_scan: DataFrame, *columns: Column) -> DataFrame:
+    """The chosen columns of a file scan, with ``file_name``, ``received_at`` and two row numbers from 1.
+
+    ``source_row`` runs through all files in order of their paths, and ``row_in_file`` through each. The
+    files are read once into a scratch table, so the numbers stay the same if tasks run again.
+    """
+    landed = materialize(
+        file_scan.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            *columns,
+        )
+    )
+    # One task reads a block from start to end, so the serial numbers within a block are consecutive.
+    block_key = ["file_name", "block"]
+    blocks = materialize(
+        landed.groupBy(block_key).agg(F.max("serial").alias("last_serial"), F.count("*").alias("block_rows"))
+    )
+    blocks = scan(blocks, ["file_name"], ["block"], {"row_in_file": running_sum("block_rows")})
+    blocks = scan(blocks, [], block_key, {"source_row": running_sum("block_rows")})
+    numbers = {number: F.expr(f"{number} - (last_serial - serial)") for number in ("source_row", "row_in_file")}
+    return landed.join(blocks, block_key).withColumns(numbers).drop("block", "serial", "last_serial", "block_rows")

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlight.sources import files
 from wardlight.sources.jdbc import SETTINGS_PREFIX, Database
 from wardlight.sources.scratch import materialize, scratch_path
 from wardlight.sources.store import Store
@@ -101,5 +102,6 @@ def exchange_with_database(spark: SparkSession, location: str, database: Databas
 def _rehearsal_database(spark: SparkSession) -> Database:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach.")
-    folder = urlparse(scratch_path(spark, "database")).path
-    return Database(spark, f"jdbc:derby:{folder};create=true", connections=2)
+    folder = urlparse(files.absolute(spark, scratch_path(spark, "database")))
+    medium = "directory" if folder.scheme == "file" else "memory"
+    return Database(spark, f"jdbc:derby:{medium}:{folder.path};create=true", connections=2)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardlight.operators.combine import union_all
 from wardlight.schema import (
@@ -59,12 +60,15 @@ def fact_admissions(sources: Tables) -> DataFrame:
     """Each admission once per test result (``tr``), or once with a null if it has none.
 
     This is a left join, written as an inner join plus the rest: Spark can split a hot key on the right
-    side of an inner join, but not of a left join.
+    side of an inner join, but not of a left join. The null-safe comparison keeps Spark from adding a null
+    filter to the inner join alone, so both joins share one shuffle of the admissions.
     """
     admissions = staging(ADMISSION, sources)
-    results = staging(TEST_RESULT, sources).selectExpr("admission_id", "test_result as tr")
-    tested = admissions.join(results, "admission_id")
-    untested = admissions.join(results.select("admission_id").distinct(), "admission_id", "anti")
+    results = staging(TEST_RESULT, sources).selectExpr("admission_id as tested_id", "test_result as tr")
+    results = results.where("tested_id is not null")
+    belongs = F.expr("admission_id <=> tested_id")
+    tested = admissions.join(results, belongs).drop("tested_id")
+    untested = admissions.join(results.select("tested_id").distinct(), belongs, "anti")
     return union_all([tested, untested]).withColumnsRenamed(STAR_KEYS)
 
 
