@@ -1,12 +1,19 @@
-"""Stacking and regrouping DataFrames."""
+"""Small helpers for making, stacking and regrouping DataFrames."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls).where("false")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wardlight.operators.combine import union_all
+from wardlight.operators.combine import no_rows, union_all
 from wardlight.schema import FOREIGN_KEYS, STORED_TABLES, ForeignKey
 from wardlight.sources.scratch import materialize
 from wardlight.sources.tables import Tables
@@ -46,35 +47,36 @@ def verify_tables(spark: SparkSession, tables: Tables) -> DataFrame:
     checks = [_check(table.name, "row_count", table.name in present) for table in STORED_TABLES]
     checks += [_check(key.child.name, key.column, key in checkable) for key in _REQUIRED_KEYS]
 
-    counted = [spark.range(1).select(F.inline(F.array(checks)), F.lit(None).cast("bigint").alias("child_id"))]
     if checkable:
-        found = materialize(orphans(present, checkable).select("child_table", "key_column", "child_id"))
-        counted.append(found.toDF(*_CHECK_KEY, "child_id").withColumn("row_count", F.lit(1)))
-    samples = _lowest_child_ids(union_all(counted))
-    counted += [
-        rows.selectExpr(f"'{name}' as table_name", "'row_count' as check_name", "1 as row_count")
-        for name, rows in present.items()
+        found = materialize(orphans(present, checkable).drop("missing_id").toDF("table_name", "child_id", "check_name"))
+    else:
+        found = no_rows(spark, StructType.fromDDL("table_name string, child_id bigint, check_name string"))
+    table_rows = [
+        rows.selectExpr(f"'{name}' as table_name", "'row_count' as check_name") for name, rows in present.items()
     ]
-    passed = "if(check_name = 'row_count', row_count is not null, row_count <=> 0) as passed"
     return (
-        union_all(counted)
-        .groupBy(_CHECK_KEY)
-        .agg(F.sum("row_count").alias("row_count"))
-        .join(samples, _CHECK_KEY, "left")
-        .selectExpr(*_CHECK_KEY, "row_count", passed, "coalesce(sample_ids, array()) as sample_ids")
+        spark.range(1)
+        .select(F.inline(F.array(checks)))
+        .join(union_all([found, *table_rows]).groupBy(_CHECK_KEY).count(), _CHECK_KEY, "left")
+        .join(_lowest_child_ids(found), _CHECK_KEY, "left")
+        .selectExpr(
+            *_CHECK_KEY,
+            "if(can_run, coalesce(count, 0), null) as row_count",
+            "can_run and (check_name = 'row_count' or count is null) as passed",
+            "coalesce(sample_ids, array()) as sample_ids",
+        )
     )
 
 
 def _check(table: str, name: str, can_run: bool) -> Column:
-    return F.expr(f"struct('{table}' as table_name, '{name}' as check_name, if({can_run}, 0L, null) as row_count)")
+    return F.expr(f"struct('{table}' as table_name, '{name}' as check_name, {can_run} as can_run)")
 
 
 def _lowest_child_ids(found: DataFrame) -> DataFrame:
     # Spark applies a limit on a row number before the shuffle, so each task sends five ids per check.
     place = F.row_number().over(Window.partitionBy(_CHECK_KEY).orderBy("child_id"))
     return (
-        found.dropna(subset="child_id")
-        .withColumn("place", place)
+        found.withColumn("place", place)
         .where(F.col("place") <= SAMPLE_ORPHANS)
         .groupBy(_CHECK_KEY)
         .agg(F.sort_array(F.collect_list("child_id")).alias("sample_ids"))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlight.operators.combine import no_rows
 from wardlight.session import run_together
 from wardlight.sources import csv_files, files
 from wardlight.sources.scratch import scratch_path
@@ -150,8 +151,7 @@ class Snapshot(Mapping[str, DataFrame]):
         base = f"{self.store.root}/{name}"
         paths = [f"{base}/{folder}" for folder in folders]
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(nulls).where("false")
+            return no_rows(self.spark, schema)
         if entry.file_format == "csv":
             return csv_files.read_typed(self.spark, paths, schema)
         if entry.partition_by:

@@ -29,7 +29,7 @@ def follow_daily_revenue(admissions: DataFrame, sink: Sink) -> StreamingQuery:
     )
 
     def merge_totals(draft: Draft, batch: DataFrame) -> None:
-        changed = materialize(batch.withColumn("year", F.year("admission_day")))
+        changed = materialize(batch.withColumn("year", F.year("admission_day")).repartition("year"))
         draft.merge(DAILY_REVENUE, changed, changed.select("admission_day", "admission_type", "year"), ["year"])
 
     return sink.start("daily_revenue", totals, merge_totals, output_mode="update")
