@@ -7,11 +7,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, at, change, final_plan, frame, rows, stay, write_tables
+from tests.support import assert_matches_sql, at, change, final_plan, frame, rows, settings, stay, write_tables
 from wardlight.reports import expected_sql as reports_sql
 from wardlight.reports.readmissions import readmissions
 from wardlight.schema import STORED_TABLES
-from wardlight.sources.jdbc import Database
+from wardlight.sources.jdbc import SETTINGS_PREFIX, Database
 from wardlight.sources.tables import open_tables, read_tables
 from wardlight.warehouse import changes, exchange, layouts, queries, rollups, star
 
@@ -135,3 +135,15 @@ def test_a_database_takes_all_eight_tables_or_none(spark):
         assert rows(table) == rows(sound[name])
     query = "SELECT age, billing_amount FROM admission JOIN patient USING (patient_id)"
     assert rows(database.read_query(query)) == [(40, Decimal("9999999999.99"))]
+
+
+def test_the_database_comes_from_the_session_settings(spark, empty_folder):
+    # The user name is made up for the test.
+    options = {
+        "url": f"jdbc:derby:memory:test{uuid4().hex};create=true",
+        "user": "clerk",
+        "driver": "org.apache.derby.jdbc.EmbeddedDriver",
+    }
+    with settings(spark, {SETTINGS_PREFIX + key: value for key, value in options.items()}):
+        queries.exchange_with_database(spark, empty_folder)
+    assert Database(spark, options["url"], {"user": "clerk"}).table_names() == {table.name for table in STORED_TABLES}

@@ -22,9 +22,9 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def fresh_key(*columns: str) -> Column:
-    """The columns as one grouping key named ``key``, for an aggregate that follows a join on one of them.
+    """The columns as one grouping key named ``key``, for an aggregate next to a join on one of them.
 
-    Grouped by the plain columns, the aggregate would reuse the join's partitions, and by default Spark then
+    Grouped by the plain columns, the aggregate would share the join's partitions, and by default Spark then
     leaves a hot join key in one task. With this key it splits the hot key and shuffles the partial sums.
     """
     return F.struct(*columns).alias("key")

@@ -51,7 +51,7 @@ def _sweep(arcs: DataFrame, members: DataFrame, total_degree: int, seed: int, do
     """
     ties = arcs.where("a != b").join(members.selectExpr("node as b", "community"), "b")
     own = members.selectExpr("node", "community", "0L as weight")
-    volumes = materialize(members.groupBy("community").agg(F.sum("degree").alias("volume")))
+    volumes = members.groupBy(fresh_key("community")).agg(F.sum("degree").alias("volume")).select("key.*", "volume")
     gain = f"weight - degree / {total_degree} * (volume - if(community = current, degree, 0))"
     direction = "<=" if downhill else ">="
     return (

@@ -14,9 +14,12 @@ from wardlight.schema import RAW_FIELDS
 
 
 def duplicate_records(raw: DataFrame) -> DataFrame:
-    """Groups of records that agree in all fields as delivered. Loaded, they would look like readmissions."""
+    """Groups of records that agree in all fields as delivered. Loaded, they would look like readmissions.
+
+    Records are shuffled as the SHA-256 of their JSON form, which tells null from empty text.
+    """
     return (
-        raw.groupBy(*RAW_FIELDS)
+        raw.groupBy(F.unhex(F.sha2(F.to_json(F.struct(*RAW_FIELDS)), 256)).alias("digest"))
         .agg(
             F.min("source_row").alias("first_row"),
             F.max("source_row").alias("last_row"),
@@ -24,7 +27,7 @@ def duplicate_records(raw: DataFrame) -> DataFrame:
             F.count_distinct("file_name").alias("files"),
         )
         .where("copies > 1")
-        .drop(*RAW_FIELDS)
+        .drop("digest")
     )
 
 

@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS_PREFIX = "spark.wardlight.jdbc."
 
+# Spark's type names serve as column types, except for these.
+_USUAL_TYPES = {"string": "text"}
+_PRODUCT_TYPES = {"derby": {"string": "varchar(32672)"}, "postgresql": {"timestamp": "timestamptz"}}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -30,10 +34,10 @@ class Database:
         }
         return cls(spark, options.pop("url"), options) if "url" in options else None
 
-    @property
-    def text_type(self) -> str:
-        """The column type for text of any length. Derby has none that can be compared."""
-        return "VARCHAR(32672)" if self.url.startswith("jdbc:derby:") else "TEXT"
+    def column_type(self, spark_type: str) -> str:
+        """The database's name for a Spark type."""
+        product = self.url.split(":")[1]
+        return (_USUAL_TYPES | _PRODUCT_TYPES.get(product, {})).get(spark_type, spark_type)
 
     def read_query(self, query: str) -> DataFrame:
         """The result of a query that the database runs, over one connection. Meant for small results."""
@@ -79,6 +83,10 @@ class Database:
 
     @contextmanager
     def _connect(self) -> Iterator:
+        if "driver" in self.options:
+            # A class from --jars is invisible to plain JDBC until Spark has registered it.
+            registry = getattr(self.spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry")
+            registry.register(self.options["driver"])
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.update(self.options)

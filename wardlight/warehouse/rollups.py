@@ -82,25 +82,38 @@ def monthly_readmissions(admission: DataFrame, patient: DataFrame) -> DataFrame:
 def billing_cube(admission: DataFrame) -> DataFrame:
     """Admissions, exact patients and billing for every subset of year, type, insurer and condition.
 
-    A null dimension means all. ``cube`` with a distinct count would shuffle 16 rows per admission. Here the
-    rows are summed per patient and finest cell and moved to their patient's partition first, so the 16-fold
-    expansion and the removal of repeated patients need no shuffle. However many stays a patient has, they
-    have at most one row per cell.
+    A null dimension means all. Admissions and billing add up, so only the finest cells' sums are cubed.
     """
-    cells = (
-        admission.withColumn("admission_year", F.year(utc_day("date_of_admission")))
-        .groupBy("patient_id", *_CUBE_DIMENSIONS)
+    stays = admission.withColumn("admission_year", F.year(utc_day("date_of_admission")))
+    sums = (
+        stays.groupBy(*_CUBE_DIMENSIONS)
         .agg(F.count("*").alias("admissions"), total().alias("total_billing"))
-        .repartition("patient_id")
+        .cube(*_CUBE_DIMENSIONS)
+        .agg(F.sum("admissions").alias("admissions"), total("total_billing").alias("total_billing"))
     )
+    return (
+        union_all([sums, _patients_per_slice(stays)])
+        .groupBy(*_CUBE_DIMENSIONS)
+        .agg(*(F.max(figure).alias(figure) for figure in ("admissions", "patients", "total_billing")))
+    )
+
+
+def _patients_per_slice(stays: DataFrame) -> DataFrame:
+    """Distinct patients for every subset of the cube's dimensions.
+
+    ``cube`` with a distinct count would shuffle 16 rows per admission. Here each patient's distinct finest
+    cells, which are few however many stays they have, are brought together first. The 16-fold expansion and
+    the removal of repeats then need no shuffle.
+    """
     subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(_CUBE_DIMENSIONS) - 1)))
-    kept = {name: F.expr(f"if(getbit(subset, {bit}) = 1, {name}, null)") for bit, name in enumerate(_CUBE_DIMENSIONS)}
-    admissions, billing = F.sum("admissions").alias("admissions"), total("total_billing").alias("total_billing")
+    kept = [f"if(getbit(subset, {bit}) = 1, {name}, null) as {name}" for bit, name in enumerate(_CUBE_DIMENSIONS)]
     return (
-        cells.withColumn("subset", subsets)
-        .withColumns(kept)
-        .groupBy("patient_id", *_CUBE_DIMENSIONS)
-        .agg(admissions, billing)
+        stays.select("patient_id", *_CUBE_DIMENSIONS)
+        .distinct()
+        .repartition("patient_id")
+        .withColumn("subset", subsets)
+        .selectExpr("patient_id", *kept)
+        .distinct()
         .groupBy(*_CUBE_DIMENSIONS)
-        .agg(admissions, F.count("*").alias("patients"), billing)
+        .agg(F.count("*").alias("patients"))
     )
