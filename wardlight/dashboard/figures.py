@@ -39,6 +39,14 @@ PANELS = {
     "blood_type_counts": Panel("blood_type", "records"),
 }
 
+# The panels' labels, each once, in groups that have few combinations. Summing by these groups first
+# handles each record three times instead of nine.
+_LABEL_GROUPS = [
+    ["display_hospital", "display_doctor"],
+    ["insurance_provider", "medical_condition"],
+    ["display_type", "weekday", "gender", "blood_type"],
+]
+
 
 def _revenue() -> Column:
     return total(F.expr("billing_amount * records"))
@@ -75,10 +83,12 @@ def panels(rows: DataFrame) -> DataFrame:
     labels = [F.col(panel.label).alias(name) for name, panel in PANELS.items()]
     sums = materialize(
         rows.withColumn("weekday", weekday_name(utc_day("date_of_admission")))
-        .unpivot(["records", "billing_amount"], labels, "panel", "label")
-        .groupBy("panel", "label")
+        .groupingSets(_LABEL_GROUPS, *(label for group in _LABEL_GROUPS for label in group))
         .agg(F.sum("records").alias("records"), _revenue().alias("revenue"))
+        .unpivot(["records", "revenue"], labels, "panel", "label")
         .dropna(subset="label")
+        .groupBy("panel", "label")
+        .agg(F.sum("records").alias("records"), total("revenue").alias("revenue"))
     )
     panel_name = F.col("panel")
     by_revenue = panel_name.isin([name for name, panel in PANELS.items() if panel.ordered_by == "revenue"])
