@@ -1,4 +1,4 @@
-from tests.support import at, frame, rows, stay, write_tables
+from tests.support import at, frame, rows, run_sql, stay, write_tables
 from wardlight.quality import integrity, queries
 from wardlight.quality.stays import overlapping_stays
 from wardlight.schema import STORED_TABLES
@@ -40,6 +40,13 @@ def test_broken_constraints_are_counted(spark, tmp_path):
     ]
 
 
+def test_passing_and_failing_changes_are_stored_apart_once_each(spark, store, odd_folder):
+    violating = set(rows(queries.check_change_constraints(spark, odd_folder, store.root), "change_id"))
+    requested = set(rows(run_sql("SELECT change_id FROM admission_changes", odd_folder)))
+    assert rows(store.snapshot()["failing_changes"], "change_id") == sorted(violating)
+    assert rows(store.snapshot()["passing_changes"], "change_id") == sorted(requested - violating)
+
+
 def test_a_stay_is_open_until_but_not_at_its_discharge(spark):
     spans = [(0, 10), (0, None), (5, 7), (6, 2), (10, 11)]
     admission = [

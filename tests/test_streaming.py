@@ -9,13 +9,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import odd_tables
-from tests.support import arrow_table, assert_matches_sql, at, record, rows, run_sql, stay, write_csv, write_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    at,
+    change,
+    record,
+    rows,
+    run_sql,
+    stay,
+    write_csv,
+    write_tables,
+)
 from wardlight.ingest import expected_sql as ingest_sql
 from wardlight.ingest.load import QUARANTINE
 from wardlight.sources.store import Draft
 from wardlight.streaming import expected_sql, intake, queries, totals
 from wardlight.streaming.runner import Sink, arriving
 from wardlight.warehouse import expected_sql as warehouse_sql
+from wardlight.warehouse.changes import INVALID_CHANGES
 
 
 class Feed:
@@ -129,6 +141,25 @@ def test_a_late_stay_raises_and_corrects_alerts_across_months(spark, store, tmp_
     assert alerts_after(45) == [(30, 0), (45, 30), (60, 45)]
 
 
+def test_an_old_change_revives_nothing_and_an_invalid_one_is_kept_once(spark, store, tmp_path):
+    feed = Feed(tmp_path / "feed", admission=[stay(1), stay(2)])
+    invalid = change(9, "U", 2, bill="0")
+    for arrival in (change(1, "D", 1, day=5), change(2, "I", 1, day=4)):
+        feed.deliver("admission_changes", [arrival, invalid])
+        current = queries.stream_apply_changes(spark, feed.path, store.root)
+        assert rows(current, "admission_id", "last_change_id") == [(2, None)]
+    assert rows(store.snapshot()[INVALID_CHANGES], "change_id") == [(9,)]
+
+
+def test_a_result_waits_for_an_admission_that_comes_alone(spark, store, tmp_path):
+    feed = Feed(tmp_path / "feed", hospital=[])
+    feed.deliver("test_result", [(7, 2, "Abnormal")])
+    for admission_id, expected in ((1, []), (2, [(7, "Hospital 1")])):
+        feed.deliver("admission", [stay(admission_id)])
+        matches = queries.stream_abnormal_results(spark, feed.path, store.root)
+        assert rows(matches, "test_result_id", "display_hospital") == expected
+
+
 def test_dropped_csv_files_are_loaded(store, tmp_path):
     for week, doctors in enumerate(["AB", "CA"]):
         write_csv(tmp_path / "inbox" / f"week [{week}].csv", [record(0, doctor=name) for name in doctors])

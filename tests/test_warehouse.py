@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, at, change, final_plan, frame, rows, settings, stay, write_tables
+from wardlight.operators.timeline import with_timeline_slices
 from wardlight.reports import expected_sql as reports_sql
 from wardlight.reports.readmissions import readmissions
 from wardlight.schema import STORED_TABLES
@@ -46,6 +47,7 @@ def test_timelines_on_the_clustered_copy_need_no_shuffle_of_admissions(spark, tm
     clustered = layouts.store_by_patient(admission, str(tmp_path), buckets=3)
     assert (earlier.count(), spark.table(layouts.BY_PATIENT).count()) == (5, admission.count())
     assert_matches_sql(readmissions(clustered, patient), reports_sql.READMISSIONS, odd_folder)
+    assert with_timeline_slices(clustered).columns == clustered.columns
     assert "Exchange" not in final_plan(layouts.patient_timelines(clustered)).partition("BroadcastQueryStage")[0]
 
 

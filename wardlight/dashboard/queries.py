@@ -127,7 +127,7 @@ def conform_extracts(spark: SparkSession, location: str, target: str | None = No
 
 
 def extract_kpis(spark: SparkSession, location: str) -> DataFrame:
-    """The five headline figures that the dashboard shows for each dated extract."""
+    """The five headline figures of each dated extract. The mean stay is null without any discharge."""
     lines = read_table(spark, location, "extract_lines")
     typed = extracts.type_lines(extracts.split_lines(lines, extracts.file_layouts(lines)))
     return figures.headline_figures(extracts.as_records(materialize(typed)), "file_name")

@@ -19,7 +19,7 @@ TIMELINE_SLICE = "timeline_slice"
 
 def with_timeline_slices(admissions: DataFrame) -> DataFrame:
     """Cut long timelines into slices ahead of time, so that ``along_timeline`` need not sample."""
-    return with_slices(admissions, ["patient_id"], TIMELINE_ORDER, TIMELINE_SLICE)
+    return with_slices(admissions.drop(TIMELINE_SLICE), ["patient_id"], TIMELINE_ORDER, TIMELINE_SLICE)
 
 
 def along_timeline(admissions: DataFrame, *steps: Mapping[str, Measure]) -> DataFrame:
