@@ -5,9 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import record, rows, write_csv
+from tests.support import at, record, rows, settings, stay, write_csv, write_tables
 from wardlight import cli
 from wardlight.plans import end_to_end
+from wardlight.schema import STORED_TABLES
+from wardlight.sources.jdbc import SETTINGS_PREFIX, Database
+from wardlight.warehouse import exchange
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -26,6 +29,37 @@ def test_a_missing_table_is_named(spark, tmp_path, capsys):
     assert "no table admission" in capsys.readouterr().err
 
 
+def test_options_reach_the_query(spark, store, tmp_path, capsys):
+    stays = [stay(day, date_of_admission=at(day)) for day in (0, 7, 15)]
+    folder = write_tables(tmp_path / "tables", admission=stays, patient=[(1, "Ann", 40, "Female", "A+")])
+    command = ["run", "readmissions_30_days", folder, "--target", store.root, "--option"]
+    assert cli.main([*command, "weeks=1"]) == cli.BAD_INPUT
+    assert "it takes days, clustered" in capsys.readouterr().err
+    assert cli.main([*command, "days=7"]) == cli.OK
+    assert rows(store.snapshot()["readmissions_30_days"], "admission_id") == [(7,)]
+
+
+def test_sql_joins_the_tables_of_several_locations(spark, store, tmp_path):
+    stays = write_tables(tmp_path / "stays", admission=[stay(1), stay(2)])
+    names = write_tables(tmp_path / "names", hospital=[(1, "Hill")])
+    query = "SELECT hospital_name, count(*) AS stays FROM admission JOIN hospital USING (hospital_id) GROUP BY 1"
+    assert cli.main(["sql", "SELECT * FROM absent", stays]) == cli.BAD_INPUT
+    assert cli.main(["sql", query, stays, names, "--target", store.root, "--name", "volumes"]) == cli.OK
+    assert rows(store.snapshot()["volumes"]) == [("Hill", 2)]
+
+
+def test_a_database_is_imported_with_the_declared_types(spark, store):
+    assert cli.main(["import-database", store.root]) == cli.BAD_INPUT
+    database = Database(spark, "jdbc:derby:memory:imported;create=true")
+    exchange.create_tables(database, strict=False)
+    database.execute(["INSERT INTO doctor VALUES (1, 'Dee Dale')"])
+    with settings(spark, {f"{SETTINGS_PREFIX}url": database.url}):
+        assert cli.main(["import-database", store.root]) == cli.OK
+    tables = store.snapshot()
+    assert rows(tables["doctor"]) == [(1, "Dee Dale")]
+    assert all(dict(tables[table.name].dtypes) == table.types for table in STORED_TABLES)
+
+
 def test_load_then_report_then_export(spark, store, tmp_path, capsys):
     path = write_csv(tmp_path / "week1.csv", [record(1), record(2), record(3, hospital="Dale"), record(4, age="")])
     assert cli.main(["load", path, store.root, "--strict"]) == cli.BAD_INPUT

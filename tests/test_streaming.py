@@ -21,10 +21,11 @@ from tests.support import (
     write_csv,
     write_tables,
 )
+from wardlight import cli
 from wardlight.ingest import expected_sql as ingest_sql
 from wardlight.ingest.load import QUARANTINE
 from wardlight.sources.store import Draft
-from wardlight.streaming import expected_sql, intake, queries, totals
+from wardlight.streaming import expected_sql, queries, totals
 from wardlight.streaming.runner import Sink, arriving
 from wardlight.warehouse import expected_sql as warehouse_sql
 from wardlight.warehouse.changes import INVALID_CHANGES
@@ -163,7 +164,7 @@ def test_a_result_waits_for_an_admission_that_comes_alone(spark, store, tmp_path
 def test_dropped_csv_files_are_loaded(store, tmp_path):
     for week, doctors in enumerate(["AB", "CA"]):
         write_csv(tmp_path / "inbox" / f"week [{week}].csv", [record(0, doctor=name) for name in doctors])
-        intake.ingest_csv_files(str(tmp_path / "inbox"), Sink(store)).awaitTermination()
+        assert cli.main(["watch", str(tmp_path / "inbox"), store.root]) == cli.OK
     assert rows(store.snapshot()["admission"], "admission_id", "doctor_id") == [(1, 1), (2, 2), (3, 3), (4, 1)]
 
 
@@ -180,6 +181,20 @@ def test_a_stream_with_an_interval_keeps_running(spark, store, tmp_path):
     assert rows(store.snapshot()[totals.DAILY_REVENUE], "admissions", "revenue") == [(2, 200)]
 
 
+def test_a_long_stream_keeps_few_folders_and_all_rows(spark, store, tmp_path):
+    feed = Feed(tmp_path / "feed")
+    for admission_id in range(7):
+        feed.deliver("admission", [stay(admission_id)])
+    admissions = arriving(spark, feed.path, "admission", max_batch_bytes=1)
+    sink = Sink(store, compact_every=2)
+    sink.start("copy", admissions, lambda draft, batch: draft.append("copy", batch)).awaitTermination()
+
+    folders = [store.snapshot(version).folders("copy") for version in range(1, 8)]
+    assert [len(listed) for listed in folders] == [1, 1, 2, 1, 2, 2, 3]
+    assert folders[6][0] == folders[3][0]
+    assert rows(store.snapshot()["copy"], "admission_id") == [(admission_id,) for admission_id in range(7)]
+
+
 def test_tables_without_their_checkpoint_are_refused(spark, store, tmp_path):
     feed = Feed(tmp_path / "feed")
     feed.deliver("admission", [stay(1)])

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, at, change, final_plan, frame, rows, settings, stay, write_tables
 from wardlight.operators.timeline import with_timeline_slices
 from wardlight.reports import expected_sql as reports_sql
+from wardlight.reports.queries import readmissions_30_days
 from wardlight.reports.readmissions import readmissions
 from wardlight.schema import STORED_TABLES
 from wardlight.sources.jdbc import SETTINGS_PREFIX, Database
+from wardlight.sources.store import MissingTable
 from wardlight.sources.tables import open_tables, read_tables
 from wardlight.warehouse import changes, exchange, layouts, queries, rollups, star
 
@@ -51,6 +53,19 @@ def test_timelines_on_the_clustered_copy_need_no_shuffle_of_admissions(spark, tm
     assert "Exchange" not in final_plan(layouts.patient_timelines(clustered)).partition("BroadcastQueryStage")[0]
 
 
+def test_the_clustered_copy_is_found_without_its_catalog_entry(spark, tmp_path, odd_folder):
+    folder = str(tmp_path / "st mary's")
+    with pytest.raises(MissingTable):
+        layouts.open_by_patient(spark, folder)
+    queries.cluster_admissions(spark, odd_folder, folder)
+    spark.sql(f"DROP TABLE {layouts.BY_PATIENT}")
+
+    found = readmissions_30_days(spark, odd_folder, clustered=folder)
+    assert_matches_sql(found, reports_sql.READMISSIONS, odd_folder)
+    timelines = layouts.patient_timelines(layouts.open_by_patient(spark, folder))
+    assert "Exchange" not in final_plan(timelines).partition("BroadcastQueryStage")[0]
+
+
 def test_a_managed_table_is_never_replaced(spark, tmp_path):
     spark.range(1).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="would delete its data"):

@@ -11,7 +11,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
 from datetime import date
 from importlib import import_module
+from typing import Any, get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from wardlight.dashboard import refresh
@@ -20,18 +22,24 @@ from wardlight.dashboard.queries import dashboard_dataset
 from wardlight.ingest import load
 from wardlight.ingest.deliveries import read_delivery
 from wardlight.plans import end_to_end
-from wardlight.quality.integrity import all_passed
+from wardlight.quality.integrity import all_passed, verify_tables
 from wardlight.session import build_session
+from wardlight.sources.jdbc import SETTINGS_PREFIX, Database
 from wardlight.sources.scratch import materialize
 from wardlight.sources.store import MissingTable, Store
 from wardlight.sources.tables import open_tables
-from wardlight.warehouse import star
+from wardlight.streaming.intake import ingest_csv_files
+from wardlight.streaming.runner import Sink
+from wardlight.warehouse import exchange, star
 
 OK, CHECK_FAILED, BAD_INPUT = 0, 1, 2
 
 _PACKAGES = ("ingest", "quality", "warehouse", "reports", "dashboard", "streaming", "networks", "models")
 _SHOWN_ROWS = 50
 
+# How the text of an option becomes a value, by the type of the query's parameter.
+_CONVERTERS = {int: int, date: date.fromisoformat, str | None: str}
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every package's ``queries`` module."""
@@ -55,20 +63,48 @@ def _show(*results: DataFrame) -> int:
     return status
 
 
+def _options(query: Callable[..., DataFrame]) -> dict[str, Callable[[str], Any]]:
+    """The parameters of a query that ``run --option`` can set, with their converters."""
+    types = get_type_hints(query)
+    return {name: _CONVERTERS[kind] for name, kind in types.items() if kind in _CONVERTERS and name != "target"}
+
+
+def _parse_options(query: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, Any]:
+    converters, values = _options(query), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in converters:
+            raise ValueError(f"{query.__name__} has no option {name}; it takes {', '.join(converters) or 'none'}")
+        values[name] = converters[name](text)
+    return values
+
+
 def _list(args: argparse.Namespace) -> int:
     for name, query in named_queries().items():
-        print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+        options = f" Options: {', '.join(_options(query))}." if _options(query) else ""
+        print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}{options}")
     return OK
 
 
 def _run(args: argparse.Namespace) -> int:
-    spark, query = build_session(), named_queries()[args.query]
+    query = named_queries()[args.query]
+    options = _parse_options(query, args.option)
+    spark = build_session()
     if "target" in inspect.signature(query).parameters:
-        return _show(query(spark, args.location, args.target))
-    result = query(spark, args.location)
+        return _show(query(spark, args.location, args.target, **options))
+    result = query(spark, args.location, **options)
     return _show(Store(spark, args.target).publish({args.query: result})[args.query] if args.target else result)
 
 
+def _sql(args: argparse.Namespace) -> int:
+    spark = build_session()
+    for location in args.location:
+        for name, table in open_tables(spark, location).items():
+            table.createOrReplaceTempView(name)
+    result = spark.sql(args.statement)
+    return _show(Store(spark, args.target).publish({args.name: result})[args.name] if args.target else result)
+
+
 def _load(args: argparse.Namespace) -> int:
     spark = build_session()
     raw = read_delivery(spark, args.csv, multiline=not args.single_line)
@@ -77,6 +113,19 @@ def _load(args: argparse.Namespace) -> int:
     return OK
 
 
+def _watch(args: argparse.Namespace) -> int:
+    ingest_csv_files(args.inbox, Sink(Store(build_session(), args.target), args.interval)).awaitTermination()
+    return OK
+
+
+def _import_database(args: argparse.Namespace) -> int:
+    spark = build_session()
+    database = Database.from_settings(spark)
+    if not database:
+        raise ValueError(f"Set {SETTINGS_PREFIX}url to the database that holds the tables")
+    return _show(verify_tables(spark, Store(spark, args.target).publish(exchange.read_tables(database))))
+
+
 def _star(args: argparse.Namespace) -> int:
     spark = build_session()
     return _show(star.publish_star(open_tables(spark, args.location), Store(spark, args.target), args.views)[star.FACT])
@@ -108,6 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     positional = {
         "query": {"choices": named_queries(), "metavar": "query", "help": "a name from the list command"},
         "csv": {"help": "a CSV file, folder or pattern"},
+        "inbox": {"help": "the folder into which CSV files are dropped"},
+        "statement": {"help": "a Spark SQL query"},
         "location": {"help": "a store, or a folder of <table>.parquet"},
         "target": {"help": "the store to publish to"},
     }
@@ -121,7 +172,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list, "List the queries and jobs that run takes.")
     run = command("run", _run, "Run a query or job. A failed check gives status 1.", "query", "location")
-    run.add_argument("--target", **positional["target"])
+    run.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="see the list command")
+    sql = command("sql", _sql, "Run Spark SQL over the tables of one or more locations.", "statement")
+    sql.add_argument("location", nargs="+", **positional["location"])
+    sql.add_argument("--name", default="query_result", help="the result's table name in the target")
+    for subparser in (run, sql):
+        subparser.add_argument("--target", **positional["target"])
 
     loader = command("load", _load, "Load admission CSV files into the eight tables.", "csv", "target")
     loader.add_argument("--append", action="store_true", help="add to the tables instead of replacing them")
@@ -130,6 +186,10 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (loader, whole):
         subparser.add_argument("--single-line", action="store_true", help="no field holds a line break")
 
+    watcher = command("watch", _watch, "Load each CSV file that arrives in a folder, once.", "inbox", "target")
+    watcher.add_argument("--interval", help="keep looking this often, such as '5 minutes'; else stop when caught up")
+    command("import-database", _import_database, "Copy the eight tables from a database and check them.", "target")
+
     builder = command("star", _star, "Build the star schema.", "location", "target")
     builder.add_argument(
         "--views", nargs="*", default=list(star.STAGING_MODELS), metavar="MODEL", help="models not to store as tables"
@@ -153,6 +213,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("wardlight").setLevel(logging.INFO)
     try:
         return args.handler(args)
-    except (FileNotFoundError, MissingTable, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, MissingTable, ValueError) as error:
         print(f"wardlight: {error}", file=sys.stderr)
         return BAD_INPUT

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wardlight.schema import RAW_HEADERS
 from wardlight.sources import csv_files, files
-from wardlight.sources.file_order import number_rows
 
 # A delivery without this column is loaded without test results.
 _OPTIONAL_HEADER = RAW_HEADERS["test_results"]
@@ -34,10 +33,10 @@ def read_delivery(spark: SparkSession, *paths: str, multiline: bool = True) -> D
     ``source_row`` numbers the records from 1, by file path and then by position in the file.
     """
     _require(spark, paths)
-    text = csv_files.read_text(spark, paths, multiline)
-    absent = sorted(set(RAW_HEADERS.values()) - set(text.columns) - {_OPTIONAL_HEADER})
+    header = csv_files.read_header(spark, paths)
+    absent = sorted(set(RAW_HEADERS.values()) - set(header.names) - {_OPTIONAL_HEADER})
     if absent:
         raise ValueError(f"The admissions CSV lacks the columns {', '.join(absent)}")
-    fields = [field for field, header in RAW_HEADERS.items() if header in text.columns]
-    numbered = number_rows(text, *(F.col(RAW_HEADERS[field]).alias(field) for field in fields))
-    return numbered.select("source_row", "file_name", "received_at", *fields)
+    fields = {field: F.col(name).alias(field) for field, name in RAW_HEADERS.items() if name in header.names}
+    records = csv_files.read_in_order(spark, paths, header, *fields.values(), multiline=multiline)
+    return records.select("source_row", "file_name", "received_at", *fields)

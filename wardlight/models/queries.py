@@ -1,10 +1,13 @@
-"""Features and predictions over the tables at a location."""
+"""Features and predictions over the tables at a location. ``first_day`` moves the start of the scored period."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.models import features, forecast, predictions, segments
+from wardlight.models.predictions import FIRST_SCORED_DAY
 from wardlight.sources.tables import read_table, read_tables
 
 
@@ -13,24 +16,24 @@ def patient_history_features(spark: SparkSession, location: str) -> DataFrame:
     return features.history_features(read_table(spark, location, "admission"))
 
 
-def predict_length_of_stay(spark: SparkSession, location: str) -> DataFrame:
+def predict_length_of_stay(spark: SparkSession, location: str, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
     """The length of each stay from 2024 on, predicted from what is known at admission."""
-    return predictions.predict_stays(*read_tables(spark, location, "admission", "patient"))
+    return predictions.predict_stays(*read_tables(spark, location, "admission", "patient"), first_day)
 
 
-def predict_readmission(spark: SparkSession, location: str) -> DataFrame:
+def predict_readmission(spark: SparkSession, location: str, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
     """For each admission from 2024 on, the risk that the patient is admitted again within 30 days."""
-    return predictions.predict_readmissions(*read_tables(spark, location, "admission", "patient"))
+    return predictions.predict_readmissions(*read_tables(spark, location, "admission", "patient"), first_day)
 
 
-def predict_billing(spark: SparkSession, location: str) -> DataFrame:
+def predict_billing(spark: SparkSession, location: str, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
     """The bill that each stay from 2024 on would usually have, to show unusually high and low charges."""
-    return predictions.predict_bills(*read_tables(spark, location, "admission", "patient"))
+    return predictions.predict_bills(*read_tables(spark, location, "admission", "patient"), first_day)
 
 
-def predict_test_result(spark: SparkSession, location: str) -> DataFrame:
+def predict_test_result(spark: SparkSession, location: str, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
     """For each test from 2024 on, the chances that it comes back normal, abnormal or inconclusive."""
-    return predictions.predict_outcomes(*read_tables(spark, location, "test_result", "admission", "patient"))
+    return predictions.predict_outcomes(*read_tables(spark, location, "test_result", "admission", "patient"), first_day)
 
 
 def forecast_daily_admissions(spark: SparkSession, location: str) -> DataFrame:

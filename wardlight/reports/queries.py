@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlight.operators.timeline import READMISSION_DAYS
 from wardlight.reports import clinical, estimates, hospitals, patients, readmissions, revenue
 from wardlight.sources.store import Store
 from wardlight.sources.tables import read_table, read_tables
+from wardlight.warehouse.layouts import open_by_patient
 
 
 def hospital_revenue_rank(spark: SparkSession, location: str) -> DataFrame:
@@ -40,9 +42,18 @@ def rolling_revenue(spark: SparkSession, location: str) -> DataFrame:
     return revenue.rolling_revenue(read_table(spark, location, "admission"))
 
 
-def readmissions_30_days(spark: SparkSession, location: str) -> DataFrame:
-    """Admissions that begin within 30 days of the same patient's previous admission."""
-    return readmissions.readmissions(*read_tables(spark, location, "admission", "patient"))
+def readmissions_30_days(
+    spark: SparkSession, location: str, days: int = READMISSION_DAYS, clustered: str | None = None
+) -> DataFrame:
+    """Admissions that begin within 30 days of the same patient's previous admission.
+
+    If ``clustered`` names the target of ``cluster_admissions``, the admissions come from the copy stored there.
+    """
+    if clustered:
+        admission, patient = open_by_patient(spark, clustered), read_table(spark, location, "patient")
+    else:
+        admission, patient = read_tables(spark, location, "admission", "patient")
+    return readmissions.readmissions(admission, patient, days)
 
 
 def readmission_episodes(spark: SparkSession, location: str) -> DataFrame:
@@ -129,6 +140,6 @@ def approx_frequent_cases(spark: SparkSession, location: str) -> DataFrame:
     return estimates.frequent_cases(read_table(spark, location, "admission"))
 
 
-def sample_audit_admissions(spark: SparkSession, location: str) -> DataFrame:
+def sample_audit_admissions(spark: SparkSession, location: str, seed: int = 0) -> DataFrame:
     """A repeatable 2% sample of each hospital's admissions, with weights, for bill audits."""
-    return estimates.audit_sample(read_table(spark, location, "admission"))
+    return estimates.audit_sample(read_table(spark, location, "admission"), seed=seed)

@@ -162,6 +162,10 @@ class Snapshot(Mapping[str, DataFrame]):
 class Draft(Snapshot):
     """The next version of a store. It reads its own writes; others see them only after ``publish``."""
 
+    def __init__(self, store: Store, version: int):
+        super().__init__(store, version)
+        self.appended: set[str] = set()
+
     def create(
         self, name: str, schema: StructType, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ) -> None:
@@ -178,6 +182,7 @@ class Draft(Snapshot):
             self.create(name, rows.schema, partition_by)
         folder = self._write(name, rows)
         self._entries[name].folders.append(folder)
+        self.appended.add(name)
         return self._read(name, [folder])
 
     def replace(
@@ -209,10 +214,13 @@ class Draft(Snapshot):
         staying = self._read(name, self._take_out(name, touched)).join(replacing, keys, "anti")
         entry.folders.append(self._write(name, staying.unionByName(rows)))
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have spread over many small folders."""
+    def compact(self, name: str, after_version: int = 0) -> None:
+        """Rewrite as one folder what was added to a table after a version. Older folders stay as they are."""
         entry = self._entries[name]
-        self.replace(name, self[name], entry.partition_by, entry.file_format)
+        older = [folder for folder in entry.folders if _version_of(folder) <= after_version]
+        newer = [folder for folder in entry.folders if _version_of(folder) > after_version]
+        if len(newer) > 1:
+            entry.folders = [*older, self._write(name, self._read(name, newer))]
 
     def publish(self) -> Snapshot:
         """Make all of the draft's changes and notes visible at once."""

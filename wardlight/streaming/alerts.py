@@ -43,9 +43,7 @@ def _merge_readmissions(patient: DataFrame, draft: Draft, stays: DataFrame) -> N
     listed = stays.join(patient, "patient_id", "semi").withColumns(
         {"added_in": F.lit(version), MONTH: utc_month("date_of_admission")}
     )
-    added = draft.append(_TIMELINES, listed, partition_by=[MONTH])
-    nearby = months_around(draft[_TIMELINES], added.select(utc_day("date_of_admission")), READMISSION_DAYS)
-    timelines = materialize(nearby.join(materialize(added.select("patient_id").distinct()), "patient_id", "semi"))
+    timelines = _extend_timelines(draft, listed)
     alerts = materialize(
         along_timeline(timelines, {"before": previous(F.struct("admission_id", "date_of_admission", "added_in"))})
         .where(f"{version} in (added_in, before.added_in)")
@@ -60,6 +58,16 @@ def _merge_readmissions(patient: DataFrame, draft: Draft, stays: DataFrame) -> N
     draft.merge(READMISSION_ALERTS, alerts, alerts.select("admission_id", MONTH), [MONTH])
 
 
+def _extend_timelines(draft: Draft, stays: DataFrame) -> DataFrame:
+    """Store new stays, and return them together with the same patients' stays of the months around them."""
+    has_history = _TIMELINES in draft
+    added = draft.append(_TIMELINES, stays, partition_by=[MONTH])
+    if not has_history:
+        return added
+    nearby = months_around(draft[_TIMELINES], added.select(utc_day("date_of_admission")), READMISSION_DAYS)
+    return materialize(nearby.join(materialize(added.select("patient_id").distinct()), "patient_id", "semi"))
+
+
 def follow_abnormal_results(
     admissions: DataFrame, results: DataFrame, hospital: DataFrame, sink: Sink
 ) -> StreamingQuery:

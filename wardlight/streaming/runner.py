@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.schema import TABLES
+from wardlight.session import run_together
 from wardlight.sources import files
 from wardlight.sources.scratch import temporary_tables
 from wardlight.sources.store import Draft, Store
@@ -34,10 +36,20 @@ def arriving(spark: SparkSession, folder: str, name: str, max_batch_bytes: int =
 
 @dataclass(frozen=True)
 class Sink:
-    """Where a stream publishes, and how often. Without an ``interval``, it ends when it has caught up."""
+    """Where a stream publishes, and how often. Without an ``interval``, it ends when it has caught up.
+
+    Each batch adds a folder to the tables that it appends to. Every ``compact_every`` versions those folders become
+    one, and as many of these become one in turn. So both a table's folders and the rewrites of a row grow only with
+    the logarithm of the number of batches.
+    """
 
     store: Store
     interval: str | None = None
+    compact_every: int = 16
+
+    def __post_init__(self) -> None:
+        if self.compact_every < 2:
+            raise ValueError("compact_every must be at least 2")
 
     def start(
         self, name: str, stream: DataFrame, apply: Callable[[Draft, DataFrame], None], output_mode: str = "append"
@@ -62,6 +74,7 @@ class Sink:
                 return
             with temporary_tables(draft.spark):
                 apply(draft, batch)
+            self._compact(draft)
             draft.notes[note] = batch_id
             draft.publish()
 
@@ -74,6 +87,13 @@ class Sink:
             .start()
         )
 
+    def _compact(self, draft: Draft) -> None:
+        version, span = draft.version + 1, 1
+        while version % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        if span > 1:
+            run_together(draft.spark, [partial(draft.compact, name, version - span) for name in draft.appended])
+
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:

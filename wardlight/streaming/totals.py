@@ -59,9 +59,18 @@ def _merge_kpis(draft: Draft, admissions: DataFrame) -> None:
         F.count("discharge_date").alias("discharged"),
     )
     added = draft.append(_DOCTOR_WEEKS, sums.withColumn(MONTH, F.trunc("week_start", "month")), partition_by=[MONTH])
+    if HOSPITAL_KPIS not in draft:
+        draft.replace(HOSPITAL_KPIS, _period_figures(added), partition_by=[MONTH])
+        return
     nearby = months_around(draft[_DOCTOR_WEEKS], added.select("week_start"), _PERIOD_REACH_DAYS)
-    figures = materialize(
-        _in_periods(nearby)
+    touched = _in_periods(added).select(_PERIOD_KEY).distinct()
+    figures = materialize(_period_figures(nearby).join(touched, _PERIOD_KEY, "semi"))
+    draft.merge(HOSPITAL_KPIS, figures, figures.select(_PERIOD_KEY), [MONTH])
+
+
+def _period_figures(weeks: DataFrame) -> DataFrame:
+    return (
+        _in_periods(weeks)
         .groupBy(_PERIOD_KEY)
         .agg(
             F.sum("admissions").alias("admissions"),
@@ -69,6 +78,4 @@ def _merge_kpis(draft: Draft, admissions: DataFrame) -> None:
             F.count_distinct("doctor_id").alias("doctors"),
             F.try_divide(F.sum("days"), F.sum("discharged")).alias("avg_stay_days"),
         )
-        .join(_in_periods(added).select(_PERIOD_KEY).distinct(), _PERIOD_KEY, "semi")
     )
-    draft.merge(HOSPITAL_KPIS, figures, figures.select(_PERIOD_KEY), [MONTH])

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlight.functions.dates import utc_day, utc_month
+from wardlight.functions.money import total
 from wardlight.operators.combine import union_all
 from wardlight.operators.ordered import following, running_sum, scan
-from wardlight.schema import ADMISSION, VALUE_CHECKS
+from wardlight.schema import ADMISSION, TOTAL_TYPE, VALUE_CHECKS
 from wardlight.sources.scratch import materialize
 
 INVALID_CHANGES = "invalid_changes"
@@ -78,3 +80,24 @@ def as_of(versions: DataFrame, instant: Column) -> DataFrame:
     begun = F.isnull("valid_from") | (F.col("valid_from") <= instant)
     not_ended = F.isnull("valid_to") | (F.col("valid_to") > instant)
     return versions.where(begun & not_ended).select(ADMISSION.columns)
+
+
+def restatements(admission: DataFrame, changes: DataFrame) -> DataFrame:
+    """How each UTC day's changes moved the admissions and billing of each admission month, and what they left.
+
+    A version counts from the day on which it begins until the day on which it ends. Only admissions that were changed
+    are taken through their history, and the window sees one row per day.
+    """
+    changed = admission.join(changes.select("admission_id").distinct(), "admission_id", "semi")
+    ends = "stack(2, valid_from, 1, valid_to, -1) as (changed_at, sign)"
+    moves = version_history(materialize(changed), changes).selectExpr("date_of_admission", "billing_amount", ends)
+    stored = admission.selectExpr("date_of_admission", "billing_amount", "1 as sign")
+    so_far = Window.partitionBy("month_start").orderBy(F.asc_nulls_first("change_day"))
+    return (
+        union_all([stored, moves.dropna(subset="changed_at")])
+        .groupBy(utc_month("date_of_admission").alias("month_start"), utc_day("changed_at").alias("change_day"))
+        .agg(F.sum("sign").alias("admissions_change"), total(F.expr("sign * billing_amount")).alias("billing_change"))
+        .withColumn("admissions", F.sum("admissions_change").over(so_far))
+        .withColumn("total_billing", F.sum("billing_change").over(so_far).cast(TOTAL_TYPE))
+        .dropna(subset="change_day")
+    )

@@ -78,6 +78,22 @@ WINDOW history AS (PARTITION BY admission_id ORDER BY changed_at NULLS FIRST, ch
 QUALIFY op <> 'D'
 """
 
+BILLING_RESTATEMENTS = f"""
+WITH versions AS (
+    SELECT {ADMISSION_MONTH} AS month_start, billing_amount,
+           coalesce(valid_from::DATE, '-infinity') AS first_day, coalesce(valid_to::DATE, 'infinity') AS end_day
+    FROM ({ADMISSION_VERSIONS})),
+days AS (SELECT DISTINCT month_start, unnest([first_day, end_day]) AS change_day FROM versions),
+counted AS (
+    SELECT *, (first_day < change_day AND change_day <= end_day)::INT AS in_morning,
+              (first_day <= change_day AND change_day < end_day)::INT AS at_night
+    FROM days JOIN versions USING (month_start) WHERE isfinite(change_day))
+SELECT month_start, change_day, sum(at_night - in_morning)::BIGINT AS admissions_change,
+       sum((at_night - in_morning) * billing_amount)::DECIMAL(22,2) AS billing_change,
+       sum(at_night)::BIGINT AS admissions, sum(at_night * billing_amount)::DECIMAL(22,2) AS total_billing
+FROM counted GROUP BY 1, 2
+"""
+
 MONTHLY_BILLING_BEFORE_AND_AFTER = f"""
 WITH before AS (
     SELECT hospital_id, {ADMISSION_MONTH} AS month_start, count(*) AS n, {TOTAL_BILLING} AS billing

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.dates import utc_day, utc_midnight
@@ -14,11 +14,14 @@ from wardlight.operators.ordered import position, previous
 from wardlight.operators.timeline import TIMELINE_ORDER, TIMELINE_SLICE, along_timeline, with_timeline_slices
 from wardlight.sources import files
 from wardlight.sources.scratch import materialize
-from wardlight.sources.store import Store
+from wardlight.sources.store import MissingTable, Store
 
 BY_PATIENT = "admission_by_patient"
 BY_MONTH = "admission_by_month"
 
+_BUCKET_KEY = ("patient_id", TIMELINE_SLICE)
+_BUCKET_ORDER = (*_BUCKET_KEY, *TIMELINE_ORDER)
+
 _MONTH_COLUMNS = ["admission_year", "admission_month"]
 
 
@@ -27,22 +30,40 @@ def store_by_patient(admission: DataFrame, folder: str, table: str = BY_PATIENT,
 
     This takes the place of a database index on (patient, date): timeline queries on the table need no
     shuffle. A patient too large for one bucket is stored in consecutive slices. Each run writes to a new
-    subfolder and points the table at it. ``buckets`` defaults to the session's shuffle width.
+    subfolder and then points the table, and ``open_by_patient``, at it. ``buckets`` defaults to the session's
+    shuffle width.
     """
     spark = admission.sparkSession
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise ValueError(f"{table} is not an external table, so replacing it would delete its data")
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    path = files.absolute(spark, f"{folder}/{table}-{uuid4().hex}")
-    bucket_key = ("patient_id", TIMELINE_SLICE)
+    copy = f"{BY_PATIENT}_{uuid4().hex}"
     (
         with_timeline_slices(admission)
-        .repartition(buckets, *bucket_key)
-        .write.bucketBy(buckets, *bucket_key)
-        .sortBy(*bucket_key, *TIMELINE_ORDER)
-        .saveAsTable(table, format="parquet", mode="overwrite", path=path)
+        .repartition(buckets, *_BUCKET_KEY)
+        .write.bucketBy(buckets, *_BUCKET_KEY)
+        .sortBy(*_BUCKET_ORDER)
+        .saveAsTable(table, format="parquet", mode="overwrite", path=files.absolute(spark, f"{folder}/{copy}"))
+    )
+    stored, draft = spark.table(table), Store(spark, folder).draft()
+    draft.notes[BY_PATIENT] = {"copy": copy, "buckets": buckets, "columns": stored.schema.toDDL()}
+    draft.publish()
+    return stored
+
+
+def open_by_patient(spark: SparkSession, folder: str) -> DataFrame:
+    """The copy that ``store_by_patient`` last finished in a folder, with its buckets. It needs no metastore."""
+    layout = Store(spark, folder).snapshot().notes.get(BY_PATIENT)
+    if not layout:
+        raise MissingTable(BY_PATIENT, folder)
+    copy = layout["copy"]
+    spark.sql(
+        f"""CREATE TABLE IF NOT EXISTS {copy} ({layout["columns"]}) USING parquet
+            CLUSTERED BY ({", ".join(_BUCKET_KEY)}) SORTED BY ({", ".join(_BUCKET_ORDER)})
+            INTO {layout["buckets"]} BUCKETS LOCATION :path""",
+        {"path": files.absolute(spark, f"{folder}/{copy}")},
     )
-    return spark.table(table)
+    return spark.table(copy)
 
 
 def patient_timelines(admission: DataFrame) -> DataFrame:

@@ -85,6 +85,11 @@ def admission_versions(spark: SparkSession, location: str, target: str | None =
     return _publish("admission_versions", history, target)
 
 
+def billing_restatements(spark: SparkSession, location: str) -> DataFrame:
+    """How each day's inserts, corrections and deletes restated the admissions and billing of each month."""
+    return changes.restatements(*read_tables(spark, location, "admission", "admission_changes"))
+
+
 def exchange_with_database(spark: SparkSession, location: str, database: Database | None = None) -> DataFrame:
     """Append the eight tables to a database in one transaction, read them back and count what arrived.
 
