@@ -101,7 +101,10 @@ def _sql(args: argparse.Namespace) -> int:
     for location in args.location:
         for name, table in open_tables(spark, location).items():
             table.createOrReplaceTempView(name)
-    result = spark.sql(args.statement)
+    try:
+        result = spark.sql(args.statement)
+    except AnalysisException as error:
+        raise ValueError(str(error)) from error
     return _show(Store(spark, args.target).publish({args.name: result})[args.name] if args.target else result)
 
 
@@ -213,6 +216,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("wardlight").setLevel(logging.INFO)
     try:
         return args.handler(args)
-    except (AnalysisException, FileNotFoundError, MissingTable, ValueError) as error:
+    except (FileNotFoundError, MissingTable, ValueError) as error:
         print(f"wardlight: {error}", file=sys.stderr)
         return BAD_INPUT

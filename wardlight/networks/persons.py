@@ -11,6 +11,7 @@ from wardlight.functions.parsing import WHITE_SPACE
 from wardlight.operators.components import connected_components
 from wardlight.operators.ordered import previous, scan
 from wardlight.operators.timeline import TIMELINE_ORDER, with_previous_admission_date, within_days
+from wardlight.session import shuffle_width
 from wardlight.sources.scratch import materialize
 
 _IDENTITY = ["name", "gender", "blood_type", "age"]
@@ -69,7 +70,7 @@ def link_patients(patient: DataFrame) -> DataFrame:
     """
     folded = materialize(_fold_names(patient))
     # Filing multiplies the rows by the length of a name, so they are spread over all tasks beforehand.
-    width = int(patient.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = shuffle_width(patient.sparkSession)
     identities = materialize(folded.groupBy(_IDENTITY).agg(F.min("patient_id").alias("node")))
     members = folded.join(identities, _IDENTITY).select("patient_id", "node")
     return connected_components(members, _links(identities.repartition(width, "node"))).selectExpr(

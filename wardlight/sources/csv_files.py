@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlight.operators.ordered import position, scan
+from wardlight.session import shuffle_width
 from wardlight.sources.csv_records import find_records
 from wardlight.sources.file_order import number_rows
 from wardlight.sources.scratch import materialize
@@ -62,15 +63,19 @@ def read_in_order(
     ``source_row`` numbers the records from 1, by file path and then by position. A file with another header is an
     error. Many tasks share a large file; ``multiline=False`` makes that cheaper if no field holds a line break.
     """
-    if multiline and _has_large_file(spark, paths):
+    if multiline and _has_oversized_file(spark, paths):
         return _parse(materialize(find_records(spark, paths)), header, columns)
     reader = spark.read.schema(header).options(**_DIALECT, multiLine=multiline, enforceSchema=False)
     return number_rows(reader.csv(list(paths)), *columns).drop("row_in_file")
 
 
-def _has_large_file(spark: SparkSession, paths: Sequence[str]) -> bool:
-    limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(_DEFAULT_WHOLE_FILE_BYTES)))
-    return not spark.read.format("binaryFile").load(list(paths)).where(F.col("length") > limit).isEmpty()
+def _has_oversized_file(spark: SparkSession, paths: Sequence[str]) -> bool:
+    """Whether a file is both large and more than one task's share. Many equal files are cheaper to read whole."""
+    listing = spark.read.format("binaryFile").load(list(paths)).select("length")
+    largest = listing.orderBy(F.desc("length")).first()
+    if not largest or largest.length <= int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(_DEFAULT_WHOLE_FILE_BYTES))):
+        return False
+    return largest.length * shuffle_width(spark) > listing.agg(F.sum("length")).first()[0]
 
 
 def _parse(records: DataFrame, header: StructType, columns: Sequence[Column]) -> DataFrame:

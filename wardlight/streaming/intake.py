@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -94,9 +94,20 @@ def _merge_changes(draft: Draft, changes: DataFrame) -> None:
         version = F.struct(*CHANGE_ORDER)
         applied = draft[_APPLIED_CHANGES].select(F.col("admission_id").alias("applied_to"), version.alias("applied"))
         is_outdated = (F.col("admission_id") == F.col("applied_to")) & (version <= F.col("applied"))
-        winners = winners.join(applied, is_outdated, "anti")
+        winners = _without_matches(winners, applied, is_outdated)
     if INVALID_CHANGES in draft:
-        invalid = invalid.join(draft[INVALID_CHANGES], "change_id", "anti")
+        known = draft[INVALID_CHANGES].selectExpr("change_id as known_id")
+        invalid = _without_matches(invalid, known, F.col("change_id") == F.col("known_id"))
     draft.append(INVALID_CHANGES, invalid)
     newer = draft.append(_APPLIED_CHANGES, winners)
     draft.merge(CURRENT_ADMISSIONS, _current_rows(newer.where(SETS_ROW)), newer.select("admission_id"), [MONTH])
+
+
+def _without_matches(rows: DataFrame, history: DataFrame, matches: Column) -> DataFrame:
+    """The rows of a batch that match no row of a history.
+
+    An anti-join alone would shuffle the whole history for every batch. A semi-join comes first, which only scans
+    the history if the batch is small enough to broadcast.
+    """
+    batch = materialize(rows)
+    return batch.join(history.join(batch, matches, "semi"), matches, "anti")

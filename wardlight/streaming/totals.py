@@ -62,12 +62,19 @@ def _merge_kpis(draft: Draft, admissions: DataFrame) -> None:
     if HOSPITAL_KPIS not in draft:
         draft.replace(HOSPITAL_KPIS, _period_figures(added), partition_by=[MONTH])
         return
-    nearby = months_around(draft[_DOCTOR_WEEKS], added.select("week_start"), _PERIOD_REACH_DAYS)
+    nearby = _weeks_around(draft[_DOCTOR_WEEKS], added)
     touched = _in_periods(added).select(_PERIOD_KEY).distinct()
     figures = materialize(_period_figures(nearby).join(touched, _PERIOD_KEY, "semi"))
     draft.merge(HOSPITAL_KPIS, figures, figures.select(_PERIOD_KEY), [MONTH])
 
 
+def _weeks_around(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The stored sums that share a hospital and a period with an added one."""
+    reach = f"sequence(week_start - {_PERIOD_REACH_DAYS}, week_start + {_PERIOD_REACH_DAYS}, interval 7 days)"
+    weeks = materialize(added.selectExpr("hospital_id", f"explode({reach}) as week_start").distinct())
+    return months_around(stored, weeks.select("week_start"), reach=0).join(weeks, weeks.columns, "semi")
+
+
 def _period_figures(weeks: DataFrame) -> DataFrame:
     return (
         _in_periods(weeks)

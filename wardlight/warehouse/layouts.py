@@ -12,6 +12,7 @@ from wardlight.functions.dates import utc_day, utc_midnight
 from wardlight.functions.money import total
 from wardlight.operators.ordered import position, previous
 from wardlight.operators.timeline import TIMELINE_ORDER, TIMELINE_SLICE, along_timeline, with_timeline_slices
+from wardlight.session import shuffle_width
 from wardlight.sources import files
 from wardlight.sources.scratch import materialize
 from wardlight.sources.store import MissingTable, Store
@@ -36,7 +37,7 @@ def store_by_patient(admission: DataFrame, folder: str, table: str = BY_PATIENT,
     spark = admission.sparkSession
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise ValueError(f"{table} is not an external table, so replacing it would delete its data")
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or shuffle_width(spark)
     copy = f"{BY_PATIENT}_{uuid4().hex}"
     (
         with_timeline_slices(admission)
