@@ -3,6 +3,7 @@
 import os
 import random
 import shutil
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -49,6 +50,12 @@ class Feed:
         pending.rename(file)
 
 
+@pytest.fixture
+def frequent_compaction(monkeypatch):
+    """Makes streams merge their folders at every second version."""
+    monkeypatch.setattr(queries, "Sink", partial(Sink, compact_every=2))
+
+
 def shuffled_parts(content, parts=3):
     shuffled = random.Random(4).sample(content, len(content))
     return [shuffled[part::parts] for part in range(parts)]
@@ -80,7 +87,7 @@ def crash_while_publishing(monkeypatch, run, after):
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_shuffled_batches_with_crashes_give_the_batch_result(
-    spark, store, tmp_path, monkeypatch, odd_folder, query, streamed, sql
+    spark, store, tmp_path, monkeypatch, frequent_compaction, odd_folder, query, streamed, sql
 ):
     tables = odd_tables.build()
     parts = {name: shuffled_parts(tables.pop(name)) for name in streamed}
@@ -100,7 +107,9 @@ def test_shuffled_batches_with_crashes_give_the_batch_result(
     assert_matches_sql(result, sql, odd_folder)
 
 
-def test_streamed_records_get_ids_that_never_change(spark, store, tmp_path, monkeypatch, odd_folder):
+def test_streamed_records_get_ids_that_never_change(
+    spark, store, tmp_path, monkeypatch, frequent_compaction, odd_folder
+):
     feed = Feed(tmp_path / "feed")
     first, second = shuffled_parts(odd_tables.build()["raw_admissions"], parts=2)
 

@@ -49,14 +49,16 @@ def find_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         )
     )
     records = lines.join(parts, "source_row", "anti").unionByName(rejoined)
-    return records.withColumn("text", F.regexp_replace("text", r"\r\z", "")).where("text != '' or row_in_file = 1")
+    text = F.col("text")
+    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.where(~text.isin("", "\r") | (F.col("row_in_file") == 1)).withColumn("text", without_line_end)
 
 
 def _mark_quoted_breaks(lines: DataFrame) -> DataFrame:
-    """For each line that can open or close a field, whether it ``starts_inside`` and ``ends_inside`` quotes.
+    """For each line with a quote, whether it ``starts_inside`` and ``ends_inside`` a quoted field.
 
-    Such a line either ends the same way however it starts, which settles the state, or it flips the state. So a
-    line starts in the last settled state, flipped once for each flipping line since.
+    A line that ends the same way however it starts settles the state; any other keeps or flips it. So a line
+    starts in the last settled state, flipped once for each flipping line since.
     """
     endings = lines.where(F.col("text").contains('"')).select(
         "file_name",
@@ -69,7 +71,7 @@ def _mark_quoted_breaks(lines: DataFrame) -> DataFrame:
     settling = F.expr("if(opens = stays_open, struct(source_row, flips + int(opens) as parity), null)")
     return (
         scan(
-            materialize(endings.where("opens or not stays_open")),
+            materialize(endings),
             ["file_name"],
             ["source_row"],
             {"flips": running_sum(flipping, include_own=False)},
