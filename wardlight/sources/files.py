@@ -52,12 +52,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a new small file appear whole, by renaming it into place. Fails if the path is taken."""
     system, location = _locate(spark, path)
     pending = location.suffix(f".{uuid4().hex}.pending")
     stream = system.create(pending, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(pending, location):

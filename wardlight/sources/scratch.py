@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from threading import Lock
 from uuid import uuid4
 
@@ -43,13 +44,27 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folder(spark).path}/{purpose}-{uuid4().hex}"
 
 
+def _current_folder(spark: SparkSession) -> OwnFolder:
+    return _block_folder.get() or _run_folder(spark)
+
+
+def _write_table(folder: OwnFolder, rows: DataFrame) -> DataFrame:
+    path = f"{folder.path}/table-{uuid4().hex}"
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Free the space of everything materialized inside the block as soon as the block ends."""
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the space of everything materialized inside the block as soon as the block ends.
+
+    The block is given a function that works like ``materialize``, for results that must outlive it.
+    """
+    keep = partial(_write_table, _current_folder(spark))
     folder = OwnFolder(spark, _run_folder(spark).path, "block")
     token = _block_folder.set(folder)
     try:
-        yield
+        yield keep
     finally:
         _block_folder.reset(token)
         folder.remove()
@@ -62,8 +77,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     is small, and otherwise shuffles it in a way that lets adaptive execution split a hot key. A join
     straight onto an aggregate gets neither.
     """
-    spark = rows.sparkSession
-    folder = _block_folder.get() or _run_folder(spark)
-    path = f"{folder.path}/table-{uuid4().hex}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_table(_current_folder(rows.sparkSession), rows)
+
+
+class LoopTable:
+    """The table that a loop rewrites in every pass. Only its ``versions`` newest versions take up space."""
+
+    def __init__(self, spark: SparkSession, versions: int = 1):
+        self._parent = _current_folder(spark)
+        self._versions = versions
+        self._folders: list[OwnFolder] = []
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next version, which may be computed from the versions still held."""
+        self._folders.append(OwnFolder(rows.sparkSession, self._parent.path, "pass"))
+        table = _write_table(self._folders[-1], rows)
+        if len(self._folders) > self._versions:
+            self._folders.pop(0).remove()
+        return table
