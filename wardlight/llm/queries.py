@@ -5,14 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.llm import boilerplate, decontamination, quality_rules, secret_scan
-from wardlight.llm.documents import read_corpus_table
+from wardlight.llm import (
+    boilerplate,
+    decontamination,
+    language_id,
+    language_model,
+    near_duplicates,
+    packing,
+    quality_rules,
+    secret_scan,
+)
+from wardlight.llm.documents import in_fold, read_corpus_table
+from wardlight.llm.similarity import Similarity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_corpus_table(spark, folder, "documents")
 
 
+def hidden_markov_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a hidden Markov model trained on four fifths of the documents."""
+    return language_model.score_documents(_documents(spark, folder), held_out=in_fold(5, 1))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, how many of its words lie in ten-word windows of the benchmark, and of which items."""
     benchmark = read_corpus_table(spark, folder, "benchmark")
@@ -29,6 +44,17 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, when documents that share 80% of their four-word shingles are linked."""
+    return near_duplicates.group_near_duplicates(_documents(spark, folder), Similarity(shingle_words=4))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum in place of its ids."""
+    pieces = packing.cut_into_pieces(_documents(spark, folder))
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
 def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the lines that five or more sources share."""
     return boilerplate.remove_boilerplate(_documents(spark, folder))
@@ -49,6 +75,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a recurrent network that has seen none of the held-out quarter."""
+    docs, held_out = _documents(spark, folder), in_fold(4, 2)
+    predicted = language_id.identify_languages(docs, language_id.fit_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "share")
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds secrets: every match of the base patterns, and the live matches of the others."""
     base_kinds = [detector.kind for detector in secret_scan.BASE_DETECTORS]
