@@ -28,8 +28,9 @@ _REMEMBERED_CHUNKS = 600_000
 _CHUNKS_PER_CALL = 512
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
-# Bytes that cannot begin white space: not ASCII space or control, and no lead byte of a Unicode space.
-_BEGINS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+
+# The bytes with which a space or control character can begin, in ASCII and beyond.
+_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
@@ -54,6 +55,9 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_tokens_as_text
         self._cuts_at_spaces = _cuts_at_spaces(json.loads(definition))
+        # An added token ends the text before it, so white space there does not lead into a word.
+        added = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._begins_word = ~np.isin(np.arange(256), _SPACE_LEADS + added)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -74,7 +78,8 @@ class Encoder:
     def _by_chunks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = unpack(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = _IS_SPACE[data[:-1]] & _BEGINS_WORD[data[1:]]
+        is_cut[:-2] = _IS_SPACE[data[:-1]] & self._begins_word[data[1:]]
+        is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
