@@ -114,10 +114,17 @@ def _has_converged(history: list[float], tolerance: float) -> bool:
 
 
 def _random_chain(frequencies: np.ndarray, settings: Settings) -> Chain:
-    """States that tend to persist, each with its own random distortion of the symbols' frequencies."""
-    size = settings.states + 1
-    noise = np.random.default_rng(settings.seed).lognormal(size=(size, len(frequencies)))
-    return _estimate(Chain(1 + 10 * size * np.diag(np.arange(size) > 0), frequencies * noise))
+    """Each state gets its own random distortion of the symbols' frequencies, and a favourite successor.
+
+    Most favour themselves, and can become languages or topics. Of every four, two favour each other, and can learn
+    word order, which training would hardly find from persistent states alone.
+    """
+    states = np.arange(settings.states)
+    partners = np.where(states % 4 >= 2, np.minimum(states ^ 1, states[-1]), states)
+    transition = np.ones((len(states) + 1, len(states) + 1))
+    transition[1 + states, 1 + partners] += 10 * len(transition)
+    noise = np.random.default_rng(settings.seed).lognormal(size=(len(transition), len(frequencies)))
+    return _estimate(Chain(transition, frequencies * noise))
 
 
 def _estimate(counts: Chain) -> Chain:
