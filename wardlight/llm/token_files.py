@@ -8,6 +8,8 @@ many documents came before it and where the last of them ended.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -23,10 +25,15 @@ from wardlight.sources.scratch import materialize
 BLOCK_TOKENS = 4 << 20
 
 
+def locate(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a full path as Spark writes it, which lets a task read a range of bytes."""
+    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 def list_token_files(spark: SparkSession, location: str) -> DataFrame:
-    """The ``path``, as a URI, and the ``n_bytes`` of each file in a folder or matching a pattern. None is opened."""
+    """The full ``path`` and the ``n_bytes`` of each file in a folder or matching a pattern. None is opened."""
     listing = spark.read.format("binaryFile").load(location)
-    return listing.select(F.col("_metadata.file_path").alias("path"), F.col("length").alias("n_bytes"))
+    return listing.select("path", F.col("length").alias("n_bytes"))
 
 
 def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tokens: int = BLOCK_TOKENS) -> DataFrame:
@@ -45,7 +52,7 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
                 if block["n_bytes"] % width:
                     raise ValueError(f"{block['path']} does not hold a whole number of {width}-byte ids.")
                 first = block["block"] * block_tokens
-                system, path = FileSystem.from_uri(block["path"])
+                system, path = locate(block["path"])
                 with system.open_input_file(path) as file:
                     size = min(block_tokens * width, block["n_bytes"] - first * width)
                     ids = np.frombuffer(file.read_at(size, first * width), dtype, size // width)
