@@ -113,9 +113,8 @@ def settings(spark, values):
 def run_sql(sql, folder):
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            if (path := Path(folder) / f"{name}.parquet").exists():
-                connection.read_parquet(str(path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
