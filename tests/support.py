@@ -95,6 +95,15 @@ def write_csv(path, records, fields=tuple(RAW_HEADERS), line_end="\n"):
     return str(path)
 
 
+def exported_rows(store):
+    """What a reader who knows nothing of manifests finds in a store's export folder."""
+    found = []
+    for path in Path(store.root, "export").rglob("*.csv"):
+        with open(path, newline="", encoding="utf-8") as file:
+            found += csv.DictReader(file)
+    return found
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

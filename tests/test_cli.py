@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.support import at, record, rows, settings, stay, write_csv, write_tables
 from wardlight import cli
@@ -48,6 +49,20 @@ def test_sql_joins_the_tables_of_several_locations(spark, store, tmp_path):
     assert rows(store.snapshot()["volumes"]) == [("Hill", 2)]
 
 
+def test_a_later_session_finds_the_staging_models(spark, store, odd_folder, monkeypatch, capsys):
+    assert cli.main(["star", odd_folder, store.root]) == cli.OK
+    monkeypatch.setattr(cli, "build_session", spark.newSession)
+    query = "SELECT count(*) > 0 AS found FROM stg_admission JOIN dim_doctor ON doctor_id = doctor_key"
+    assert cli.main(["sql", query, store.root]) == cli.OK
+    assert "true" in capsys.readouterr().out
+
+
+def test_a_strict_exchange_lets_the_database_refuse_orphans(spark, tmp_path):
+    tables = {table.name: [] for table in STORED_TABLES} | {"test_result": [(1, 77, "Normal")]}
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        cli.main(["run", "exchange_with_database", write_tables(tmp_path, **tables), "--option", "strict=true"])
+
+
 def test_a_database_is_imported_with_the_declared_types(spark, store):
     assert cli.main(["import-database", store.root]) == cli.BAD_INPUT
     database = Database(spark, "jdbc:derby:memory:imported;create=true")
@@ -95,5 +110,11 @@ def test_the_whole_run_resumes_after_a_stop(spark, store, tmp_path, monkeypatch)
     assert rows(finished[end_to_end.SUMMARY]) == [(200, 2, 2, 1, 0.5, date(2024, 1, 1), date(2024, 1, 3))]
     assert end_to_end.csv_to_dashboard(path, store).version == finished.version
 
+    other = write_csv(tmp_path / "other.csv", [record(row) for row in range(5)])
+    assert cli.main(["load", other, store.root]) == cli.OK
+    again = end_to_end.csv_to_dashboard(path, store)
+    assert again["admission"].count() == again["fact_admissions"].count() == 2
+    assert again.folders(end_to_end.SUMMARY) != finished.folders(end_to_end.SUMMARY)
+
     write_csv(tmp_path / "week 1.csv", [])
     assert rows(end_to_end.csv_to_dashboard(path, store)[end_to_end.SUMMARY]) == [(0, 0, 0, 0, None, None, None)]

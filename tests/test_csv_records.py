@@ -1,61 +1,157 @@
-"""A large CSV file that many tasks share must give the same records as one that a single task reads."""
+"""CSV files must give the same records whether one task reads them or many."""
 
 import csv
 import random
+from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import rows, settings
+from tests.support import at, record, rows, settings, write_tables
+from wardlight.ingest import load, queries
+from wardlight.ingest.cleaning import TextRules
 from wardlight.operators.ordered import SLICE_ROWS_SETTING
-from wardlight.sources import csv_files, csv_records
+from wardlight.schema import RAW_FIELDS, RAW_HEADERS
+from wardlight.sources import csv_records, text_lines
 
-AS_IF_LARGE = {
-    csv_files.WHOLE_FILE_BYTES_SETTING: "0",
-    "spark.sql.files.maxPartitionBytes": "5000",
-    SLICE_ROWS_SETTING: "200",
-}
+HEADER = ",".join(RAW_HEADERS.values())
 
 
-def read(spark, path):
-    header = csv_files.read_header(spark, [str(path)])
-    records = csv_files.read_in_order(spark, [str(path)], header, *map(F.col, header.names))
-    return rows(records, "source_row", *header.names)
+@pytest.fixture(params=["one_split", "many_splits"])
+def any_size(request, spark, monkeypatch):
+    many = {"spark.sql.files.maxPartitionBytes": "900", SLICE_ROWS_SETTING: "40"}
+    if request.param == "many_splits":
+        monkeypatch.setattr(text_lines, "_LARGEST_ROW_BYTES", 0)
+    with settings(spark, many if request.param == "many_splits" else {}):
+        yield
 
 
-def test_any_text_survives_when_files_are_split(spark, tmp_path):
+def line(name, fields=RAW_FIELDS, **values):
+    return ",".join(record(0, name=name, **values)[field] for field in fields)
+
+
+def write_files(folder, **texts):
+    folder.mkdir()
+    for name, text in texts.items():
+        (folder / f"{name}.csv").write_bytes(text.encode())
+    return str(folder)
+
+
+def by_file(table, *columns):
+    return [(Path(name).stem, *values) for name, *values in rows(table, "file_name", *columns)]
+
+
+def test_any_text_survives(spark, tmp_path, any_size):
     # Made-up text from the characters that CSV readers get wrong, and a field that spans several tasks.
-    rng, alphabet = random.Random(5), "a,,\"\"\\\n\n\r \t\0#'é😀\ufeff\uffff\ufffe01\u2028\x85"
-    texts = [tuple("".join(rng.choices(alphabet, k=rng.randint(1, 6))) for _ in range(3)) for _ in range(1000)]
-    texts[300] = ("a", 'looks,like,"a record"\n\n' * 500, "c")
-    for name, content, line_end in (("2.csv", texts[600:], "\r\n"), ("1.csv", texts[:600], "\n")):
+    rng, alphabet = random.Random(5), "a,,\"\"\\\n\n\r \t\0#'é😀\ufeff\uffff\ufffe01 \x85"
+    texts = [["".join(rng.choices(alphabet, k=rng.randint(1, 6))) for _ in range(3)] for _ in range(600)]
+    texts[100] = ["a", 'looks,like,"a record"\n\n' * 100, "c"]
+    for name, content, line_end in (("2", texts[200:400], "\r\n"), ("1", texts[:200], "\n"), ("3", texts[400:], "\r")):
         with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
             csv.writer(file, lineterminator=line_end).writerows([("a", "b b", "c"), *content])
+    records = csv_records.read_records(spark, [str(tmp_path)]).where("not is_first")
+    assert [fields for _, fields in rows(records.select("line_id", csv_records.split_record("line_text")))] == texts
+
+
+def test_every_line_of_a_mixed_delivery_is_accounted_for(spark, store, tmp_path, monkeypatch, any_size):
+    # Made-up files that break the CSV rules on purpose.
+    monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 20)
+    good, turned = [line(f"Good {number}") for number in range(30)], RAW_FIELDS[-2::-1]
+    bad_lines = [line("Comma", billing_amount="1,250.00"), line('5\'10" tall'), "short", "", line("Minus", age="-1")]
+    folder = write_files(
+        tmp_path / "in",
+        a_returns="\r".join([HEADER, line('"Two\rlines"'), *good, ""]),
+        b_blank_top="\r\n".join(["\ufeff", "", HEADER, *bad_lines, line("Free", billing_amount="0"), line('"A\r\nB"')]),
+        c_turned="\n".join([",".join(["Note", *map(RAW_HEADERS.get, turned)]), "x," + line("Turned", turned)]),
+        d_never_closed="\n".join([HEADER, *good[:2], line('"Open'), *good]),
+        e_wrongly_closed="\n".join([HEADER, line('"Open'), line('"Ash, Ann"'), line('"Open')]),
+        f_closed_too_late="\n".join([HEADER, '"Open', *good, line('late"')]),
+        g_narrow="Name,Age\nAnn,40\n",
+        h_doubled=f"{HEADER},Age\n",
+        i_empty="",
+    )
+
+    report = load.load_csv(folder, store)
+
+    tables = store.snapshot()
+    named = load.delivered_admissions(tables).join(tables["patient"], "patient_id")
+    loaded = rows(named, "admission_id", "name", "test_result")
+    names = ["Two\rlines", *(f"Good {number}" for number in range(30)), "A\r\nB"]
+    assert loaded == [*((number, name, "Normal") for number, name in enumerate(names, 1)), (33, "Turned", None)]
+    assert by_file(tables[load.QUARANTINED_LINES], "line_no", "line_text", "reason") == [
+        ("b_blank_top", 4, bad_lines[0], "16 fields instead of 15"),
+        ("b_blank_top", 5, bad_lines[1], "misplaced quote"),
+        ("b_blank_top", 6, "short", "1 fields instead of 15"),
+        ("b_blank_top", 8, bad_lines[4], "bad values in age"),
+    ]
+    tangled = "the quote opened in line {} is not closed, so its records cannot be told apart".format
+    counts = ("accepted", "rejected", "dropped", "malformed", "blank", "unusable_file")
+    assert by_file(tables[load.FILE_REPORTS], *counts, "problem") == [
+        ("a_returns", 31, 0, 0, 0, 0, 0, None),
+        ("b_blank_top", 1, 1, 1, 3, 1, 0, None),
+        ("c_turned", 1, 0, 0, 0, 0, 0, None),
+        ("d_never_closed", 0, 0, 0, 0, 0, 33, tangled(4)),
+        ("e_wrongly_closed", 0, 0, 0, 0, 0, 1, tangled(2)),
+        ("f_closed_too_late", 0, 0, 0, 0, 0, 32, tangled(2)),
+        ("g_narrow", 0, 0, 0, 0, 0, 1, "it lacks the columns " + ", ".join(sorted(HEADER.split(",")[2:-1]))),
+        ("h_doubled", 0, 0, 0, 0, 0, 0, "it repeats the columns Age"),
+    ]
+    assert (report.rows_read, report.rows_malformed, report.files_read, report.files_set_aside) == (105, 3, 8, 5)
+
+
+@pytest.mark.parametrize(
+    ("bad_line", "message"),
+    [(line("Comma", billing_amount="1,250.00"), "line 3 of .*: 16 fields"), (line('"Open'), "opened in line 3")],
+    ids=["field_count", "open_quote"],
+)
+def test_a_strict_load_refuses_bad_csv_and_writes_nothing(spark, store, tmp_path, any_size, bad_line, message):
+    good = [line("Good")] * 20
+    folder = write_files(tmp_path / "in", a="\n".join([HEADER, *good]), b="\n".join([HEADER, good[0], bad_line, *good]))
+    with pytest.raises(load.RejectedRecords, match=message):
+        load.load_csv(folder, store, strict=True)
+    assert not Path(store.root).exists()
+
 
-    with settings(spark, AS_IF_LARGE):
-        assert read(spark, tmp_path) == [(number, *text) for number, text in enumerate(texts, 1)]
+def test_missing_words_may_look_like_values(spark, store, tmp_path):
+    text = "\n".join([HEADER, line("NA", date_of_admission="2.1.2024 06:30", room_number="-1")])
+    load.load_csv(write_files(tmp_path / "in", a=text), store, rules=TextRules(("-1",), ("d.M.yyyy HH:mm",)))
+    assert rows(store.snapshot()["admission"], "date_of_admission", "room_number") == [(at(1, hours=6.5), None)]
+    assert rows(store.snapshot()["patient"], "name") == [("NA",)]
 
 
-def test_loose_quotes_and_short_lines_are_read_as_in_a_small_file(spark, tmp_path):
-    # Made-up lines that break the CSV rules on purpose.
-    lines = ["\ufeffa,b", "5'10\" tall,x", "", '"two', 'lines",3" wide', "short", ',""', "too,many,fields", "last,line"]
-    (tmp_path / "loose.csv").write_text("\n".join(lines), encoding="utf-8")
-    whole = read(spark, tmp_path)
-    assert whole[:2] == [(1, "5'10\" tall", "x"), (2, "two\nlines", '3" wide')]
-    with settings(spark, AS_IF_LARGE):
-        assert read(spark, tmp_path) == whole
+def test_deliveries_held_as_lines_are_loaded_by_the_extracts_rules(spark, tmp_path):
+    texts = {
+        "b.csv": [HEADER, line("Bo", date_of_admission=" 02/01/2024 ", discharge_date="13/02/2024", medication="n/a")],
+        "a.csv": [
+            HEADER,
+            line('"Ash, Ann"', discharge_date="2/13/2024", test_results="null"),
+            line("Unknown"),
+            line("Cy", billing_amount="nan"),
+            line('"Open'),
+            "",
+            line("Bo", date_of_admission="01/01/0000"),
+        ],
+        "B.csv": [HEADER.lower(), line("Di"), ""],
+    }
+    lines = [(name, number, text) for name, content in texts.items() for number, text in enumerate(content)]
+    folder = write_tables(tmp_path, extract_lines=[(line_id, *row) for line_id, row in enumerate(lines)])
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        result = rows(queries.ingest_csv_deliveries(spark, folder))
+    assert result[:2] == [
+        (1, "b.csv", "accepted", 2, 2, 1, 1, "Bo", at(31), at(43), 100, None, "Normal"),
+        (3, "a.csv", "accepted", 1, 1, 1, 1, "Ash, Ann", at(), None, 100, "Tonic", "nan"),
+    ]
+    statuses = ["rejected", "dropped", "malformed", "blank", "rejected", "unusable_file", "unusable_file"]
+    assert [row[2:] for row in result[2:]] == [(status, *[None] * 10) for status in statuses]
 
 
-@pytest.mark.parametrize("ending", ["", 'late",x\n'], ids=["never", "too_late"])
-def test_an_unclosed_quote_is_refused(spark, tmp_path, monkeypatch, ending):
-    monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 5)
-    (tmp_path / "open.csv").write_text('a,b\n1,2\n"open,3\n' + "4,5\n" * 5 + ending)
-    with pytest.raises(csv_records.UnclosedQuote, match="line 3 of .*open.csv"):
-        csv_records.find_records(spark, [str(tmp_path)])
+def test_no_lines_give_empty_tables(spark, store, empty_folder):
+    assert queries.ingest_csv_deliveries(spark, empty_folder, store.root).isEmpty()
+    assert store.snapshot()["admission"].isEmpty()
 
 
-def test_a_split_file_with_another_header_is_refused(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with settings(spark, AS_IF_LARGE), pytest.raises(ValueError, match="does not begin with the header"):
-        read(spark, tmp_path)
+def test_very_long_lines_are_split_whole(spark):
+    note = 'a "quote", ' * 100_000
+    quoted = '"' + note.replace('"', '""') + '"'
+    lines = spark.createDataFrame([(1, quoted + ",x"), (2, quoted[:-1]), (3, '"",' * 50_000)], "line int, text string")
+    split = lines.select("line", csv_records.split_record("text"))
+    assert rows(split) == [(1, [note, "x"]), (2, None), (3, [""] * 50_001)]

@@ -2,12 +2,13 @@ import math
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_tables
-from tests.support import at, frame, rows, run_sql
+from tests.support import at, exported_rows, frame, rows, run_sql, stay, write_tables
 from wardlight.dashboard import distributions, expected_sql, extracts, figures, queries, refresh
 from wardlight.dashboard.filters import Selection
 from wardlight.dashboard.imputation import impute_categories
@@ -52,11 +53,28 @@ def test_a_selection_without_records_gives_zeros_and_empty_charts(records, store
     assert all(chart.isEmpty() for chart in outputs.values())
 
 
-def test_an_export_replaces_the_one_before(records, store):
-    refresh.export_csv(records, Selection(), store)
-    exported = refresh.export_csv(records, Selection(admission_types=["Routine"]), store)
-    assert len(exported.paths(refresh.EXPORT)) == 1
-    assert exported[refresh.EXPORT].count() == records.where("admission_type = 'Routine'").count()
+def test_a_plain_reader_sees_only_the_newest_export(spark, records, store, odd_folder):
+    queries.export_filtered_csv(spark, odd_folder, store.root, Selection())
+    refresh.write_export(store.draft(), records)
+    note = Path(store.root, refresh.EXPORT, "_note.txt")
+    note.write_text("not ours")
+    exported = queries.export_filtered_csv(spark, odd_folder, store.root, Selection(admission_types=["Routine"]))
+    assert len(exported_rows(store)) == exported.count() == records.where("admission_type = 'Routine'").count() > 0
+    assert len(list(Path(store.root, refresh.EARLIER_EXPORTS).iterdir())) == 2
+    assert note.exists()
+
+
+def test_labels_made_of_ids_select_only_parties_without_a_name(spark, tmp_path):
+    lists = [["Dr. 7"], ["Dr. 1"], ["Dr. 07", "Nobody", None], ["Dee", "Dee"], []]
+    folder = write_tables(
+        tmp_path,
+        admission=[stay(doctor, str(doctor), doctor_id=doctor) for doctor in (1, 2, 7)],
+        doctor=[(1, "Dee"), (2, "Dr. 7")],
+        dashboard_filters=[{"filter_id": number, "doctors": doctors} for number, doctors in enumerate(lists)],
+        **dict.fromkeys(("test_result", "hospital", "insurance_provider", "medical_condition"), []),
+    )
+    revenues = rows(queries.dashboard_kpis(spark, folder), "filter_id", "total_revenue")
+    assert revenues == list(enumerate([9, 0, 0, 1, 10]))
 
 
 def test_trend_and_latest_records_come_in_order(spark, medium_folder):
@@ -145,11 +163,3 @@ def test_extract_files_become_numbered_lines(spark, tmp_path):
         (4, 1, "Date"),
         (5, 2, "2024-01-01"),
     ]
-
-
-def test_very_long_lines_are_split_whole(spark):
-    note = 'a "quote", ' * 100_000
-    quoted = '"' + note.replace('"', '""') + '"'
-    lines = spark.createDataFrame([(1, quoted + ",x"), (2, quoted[:-1]), (3, '"",' * 50_000)], "line int, text string")
-    split = lines.select("line", extracts.split_record("text"))
-    assert rows(split) == [(1, [note, "x"]), (2, None), (3, [""] * 50_001)]

@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from tests import odd_tables
-from tests.support import assert_matches_sql, frame, record, rows, run_sql, settings, write_csv, write_tables
+from tests.support import assert_matches_sql, at, frame, record, rows, run_sql, settings, stay, write_csv, write_tables
 from wardlight.ingest import cleaning, expected_sql, load, queries
 from wardlight.ingest.deliveries import read_delivery
 from wardlight.ingest.keys import DuplicateKey, KeyedAppend
@@ -18,7 +18,7 @@ def test_a_csv_of_odd_records_is_loaded_and_can_be_restored(spark, store, tmp_pa
     records = sorted(odd_tables.build()["raw_admissions"], key=lambda row: row["source_row"])
     fields = ["file_name", *reversed(RAW_FIELDS)]
     write_csv(tmp_path / "in" / "b.csv", records[40:], fields)
-    write_csv(tmp_path / "in" / "a.csv", records[:40], fields)
+    write_csv(tmp_path / "in" / "a.csv", records[:40], line_end="\r")
 
     report = load.load_csv(str(tmp_path / "in"), store)
 
@@ -43,8 +43,8 @@ def test_a_csv_of_odd_records_is_loaded_and_can_be_restored(spark, store, tmp_pa
 def test_file_order_survives_when_a_file_is_split(spark, tmp_path):
     path = write_csv(tmp_path / "big.csv", [record(0, name=str(row)) for row in range(1, 1001)], line_end="\r\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        delivery = read_delivery(spark, path, multiline=False)
-    assert rows(delivery, "source_row", "name", "test_results") == [(row, str(row), "Normal") for row in range(1, 1001)]
+        delivery = read_delivery(spark, path).where("line.status is null")
+    assert rows(delivery, "source_row", "name") == [(1 + row, str(row)) for row in range(1, 1001)]
 
 
 def test_bad_input_writes_nothing(spark, store, tmp_path):
@@ -71,12 +71,57 @@ def test_a_delivery_is_appended_once(spark, store):
     first = raw(spark, record(1), record(2, name=None))
     second = raw(spark, record(1, age="41"), record(2))
     reports = [load.append_delivery(delivery, store) for delivery in (first, second, second.repartition(2), first)]
-    assert reports[2:] == reports[1::-1]
+    assert [(report.skipped, report.rows_added["admission"]) for report in reports] == [(0, 1), (0, 2), (1, 0), (1, 0)]
+    assert [report.delivery for report in reports[2:]] == [report.delivery for report in reports[1::-1]]
     tables = store.snapshot()
     assert rows(tables["admission"], "admission_id", "patient_id", "doctor_id") == [(1, 1, 1), (2, 2, 1), (3, 1, 1)]
     assert rows(tables[load.QUARANTINE], "source_row", "age", "failed_columns") == [(2, "40", "patient_name")]
 
 
+def test_deliveries_that_differ_only_in_file_name_or_in_rejected_text_are_all_appended(spark, store):
+    for file_name, age in (("week1.csv", "old"), ("week2.csv", "old"), ("week2.csv", "young")):
+        delivery = raw(spark, record(1, file_name=file_name), record(2, file_name=file_name, age=age))
+        assert not load.append_delivery(delivery, store).skipped
+    assert rows(store.snapshot()["admission"], "admission_id") == [(1,), (2,), (3,)]
+
+
+def test_highest_ids_come_from_the_manifest_until_another_job_writes_the_table(spark, store):
+    load.load_delivery(raw(spark, record(1), record(2)), store)
+    for table in ("admission", "test_result"):
+        for file in Path(store.root, table).rglob("*.parquet"):
+            # Spoiled on purpose: reading this file would fail.
+            file.write_text("not Parquet")
+    store.publish({"doctor": frame(spark, "doctor", [(70, "Other")])})
+    report = load.append_delivery(raw(spark, record(1)), store)
+    added = store.snapshot()[load.LINEAGE].where(f"delivery = '{report.delivery}'")
+    assert rows(added, "admission_id", "test_result_id") == [(3, 3)]
+    assert rows(store.snapshot()["doctor"]) == [(70, "Other"), (71, "Dee Dale")]
+
+
+@pytest.mark.parametrize("other_variants", [0, 300], ids=["few", "crowded"])
+def test_a_delivery_is_matched_with_the_closest_stored_admission(spark, tmp_path, other_variants):
+    usual = {"medication_id": 1, "discharge_date": at(2), "room_number": 101}
+    stays = [stay(5, **usual), stay(6, **usual), stay(4, "7", **{**usual, "doctor_id": 9, "medication_id": None})]
+    stays += [stay(10 + room, "1", room_number=1000 + room, admission_type="Routine") for room in range(other_variants)]
+    records = [
+        record(1),
+        record(2, billing_amount="7", medication="NA"),
+        record(3, room_number="", admission_type="elective"),
+        record(4, name="Ann  Ash"),
+        record(5, age="-1"),
+    ]
+    names = {"doctor": "Dee Dale", "hospital": "Hill", "insurance_provider": "Mutual", "medical_condition": "Flu"}
+    parents = {table: [(1, name)] for table, name in {**names, "medication": "Tonic"}.items()}
+    patient = [(1, "Ann Ash", 40, "Female", "A+")]
+    folder = write_tables(tmp_path, raw_admissions=records, admission=stays, patient=patient, **parents)
+    assert rows(queries.match_stored_admissions(spark, folder)) == [
+        (1, "stored", 5, None),
+        (2, "differs", 4, "doctor_name"),
+        (3, "differs", 5, "admission_type,room_number"),
+        (4, "new", None, None),
+    ]
+
+
 def test_a_reset_leaves_empty_typed_tables_and_forgets_deliveries(spark, store):
     delivery = raw(spark, record(1))
     load.append_delivery(delivery, store)

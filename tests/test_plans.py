@@ -7,11 +7,15 @@ import pytest
 
 from tests import odd_tables
 from tests.support import arrow_table, final_plan, settings
+from wardlight.dashboard import figures
 from wardlight.dashboard import queries as dashboard
 from wardlight.dashboard.filters import DEFAULT_SELECTION
+from wardlight.ingest import load
+from wardlight.ingest import queries as ingest
 from wardlight.networks import care
 from wardlight.quality import queries as quality
 from wardlight.reports import queries as reports
+from wardlight.sources.scratch import materialize
 from wardlight.sources.tables import open_tables, read_table, read_tables
 from wardlight.warehouse import rollups, star
 
@@ -41,7 +45,8 @@ def two_file_folder(tmp_path_factory):
     ("query", "hot_keys"),
     [
         (dashboard.dashboard_dataset, {"admission_id", "patient_key", "doctor_key", "hospital_key"}),
-        (dashboard.dashboard_kpis, {"doctor_id", "hospital_id"}),
+        (dashboard.dashboard_kpis, {"facet"}),
+        (ingest.resolve_keys, {"patient_name", "doctor_name", "hospital_name"}),
         (quality.check_star_schema, {"admission_id"}),
         (quality.orphan_keys, {"admission_id", "patient_id", "doctor_id", "hospital_id"}),
         (reports.readmissions_30_days, {"patient_id"}),
@@ -58,6 +63,32 @@ def test_joins_on_hot_keys_can_be_split(spark, two_file_folder, tiny_slices, que
     assert "NestedLoop" not in plan
 
 
+def test_the_load_can_split_the_hot_keys_of_its_lookups(spark, store, two_file_folder, monkeypatch):
+    plans = []
+
+    def observe(step):
+        if "admission_id" in step.columns:
+            plans.append(final_plan(step))
+        return materialize(step)
+
+    monkeypatch.setattr(load, "materialize", observe)
+    with settings(spark, AS_IF_HUGE):
+        load.load_delivery(read_table(spark, two_file_folder, "raw_admissions"), store)
+    assert {"patient_name", "doctor_name", "hospital_name"} <= set(re.findall(r"Join\(skew=true\) \[(\w+)#", plans[0]))
+
+
+def test_the_saved_selections_join_no_names_to_the_admissions(spark, two_file_folder):
+    with settings(spark, AS_IF_HUGE):
+        plan = final_plan(dashboard.dashboard_kpis(spark, two_file_folder))
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)#", plan)) == {"admission_id", "facet", "filter_id"}
+    assert "_name" not in plan
+
+
+def test_the_panels_of_hospitals_and_doctors_are_cut_before_the_shuffle(spark, small_folder):
+    records = dashboard.dashboard_dataset(spark, small_folder).selectExpr("*", "1 as records")
+    assert re.search(r"WindowGroupLimit .* Partial", final_plan(figures.panels(records)))
+
+
 def test_a_timeline_between_joins_is_still_shuffled_by_slice(spark, two_file_folder, tiny_slices):
     with settings(spark, AS_IF_HUGE):
         plan = final_plan(care.handovers(*read_tables(spark, two_file_folder, "admission", "patient", "doctor")))

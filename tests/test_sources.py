@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import frame, rows, write_tables
 from wardlight.sources import csv_files
-from wardlight.sources.scratch import materialize, scratch_path, temporary_tables
+from wardlight.sources.scratch import LoopTable, materialize, scratch_path, temporary_tables
 from wardlight.sources.store import PublishConflict, Store
 from wardlight.sources.tables import open_tables
 
@@ -124,3 +124,14 @@ def test_any_text_survives_csv(spark, tmp_path):
         assert header == ["a", "b", "c"]
         seen_by_python += map(tuple, records)
     assert sorted(seen_by_python) == sorted(texts)
+
+
+def test_a_loop_keeps_only_its_newest_table_and_a_block_only_what_it_hands_out(spark):
+    with temporary_tables(spark) as keep:
+        loop = LoopTable(spark)
+        first = loop.replace(spark.range(3))
+        second = loop.replace(first.selectExpr("id + 1 as id"))
+        assert not any(file.exists() for file in local_files(first))
+        result = keep(second)
+    assert not any(file.exists() for file in local_files(second))
+    assert rows(result) == [(1,), (2,), (3,)]

@@ -4,6 +4,7 @@ import os
 import random
 import shutil
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,9 +25,11 @@ from tests.support import (
 )
 from wardlight import cli
 from wardlight.ingest import expected_sql as ingest_sql
-from wardlight.ingest.load import QUARANTINE
+from wardlight.ingest.load import FILE_REPORTS, QUARANTINE
+from wardlight.schema import RAW_FIELDS
 from wardlight.sources.store import Draft
 from wardlight.streaming import expected_sql, queries, totals
+from wardlight.streaming.intake import CURRENT_ADMISSIONS
 from wardlight.streaming.runner import Sink, arriving
 from wardlight.warehouse import expected_sql as warehouse_sql
 from wardlight.warehouse.changes import INVALID_CHANGES
@@ -161,6 +164,23 @@ def test_an_old_change_revives_nothing_and_an_invalid_one_is_kept_once(spark, st
     assert rows(store.snapshot()[INVALID_CHANGES], "change_id") == [(9,)]
 
 
+def test_a_one_row_change_reads_only_its_own_id_range_and_month(spark, store, tmp_path):
+    far = 5 * 2**20
+    feed = Feed(tmp_path / "feed", admission=[stay(1), stay(2), stay(far, date_of_admission=at(70))])
+    feed.deliver("admission_changes", [change(1, "U", far, date_of_admission=at(70)), change(2, "U", 1, bill="2")])
+    queries.stream_apply_changes(spark, feed.path, store.root)
+    others = [*Path(store.root).rglob("id_range=5/*.parquet"), *Path(store.root).rglob("*=2024-03-01/*.parquet")]
+    assert len(others) == 4
+    for file in others:
+        # Spoiled on purpose: reading this file would fail.
+        file.write_text("not Parquet")
+
+    feed.deliver("admission_changes", [change(3, "U", 1, day=1, bill="3")])
+    queries.stream_apply_changes(spark, feed.path, store.root)
+    january = store.snapshot()[CURRENT_ADMISSIONS].where("month_start = '2024-01-01'")
+    assert rows(january, "admission_id", "billing_amount") == [(1, 3), (2, 100)]
+
+
 def test_a_result_waits_for_an_admission_that_comes_alone(spark, store, tmp_path):
     feed = Feed(tmp_path / "feed", hospital=[])
     feed.deliver("test_result", [(7, 2, "Abnormal")])
@@ -170,11 +190,16 @@ def test_a_result_waits_for_an_admission_that_comes_alone(spark, store, tmp_path
         assert rows(matches, "test_result_id", "display_hospital") == expected
 
 
-def test_dropped_csv_files_are_loaded(store, tmp_path):
-    for week, doctors in enumerate(["AB", "CA"]):
-        write_csv(tmp_path / "inbox" / f"week [{week}].csv", [record(0, doctor=name) for name in doctors])
-        assert cli.main(["watch", str(tmp_path / "inbox"), store.root]) == cli.OK
+def test_dropped_csv_files_are_loaded_and_bad_ones_do_not_stop_the_stream(store, tmp_path):
+    inbox = tmp_path / "inbox"
+    write_csv(inbox / "week [0]a.csv", [record(0, doctor="A")])
+    write_csv(inbox / "week [0]b.csv", [record(0, doctor="B")], RAW_FIELDS[::-1])
+    (inbox / "notes.csv").write_text('Subject\n"never closed\n')
+    assert cli.main(["watch", str(inbox), store.root]) == cli.OK
+    write_csv(inbox / "week [1].csv", [record(0, doctor=name) for name in "CA"])
+    assert cli.main(["watch", str(inbox), store.root]) == cli.OK
     assert rows(store.snapshot()["admission"], "admission_id", "doctor_id") == [(1, 1), (2, 2), (3, 3), (4, 1)]
+    assert store.snapshot()[FILE_REPORTS].where("problem is not null").count() == 1
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, store, tmp_path):

@@ -7,6 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from tests import odd_tables
 from tests.support import assert_matches_sql, at, change, final_plan, frame, rows, settings, stay, write_tables
 from wardlight.operators.timeline import with_timeline_slices
 from wardlight.reports import expected_sql as reports_sql
@@ -14,9 +15,9 @@ from wardlight.reports.queries import readmissions_30_days
 from wardlight.reports.readmissions import readmissions
 from wardlight.schema import STORED_TABLES
 from wardlight.sources.jdbc import SETTINGS_PREFIX, Database
-from wardlight.sources.store import MissingTable
+from wardlight.sources.store import MissingTable, Store
 from wardlight.sources.tables import open_tables, read_tables
-from wardlight.warehouse import changes, exchange, layouts, queries, rollups, star
+from wardlight.warehouse import changes, exchange, expected_sql, layouts, queries, rollups, star, star_refresh
 
 
 def test_each_model_can_be_a_table_or_a_view(spark, store, odd_folder):
@@ -106,6 +107,69 @@ def test_a_refresh_touches_only_changed_months_and_can_be_repeated(spark, store)
         ]
 
 
+def test_the_billing_refresh_returns_the_same_rows_on_a_second_run(spark, store, small_folder):
+    queries.refresh_monthly_billing(spark, small_folder, store.root)
+    folders = store.snapshot().folders(rollups.MONTHLY_BILLING)
+    again = queries.refresh_monthly_billing(spark, small_folder, store.root)
+    assert_matches_sql(again, expected_sql.MONTHLY_BILLING_BEFORE_AND_AFTER, small_folder)
+    assert store.snapshot().folders(rollups.MONTHLY_BILLING) == folders
+
+
+def test_a_log_in_parts_and_out_of_order_equals_a_full_rebuild(spark, store, odd_folder):
+    sources, log = open_tables(spark, odd_folder), odd_tables.build()["admission_changes"]
+    rollups.store_monthly_billing(sources["admission"], store)
+    star_refresh.publish_for_refresh(sources, store)
+    for part in (log[1::2], log[::2]):
+        rollups.refresh_monthly_billing(sources["admission"], frame(spark, "admission_changes", part), store)
+        tables = star_refresh.refresh_star(frame(spark, "admission_changes", part), store)
+    merged = changes.apply_changes(sources["admission"], changes.winning_changes(sources["admission_changes"]))
+    assert rows(tables[rollups.MONTHLY_BILLING]) == rows(rollups.monthly_billing(merged))
+    assert rows(tables["stg_admission"]) == rows(merged.drop("medication_id"))
+    assert_matches_sql(tables[star.FACT], expected_sql.REFRESHED_FACT, odd_folder)
+    assert rows(tables[changes.INVALID_CHANGES]) == rows(changes.invalid_changes(sources["admission_changes"]))
+
+
+def test_a_star_refresh_rewrites_only_what_changes(spark, store, tmp_path):
+    tables = {table.name: [] for table in STORED_TABLES} | {
+        "admission": [stay(1), stay(2), stay(3, date_of_admission=at(70))],
+        "test_result": [(1, 1, "Normal"), (2, 9, "Pending"), (3, 9, "Pending")],
+        "admission_changes": [change(1, "D", 1), change(2, "I", 9, bill="9"), change(3, "U", 3, bill="0")],
+    }
+    folder = write_tables(tmp_path / "tables", **tables)
+    for _ in range(2):
+        fact = queries.refresh_star_schema(spark, folder, store.root)
+        bills = rows(fact, "admission_key", "billing_amount", "tr")
+        assert bills == [(2, 100, None), (3, 100, None), (9, 9, "Pending"), (9, 9, "Pending")]
+    before, after, rerun = (store.snapshot(version) for version in (1, 2, 3))
+    assert {name for name in star.MODELS if before.folders(name) != after.folders(name)} == {"stg_admission", star.FACT}
+    assert before.partitions(star.FACT)[1] in after.partitions(star.FACT)
+    assert rerun.revisions(star.MODELS) == after.revisions(star.MODELS)
+    assert set(Store(spark.newSession(), store.root).snapshot()) >= set(star.MODELS)
+
+
+def test_an_instant_is_answered_from_the_stored_history(spark, store, tmp_path):
+    log = [change(1, "U", 1, day=1, bill="2"), change(2, "I", 2, day=2)]
+    folder = write_tables(tmp_path / "tables", admission=[stay(1)], admission_changes=log)
+    queries.admission_versions(spark, folder, store.root)
+    then = queries.admissions_as_of(spark, store.root, at(401).replace(tzinfo=None))
+    assert rows(then, "admission_id", "version_no", "valid_from", "billing_amount") == [(1, 2, at(401), 2)]
+
+
+def test_restatements_show_what_each_day_moved(spark, tmp_path):
+    log = [
+        change(1, "U", 1, day=0, bill="150"),
+        change(2, "U", 2, day=1, bill="30", date_of_admission=at(40)),
+        change(3, "D", 1, day=1),
+        change(4, "U", 2, day=2, bill="0"),
+    ]
+    folder = write_tables(tmp_path, admission=[stay(1), stay(2, "20"), stay(3, "5")], admission_changes=log)
+    assert rows(queries.billing_restatements(spark, folder)) == [
+        (date(2024, 1, 1), at(400).date(), 0, 50, 3, 175),
+        (date(2024, 1, 1), at(401).date(), -2, -170, 1, 5),
+        (date(2024, 2, 1), at(401).date(), 1, 30, 1, 30),
+    ]
+
+
 def test_invalid_changes_are_set_aside_and_never_win(spark, store, tmp_path):
     log = [change(1, "U", 1, bill="5"), change(2, "U", 1, day=1, bill="0"), change(3, "X", 1), change(3, "X", 1)]
     folder = write_tables(tmp_path, admission=[stay(1)], admission_changes=log)

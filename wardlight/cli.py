@@ -9,7 +9,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
-from datetime import date
+from datetime import date, datetime
 from importlib import import_module
 from typing import Any, get_type_hints
 
@@ -17,11 +17,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from wardlight.dashboard import refresh
+from wardlight.dashboard.extracts import read_extract_files
 from wardlight.dashboard.filters import FILTERED_LABELS, Selection
 from wardlight.dashboard.queries import dashboard_dataset
+from wardlight.functions.parsing import MISSING_WORDS
 from wardlight.ingest import load
+from wardlight.ingest.cleaning import TextRules
 from wardlight.ingest.deliveries import read_delivery
-from wardlight.plans import end_to_end
+from wardlight.plans import end_to_end, extract_dashboard
 from wardlight.quality.integrity import all_passed, verify_tables
 from wardlight.session import build_session
 from wardlight.sources.jdbc import SETTINGS_PREFIX, Database
@@ -38,7 +41,13 @@ _PACKAGES = ("ingest", "quality", "warehouse", "reports", "dashboard", "streamin
 _SHOWN_ROWS = 50
 
 # How the text of an option becomes a value, by the type of the query's parameter.
-_CONVERTERS = {int: int, date: date.fromisoformat, str | None: str}
+_CONVERTERS = {
+    int: int,
+    bool: lambda text: text.lower() in ("true", "yes", "1"),
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    str | None: str,
+}
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -99,8 +108,11 @@ def _run(args: argparse.Namespace) -> int:
 def _sql(args: argparse.Namespace) -> int:
     spark = build_session()
     for location in args.location:
-        for name, table in open_tables(spark, location).items():
+        tables = open_tables(spark, location)
+        for name, table in tables.items():
             table.createOrReplaceTempView(name)
+        if star.has_star(tables):
+            star.open_star(tables)
     try:
         result = spark.sql(args.statement)
     except AnalysisException as error:
@@ -108,16 +120,23 @@ def _sql(args: argparse.Namespace) -> int:
     return _show(Store(spark, args.target).publish({args.name: result})[args.name] if args.target else result)
 
 
+def _text_rules(args: argparse.Namespace) -> TextRules:
+    return TextRules((*MISSING_WORDS, *args.missing_word), tuple(args.date_format))
+
+
 def _load(args: argparse.Namespace) -> int:
-    spark = build_session()
-    raw = read_delivery(spark, args.csv, multiline=not args.single_line)
-    job = load.append_delivery if args.append else load.load_delivery
-    print(json.dumps(asdict(job(raw, Store(spark, args.target), strict=args.strict)), indent=2))
+    store, options = Store(build_session(), args.target), {"strict": args.strict, "rules": _text_rules(args)}
+    if args.append:
+        report = load.append_delivery(read_delivery(store.spark, args.csv), store, **options)
+    else:
+        report = load.load_csv(args.csv, store, **options)
+    print(json.dumps(asdict(report), indent=2))
     return OK
 
 
 def _watch(args: argparse.Namespace) -> int:
-    ingest_csv_files(args.inbox, Sink(Store(build_session(), args.target), args.interval)).awaitTermination()
+    sink = Sink(Store(build_session(), args.target), args.interval)
+    ingest_csv_files(args.inbox, sink, _text_rules(args)).awaitTermination()
     return OK
 
 
@@ -135,14 +154,26 @@ def _star(args: argparse.Namespace) -> int:
 
 
 def _csv_to_dashboard(args: argparse.Namespace) -> int:
-    tables = end_to_end.csv_to_dashboard(args.csv, Store(build_session(), args.target), not args.single_line)
+    tables = end_to_end.csv_to_dashboard(args.csv, Store(build_session(), args.target), _text_rules(args))
     return _show(tables[end_to_end.LOAD_CHECKS], tables[end_to_end.KEY_TESTS], tables[end_to_end.SUMMARY])
 
 
+def _selection(args: argparse.Namespace) -> Selection:
+    return Selection(**{field.name: getattr(args, field.name) for field in fields(Selection)})
+
+
 def _selected(args: argparse.Namespace) -> tuple[DataFrame, Selection, Store]:
     spark = build_session()
-    selection = Selection(**{field.name: getattr(args, field.name) for field in fields(Selection)})
-    return dashboard_dataset(spark, args.location), selection, Store(spark, args.target)
+    return dashboard_dataset(spark, args.location), _selection(args), Store(spark, args.target)
+
+
+def _extracts(args: argparse.Namespace) -> int:
+    spark = build_session()
+    insurers = open_tables(spark, args.impute_from)["insurance_provider"] if args.impute_from else None
+    tables = extract_dashboard.extracts_to_dashboard(
+        read_extract_files(spark, args.csv), Store(spark, args.target), _selection(args), insurers_to_impute=insurers
+    )
+    return _show(tables["headline_figures"], tables["undated_files"])
 
 
 def _dashboard(args: argparse.Namespace) -> int:
@@ -186,11 +217,12 @@ def _parser() -> argparse.ArgumentParser:
     loader.add_argument("--append", action="store_true", help="add to the tables instead of replacing them")
     loader.add_argument("--strict", action="store_true", help="write nothing if a record is rejected")
     whole = command("csv-to-dashboard", _csv_to_dashboard, "Run or resume all stages on a CSV.", "csv", "target")
-    for subparser in (loader, whole):
-        subparser.add_argument("--single-line", action="store_true", help="no field holds a line break")
-
     watcher = command("watch", _watch, "Load each CSV file that arrives in a folder, once.", "inbox", "target")
     watcher.add_argument("--interval", help="keep looking this often, such as '5 minutes'; else stop when caught up")
+    for subparser in (loader, whole, watcher):
+        subparser.add_argument("--missing-word", action="append", default=[], help="a further word for no value")
+        subparser.add_argument("--date-format", action="append", default=[], help="a further pattern, as MM/dd/yyyy")
+
     command("import-database", _import_database, "Copy the eight tables from a database and check them.", "target")
 
     builder = command("star", _star, "Build the star schema.", "location", "target")
@@ -198,7 +230,10 @@ def _parser() -> argparse.ArgumentParser:
         "--views", nargs="*", default=list(star.STAGING_MODELS), metavar="MODEL", help="models not to store as tables"
     )
 
+    conformer = command("extracts", _extracts, "Publish the dashboard and export over CSV extracts.", "csv", "target")
+    conformer.add_argument("--impute-from", metavar="LOCATION", help="fill and flag absent insurers and conditions")
     for subparser in (
+        conformer,
         command("dashboard", _dashboard, "Publish all dashboard data of a selection.", "location", "target"),
         command("export", _export, "Export a selection as CSV and print its folder.", "location", "target"),
     ):

@@ -44,24 +44,14 @@ def weighted_admissions(admission: DataFrame, test_result: DataFrame) -> DataFra
     return admission.join(repeated, "admission_id", "left").fillna(1, ["records"])
 
 
-def with_filter_labels(admissions: DataFrame, tables: Tables) -> DataFrame:
-    """Give admissions the star's key names and the five labels that the dashboard filters on."""
-    for table in DIMENSIONS.values():
-        if table is not PATIENT:
-            admissions = admissions.join(tables[table.name], table.key, "left")
-    return admissions.withColumns(
-        {
-            "display_hospital": display_hospital("hospital_id"),
-            "display_doctor": display_doctor("doctor_id"),
-            "display_type": display_type(),
-        }
-    ).withColumnsRenamed(STAR_KEYS | {"provider_name": "insurance_provider", "condition_name": "medical_condition"})
-
-
 def latest(rows: DataFrame, places: int = LATEST_RECORDS) -> DataFrame:
-    """The most recent records, newest first, numbered by ``place``. Ties go by admission and result."""
-    newest = rows.orderBy(F.desc("date_of_admission"), "admission_key", "tr").limit(places)
-    entry = F.struct(-F.unix_micros("date_of_admission"), "admission_key", "tr", F.struct("*").alias("record"))
+    """The most recent records, newest first, numbered by ``place``.
+
+    Ties go by admission and result or, for records from extracts, by line.
+    """
+    ties = ("admission_key", "tr") if "admission_key" in rows.columns else ("line_id",)
+    newest = rows.orderBy(F.desc("date_of_admission"), *ties).limit(places)
+    entry = F.struct(-F.unix_micros("date_of_admission"), *ties, F.struct("*").alias("record"))
     return (
         newest.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select(F.posexplode("entries.record").alias("index", "record"))

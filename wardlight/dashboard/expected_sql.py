@@ -31,34 +31,45 @@ SELECT * REPLACE ({", ".join(f"nullif({column}, '') AS {column}" for column in _
 FROM ({SELECTED_RECORDS})
 """
 
-PANELS = f"""
+
+def _panels(records: str) -> str:
+    """The panels of each ``filter_id`` of the records."""
+    return f"""
 WITH labelled AS (
-    SELECT billing_amount, display_hospital AS top_hospitals, display_type AS revenue_by_type,
+    SELECT filter_id, billing_amount, display_hospital AS top_hospitals, display_type AS revenue_by_type,
            display_type AS admission_mix, insurance_provider AS revenue_by_insurer,
            dayname(date_of_admission) AS admissions_by_weekday, display_doctor AS top_doctors,
            medical_condition AS condition_counts, gender AS gender_split, blood_type AS blood_type_counts
-    FROM ({SELECTED_RECORDS})),
+    FROM ({records})),
 sums AS (
-    SELECT panel, label, count(*) AS records, {TOTAL_BILLING} AS revenue,
+    SELECT filter_id, panel, label, count(*) AS records, {TOTAL_BILLING} AS revenue,
            if(panel IN ('top_hospitals', 'revenue_by_type', 'revenue_by_insurer'), revenue, records) AS size
-    FROM (UNPIVOT labelled ON COLUMNS(* EXCLUDE (billing_amount)) INTO NAME panel VALUE label) GROUP BY 1, 2)
-SELECT panel, label, (row_number() OVER (PARTITION BY panel ORDER BY size DESC, label))::INT AS place, records, revenue,
-       if(panel IN ('admission_mix', 'gender_split'), records / sum(records) OVER (PARTITION BY panel), NULL) AS share
-FROM sums QUALIFY place <= CASE panel WHEN 'top_hospitals' THEN 15 WHEN 'top_doctors' THEN 10 ELSE place END
+    FROM (UNPIVOT labelled ON COLUMNS(* EXCLUDE (filter_id, billing_amount)) INTO NAME panel VALUE label)
+    GROUP BY 1, 2, 3)
+SELECT filter_id, panel, label, (row_number() OVER (chart ORDER BY size DESC, label))::INT AS place, records, revenue,
+       if(panel IN ('admission_mix', 'gender_split'), records / sum(records) OVER chart, NULL) AS share
+FROM sums WINDOW chart AS (PARTITION BY filter_id, panel)
+QUALIFY place <= CASE panel WHEN 'top_hospitals' THEN 15 WHEN 'top_doctors' THEN 10 ELSE place END
+"""
+
+
+PANELS = f"SELECT * EXCLUDE (filter_id) FROM ({_panels(f'SELECT 0 AS filter_id, * FROM ({SELECTED_RECORDS})')})"
+
+_ADMITS = """
+    (coalesce(start_date > end_date, false)
+     OR coalesce(date_of_admission::DATE >= start_date, true) AND coalesce(date_of_admission::DATE <= end_date, true))
+AND (coalesce(len(f.hospitals), 0) = 0 OR list_contains(f.hospitals, display_hospital))
+AND (coalesce(len(f.doctors), 0) = 0 OR list_contains(f.doctors, display_doctor))
+AND (coalesce(len(admission_types), 0) = 0 OR list_contains(admission_types, display_type))
+AND (coalesce(len(insurers), 0) = 0 OR list_contains(insurers, r.insurance_provider))
+AND (coalesce(len(conditions), 0) = 0 OR list_contains(conditions, r.medical_condition))
 """
 
 SELECTION_KPIS = f"""
 SELECT filter_id, {TOTAL_BILLING} AS total_revenue, count(admission_key) AS admissions,
        count(DISTINCT doctor_key) AS doctors, count(DISTINCT hospital_key) AS hospitals,
        avg({STAY_DAYS}) AS avg_stay_days
-FROM dashboard_filters f LEFT JOIN ({RECORDS}) r
-  ON (coalesce(start_date > end_date, false)
-      OR coalesce(date_of_admission::DATE >= start_date, true) AND coalesce(date_of_admission::DATE <= end_date, true))
- AND (coalesce(len(f.hospitals), 0) = 0 OR list_contains(f.hospitals, display_hospital))
- AND (coalesce(len(f.doctors), 0) = 0 OR list_contains(f.doctors, display_doctor))
- AND (coalesce(len(admission_types), 0) = 0 OR list_contains(admission_types, display_type))
- AND (coalesce(len(insurers), 0) = 0 OR list_contains(insurers, r.insurance_provider))
- AND (coalesce(len(conditions), 0) = 0 OR list_contains(conditions, r.medical_condition))
+FROM dashboard_filters f LEFT JOIN ({RECORDS}) r ON {_ADMITS}
 GROUP BY filter_id
 """
 
@@ -190,9 +201,30 @@ WHERE ({_field("the date")} IS NULL OR admitted_at IS NOT NULL)
   AND ({_field("discharge_date")} IS NULL OR discharge_date IS NOT NULL)
 """
 
+_DATED_FILES = f"""
+SELECT file_name, count(*) FILTER (column_name = 'discharge_date') > 0 AS has_discharge
+FROM ({EXTRACT_HEADERS}) GROUP BY file_name HAVING bool_or(is_date_column)
+"""
+
+_DATED_LINES = f"""
+SELECT *, admitted_at AS date_of_admission FROM ({CONFORMED_EXTRACTS}) JOIN extract_lines USING (line_id)
+WHERE admitted_at IS NOT NULL
+"""
+
 EXTRACT_KPIS = f"""
-SELECT file_name, {TOTAL_BILLING} AS total_revenue, count(*) AS admissions, count(DISTINCT display_doctor) AS doctors,
-       count(DISTINCT display_hospital) AS hospitals, avg({STAY_DAYS}) AS avg_stay_days
-FROM (SELECT *, admitted_at AS date_of_admission FROM ({CONFORMED_EXTRACTS})) JOIN extract_lines USING (line_id)
-WHERE admitted_at IS NOT NULL GROUP BY file_name
+SELECT file_name, {TOTAL_BILLING} AS total_revenue, count(line_id) AS admissions,
+       count(DISTINCT display_doctor) AS doctors, count(DISTINCT display_hospital) AS hospitals,
+       if(has_discharge, avg({STAY_DAYS}), 0) AS avg_stay_days
+FROM ({_DATED_FILES}) LEFT JOIN ({_DATED_LINES}) USING (file_name) GROUP BY file_name, has_discharge
+"""
+
+EXTRACT_PANELS = f"""
+WITH selected AS MATERIALIZED (SELECT filter_id, r.* FROM dashboard_filters f LEFT JOIN ({_DATED_LINES}) r ON {_ADMITS})
+SELECT * FROM ({_panels("SELECT * FROM selected")})
+UNION ALL BY NAME
+SELECT filter_id, 'headline' AS panel, 'all' AS label, 1 AS place, count(line_id) AS records,
+       {TOTAL_BILLING} AS revenue, count(DISTINCT display_doctor) AS doctors,
+       count(DISTINCT display_hospital) AS hospitals,
+       if((SELECT bool_or(has_discharge) FROM ({_DATED_FILES})), avg({STAY_DAYS}), 0) AS avg_stay_days
+FROM selected GROUP BY filter_id
 """

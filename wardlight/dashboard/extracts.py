@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardlight.functions import parsing
 from wardlight.functions.labels import display_doctor, display_hospital, display_type
 from wardlight.schema import BILL_TYPE
-from wardlight.sources.file_order import number_rows
+from wardlight.sources import csv_records, files
 from wardlight.sources.scratch import materialize
 
 # Other names under which senders deliver a column. If a file has several, the first in the list wins.
@@ -46,30 +46,11 @@ CONFORMED_COLUMNS = (
     "blood_type",
 )
 
-# A CSV field, quoted or plain. The quantifiers never backtrack, so a long field takes linear time.
-_FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
-
 
 def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
-    """Extract files with one record per line, as the ``extract_lines`` table that the functions below take."""
-    numbered = number_rows(spark.read.text(path), F.col("value").alias("line_text"))
-    return numbered.selectExpr("source_row as line_id", "file_name", "int(row_in_file) as line_no", "line_text")
-
-
-def split_record(text: str) -> Column:
-    """The unquoted fields of one CSV record; null if its quotes are not in order.
-
-    ``from_csv`` cannot be used: it needs the number of fields beforehand, and repairs bad quotes silently.
-    """
-    quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    is_plain = ~F.col(text).contains('"')
-    is_well_quoted = F.col(text).rlike(rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
-    return F.when(is_plain, F.split(text, ",")).when(is_well_quoted, F.transform(quoted_fields, _unquote))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    """The records of extract files, in the form of the ``extract_lines`` table that the functions below take."""
+    files.require(spark, [path])
+    return csv_records.read_records(spark, [path])
 
 
 def _first_place(candidates: tuple[str, ...]) -> Column:
@@ -91,15 +72,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
         return F.replace(parsing.strip(F.lower(header)), F.lit(" "), F.lit("_"))
 
     return materialize(
-        lines.groupBy("file_name")
-        .agg(F.min(F.struct("line_no", "line_id", "line_text")).alias("top"))
-        .withColumn("fields", split_record("top.line_text"))
-        .selectExpr(
-            "file_name",
-            "top.line_id as header_line",
-            "array_size(fields) as width",
-            "if(top.line_text = '', null, fields) as headers",
-        )
+        csv_records.file_headers(lines)
         .withColumn("names", F.transform("headers", normalize))
         .withColumn("places", F.struct([_first_place(names).alias(column) for column, names in candidates.items()]))
     )
@@ -123,22 +96,19 @@ def header_columns(layouts: DataFrame) -> DataFrame:
 
 def split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """All lines but the headers, with a ``status`` of ok, blank or malformed, and an ok line's fields."""
-    status = (
-        "case when line_text = '' then 'blank'"
-        " when array_size(field_values) = width then 'ok' else 'malformed' end"
-    )
-    return (
-        lines.join(layouts, "file_name")
-        .where("line_id != header_line")
-        .withColumn("field_values", split_record("line_text"))
-        .withColumn("status", F.expr(status))
-        .selectExpr(*lines.columns, "places", "status", "if(status = 'ok', field_values, null) as field_values")
-    )
+    split = csv_records.split_records(lines, layouts).where("line_id != header_line")
+    return split.select(*lines.columns, "places", "status", "reason", "field_values")
 
 
 def malformed_lines(split: DataFrame) -> DataFrame:
-    """The lines that could not be split, with where they came from."""
-    return split.where("status = 'malformed'").select("line_id", "file_name", "line_no", "line_text")
+    """The lines that could not be split, with where they came from and why."""
+    return split.where("status = 'malformed'").select("line_id", "file_name", "line_no", "line_text", "reason")
+
+
+def dated_files(layouts: DataFrame) -> DataFrame:
+    """The files that the dashboard can use, and whether each ``has_discharge`` dates."""
+    dated = layouts.where("places.admitted_at is not null")
+    return dated.selectExpr("file_name", "places.discharge_date is not null as has_discharge")
 
 
 def undated_files(layouts: DataFrame) -> DataFrame:
@@ -190,6 +160,6 @@ def invalid_date_lines(typed: DataFrame) -> DataFrame:
 
 
 def as_records(typed: DataFrame) -> DataFrame:
-    """The usable lines in the form that filters and figures take. No date range admits an undated line."""
-    dated = typed.where("not has_invalid_date and admitted_at is not null")
-    return dated.withColumnRenamed("admitted_at", "date_of_admission").withColumn("records", F.lit(1))
+    """The conformed lines with their file names, in the form that filters take."""
+    conformed = typed.where("not has_invalid_date").select(*CONFORMED_COLUMNS, "file_name")
+    return conformed.withColumnRenamed("admitted_at", "date_of_admission")

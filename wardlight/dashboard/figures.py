@@ -5,14 +5,16 @@ Every function takes rows with a ``records`` column: the number of dashboard rec
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.dates import stay_days, utc_day, weekday_name
 from wardlight.functions.money import total
-from wardlight.operators.combine import fresh_key
+from wardlight.operators.combine import fresh_key, union_all
 from wardlight.operators.ordered import group_sum, position, scan
 from wardlight.sources.scratch import materialize
 
@@ -78,32 +80,50 @@ def headline_figures(rows: DataFrame, *groups: str) -> DataFrame:
     )
 
 
-def panels(rows: DataFrame) -> DataFrame:
-    """All ``PANELS`` from one pass, as (panel, label, place, records, revenue, share). Ties go by label."""
+def headline_figures_for(groups: DataFrame, rows: DataFrame) -> DataFrame:
+    """``headline_figures`` for each row of ``groups``, by its first column, also where no row belongs to it."""
+    key = groups.columns[0]
+    zero = ["total_revenue", "admissions", "doctors", "hospitals"]
+    if "discharge_date" not in rows.columns:
+        zero.append("avg_stay_days")
+    return groups.join(headline_figures(rows, key), key, "left").fillna(0, zero)
+
+
+def _panel_is(wanted: Callable[[Panel], object]) -> Column:
+    return F.col("panel").isin([name for name, panel in PANELS.items() if wanted(panel)])
+
+
+def panels(rows: DataFrame, *groups: str) -> DataFrame:
+    """All ``PANELS`` from one pass, as (panel, label, place, records, revenue, share), per group if any are named.
+
+    Ties go by label. Panels with few places are cut to those before anything is ranked in full.
+    """
     labels = [F.col(panel.label).alias(name) for name, panel in PANELS.items()]
+    size = F.when(_panel_is(lambda panel: panel.ordered_by == "revenue"), F.col("revenue")).otherwise(F.col("records"))
     sums = materialize(
         rows.withColumn("weekday", weekday_name(utc_day("date_of_admission")))
-        .groupingSets(_LABEL_GROUPS, *(label for group in _LABEL_GROUPS for label in group))
+        .groupingSets([[*groups, *group] for group in _LABEL_GROUPS], *groups, *chain(*_LABEL_GROUPS))
         .agg(F.sum("records").alias("records"), _revenue().alias("revenue"))
-        .unpivot(["records", "revenue"], labels, "panel", "label")
+        .unpivot([*groups, "records", "revenue"], labels, "panel", "label")
         .dropna(subset="label")
-        .groupBy("panel", "label")
+        .groupBy(*groups, "panel", "label")
         .agg(F.sum("records").alias("records"), total("revenue").alias("revenue"))
+        .withColumn("highest_first", -size)
+    )
+    keys, order, is_cut = [*groups, "panel"], ["highest_first", "label"], _panel_is(lambda panel: panel.places)
+    places = {name: panel.places for name, panel in PANELS.items() if panel.places}
+    # Under a constant limit on the row number, each task passes on only its own best rows.
+    leaders = (
+        sums.where(is_cut)
+        .withColumn("place", F.row_number().over(Window.partitionBy(keys).orderBy(order)))
+        .where(F.col("place") <= max(places.values()))
+        .where(" or ".join(f"(panel = '{name}' and place <= {last})" for name, last in places.items()))
     )
-    panel_name = F.col("panel")
-    by_revenue = panel_name.isin([name for name, panel in PANELS.items() if panel.ordered_by == "revenue"])
-    has_shares = panel_name.isin([name for name, panel in PANELS.items() if panel.has_shares])
-    placed = scan(
-        sums.withColumn("highest_first", -F.when(by_revenue, F.col("revenue")).otherwise(F.col("records"))),
-        ["panel"],
-        ["highest_first", "label"],
-        {"place": position(), "panel_records": group_sum("records")},
+    others = scan(sums.where(~is_cut), keys, order, {"place": position(), "panel_records": group_sum("records")})
+    share = F.when(_panel_is(lambda panel: panel.has_shares), F.expr("records / panel_records"))
+    return union_all([leaders, others]).select(
+        *keys, "label", F.col("place").cast("int"), "records", "revenue", share.alias("share")
     )
-    for name, panel in PANELS.items():
-        if panel.places:
-            placed = placed.where(f"panel != '{name}' or place <= {panel.places}")
-    share = F.when(has_shares, F.expr("records / panel_records"))
-    return placed.select("panel", "label", F.col("place").cast("int"), "records", "revenue", share.alias("share"))
 
 
 def condition_hierarchy(rows: DataFrame, outer: str = "display_type", inner: str = "medical_condition") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.dates import utc_day, utc_midnight
-from wardlight.functions.labels import display_doctor, display_hospital
+from wardlight.functions.labels import DOCTOR_PREFIX, HOSPITAL_PREFIX, display_doctor, display_hospital, display_type
 from wardlight.operators.combine import union_all
 from wardlight.operators.ordered import position, scan
 from wardlight.schema import CONDITION, DOCTOR, HOSPITAL, INSURER
@@ -26,6 +26,9 @@ FILTERED_LABELS = {
     "admission_types": "display_type",
 }
 
+# The lists whose labels are names in a stored table.
+_NAMED_IN = {"doctors": DOCTOR, "hospitals": HOSPITAL, "conditions": CONDITION, "insurers": INSURER}
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -43,7 +46,8 @@ class Selection:
     conditions: Collection[str] = ()
 
     def apply(self, records: DataFrame) -> DataFrame:
-        """The records that the selection admits."""
+        """The records that the selection admits. A record without a date is never among them."""
+        records = records.where("date_of_admission is not null")
         is_reversed = self.start_date and self.end_date and self.start_date > self.end_date
         if self.start_date and not is_reversed:
             records = records.where(F.col("date_of_admission") >= utc_midnight(self.start_date))
@@ -78,8 +82,51 @@ def options(tables: Tables) -> DataFrame:
     for name, (table, label) in named.items():
         used = admission.select(table.key).distinct().join(tables[table.name], table.key, "left")
         parts.append(used.select(F.lit(name).alias("filter_name"), label.alias("label")))
-    labels = materialize(union_all(parts).dropna().distinct())
-    return scan(labels, ["filter_name"], ["label"], {"place": position()})
+    return _number_options(union_all(parts))
+
+
+def record_options(records: DataFrame) -> DataFrame:
+    """``options`` for records that carry their own labels."""
+    labels = [F.col(label).alias(choice.removesuffix("s")) for choice, label in FILTERED_LABELS.items()]
+    return _number_options(records.unpivot([], labels, "filter_name", "label"))
+
+
+def _number_options(labels: DataFrame) -> DataFrame:
+    return scan(materialize(labels.dropna().distinct()), ["filter_name"], ["label"], {"place": position()})
+
+
+def match_admissions(admissions: DataFrame, selections: DataFrame, tables: Tables) -> DataFrame:
+    """``match_selections`` for stored admissions. The selections' labels become ids, so no admission needs a name."""
+    as_labels = {FILTERED_LABELS[choice]: F.col(table.key).cast("string") for choice, table in _NAMED_IN.items()}
+    labelled = admissions.withColumns({**as_labels, "display_type": display_type()})
+    matches = match_selections(labelled, _labels_to_ids(selections, tables), date_bounds(tables["admission"]))
+    return matches.select("filter_id", *admissions.columns)
+
+
+def _labels_to_ids(selections: DataFrame, tables: Tables) -> DataFrame:
+    """Put in place of each list the ids, as text, that are shown under its labels, be they names or made of the id."""
+    chosen = selections.unpivot("filter_id", list(_NAMED_IN), "choice", "labels").selectExpr(
+        "filter_id", "choice", "explode(labels) as label"
+    )
+    names = union_all(
+        tables[table.name].select(table.columns).toDF("id", "label").withColumn("choice", F.lit(choice))
+        for choice, table in _NAMED_IN.items()
+    ).dropna()
+    prefix = f"case choice when 'doctors' then '{DOCTOR_PREFIX}' when 'hospitals' then '{HOSPITAL_PREFIX}' end"
+    unnamed = (
+        chosen.withColumn("id", F.expr("try_cast(substring_index(label, ' ', -1) as bigint)"))
+        .where(f"label = concat({prefix}, id)")
+        .join(names, ["choice", "id"], "anti")
+    )
+    ids = (
+        chosen.join(names, ["choice", "label"])
+        .unionByName(unnamed)
+        .groupBy("filter_id")
+        .agg(*(F.expr(f"collect_set(if(choice = '{name}', string(id), null)) as {name}_ids") for name in _NAMED_IN))
+    )
+    # The empty text matches no id, and keeps a list of unknown labels from becoming an empty one.
+    lists = {name: f"if(size({name}) > 0, array_append(ifnull({name}_ids, array()), ''), null)" for name in _NAMED_IN}
+    return selections.join(ids, "filter_id", "left").withColumns({name: F.expr(sql) for name, sql in lists.items()})
 
 
 def match_selections(records: DataFrame, selections: DataFrame, bounds: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.operators.combine import union_all
+from wardlight.operators.lookup import look_up
 from wardlight.operators.ordered import position, scan
 from wardlight.schema import TEST_OUTCOMES
 
@@ -25,22 +27,18 @@ def impute_categories(rows: DataFrame, insurer: DataFrame, row_key: str = "sourc
     names = insurer.select("provider_name").distinct()
     numbered = scan(names, [], ["provider_name"], {"place": position()})
     choices = numbered.selectExpr("place - 1 as insurer_draw", "provider_name as drawn_insurer")
-    insurers = names.agg(F.nullifzero(F.count("*"))).scalar()
+    insurers = F.nullifzero(F.lit(names.count()))
     draws = {
         "insurer_draw": _draw("insurance_provider", row_key, insurers, seed),
         "condition_draw": _draw("medical_condition", row_key, len(TEST_OUTCOMES), seed).cast("int"),
     }
-    return (
-        rows.withColumns(dict.fromkeys(lacking, F.lit(None).cast("string")))
-        .withColumns(draws)
-        .join(choices, "insurer_draw", "left")
-        .withColumns(
-            {
-                "insurance_provider": F.coalesce("drawn_insurer", "insurance_provider"),
-                "medical_condition": F.expr(f"coalesce(get(array{TEST_OUTCOMES}, condition_draw), medical_condition)"),
-                "insurer_filled": F.isnotnull("insurer_draw"),
-                "condition_filled": F.isnotnull("condition_draw"),
-            }
-        )
-        .drop(*draws, "drawn_insurer")
-    )
+    drawn = rows.withColumns(dict.fromkeys(lacking, F.lit(None).cast("string"))).withColumns(draws)
+    to_fill = F.isnotnull("insurer_draw")
+    filled = {
+        "insurance_provider": F.coalesce("drawn_insurer", "insurance_provider"),
+        "medical_condition": F.expr(f"coalesce(get(array{TEST_OUTCOMES}, condition_draw), medical_condition)"),
+        "insurer_filled": to_fill,
+        "condition_filled": F.isnotnull("condition_draw"),
+    }
+    parts = [drawn.where(~to_fill), look_up(drawn.where(to_fill), choices, "insurer_draw", "inner")]
+    return union_all(parts).withColumns(filled).drop(*draws, "drawn_insurer")

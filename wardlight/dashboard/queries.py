@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from wardlight.dashboard import dataset, distributions, extracts, figures, filters, imputation, refresh
 from wardlight.dashboard.filters import DEFAULT_SELECTION, Selection
+from wardlight.plans import extract_dashboard
 from wardlight.sources.scratch import materialize
 from wardlight.sources.store import Store
 from wardlight.sources.tables import Tables, open_tables, read_table, read_tables
-from wardlight.warehouse.star import StarViews
+from wardlight.warehouse.star import STAR_KEYS, StarViews
 
 
 def _weighted(tables: Tables) -> DataFrame:
@@ -40,13 +41,8 @@ def dashboard_kpis(spark: SparkSession, location: str) -> DataFrame:
     """The five headline figures for every saved selection."""
     tables = open_tables(spark, location)
     selections = tables["dashboard_filters"]
-    labelled = dataset.with_filter_labels(_weighted(tables), tables)
-    matches = filters.match_selections(labelled, selections, filters.date_bounds(tables["admission"]))
-    return (
-        selections.select("filter_id")
-        .join(figures.headline_figures(matches, "filter_id"), "filter_id", "left")
-        .fillna(0, ["total_revenue", "admissions", "doctors", "hospitals"])
-    )
+    matches = filters.match_admissions(_weighted(tables), selections, tables)
+    return figures.headline_figures_for(selections.select("filter_id"), matches.withColumnsRenamed(STAR_KEYS))
 
 
 def filter_options(spark: SparkSession, location: str) -> DataFrame:
@@ -127,7 +123,37 @@ def conform_extracts(spark: SparkSession, location: str, target: str | None = No
 
 
 def extract_kpis(spark: SparkSession, location: str) -> DataFrame:
-    """The five headline figures of each dated extract. The mean stay is null without any discharge."""
+    """The five headline figures of each dated extract, also of one without a usable line.
+
+    The mean stay is 0 for a file without a discharge column, and null for one whose lines have no discharge.
+    """
     lines = read_table(spark, location, "extract_lines")
-    typed = extracts.type_lines(extracts.split_lines(lines, extracts.file_layouts(lines)))
-    return figures.headline_figures(extracts.as_records(materialize(typed)), "file_name")
+    layouts = extracts.file_layouts(lines)
+    typed = materialize(extracts.type_lines(extracts.split_lines(lines, layouts)))
+    records = Selection().apply(extracts.as_records(typed)).withColumn("records", F.lit(1))
+    return (
+        figures.headline_figures_for(extracts.dated_files(layouts), records)
+        .withColumn("avg_stay_days", F.expr("if(has_discharge, avg_stay_days, 0)"))
+        .drop("has_discharge")
+    )
+
+
+def extracts_to_dashboard(
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    files: str | None = None,
+    selection: Selection = DEFAULT_SELECTION,
+    impute: bool = False,
+) -> DataFrame:
+    """Publish the whole dashboard over the extracts, and return the panels and headline of every saved selection.
+
+    The extracts are the table ``extract_lines`` or, if ``files`` is given, the CSV files at that path.
+    """
+    tables = open_tables(spark, location)
+    lines = extracts.read_extract_files(spark, files) if files else tables["extract_lines"]
+    insurers = tables["insurance_provider"] if impute else None
+    published = extract_dashboard.extracts_to_dashboard(
+        lines, Store(spark, target), selection, tables["dashboard_filters"], insurers
+    )
+    return published[extract_dashboard.SELECTION_PANELS]

@@ -9,42 +9,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.dashboard import dataset, distributions, figures
-from wardlight.dashboard.filters import Selection
+from wardlight.dashboard.filters import FILTERED_LABELS, Selection
 from wardlight.session import run_together
+from wardlight.sources import files
 from wardlight.sources.scratch import materialize, temporary_tables
-from wardlight.sources.store import Snapshot, Store
+from wardlight.sources.store import Draft, Snapshot, Store
 
 EXPORT = "export"
+EARLIER_EXPORTS = "_earlier_exports"
+LATEST_RECORDS = "latest_records"
 
-OUTPUTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+CHARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "headline_figures": figures.headline_figures,
     "panels": figures.panels,
     "condition_hierarchy": figures.condition_hierarchy,
     "revenue_trend": figures.revenue_trend,
     "billing_box_stats": distributions.box_statistics,
     "age_histogram": distributions.age_histogram,
-    "latest_records": lambda rows: dataset.latest(rows.drop("records")),
+}
+OUTPUTS = (*CHARTS, LATEST_RECORDS)
+
+_CHARTED_COLUMNS = {
+    *FILTERED_LABELS.values(),
+    *("doctor_key", "hospital_key", "date_of_admission", "discharge_date", "billing_amount"),
+    *("age", "gender", "blood_type"),
 }
 
 
 def refresh(records: DataFrame, selection: Selection, store: Store) -> Snapshot:
-    """Publish all ``OUTPUTS`` together. The joins and the filter run once, and the outputs share the result."""
+    """Publish all ``OUTPUTS`` together."""
     draft = store.draft()
+    write_outputs(draft, selection.apply(records))
+    return draft.publish()
 
-    def write(name: str, rows: DataFrame) -> None:
-        draft.replace(name, OUTPUTS[name](rows))
 
-    with temporary_tables(store.spark):
-        selected = materialize(selection.apply(records)).withColumn("records", F.lit(1))
-        run_together(store.spark, [partial(write, name, selected) for name in OUTPUTS])
-    return draft.publish()
+def write_outputs(draft: Draft, selected: DataFrame) -> None:
+    """Put all ``OUTPUTS`` into a draft.
+
+    The charts share one scratch table of the columns that they use. It also tells from which instant on the latest
+    records begin, so that only those are fetched with all their columns.
+    """
+
+    def write_chart(name: str) -> None:
+        draft.replace(name, CHARTS[name](charted.withColumn("records", F.lit(1))))
+
+    def write_latest() -> None:
+        newest = charted.select("date_of_admission").orderBy(F.desc("date_of_admission")).limit(dataset.LATEST_RECORDS)
+        start = newest.agg(F.unix_micros(F.min("date_of_admission"))).first()[0] or 0
+        recent = selected.where(F.col("date_of_admission") >= F.timestamp_micros(F.lit(start)))
+        draft.replace(LATEST_RECORDS, dataset.latest(recent))
+
+    with temporary_tables(draft.spark):
+        charted = materialize(selected.select([column for column in selected.columns if column in _CHARTED_COLUMNS]))
+        run_together(draft.spark, [write_latest, *(partial(write_chart, name) for name in CHARTS)])
 
 
 def export_csv(records: DataFrame, selection: Selection, store: Store) -> Snapshot:
     """Publish the selected records as CSV files, in place of any earlier export.
 
-    ``snapshot.paths(EXPORT)`` names their folder, and ``snapshot[EXPORT]`` reads them back.
+    They are then the only files under ``<store>/export``. ``snapshot.paths(EXPORT)`` names their own folder, and
+    ``snapshot[EXPORT]`` reads them back.
     """
     draft = store.draft()
-    draft.replace(EXPORT, selection.apply(records), file_format="csv")
-    return draft.publish()
+    write_export(draft, selection.apply(records))
+    return retire_earlier_exports(draft.publish())
+
+
+def write_export(draft: Draft, selected: DataFrame) -> None:
+    draft.replace(EXPORT, selected, file_format="csv")
+
+
+def retire_earlier_exports(published: Snapshot) -> Snapshot:
+    """Move earlier and unfinished exports to ``EARLIER_EXPORTS``, because outside readers do not follow manifests."""
+    store = published.store
+    for path in store.unused_folders(published.version):
+        *_, table, folder = path.split("/")
+        if table == EXPORT:
+            files.move(store.spark, path, f"{store.root}/{EARLIER_EXPORTS}/{folder}")
+    return published

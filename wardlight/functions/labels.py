@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What stands before the key of a hospital or doctor whose name is unknown.
+HOSPITAL_PREFIX, DOCTOR_PREFIX = "Hospital ", "Dr. "
+
 
 def display_hospital(key: str) -> Column:
     """``hospital_name``, or a label made from the key where the name is unknown."""
-    return F.expr(f"coalesce(hospital_name, concat('Hospital ', {key}))")
+    return F.expr(f"coalesce(hospital_name, concat('{HOSPITAL_PREFIX}', {key}))")
 
 
 def display_doctor(key: str) -> Column:
     """``doctor_name``, or a label made from the key where the name is unknown."""
-    return F.expr(f"coalesce(doctor_name, concat('Dr. ', {key}))")
+    return F.expr(f"coalesce(doctor_name, concat('{DOCTOR_PREFIX}', {key}))")
 
 
 def display_type() -> Column:

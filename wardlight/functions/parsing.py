@@ -5,6 +5,8 @@ Spark's casts alone accept too much (exponents, ``2024-1-5``, ``Infinity``), so
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,12 +21,13 @@ _NUMBER = r"^ *+[+-]?[0-9]++(\.[0-9]++)? *+\z"
 _WHOLE_NUMBER = r"^ *+[+-]?[0-9]++(\.0++)? *+\z"
 _POSITIVE_NUMBER = r"^ *+\+?(?=[0.]*+[1-9])[0-9]++(\.[0-9]++)? *+\z"
 _DATE = r"^ *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})? *+\z"
+_SECONDS_OF_YEARS_1_TO_9999 = (-62_135_596_800, 253_402_300_799)
 _SURROUNDING_SPACE = rf"^{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z"
 
 
-def unless_missing(text: str) -> Column:
-    """The text itself, or null if it is one of ``MISSING_WORDS``."""
-    return F.expr(f"if({text} in {MISSING_WORDS}, null, {text})")
+def unless_missing(text: str, words: Sequence[str] = MISSING_WORDS) -> Column:
+    """The text itself, or null if it is one of the ``words``."""
+    return F.when(~F.col(text).isin(*words), F.col(text))
 
 
 def _guarded(text: str, pattern: str, conversion: str) -> Column:
@@ -51,10 +54,15 @@ def to_bill(text: str) -> Column:
     return _guarded(text, _NUMBER, f"try_cast({text} as {BILL_TYPE})")
 
 
-def to_instant(text: str) -> Column:
-    """A valid ``yyyy-MM-dd``, optionally followed by a space or ``T`` and ``HH:mm:ss``, taken as UTC."""
+def to_instant(text: str, other_formats: Sequence[str] = ()) -> Column:
+    """A valid ``yyyy-MM-dd``, optionally followed by a space or ``T`` and ``HH:mm:ss``, taken as UTC.
+
+    Failing that, the ``other_formats``, which are Spark's date patterns, are tried in turn for the years 1 to 9999.
+    """
     in_utc = f"concat(trim({text}), if(contains({text}, ':'), 'Z', ' 00:00:00Z'))"
-    return _guarded(text, _DATE, f"try_cast({in_utc} as timestamp)")
+    others = [F.try_to_timestamp(F.expr(f"concat(trim({text}), ' Z')"), F.lit(f"{form} X")) for form in other_formats]
+    in_range = [F.when(F.unix_seconds(instant).between(*_SECONDS_OF_YEARS_1_TO_9999), instant) for instant in others]
+    return F.coalesce(_guarded(text, _DATE, f"try_cast({in_utc} as timestamp)"), *in_range)
 
 
 def strip(text: str | Column) -> Column:

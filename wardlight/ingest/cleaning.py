@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions import parsing
-from wardlight.schema import RAW_ADMISSIONS, VALUE_CHECKS
+from wardlight.schema import RAW_ADMISSIONS, RAW_FIELDS, VALUE_CHECKS
 
 DROPPED, REJECTED, ACCEPTED = "dropped", "rejected", "accepted"
 
@@ -26,38 +28,58 @@ _REQUIRED = (
 _CONSTRAINTS = {column: f"{column} is not null" for column in _REQUIRED} | VALUE_CHECKS
 
 
+@dataclass(frozen=True)
+class TextRules:
+    """How a sender writes values: the words that stand for no value, and date patterns other than ISO's."""
+
+    missing_words: tuple[str, ...] = parsing.MISSING_WORDS
+    date_formats: tuple[str, ...] = ()
+
+
+def _without_missing_words(raw: DataFrame, rules: TextRules) -> DataFrame:
+    fields = [field for field in RAW_FIELDS if field in raw.columns]
+    return raw.withColumns({field: parsing.unless_missing(field, rules.missing_words) for field in fields})
+
+
 def _label(field: str) -> Column:
-    return F.coalesce(parsing.strip(parsing.unless_missing(field)), F.lit(MISSING_LABEL))
+    return F.coalesce(parsing.strip(field), F.lit(MISSING_LABEL))
+
+
+def _test_result(raw: DataFrame) -> Column:
+    """Null if the delivery, or by ``has_results`` the record's own file, has no such column."""
+    if "test_results" not in raw.columns:
+        return F.lit(None).cast("string")
+    return F.when(F.col("has_results") if "has_results" in raw.columns else F.lit(True), _label("test_results"))
 
 
-def _typed_columns(raw: DataFrame) -> list[Column]:
-    has_results = "test_results" in raw.columns
+def _typed_columns(raw: DataFrame, rules: TextRules) -> list[Column]:
     columns = {
-        "patient_name": parsing.unless_missing("name"),
+        "patient_name": F.col("name"),
         "age": parsing.to_int("age"),
-        "gender": parsing.unless_missing("gender"),
-        "blood_type": parsing.unless_missing("blood_type"),
-        "doctor_name": parsing.unless_missing("doctor"),
-        "hospital_name": parsing.unless_missing("hospital"),
-        "insurance_provider": parsing.unless_missing("insurance_provider"),
-        "condition_name": parsing.unless_missing("medical_condition"),
-        "date_of_admission": parsing.to_instant("date_of_admission"),
-        "discharge_date": parsing.to_instant("discharge_date"),
+        "gender": F.col("gender"),
+        "blood_type": F.col("blood_type"),
+        "doctor_name": F.col("doctor"),
+        "hospital_name": F.col("hospital"),
+        "insurance_provider": F.col("insurance_provider"),
+        "condition_name": F.col("medical_condition"),
+        "date_of_admission": parsing.to_instant("date_of_admission", rules.date_formats),
+        "discharge_date": parsing.to_instant("discharge_date", rules.date_formats),
         "room_number": parsing.to_int("room_number"),
         "admission_type": _label("admission_type"),
         "billing_amount": parsing.to_bill("billing_amount"),
-        "medication_name": parsing.unless_missing("medication"),
-        "test_result": _label("test_results") if has_results else F.lit(None).cast("string"),
+        "medication_name": F.col("medication"),
+        "test_result": _test_result(raw),
     }
     return [column.alias(name) for name, column in columns.items()]
 
 
-def clean(raw: DataFrame) -> DataFrame:
+def clean(raw: DataFrame, rules: TextRules = TextRules()) -> DataFrame:
     """Rename and type the fields, and drop records without a positive bill. Unreadable values become null."""
-    return raw.where(parsing.is_positive_number("billing_amount")).select("source_row", *_typed_columns(raw))
+    billed = _without_missing_words(raw, rules).where(parsing.is_positive_number("billing_amount"))
+    return billed.select("source_row", *_typed_columns(raw, rules))
 
 
-def assess(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def assess(raw: DataFrame, keep: tuple[str, ...] = (), rules: TextRules = TextRules()) -> DataFrame:
     """Every record, typed, with its ``status`` and the raw columns named in ``keep``.
 
     A record without a positive bill is dropped. One that would break a constraint of the stored tables is
@@ -71,11 +93,12 @@ def assess(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     status = f"case when not is_billed then '{DROPPED}' when failures = '' then '{ACCEPTED}' else '{REJECTED}' end"
     is_rejected = F.col("status") == REJECTED
     return (
-        raw.select(
+        _without_missing_words(raw.withColumn("original", F.struct(original)), rules)
+        .select(
             "source_row",
             *keep,
-            *_typed_columns(raw),
-            F.struct(original).alias("original"),
+            *_typed_columns(raw, rules),
+            "original",
             parsing.is_positive_number("billing_amount").alias("is_billed"),
         )
         .withColumn("failures", F.expr(f"concat_ws(',', {failures})"))

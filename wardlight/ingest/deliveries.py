@@ -1,42 +1,97 @@
-"""Reading a delivery of admission CSV files, in file order."""
+"""Reading a delivery of admission CSV files, each under its own header, so that every line is accounted for."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.ingest.cleaning import ACCEPTED, DROPPED, REJECTED
+from wardlight.operators.ordered import position, scan
 from wardlight.schema import RAW_HEADERS
-from wardlight.sources import csv_files, files
+from wardlight.sources import csv_records, files
+from wardlight.sources.scratch import materialize
+
+HEADER, BLANK, MALFORMED, UNUSABLE_FILE = "header", "blank", "malformed", "unusable_file"
+LINE_STATUSES = (ACCEPTED, REJECTED, DROPPED, MALFORMED, BLANK, UNUSABLE_FILE)
 
-# A delivery without this column is loaded without test results.
+# A file without this column is loaded without test results.
 _OPTIONAL_HEADER = RAW_HEADERS["test_results"]
 
 
-def _require(spark: SparkSession, paths: Sequence[str]) -> None:
-    for path in paths:
-        if not files.matching(spark, path):
-            raise FileNotFoundError(f"No admissions CSV at {path}")
+def read_delivery(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read CSV files, folders or patterns into raw records, finding the fields of each file by header name.
 
+    ``source_row`` rises by file path and then by position. Every record gives a row, headers and bad ones too; those
+    have no fields, and the struct ``line`` tells their ``status`` and the ``reason``.
+    """
+    files.require(spark, paths)
+    return _raw_records(csv_records.read_records(spark, paths).withColumn("source_row", F.col("line_id")))
 
-def delivery_signature(spark: SparkSession, path: str) -> str:
-    """A digest of the files' names, sizes and times, which recognizes a delivery without reading it."""
-    _require(spark, [path])
-    listing = spark.read.format("binaryFile").load(path)
-    return listing.selectExpr("concat_ws('-', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
+def delivered_lines(lines: DataFrame) -> DataFrame:
+    """Like ``read_delivery``, for files that are already held as a table of records, such as ``extract_lines``."""
+    numbered = scan(lines, [], ["file_name", "line_no", "line_id"], {"source_row": position()})
+    return _raw_records(numbered, headers_from=lines)
 
-def read_delivery(spark: SparkSession, *paths: str, multiline: bool = True) -> DataFrame:
-    """Read CSV files, folders or patterns into raw records, finding the fields by header name.
 
-    ``source_row`` numbers the records from 1, by file path and then by position in the file.
-    """
-    _require(spark, paths)
-    header = csv_files.read_header(spark, paths)
-    absent = sorted(set(RAW_HEADERS.values()) - set(header.names) - {_OPTIONAL_HEADER})
-    if absent:
-        raise ValueError(f"The admissions CSV lacks the columns {', '.join(absent)}")
-    fields = {field: F.col(name).alias(field) for field, name in RAW_HEADERS.items() if name in header.names}
-    records = csv_files.read_in_order(spark, paths, header, *fields.values(), multiline=multiline)
-    return records.select("source_row", "file_name", "received_at", *fields)
+def _raw_records(records: DataFrame, headers_from: DataFrame | None = None) -> DataFrame:
+    places = [
+        F.nullifzero(F.array_position("headers", name)).cast("int").alias(field) for field, name in RAW_HEADERS.items()
+    ]
+    headers = csv_records.file_headers(headers_from or records)
+    layouts = materialize(headers.withColumns({"problem": _file_problem(), "places": F.struct(places)}).drop("headers"))
+    return csv_records.split_records(records, layouts).selectExpr(
+        "source_row",
+        *(column for column in ("file_name", "received_at") if column in records.columns),
+        *(f"if(problem is null, try_element_at(field_values, places.{name}), null) as {name}" for name in RAW_HEADERS),
+        "places.test_results is not null as has_results",
+        f"""struct(
+            line_id, file_name, bigint(line_no) as line_no, line_text,
+            if(problem is null or status = '{HEADER}', nullif(status, 'ok'), '{UNUSABLE_FILE}') as status,
+            coalesce(problem, reason) as reason
+        ) as line""",
+    )
+
+
+def _file_problem() -> Column:
+    """Why a file cannot be loaded, or null."""
+
+    def having(times: str, names: set[str]) -> str:
+        listed = f"filter(array{tuple(sorted(names))}, name -> size(filter(headers, header -> header = name)) {times})"
+        return f"nullif(array_join({listed}, ', '), '')"
+
+    known = set(RAW_HEADERS.values())
+    return F.expr(
+        f"""coalesce(
+            concat('the quote opened in line ', tangled_at, ' is not closed, so its records cannot be told apart'),
+            if(headers is null, 'its header is empty or malformed', null),
+            concat('it lacks the columns ', {having("= 0", known - {_OPTIONAL_HEADER})}),
+            concat('it repeats the columns ', {having("> 1", known)})
+        )"""
+    )
+
+
+def with_line_status(assessed: DataFrame) -> DataFrame:
+    """Let a line's own status override that of its empty fields, and keep its text only for the quarantine."""
+    status = F.coalesce("line.status", "status")
+    text = F.when(status.isin(MALFORMED, REJECTED), F.col("line.line_text"))
+    return assessed.withColumns({"status": status, "line": F.col("line").withField("line_text", text)})
+
+
+def quarantined_lines(assessed: DataFrame) -> DataFrame:
+    """The malformed and the rejected records, with file, line, text and reason."""
+    return assessed.where(F.col("status").isin(MALFORMED, REJECTED)).selectExpr(
+        "line.file_name",
+        "line.line_no",
+        "line.line_text",
+        "status",
+        "coalesce(line.reason, concat('bad values in ', failed_columns)) as reason",
+    )
+
+
+def file_reports(assessed: DataFrame) -> DataFrame:
+    """Per file, the ``problem`` for which it was set aside, if any, and its number of lines of each status."""
+    return assessed.groupBy("line.file_name").agg(
+        F.max(F.when(F.col("status") == HEADER, F.col("line.reason"))).alias("problem"),
+        *(F.count_if(F.col("status") == status).alias(status) for status in LINE_STATUSES),
+    )

@@ -1,6 +1,7 @@
 """The results of the ingest queries, stated plainly in DuckDB SQL. The tests compare the queries with it."""
 
 from wardlight.functions.expected_sql import WHITE_SPACE
+from wardlight.ingest.matching import COMPARED
 from wardlight.schema import PARENT_TABLES
 
 MISSING = "('', 'NA', 'N/A', 'NULL', 'NaN', 'None')"
@@ -131,3 +132,21 @@ SELECT source_row, (SELECT coalesce(max(admission_id), 0) FROM admission) + plac
        (SELECT coalesce(max(test_result_id), 0) FROM test_result) + place AS test_result_id, test_result
 FROM (SELECT * FROM ({FIRST_ROWS}) {_STORED_IDS}) r
 """
+
+_DIFFERING = ", ".join(f"if(r.{column} IS DISTINCT FROM s.{column}, '{column}', NULL)" for column in COMPARED)
+
+STORED_MATCHES = f"""
+WITH stored AS (
+    SELECT *, name AS patient_name, provider_name AS insurance_provider
+    FROM admission JOIN patient USING (patient_id) JOIN hospital USING (hospital_id)
+    LEFT JOIN doctor USING (doctor_id) LEFT JOIN insurance_provider USING (insurance_id)
+    LEFT JOIN medical_condition USING (condition_id) LEFT JOIN medication USING (medication_id)),
+pairs AS (
+    SELECT source_row, admission_id, [found FOR found IN [{_DIFFERING}] IF found IS NOT NULL] AS differing
+    FROM ({ACCEPTED_RECORDS}) r
+    LEFT JOIN stored s USING (date_of_admission, hospital_name, patient_name, age, gender, blood_type))
+SELECT source_row,
+       CASE WHEN admission_id IS NULL THEN 'new' WHEN len(differing) = 0 THEN 'stored' ELSE 'differs' END AS status,
+       admission_id, if(status = 'differs', array_to_string(differing, ','), NULL) AS differing_columns
+FROM pairs QUALIFY row_number() OVER (PARTITION BY source_row ORDER BY len(differing), admission_id) = 1
+"""

@@ -11,6 +11,9 @@ from wardlight.operators.combine import union_all
 from wardlight.schema import STORED_TABLES, TABLES, Table
 from wardlight.sources.store import Draft
 
+# Per table, its highest key and the revision of the table for which that holds.
+_HIGHEST_IDS_NOTE = "highest_ids"
+
 
 class DuplicateKey(ValueError):
     """Rows were to be added under a primary key that their table already has."""
@@ -34,11 +37,21 @@ class KeyedAppend:
         self._draft = draft
         self._added: dict[Table, DataFrame] = {}
         self.stored = {table: draft[table.name] for table in STORED_TABLES if table.name in draft}
-        self._stored_keys = _key_ranges(self.stored)
+        noted = draft.notes.get(_HIGHEST_IDS_NOTE, {})
+        self._highest = {
+            TABLES[name]: noted[name]["id"]
+            for name, revision in draft.revisions(noted).items()
+            if revision == noted[name]["revision"]
+        }
+        unnoted = {table: rows for table, rows in self.stored.items() if table not in self._highest}
+        self._highest |= {table: keys.highest for table, keys in _key_ranges(unnoted).items()}
 
     def highest_id(self, table: Table) -> int:
-        """The table's highest key before the addition, 0 if it had no rows."""
-        return self._stored_keys[table].highest if table in self._stored_keys else 0
+        """The table's highest key before the addition, 0 if it had no rows.
+
+        It comes from the manifest. Only a table that some other job has written since is scanned for it.
+        """
+        return self._highest.get(table, 0)
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write rows to a table, and return them as stored."""
@@ -52,8 +65,17 @@ class KeyedAppend:
         """
         added_keys = _key_ranges(self._added)
         for table, keys in added_keys.items():
-            if table in self._stored_keys and keys.lowest <= self.highest_id(table):
+            if table in self._highest and keys.lowest <= self.highest_id(table):
                 clash = self.stored[table].join(self._added[table], table.key, "semi").first()
                 if clash:
                     raise DuplicateKey(f"{table.name} already has {table.key} {clash[table.key]}")
+        self._note_highest_ids(added_keys)
         return {table.name: added_keys[table].rows if table in added_keys else 0 for table in STORED_TABLES}
+
+    def _note_highest_ids(self, added_keys: Mapping[Table, Row]) -> None:
+        highest = {table.name: key for table, key in self._highest.items()}
+        for table, keys in added_keys.items():
+            highest[table.name] = max(keys.highest, highest.get(table.name, keys.highest))
+        revisions = self._draft.revisions(highest)
+        noted = {name: {"id": key, "revision": revisions[name]} for name, key in highest.items()}
+        self._draft.notes[_HIGHEST_IDS_NOTE] = noted

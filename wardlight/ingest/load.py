@@ -6,15 +6,17 @@ import logging
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlight.ingest import cleaning, normalize
-from wardlight.ingest.deliveries import read_delivery
+from wardlight.ingest import cleaning, deliveries, normalize
+from wardlight.ingest.cleaning import ACCEPTED, DROPPED, REJECTED, TextRules
+from wardlight.ingest.deliveries import HEADER, MALFORMED, UNUSABLE_FILE, read_delivery
 from wardlight.ingest.keys import KeyedAppend
+from wardlight.operators.combine import union_all
 from wardlight.operators.ordered import position, scan
-from wardlight.schema import ADMISSION, PARENT_TABLES, STORED_TABLES, TEST_RESULT, Table
+from wardlight.schema import ADMISSION, PARENT_TABLES, RAW_FIELDS, STORED_TABLES, TEST_RESULT, Table
 from wardlight.session import run_together
 from wardlight.sources.scratch import materialize, temporary_tables
 from wardlight.sources.store import Draft, Store
@@ -22,61 +24,138 @@ from wardlight.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-# Two tables are kept beside the eight: the rejected records, and the record behind each admission.
+# Kept beside the eight tables: the rejected records, and the record behind each admission.
 QUARANTINE = "rejected_admissions"
 LINEAGE = "admission_source"
 
+# Kept for CSV deliveries: the malformed and rejected lines as they came, and what became of each file's lines.
+QUARANTINED_LINES = "quarantined_lines"
+FILE_REPORTS = "delivered_files"
+
 _DELIVERIES_NOTE = "deliveries"
 
 
 class RejectedRecords(ValueError):
-    """A strict load met records that break a constraint."""
+    """A strict load met a bad record or file, or a delivery has no usable file."""
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What became of a delivery's records."""
+    """What became of a delivery's records. One that was loaded before is ``skipped`` and adds no rows."""
 
     delivery: str
     rows_read: int
     rows_after_cleaning: int
     rows_rejected: int
+    rows_malformed: int = 0
+    files_read: int = 0
+    files_set_aside: int = 0
     rows_added: dict[str, int] = field(default_factory=dict)
+    skipped: bool = False
 
 
-def load_csv(path: str, store: Store, strict: bool = False, multiline: bool = True) -> LoadReport:
-    """Create or replace the eight tables from a CSV file or folder. A missing file stops it before any write."""
-    with temporary_tables(store.spark):
-        return load_delivery(read_delivery(store.spark, path, multiline=multiline), store, strict)
+class Delivery:
+    """Raw records, typed and judged once into the scratch table ``rows``.
+
+    Without a ``name``, a delivery is known by a digest of its records as they came, with their order and file names.
+    """
+
+    def __init__(self, raw: DataFrame, name: str | None = None, rules: TextRules = TextRules()):
+        self.has_lines = "line" in raw.columns
+        content = ["line"] if self.has_lines else [part for part in ("file_name", *RAW_FIELDS) if part in raw.columns]
+        raw = raw.withColumn("digest", F.xxhash64("source_row", *content, *map(F.isnull, content)))
+        if self.has_lines:
+            self.rows = materialize(deliveries.with_line_status(cleaning.assess(raw, ("digest", "line"), rules)))
+        else:
+            self.rows = materialize(cleaning.assess(raw, ("digest",), rules))
+
+        status = F.col("status")
+        self._is_bad_file = (status == HEADER) & (F.isnotnull("line.reason") if self.has_lines else F.lit(False))
+        digest, *counts = self.rows.agg(
+            F.hex(F.coalesce(F.bit_xor("digest"), F.lit(0))),
+            F.count_if(status.isin(ACCEPTED, REJECTED, DROPPED, MALFORMED, UNUSABLE_FILE)),
+            F.count_if(status.isin(ACCEPTED, REJECTED)),
+            *(F.count_if(status == value) for value in (REJECTED, MALFORMED, HEADER)),
+            F.count_if(self._is_bad_file),
+        ).first()
+        self.report = LoadReport(name or f"{counts[0]}-rows-{digest}", *counts)
+
+    def require_usable_files(self) -> None:
+        """Fail if a file has to be set aside."""
+        if self.report.files_set_aside:
+            first = self.rows.where(self._is_bad_file).select("line.*").orderBy("file_name").first()
+            raise RejectedRecords(f"{first.file_name} cannot be loaded: {first.reason}")
+
+    def require_flawless(self) -> None:
+        """Fail if a file or a record has to be set aside."""
+        self.require_usable_files()
+        if self.report.rows_malformed:
+            first = self.rows.where(F.col("status") == MALFORMED).orderBy("source_row").select("line.*").first()
+            raise RejectedRecords(
+                f"{self.report.rows_malformed} records are malformed;"
+                f" the first is line {first.line_no} of {first.file_name}: {first.reason}"
+            )
+        if self.report.rows_rejected:
+            first = cleaning.rejected(self.rows).select("source_row", "failed_columns").orderBy("source_row").first()
+            raise RejectedRecords(
+                f"{self.report.rows_rejected} records break a constraint;"
+                f" the first is row {first.source_row}, in {first.failed_columns}"
+            )
+
+
+def load_csv(path: str, store: Store, strict: bool = False, rules: TextRules = TextRules()) -> LoadReport:
+    """Create or replace the eight tables from a CSV file, folder or pattern.
+
+    Malformed and rejected records and unusable files are set aside; with ``strict`` they fail the load before it
+    writes. So does a missing path, or a delivery of which no file is usable.
+    """
+    draft = store.draft()
+    report = replace_from_csv(draft, path, strict, rules)
+    draft.publish()
+    return report
+
+
+def replace_from_csv(draft: Draft, path: str, strict: bool = False, rules: TextRules = TextRules()) -> LoadReport:
+    """``load_csv`` within a draft that the caller publishes."""
+    with temporary_tables(draft.spark):
+        delivery = Delivery(read_delivery(draft.spark, path), rules=rules)
+        if delivery.report.files_set_aside == delivery.report.files_read:
+            delivery.require_usable_files()
+        return replace_tables(draft, delivery, strict)
 
 
-def load_delivery(raw: DataFrame, store: Store, strict: bool = False) -> LoadReport:
+def load_delivery(raw: DataFrame, store: Store, strict: bool = False, rules: TextRules = TextRules()) -> LoadReport:
     """Create or replace the eight tables from raw records. The same records always give the same tables.
 
     Rejected records go to the quarantine table; with ``strict`` they fail the load before it writes.
     """
     draft = store.draft()
-    report = replace_tables(draft, raw, strict)
+    with temporary_tables(store.spark):
+        report = replace_tables(draft, Delivery(raw, rules=rules), strict)
     draft.publish()
     return report
 
 
-def append_delivery(raw: DataFrame, store: Store, delivery: str | None = None, strict: bool = False) -> LoadReport:
+def append_delivery(
+    raw: DataFrame, store: Store, delivery: str | None = None, strict: bool = False, rules: TextRules = TextRules()
+) -> LoadReport:
     """Add raw records to the stored tables, reusing known ids and continuing the numbering.
 
-    A delivery is known by its name or, without one, by its content. One that is already loaded adds
-    nothing, and its first report is returned.
+    A delivery is known by its name or, without one, by its content and file names. One that is already loaded
+    adds nothing, and is reported as skipped.
     """
     draft = store.draft()
-    report = _add_once(draft, raw, delivery, strict)
-    draft.publish()
+    with temporary_tables(store.spark):
+        report = _add_once(draft, Delivery(raw, delivery, rules), strict)
+    if not report.skipped:
+        draft.publish()
     return report
 
 
-def replace_tables(draft: Draft, raw: DataFrame, strict: bool = False) -> LoadReport:
-    """``load_delivery`` within a draft that the caller publishes."""
+def replace_tables(draft: Draft, delivery: Delivery, strict: bool = False) -> LoadReport:
+    """Make a delivery the whole content of a draft's eight tables."""
     _drop_tables(draft)
-    return _add_once(draft, raw, None, strict)
+    return _add_once(draft, delivery, strict)
 
 
 def reset_tables(store: Store) -> None:
@@ -89,82 +168,85 @@ def reset_tables(store: Store) -> None:
 
 
 def _drop_tables(draft: Draft) -> None:
-    for name in (*(table.name for table in STORED_TABLES), QUARANTINE, LINEAGE):
+    for name in (*(table.name for table in STORED_TABLES), QUARANTINE, LINEAGE, QUARANTINED_LINES, FILE_REPORTS):
         draft.drop(name)
     draft.notes.pop(_DELIVERIES_NOTE, None)
 
 
-def _add_once(draft: Draft, raw: DataFrame, delivery: str | None, strict: bool) -> LoadReport:
-    loaded = draft.notes.setdefault(_DELIVERIES_NOTE, {})
-    with temporary_tables(draft.spark):
-        assessed = materialize(cleaning.assess(raw))
-        report = _tally(assessed, delivery)
-        if report.delivery in loaded:
-            log.info("Delivery %s is already loaded", report.delivery)
-            return LoadReport(**loaded[report.delivery])
-        if strict and report.rows_rejected:
-            first = cleaning.rejected(assessed).select("source_row", "failed_columns").orderBy("source_row").first()
-            raise RejectedRecords(
-                f"{report.rows_rejected} records break a constraint;"
-                f" the first is row {first.source_row}, in {first.failed_columns}"
-            )
-        report = replace(report, rows_added=add_records(draft, assessed, report.delivery))
-    loaded[report.delivery] = asdict(report)
-    log.info("%s", report)
+def _add_once(draft: Draft, delivery: Delivery, strict: bool) -> LoadReport:
+    loaded, name = draft.notes.setdefault(_DELIVERIES_NOTE, {}), delivery.report.delivery
+    if name in loaded:
+        log.info("Delivery %s is already loaded", name)
+        return replace(delivery.report, rows_added={table.name: 0 for table in STORED_TABLES}, skipped=True)
+    if strict:
+        delivery.require_flawless()
+    report = add_records(draft, delivery)
+    loaded[name] = asdict(report)
     return report
 
 
-def _tally(assessed: DataFrame, delivery: str | None) -> LoadReport:
-    content = [column for column in assessed.columns if column != "original"]
-    read, cleaned, rejected, checksum = assessed.agg(
-        F.count("*"),
-        F.count_if(F.col("status") != cleaning.DROPPED),
-        F.count_if(F.col("status") == cleaning.REJECTED),
-        F.hex(F.coalesce(F.bit_xor(F.xxhash64(*content)), F.lit(0))),
-    ).first()
-    return LoadReport(delivery or f"{read}-rows-{checksum}", read, cleaned, rejected)
-
+def add_records(draft: Draft, delivery: Delivery) -> LoadReport:
+    """Add a delivery's accepted records to a draft's tables, and set the others aside."""
+    label = F.lit(delivery.report.delivery).alias("delivery")
+    aside = {QUARANTINE: cleaning.rejected}
+    if delivery.has_lines:
+        aside |= {QUARANTINED_LINES: deliveries.quarantined_lines, FILE_REPORTS: deliveries.file_reports}
+    writes = [partial(draft.append, name, pick(delivery.rows).select("*", label)) for name, pick in aside.items()]
+    add_accepted = partial(_add_accepted, draft, cleaning.accepted(delivery.rows), label)
+    added, *_ = run_together(draft.spark, [add_accepted, *writes])
+    report = replace(delivery.report, rows_added=added)
+    log.log(logging.WARNING if report.files_set_aside or report.rows_malformed else logging.INFO, "%s", report)
+    return report
 
-def add_records(draft: Draft, assessed: DataFrame, delivery: str) -> dict[str, int]:
-    """Add assessed, materialized records to a draft's tables. Returns the number of new rows per table."""
-    append, records = KeyedAppend(draft), cleaning.accepted(assessed)
-    numbering = partial(_number_records, append, records)
-    additions = [partial(_add_parents, append, records, parent) for parent in PARENT_TABLES]
-    numbered, *parents = run_together(draft.spark, [numbering, *additions])
 
-    resolved = normalize.attach_ids(numbered, dict(zip(PARENT_TABLES, parents)))
-    keyed = materialize(resolved.select(*ADMISSION.columns, "test_result_id", "test_result", "source_row"))
-    label = F.lit(delivery).alias("delivery")
+def _add_accepted(draft: Draft, records: DataFrame, label: Column) -> dict[str, int]:
+    append = KeyedAppend(draft)
+    known, numbered = _number_new_rows(append, records)
+
+    def add_parents(parent: Table) -> DataFrame:
+        new = normalize.rows_of(numbered, parent, "place")
+        added = append.add(parent, new.withColumn(parent.key, F.col("place") + append.highest_id(parent)))
+        return union_all([known[parent], added]) if parent in known else added
+
+    parents = run_together(draft.spark, [partial(add_parents, parent) for parent in PARENT_TABLES])
+    places = numbered.where(F.col("dimension") == ADMISSION.name).selectExpr("first_row as source_row", "place")
+    ids = {
+        "admission_id": F.col("place") + append.highest_id(ADMISSION),
+        "test_result_id": F.when(F.isnotnull("test_result"), F.col("place") + append.highest_id(TEST_RESULT)),
+    }
+    resolved = normalize.attach_ids(records, dict(zip(PARENT_TABLES, parents))).join(places, "source_row")
+    columns = (*ADMISSION.columns, "test_result_id", "test_result", "source_row")
+    keyed = materialize(resolved.withColumns(ids).select(*columns))
     run_together(
         draft.spark,
         [
             partial(append.add, ADMISSION, keyed),
             partial(append.add, TEST_RESULT, keyed.dropna(subset="test_result")),
             partial(draft.append, LINEAGE, keyed.select(label, "source_row", "admission_id", "test_result_id")),
-            partial(draft.append, QUARANTINE, cleaning.rejected(assessed).select("*", label)),
         ],
     )
     return append.verify()
 
 
-def _number_records(append: KeyedAppend, records: DataFrame) -> DataFrame:
-    """Give accepted records, in file order, the admission and test result ids that follow the stored ones."""
-    place = F.col("place")
-    return scan(records, ["status"], ["source_row"], {"place": position()}).withColumns(
-        {
-            "admission_id": place + append.highest_id(ADMISSION),
-            "test_result_id": F.when(F.isnotnull("test_result"), place + append.highest_id(TEST_RESULT)),
-        }
-    )
-
+def _number_new_rows(append: KeyedAppend, records: DataFrame) -> tuple[dict[Table, DataFrame], DataFrame]:
+    """The stored parent rows that the records name, and the ``place`` of every new row in its ``dimension``.
 
-def _add_parents(append: KeyedAppend, records: DataFrame, parent: Table) -> DataFrame:
-    """Store the parent rows that are new, and return all parent rows that the records name."""
-    seen = normalize.first_seen(records, parent)
-    if parent not in append.stored:
-        return append.add(parent, normalize.number_parents(seen, parent))
-    known, unknown = normalize.match_parents(seen, parent, append.stored[parent])
-    return known.unionByName(append.add(parent, normalize.number_parents(unknown, parent, append.highest_id(parent))))
+    One ordered scan numbers the six kinds of new parent and the admissions, of which only the row number takes part.
+    """
+    seen = normalize.all_first_seen(records)
+    stored = [parent for parent in PARENT_TABLES if parent in append.stored]
+
+    def match(parent: Table) -> tuple[DataFrame, DataFrame]:
+        return normalize.match_parents(normalize.rows_of(seen, parent, "first_row"), parent, append.stored[parent])
+
+    matches = dict(zip(stored, run_together(records.sparkSession, [partial(match, parent) for parent in stored])))
+    new = [
+        seen.where(~F.col("dimension").isin([parent.name for parent in stored])),
+        *(normalize.as_stacked(unknown, parent) for parent, (_, unknown) in matches.items()),
+        records.select(F.lit(ADMISSION.name).alias("dimension"), F.col("source_row").alias("first_row")),
+    ]
+    numbered = materialize(scan(union_all(new), ["dimension"], ["first_row"], {"place": position()}))
+    return {parent: known for parent, (known, _) in matches.items()}, numbered
 
 
 def copy_tables(tables: Tables, store: Store) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -67,15 +67,41 @@ def merge_parents(records: DataFrame, parent: Table, stored: DataFrame) -> DataF
     return stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
 
 
-def name_dimensions(records: DataFrame) -> DataFrame:
-    """The five tables of names as (dimension, id, name), built together in one pass over the records."""
-    names = [F.col(NATURAL_KEYS[parent][0]).alias(parent.name) for parent in PARENT_TABLES if parent != PATIENT]
-    seen = materialize(
-        records.unpivot("source_row", names, "dimension", "name")
-        .groupBy("dimension", "name")
+def all_first_seen(records: DataFrame, parents: Sequence[Table] = PARENT_TABLES) -> DataFrame:
+    """``first_seen`` for several parent tables in one pass: ``dimension``, the patient's attributes and ``first_row``.
+
+    A table of names uses only the first attribute, ``name``. ``rows_of`` picks one table's rows out again.
+    """
+    blanks = [f"cast(null as {PATIENT.types[column]})" for column in PATIENT.attributes]
+    stacked = ", ".join(
+        ", ".join([f"'{parent.name}'", *NATURAL_KEYS[parent], *blanks[len(NATURAL_KEYS[parent]) :]])
+        for parent in parents
+    )
+    return materialize(
+        records.selectExpr("source_row", f"stack({len(parents)}, {stacked})")
+        .toDF("source_row", "dimension", *PATIENT.attributes)
+        .where("name is not null")
+        .groupBy("dimension", *PATIENT.attributes)
         .agg(F.min("source_row").alias("first_row"))
     )
-    return scan(seen.dropna(), ["dimension"], ["first_row"], {"id": position()}).select("dimension", "id", "name")
+
+
+def rows_of(stacked: DataFrame, parent: Table, column: str) -> DataFrame:
+    """One parent table's part of rows in the form of ``all_first_seen``: the given column, then its attributes."""
+    used = PATIENT.attributes[: len(parent.attributes)]
+    return stacked.where(F.col("dimension") == parent.name).select(column, *used).toDF(column, *parent.attributes)
+
+
+def as_stacked(seen: DataFrame, parent: Table) -> DataFrame:
+    """The reverse of ``rows_of`` for the column ``first_row``."""
+    renamed = seen.select("first_row", *parent.attributes).withColumnRenamed(parent.attributes[0], "name")
+    return renamed.withColumn("dimension", F.lit(parent.name))
+
+
+def name_dimensions(records: DataFrame) -> DataFrame:
+    """The five tables of names as (dimension, id, name), built together in one pass over the records."""
+    seen = all_first_seen(records, [parent for parent in PARENT_TABLES if parent != PATIENT])
+    return scan(seen, ["dimension"], ["first_row"], {"id": position()}).select("dimension", "id", "name")
 
 
 def attach_ids(records: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFrame:

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlight.ingest import cleaning, load, normalize
+from wardlight.functions.parsing import MISSING_WORDS
+from wardlight.ingest import cleaning, deliveries, load, matching, normalize
 from wardlight.schema import ADMISSION, PATIENT
 from wardlight.sources.scratch import materialize
 from wardlight.sources.store import Store
 from wardlight.sources.tables import open_tables, read_table, read_tables
 
+# How the senders of extracts write missing values and dates. A date that fits both patterns has its month first.
+EXTRACT_RULES = cleaning.TextRules((*MISSING_WORDS, "n/a", "nan", "null", "Unknown"), ("MM/dd/yyyy", "dd/MM/yyyy"))
+
 
 def clean_admissions(spark: SparkSession, location: str) -> DataFrame:
     """The raw records with a positive bill, renamed and typed."""
@@ -57,3 +62,37 @@ def append_admissions(spark: SparkSession, location: str, target: str | None = N
     return load.delivered_admissions(store.snapshot(), report.delivery).select(
         "source_row", *ADMISSION.columns, "test_result_id", "test_result"
     )
+
+
+def ingest_csv_deliveries(
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    files: str | None = None,
+    strict: bool = False,
+    rules: cleaning.TextRules = EXTRACT_RULES,
+) -> DataFrame:
+    """Load the extracts that have the admission columns into the eight tables, and tell what became of every line.
+
+    The lines come from the table ``extract_lines`` or, if ``files`` is given, from the CSV files at that path.
+    """
+    if files:
+        raw = deliveries.read_delivery(spark, files)
+    else:
+        raw = deliveries.delivered_lines(read_table(spark, location, "extract_lines"))
+    delivery, draft = load.Delivery(raw, rules=rules), Store(spark, target).draft()
+    load.replace_tables(draft, delivery, strict)
+    tables = draft.publish()
+    stored = load.delivered_admissions(tables).join(tables["patient"], "patient_id")
+    lines = delivery.rows.where(F.col("status") != deliveries.HEADER).select("source_row", "line", "status")
+    return lines.join(stored.join(tables["medication"], "medication_id", "left"), "source_row", "left").selectExpr(
+        *("line.line_id", "line.file_name", "status", "admission_id", "patient_id", "doctor_id", "hospital_id"),
+        *("name as patient_name", "date_of_admission", "discharge_date", "billing_amount"),
+        *("medication_name", "test_result"),
+    )
+
+
+def match_stored_admissions(spark: SparkSession, location: str) -> DataFrame:
+    """Tell for each accepted raw record whether its stay is new, already stored, or stored with other values."""
+    tables = open_tables(spark, location)
+    return matching.match_records(cleaning.accepted(cleaning.assess(tables["raw_admissions"])), tables)

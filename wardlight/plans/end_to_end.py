@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from wardlight.dashboard.figures import headline_figures
 from wardlight.dashboard.filters import date_bounds
-from wardlight.ingest.deliveries import delivery_signature, read_delivery
-from wardlight.ingest.load import replace_tables
+from wardlight.ingest.cleaning import TextRules
+from wardlight.ingest.load import replace_from_csv
 from wardlight.quality.constraints import check_star
 from wardlight.quality.integrity import verify_tables
+from wardlight.schema import STORED_TABLES
 from wardlight.sources.scratch import temporary_tables
 from wardlight.sources.store import Draft, Snapshot, Store
-from wardlight.warehouse.star import FACT, write_star
+from wardlight.sources.tables import files_signature
+from wardlight.warehouse.star import DIMENSIONS, FACT, write_star
 
 log = logging.getLogger(__name__)
 
@@ -28,38 +30,35 @@ SUMMARY = "dashboard_summary"
 _PROGRESS_NOTE = "end_to_end"
 
 
-def csv_to_dashboard(csv_path: str, store: Store, multiline: bool = True) -> Snapshot:
+def csv_to_dashboard(csv_path: str, store: Store, rules: TextRules = TextRules()) -> Snapshot:
     """Load the CSV, check the load, build the star, test its keys and compute the ``SUMMARY`` figures.
 
-    Each stage reads what the stages before it published, and publishes its own tables together with a note
-    that it is done. A restart on the same files skips those stages; changed files begin again. Failed
-    checks are stored and logged, but do not stop the run.
+    Each stage reads what the stages before it published, and publishes its own tables together with a note of the
+    files and of the revisions of all tables that it read and wrote. A restart skips a stage only while those are
+    unchanged. Failed checks are stored and logged, but do not stop the run.
     """
-    signature = delivery_signature(store.spark, csv_path)
-    stages: dict[str, Callable[[Draft], None]] = {
-        "load": partial(_load, csv_path, multiline),
-        "check_load": _check_load,
-        "build_star": _build_star,
-        "test_keys": _test_keys,
-        "summarize": _summarize,
+    delivery = f"{files_signature(store.spark, [csv_path])} {rules}"
+    loaded, star = [table.name for table in STORED_TABLES], [*DIMENSIONS, FACT]
+    stages: dict[str, tuple[Callable[[Draft], object], list[str]]] = {
+        "load": (partial(replace_from_csv, path=csv_path, rules=rules), loaded),
+        "check_load": (_check_load, [*loaded, LOAD_CHECKS]),
+        "build_star": (_build_star, [*loaded, *star]),
+        "test_keys": (_test_keys, [*star, KEY_TESTS]),
+        "summarize": (_summarize, [FACT, SUMMARY]),
     }
-    for name, stage in stages.items():
+    for name, (stage, tables) in stages.items():
         draft = store.draft()
-        finished = draft.notes.get(_PROGRESS_NOTE, {}).get(signature, [])
-        if name in finished:
+        progress = draft.notes.setdefault(_PROGRESS_NOTE, {})
+        if progress.get(name) == [delivery, draft.revisions(tables)]:
             log.info("Stage %s is already done", name)
             continue
         with temporary_tables(store.spark):
             stage(draft)
-        draft.notes[_PROGRESS_NOTE] = {signature: [*finished, name]}
+        progress[name] = [delivery, draft.revisions(tables)]
         draft.publish()
     return store.snapshot()
 
 
-def _load(csv_path: str, multiline: bool, draft: Draft) -> None:
-    replace_tables(draft, read_delivery(draft.spark, csv_path, multiline=multiline))
-
-
 def _check_load(draft: Draft) -> None:
     _store_checks(draft, LOAD_CHECKS, verify_tables(draft.spark, draft))
 

@@ -1,22 +1,12 @@
-"""CSV by RFC 4180. Spark's defaults differ: they escape with backslashes and trim values on write."""
+"""Writing CSV by RFC 4180. Spark's defaults differ: they escape with backslashes and trim values on write."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardlight.operators.ordered import position, scan
-from wardlight.session import shuffle_width
-from wardlight.sources.csv_records import find_records
-from wardlight.sources.file_order import number_rows
-from wardlight.sources.scratch import materialize
-
-WHOLE_FILE_BYTES_SETTING = "spark.wardlight.csvWholeFileBytes"
-_DEFAULT_WHOLE_FILE_BYTES = 256 * 2**20
-
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -26,12 +16,9 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
 }
 
-# A file whose fields may hold line breaks is read by one task, so written files are kept small.
+# Spark reads a file whose fields may hold line breaks with one task, so written files are kept small.
 _RECORDS_PER_FILE = 1_000_000
 
-# ``from_csv`` takes U+FFFF for the end of the record, so that character is escaped around the call.
-_ESCAPES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
-
 
 def write(rows: DataFrame, folder: str) -> None:
     """Write to a new folder, with a header in each file. Null and empty text both become an empty field."""
@@ -48,55 +35,3 @@ def read_typed(spark: SparkSession, paths: Sequence[str], schema: StructType) ->
     """Read back what ``write`` wrote. A record that does not fit the schema is an error."""
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
     return reader.csv(list(paths))
-
-
-def read_header(spark: SparkSession, paths: Sequence[str]) -> StructType:
-    """The columns that the first line of the files names, all as text."""
-    return spark.read.options(**_DIALECT).csv(list(paths)).schema
-
-
-def read_in_order(
-    spark: SparkSession, paths: Sequence[str], header: StructType, *columns: Column, multiline: bool = True
-) -> DataFrame:
-    """The chosen columns of files that share ``header``, with ``file_name``, ``received_at`` and ``source_row``.
-
-    ``source_row`` numbers the records from 1, by file path and then by position. A file with another header is an
-    error. Many tasks share a large file; ``multiline=False`` makes that cheaper if no field holds a line break.
-    """
-    if multiline and _has_oversized_file(spark, paths):
-        return _parse(materialize(find_records(spark, paths)), header, columns)
-    reader = spark.read.schema(header).options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    return number_rows(reader.csv(list(paths)), *columns).drop("row_in_file")
-
-
-def _has_oversized_file(spark: SparkSession, paths: Sequence[str]) -> bool:
-    """Whether a file is both large and more than one task's share. Many equal files are cheaper to read whole."""
-    listing = spark.read.format("binaryFile").load(list(paths)).select("length")
-    largest = listing.orderBy(F.desc("length")).first()
-    if not largest or largest.length <= int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(_DEFAULT_WHOLE_FILE_BYTES))):
-        return False
-    return largest.length * shuffle_width(spark) > listing.agg(F.sum("length")).first()[0]
-
-
-def _parse(records: DataFrame, header: StructType, columns: Sequence[Column]) -> DataFrame:
-    """Check each file's header, then number the other records and split them into fields."""
-    names = F.array([F.lower(F.col("fields")[name]) for name in header.names])
-    expected = F.array([F.lower(F.lit(name)) for name in header.names])
-    other = _with_fields(records.where("row_in_file = 1"), header).where(names != expected).first()
-    if other:
-        raise ValueError(f"{other.file_name} does not begin with the header {','.join(header.names)}")
-    body = records.where("row_in_file > 1").withColumnRenamed("source_row", "line")
-    numbered = scan(body, [], ["line"], {"source_row": position()})
-    origin = ["source_row", "file_name", "received_at"]
-    parsed = _with_fields(numbered, header).select(F.struct(origin).alias("_origin"), "fields.*")
-    return parsed.select("_origin.*", *columns)
-
-
-def _with_fields(records: DataFrame, header: StructType) -> DataFrame:
-    text, values = F.col("text"), {name: F.col("fields")[name] for name in header.names}
-    for character, escaped in _ESCAPES:
-        text = F.replace(text, F.lit(character), F.lit(escaped))
-    for character, escaped in reversed(_ESCAPES):
-        values = {name: F.replace(value, F.lit(escaped), F.lit(character)) for name, value in values.items()}
-    parsed = records.withColumn("fields", F.from_csv(text, header.toDDL(), {**_DIALECT, "multiLine": True}))
-    return parsed.withColumn("fields", F.struct([value.alias(name) for name, value in values.items()]))

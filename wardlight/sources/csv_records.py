@@ -1,98 +1,130 @@
-"""Finding the records of large CSV files in parallel, although quoted fields may hold line breaks.
+"""The records and fields of CSV files, by the rules of RFC 4180, which are the same for files of any size.
 
-Spark gives such a file to one task, because a task that starts in its middle cannot know whether it is inside
-quotes. Here the file is read as plain lines, by many tasks. Each line tells how it would end in either case,
-and running totals along the file then tell which case holds. Only the lines of records that do span several
-are brought together.
+Spark's CSV reader gives a file with quoted line breaks to one task, takes one header for all files, and repairs bad
+quotes and field counts silently. Here many tasks read a file as plain lines. Only a line with an odd number of quotes
+can begin or end a record of several lines, so only those are put in order, and only such records are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.operators.ordered import following, running_max, running_sum, scan
-from wardlight.sources.file_order import number_rows
+from wardlight.operators.ordered import following, position, running_max, scan
 from wardlight.sources.scratch import materialize
+from wardlight.sources.text_lines import read_lines
 
-# A quote that stays open for more lines than this was left open by mistake, and the input is refused.
+# A quote that stays open for more lines than this was left open by mistake.
 MAX_RECORD_LINES = 100_000
 
-# Whole fields, then a quoted one without its end. A quote opens a field only as its first character.
+# The quantifiers never backtrack, so a long field takes linear time.
 _OPENED_FIELD = '"(?:[^"]++|"")*+'
+_FIELD = f'{_OPENED_FIELD}"|[^",]*+'
+_WELL_QUOTED = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _ENDS_IN_QUOTES = rf'^(?:(?:{_OPENED_FIELD}"|(?!"))[^,]*+,)*+{_OPENED_FIELD}\z'
 
 
-class UnclosedQuote(ValueError):
-    """A quoted field has no end, so the records after it cannot be told apart."""
+def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The records of CSV files as ``line_text``, with the ``read_lines`` columns of the line on which each begins.
 
-
-def find_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``text`` of each record, headers included, with the ``number_rows`` columns of its first line.
-
-    Lines end in LF or CRLF. Line breaks within fields stay as they are, and empty lines between records are skipped.
+    Line breaks within quotes stay as they are. A record ``is_tangled`` if its quote is never closed, or is closed on
+    a later line against the rules. From there on, the file's records cannot be told apart with certainty.
     """
-    lines = number_rows(spark.read.text(list(paths), lineSep="\n"), F.col("value").alias("text"))
-    parts = materialize(
-        _spans(_mark_quoted_breaks(lines)).selectExpr(
-            "first_line", "explode(sequence(first_line, last_line)) as source_row"
-        )
-    )
+    lines = read_lines(spark, paths)
+    parts = materialize(_parts_of_long_records(lines))
     rejoined = (
-        lines.join(parts, "source_row")
-        .groupBy("file_name", "received_at", F.col("first_line").alias("source_row"))
+        lines.join(parts, "line_id")
+        .groupBy("file_name", "received_at", F.col("first_line").alias("line_id"))
         .agg(
-            F.min("row_in_file").alias("row_in_file"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("row_in_file", "text")))["text"], "\n").alias("text"),
+            F.min("line_no").alias("line_no"),
+            F.max("is_first").alias("is_first"),
+            F.concat_ws("", F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]).alias("text"),
         )
     )
-    records = lines.join(parts, "source_row", "anti").unionByName(rejoined)
-    text = F.col("text")
-    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.where(~text.isin("", "\r") | (F.col("row_in_file") == 1)).withColumn("text", without_line_end)
+    record = F.btrim("text", F.lit("\r\n"))
+    single = lines.join(parts, "line_id", "anti").withColumn("is_tangled", F.lit(False))
+    records = single.unionByName(materialize(rejoined.withColumn("is_tangled", ~record.rlike(_WELL_QUOTED))))
+    return records.withColumn("line_text", record).drop("text")
 
 
-def _mark_quoted_breaks(lines: DataFrame) -> DataFrame:
-    """For each line with a quote, whether it ``starts_inside`` and ``ends_inside`` a quoted field.
+def _parts_of_long_records(lines: DataFrame) -> DataFrame:
+    """The ``line_id`` and the record's ``first_line`` for each line of a record that ends its first line in quotes.
 
-    A line that ends the same way however it starts settles the state; any other keeps or flips it. So a line
-    starts in the last settled state, flipped once for each flipping line since.
+    Take the lines with an odd number of quotes. One that cannot open a field leaves the file outside quotes, whether
+    it closed a field or held a stray quote. The others after it open and close a field by turns.
     """
-    endings = lines.where(F.col("text").contains('"')).select(
-        "file_name",
-        "row_in_file",
-        "source_row",
-        F.col("text").rlike(_ENDS_IN_QUOTES).alias("opens"),
-        F.concat(F.lit('"'), "text").rlike(_ENDS_IN_QUOTES).alias("stays_open"),
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
+    can_open = F.col("text").rlike(_ENDS_IN_QUOTES).alias("can_open")
+    odd = materialize(lines.where(quotes % 2 == 1).select("file_name", "line_id", can_open))
+    outside = running_max(F.when(~F.col("can_open"), F.col("place")))
+    last_line = f"if(next_odd - line_id < {MAX_RECORD_LINES}, next_odd, line_id)"
+    return (
+        scan(odd, ["file_name"], ["line_id"], {"place": position(), "next_odd": following("line_id")}, {"out": outside})
+        .where("(place - coalesce(out, 0)) % 2 = 1")
+        .selectExpr("line_id as first_line", f"explode(sequence(line_id, {last_line})) as line_id")
     )
-    flipping = F.expr("int(opens and not stays_open)")
-    settling = F.expr("if(opens = stays_open, struct(source_row, flips + int(opens) as parity), null)")
+
+
+def split_record(text: str) -> Column:
+    """The unquoted fields of one record; null if its quotes are not in order."""
+
+    def unquote(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    quoted_fields = F.transform(F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1), unquote)
+    return F.when(~F.col(text).contains('"'), F.split(text, ",")).when(F.col(text).rlike(_WELL_QUOTED), quoted_fields)
+
+
+def file_headers(records: DataFrame) -> DataFrame:
+    """Per file, for the result of ``read_records`` or a table like ``extract_lines``: what its first record says.
+
+    That is its ``header_line``, its ``width`` and its ``headers``, of which an empty or malformed line has none.
+    ``tangled_at`` is the line of the file's first tangled record, if it has one.
+    """
+    if "is_first" in records.columns:
+        records = records.where("is_first or is_tangled")
+    else:
+        records = records.withColumn("is_tangled", F.lit(False))
     return (
-        scan(
-            materialize(endings),
-            ["file_name"],
-            ["source_row"],
-            {"flips": running_sum(flipping, include_own=False)},
-            {"settled": running_max(settling, include_own=False)},
+        records.groupBy("file_name")
+        .agg(
+            F.min(F.struct("line_no", "line_id", "line_text")).alias("top"),
+            F.min(F.when(F.col("is_tangled"), F.col("line_no"))).alias("tangled_at"),
+        )
+        .withColumn("fields", split_record("top.line_text"))
+        .selectExpr(
+            "file_name",
+            "top.line_id as header_line",
+            "array_size(fields) as width",
+            "if(top.line_text = '', null, fields) as headers",
+            "tangled_at",
         )
-        .withColumn("starts_inside", F.expr("(flips + coalesce(settled.parity, 0)) % 2 = 1"))
-        .withColumn("ends_inside", F.expr("if(starts_inside, stays_open, opens)"))
     )
 
 
-def _spans(marked: DataFrame) -> DataFrame:
-    """The ``first_line`` and ``last_line`` of each record that spans several lines."""
-    ends = materialize(
-        marked.where("starts_inside != ends_inside").select("file_name", "row_in_file", "source_row", "ends_inside")
+def split_records(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each record beside its file's row of ``headers``, with a ``status`` and, if that is ok, its ``field_values``.
+
+    The other statuses are header, blank and malformed; a malformed record has a ``reason``.
+    """
+    reason = (
+        "case when line_no >= tangled_at then concat('the quote opened in line ', tangled_at, ' is not closed')"
+        " when field_values is null then 'misplaced quote'"
+        " when width is null then 'malformed header'"
+        " when size(field_values) != width then concat(size(field_values), ' fields instead of ', width) end"
     )
-    spans = materialize(
-        scan(ends, ["file_name"], ["source_row"], {"last_line": following("source_row")})
-        .where("ends_inside")
-        .withColumnRenamed("source_row", "first_line")
+    status = (
+        "case when line_id = header_line then 'header' when line_text = '' then 'blank'"
+        " when reason is null then 'ok' else 'malformed' end"
+    )
+    only_if = {"reason": "malformed", "field_values": "ok"}
+    return (
+        records.join(headers, "file_name")
+        .withColumn("field_values", split_record("line_text"))
+        .withColumn("reason", F.expr(reason))
+        .withColumn("status", F.expr(status))
+        .withColumns({column: F.when(F.col("status") == value, F.col(column)) for column, value in only_if.items()})
     )
-    unclosed = spans.where(f"last_line is null or last_line - first_line >= {MAX_RECORD_LINES}").first()
-    if unclosed:
-        raise UnclosedQuote(f"The quote opened in line {unclosed.row_in_file} of {unclosed.file_name} is not closed")
-    return spans

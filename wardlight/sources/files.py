@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -42,13 +44,32 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return statuses[-1].getPath().toString() if statuses else None
 
 
+def require(spark: SparkSession, patterns: Iterable[str]) -> None:
+    """Fail unless each path or glob pattern matches something."""
+    for pattern in patterns:
+        if not last_match(spark, pattern):
+            raise FileNotFoundError(f"There is no file at {pattern}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return stream.readAllBytes().decode()
-    finally:
-        stream.close()
+
+
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """At most ``size`` bytes from the beginning of a file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readNBytes(size)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path, which must be free."""
+    (system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    system.mkdirs(new_location.getParent())
+    if system.exists(new_location) or not system.rename(location, new_location):
+        raise OSError(f"Cannot move {path} to {new_path}")
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:

@@ -47,12 +47,11 @@ class Database:
     def read_table(self, table: str, key: str) -> DataFrame:
         """A whole table, read in parallel. Filters and column choices are pushed to the database.
 
-        Connections share the rows by the remainder of the integer ``key``, which stays even where equal
-        ranges of a key with gaps would not.
+        Each connection reads one range of the integer ``key``, which the database serves from the key's index.
         """
-        shares = [f"ABS(MOD({key}, {self.connections})) = {share}" for share in range(self.connections)]
-        shares[0] += f" OR {key} IS NULL"
-        return _lower_case(self.spark.read.jdbc(self.url, table, predicates=shares, properties=dict(self.options)))
+        lowest, highest = self.read_query(f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}").first()
+        ranges = (key, lowest or 0, highest or 0, self.connections)
+        return _lower_case(self.spark.read.jdbc(self.url, table, *ranges, properties=dict(self.options)))
 
     def insert(self, table: str, rows: DataFrame) -> None:
         """Add rows to an existing table in parallel. Each task commits on its own, and may do so twice."""

@@ -81,17 +81,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class LoopTable:
-    """The table that a loop rewrites in every pass. Only its ``versions`` newest versions take up space."""
+    """The table that a loop rewrites in every pass. Only its newest version takes up space."""
 
-    def __init__(self, spark: SparkSession, versions: int = 1):
+    def __init__(self, spark: SparkSession):
         self._parent = _current_folder(spark)
-        self._versions = versions
-        self._folders: list[OwnFolder] = []
+        self._folder: OwnFolder | None = None
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Materialize the next version, which may be computed from the versions still held."""
-        self._folders.append(OwnFolder(rows.sparkSession, self._parent.path, "pass"))
-        table = _write_table(self._folders[-1], rows)
-        if len(self._folders) > self._versions:
-            self._folders.pop(0).remove()
+        """Materialize the next version, which may be computed from the one that it replaces."""
+        replaced, self._folder = self._folder, OwnFolder(rows.sparkSession, self._parent.path, "pass")
+        table = _write_table(self._folder, rows)
+        if replaced:
+            replaced.remove()
         return table

@@ -11,7 +11,7 @@ so a job that stops leaves no trace that readers can see, and earlier versions s
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
@@ -47,6 +47,7 @@ class _Entry:
     file_format: str
     partition_by: list[str]
     folders: list[str]
+    revision: str = ""
 
 
 def _version_of(folder: str) -> int:
@@ -116,7 +117,8 @@ class Snapshot(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise MissingTable(name, self.store.root)
-        return self._read(name, self.folders(name))
+        hidden = [column for column in self._entries[name].partition_by if column.startswith("_")]
+        return self._read(name, self.folders(name)).drop(*hidden)
 
     def __contains__(self, name: object) -> bool:
         return name in self._entries
@@ -127,6 +129,10 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._entries)
 
+    def revisions(self, names: Iterable[str]) -> dict[str, str | None]:
+        """For each table, a mark that changes when its rows do, but not when it is compacted. None if it is absent."""
+        return {name: self._entries[name].revision if name in self else None for name in names}
+
     def folders(self, name: str) -> list[str]:
         """The subfolders that make up a table."""
         return list(self._entries[name].folders)
@@ -181,7 +187,7 @@ class Draft(Snapshot):
         if name not in self:
             self.create(name, rows.schema, partition_by)
         folder = self._write(name, rows)
-        self._entries[name].folders.append(folder)
+        self._add_folder(name, folder)
         self.appended.add(name)
         return self._read(name, [folder])
 
@@ -190,7 +196,7 @@ class Draft(Snapshot):
     ) -> None:
         """Make the rows the whole table."""
         self.create(name, rows.schema, partition_by, file_format)
-        self._entries[name].folders.append(self._write(name, rows))
+        self._add_folder(name, self._write(name, rows))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables side by side."""
@@ -212,7 +218,7 @@ class Draft(Snapshot):
         partition = F.concat_ws("/", *(F.concat(F.lit(f"{column}="), column) for column in partition_by))
         touched = {row[0] for row in leaving.select(partition).union(rows.select(partition)).distinct().collect()}
         staying = self._read(name, self._take_out(name, touched)).join(replacing, keys, "anti")
-        entry.folders.append(self._write(name, staying.unionByName(rows)))
+        self._add_folder(name, self._write(name, staying.unionByName(rows)))
 
     def compact(self, name: str, after_version: int = 0) -> None:
         """Rewrite as one folder what was added to a table after a version. Older folders stay as they are."""
@@ -233,6 +239,10 @@ class Draft(Snapshot):
             raise PublishConflict(f"{self.store.root} already has version {version}") from error
         return self.store.snapshot(version)
 
+    def _add_folder(self, name: str, folder: str) -> None:
+        self._entries[name].folders.append(folder)
+        self._entries[name].revision = folder
+
     def _take_out(self, name: str, partitions: set[str]) -> list[str]:
         """Strike the given partitions from a table's entry, and return their folders."""
         kept, taken = [], []

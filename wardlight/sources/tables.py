@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,7 +38,10 @@ class TableFolder(Mapping[str, DataFrame]):
         return sum(1 for _ in self)
 
 
-def open_tables(spark: SparkSession, location: str) -> Snapshot | TableFolder:
+StoredTables = Snapshot | TableFolder
+
+
+def open_tables(spark: SparkSession, location: str) -> StoredTables:
     """The tables at a location, by name. A store is opened at its newest version."""
     store = Store(spark, location)
     version = store.latest_version()
@@ -53,3 +56,17 @@ def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFra
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return open_tables(spark, location)[name]
+
+
+def files_signature(spark: SparkSession, patterns: Sequence[str]) -> str:
+    """A digest of the names, sizes and times of files, which recognizes them without reading them."""
+    files.require(spark, patterns)
+    listing = spark.read.format("binaryFile").load(list(patterns))
+    return listing.selectExpr("concat_ws('-', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
+def tables_signature(tables: StoredTables, names: Sequence[str]) -> str:
+    """A text that changes whenever one of the named tables does."""
+    if isinstance(tables, Snapshot):
+        return repr(tables.revisions(names))
+    return files_signature(tables.spark, [tables.path(name) for name in names])

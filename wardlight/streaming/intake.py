@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.functions.dates import utc_month
-from wardlight.ingest import cleaning, load
+from wardlight.ingest import load
+from wardlight.ingest.cleaning import TextRules
 from wardlight.ingest.deliveries import read_delivery
 from wardlight.schema import ADMISSION, RAW_FIELDS
 from wardlight.sources.files import as_pattern
 from wardlight.sources.scratch import materialize
 from wardlight.sources.store import Draft
 from wardlight.streaming.runner import ANY_FILE_AGE, MONTH, Sink, state_on_disk
-from wardlight.warehouse.changes import CHANGE_ORDER, INVALID_CHANGES, SETS_ROW, invalid_changes, winning_changes
+from wardlight.warehouse import ledger
+from wardlight.warehouse.changes import SETS_ROW
 
 FIRST_COPIES = "first_copies"
 CURRENT_ADMISSIONS = "current_admissions"
 
 _APPLIED_CHANGES = "applied_changes"
+_FIRST_MONTHS = "first_admission_months"
 
 
-def _load_batch(draft: Draft, raw: DataFrame) -> None:
-    load.add_records(draft, materialize(cleaning.assess(raw)), delivery=f"stream-{draft.version + 1}")
+def _load_batch(draft: Draft, raw: DataFrame, rules: TextRules = TextRules()) -> None:
+    load.add_records(draft, load.Delivery(raw, f"stream-{draft.version + 1}", rules))
 
 
 def ingest_records(raw: DataFrame, sink: Sink) -> StreamingQuery:
@@ -31,8 +34,13 @@ def ingest_records(raw: DataFrame, sink: Sink) -> StreamingQuery:
     return sink.start("ingest_records", raw, _load_batch)
 
 
-def ingest_csv_files(folder: str, sink: Sink, max_batch_files: int = 1000) -> StreamingQuery:
-    """Load the CSV files that are dropped into a folder. The stream carries their names, not their content."""
+def ingest_csv_files(
+    folder: str, sink: Sink, rules: TextRules = TextRules(), max_batch_files: int = 1000
+) -> StreamingQuery:
+    """Load the CSV files that are dropped into a folder. The stream carries their names, not their content.
+
+    A file that cannot be loaded is reported in ``load.FILE_REPORTS`` and does not stop the stream.
+    """
     spark = sink.store.spark
     names = (
         spark.readStream.format("binaryFile")
@@ -44,7 +52,7 @@ def ingest_csv_files(folder: str, sink: Sink, max_batch_files: int = 1000) -> St
 
     def load_files(draft: Draft, batch: DataFrame) -> None:
         if paths := [as_pattern(row.path) for row in batch.collect()]:
-            _load_batch(draft, read_delivery(spark, *paths))
+            _load_batch(draft, read_delivery(spark, *paths), rules)
 
     return sink.start("ingest_csv_files", names, load_files)
 
@@ -72,12 +80,15 @@ def follow_changes(admission: DataFrame, changes: DataFrame, sink: Sink) -> Stre
     """Keep ``CURRENT_ADMISSIONS``, which begins as a copy of ``admission``, current from a stream of changes.
 
     Applied changes are remembered, deletes included, so that an older change which arrives later neither
-    overwrites a newer one nor revives a deleted admission. Only the months that change are rewritten.
+    overwrites a newer one nor revives a deleted admission. A batch reads only the id ranges and the months that it
+    changes, and rewrites only those months.
     """
     draft = sink.store.draft()
     if CURRENT_ADMISSIONS not in draft:
         unchanged = admission.withColumn("change_id", F.lit(None).cast("bigint"))
         draft.replace(CURRENT_ADMISSIONS, _current_rows(unchanged), partition_by=[MONTH])
+        months = admission.select("admission_id", utc_month("date_of_admission").alias(MONTH), ledger.id_range())
+        draft.replace(_FIRST_MONTHS, months, partition_by=[ledger.ID_RANGE])
         draft.publish()
     return sink.start("follow_changes", changes, _merge_changes)
 
@@ -89,25 +100,8 @@ def _current_rows(rows: DataFrame) -> DataFrame:
 
 
 def _merge_changes(draft: Draft, changes: DataFrame) -> None:
-    winners, invalid = winning_changes(changes), invalid_changes(changes)
-    if _APPLIED_CHANGES in draft:
-        version = F.struct(*CHANGE_ORDER)
-        applied = draft[_APPLIED_CHANGES].select(F.col("admission_id").alias("applied_to"), version.alias("applied"))
-        is_outdated = (F.col("admission_id") == F.col("applied_to")) & (version <= F.col("applied"))
-        winners = _without_matches(winners, applied, is_outdated)
-    if INVALID_CHANGES in draft:
-        known = draft[INVALID_CHANGES].selectExpr("change_id as known_id")
-        invalid = _without_matches(invalid, known, F.col("change_id") == F.col("known_id"))
-    draft.append(INVALID_CHANGES, invalid)
-    newer = draft.append(_APPLIED_CHANGES, winners)
-    draft.merge(CURRENT_ADMISSIONS, _current_rows(newer.where(SETS_ROW)), newer.select("admission_id"), [MONTH])
-
-
-def _without_matches(rows: DataFrame, history: DataFrame, matches: Column) -> DataFrame:
-    """The rows of a batch that match no row of a history.
-
-    An anti-join alone would shuffle the whole history for every batch. A semi-join comes first, which only scans
-    the history if the batch is small enough to broadcast.
-    """
-    batch = materialize(rows)
-    return batch.join(history.join(batch, matches, "semi"), matches, "anti")
+    newer = ledger.record_changes(draft, _APPLIED_CHANGES, changes)
+    changed_before = _current_rows(newer.select("admission_id", "replaces.*").where(SETS_ROW))
+    never_changed = ledger.rows_about(draft[_FIRST_MONTHS], newer.where("replaces is null"))
+    leaving = materialize(changed_before.select("admission_id", MONTH).unionByName(never_changed))
+    draft.merge(CURRENT_ADMISSIONS, _current_rows(newer.where(SETS_ROW)), leaving, [MONTH])

@@ -76,10 +76,10 @@ def version_history(admission: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def as_of(versions: DataFrame, instant: Column) -> DataFrame:
-    """The admission table as it stood at an instant, to reproduce a report from that time."""
+    """The version of each admission that was valid at an instant, to reproduce a report from that time."""
     begun = F.isnull("valid_from") | (F.col("valid_from") <= instant)
     not_ended = F.isnull("valid_to") | (F.col("valid_to") > instant)
-    return versions.where(begun & not_ended).select(ADMISSION.columns)
+    return versions.where(begun & not_ended).drop("valid_to")
 
 
 def restatements(admission: DataFrame, changes: DataFrame) -> DataFrame:

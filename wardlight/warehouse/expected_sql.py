@@ -78,6 +78,15 @@ WINDOW history AS (PARTITION BY admission_id ORDER BY changed_at NULLS FIRST, ch
 QUALIFY op <> 'D'
 """
 
+ADMISSIONS_AS_OF = f"""
+SELECT * EXCLUDE (valid_to) FROM ({ADMISSION_VERSIONS})
+WHERE coalesce(valid_from <= '2025-02-15', true) AND coalesce(valid_to > '2025-02-15', true)
+"""
+
+REFRESHED_FACT = f"""
+SELECT {_KEYS}, {_VALUES}, t.test_result AS tr FROM ({MERGED_ADMISSIONS}) LEFT JOIN test_result t USING (admission_id)
+"""
+
 BILLING_RESTATEMENTS = f"""
 WITH versions AS (
     SELECT {ADMISSION_MONTH} AS month_start, billing_amount,

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlight.sources import files
 from wardlight.sources.jdbc import SETTINGS_PREFIX, Database
 from wardlight.sources.scratch import materialize, scratch_path
 from wardlight.sources.store import Store
-from wardlight.sources.tables import open_tables, read_table, read_tables
-from wardlight.warehouse import changes, exchange, extended_star, layouts, rollups, star
+from wardlight.sources.tables import open_tables, read_table, read_tables, tables_signature
+from wardlight.warehouse import changes, exchange, extended_star, layouts, rollups, star, star_refresh
+
+VERSIONS = "admission_versions"
+DEFAULT_INSTANT = datetime(2025, 2, 15, tzinfo=UTC)
 
 
 def _publish(name: str, rows: DataFrame, target: str | None) -> DataFrame:
@@ -23,6 +28,13 @@ def build_star_schema(spark: SparkSession, location: str, target: str | None = N
     return star.publish_star(open_tables(spark, location), Store(spark, target))[star.FACT]
 
 
+def refresh_star_schema(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Publish the star unless it is there, bring it up to date with the logged changes, and return the fact."""
+    tables, store = open_tables(spark, location), Store(spark, target)
+    star_refresh.publish_for_refresh(tables, store)
+    return star.open_star(star_refresh.refresh_star(tables["admission_changes"], store))[star.FACT]
+
+
 def build_extended_star(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Publish the star with one fact row per admission, and return the fact with the patient's age group."""
     published = Store(spark, target).publish(extended_star.extended_star(open_tables(spark, location)))
@@ -50,13 +62,10 @@ def billing_cube(spark: SparkSession, location: str, target: str | None = None)
 
 def refresh_monthly_billing(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Refresh the stored monthly billing from the logged changes, and return it before and after."""
-    admission, requests = read_tables(spark, location, "admission", "admission_changes")
-    store = Store(spark, target)
-    before = store.snapshot()
-    if rollups.MONTHLY_BILLING not in before:
-        before = rollups.store_monthly_billing(admission, store)
-    after = rollups.refresh_monthly_billing(admission, requests, store)
-    return rollups.compare_monthly_billing(before[rollups.MONTHLY_BILLING], after[rollups.MONTHLY_BILLING])
+    tables, store = open_tables(spark, location), Store(spark, target)
+    rollups.store_monthly_billing(tables["admission"], store, tables_signature(tables, ["admission"]))
+    refreshed = rollups.refresh_monthly_billing(tables["admission"], tables["admission_changes"], store)
+    return rollups.compare_monthly_billing(refreshed[rollups.MONTHLY_BILLING_BASE], refreshed[rollups.MONTHLY_BILLING])
 
 
 def cluster_admissions(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -82,7 +91,17 @@ def apply_admission_changes(spark: SparkSession, location: str, target: str | No
 def admission_versions(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Publish every version of each admission with its period of validity."""
     history = changes.version_history(*read_tables(spark, location, "admission", "admission_changes"))
-    return _publish("admission_versions", history, target)
+    return _publish(VERSIONS, history, target)
+
+
+def admissions_as_of(spark: SparkSession, location: str, instant: datetime = DEFAULT_INSTANT) -> DataFrame:
+    """The admission table as it stood at an instant, which without a time zone is taken as UTC.
+
+    ``location`` is a store to which ``admission_versions`` has published. Given the tables instead, that runs first.
+    """
+    tables = open_tables(spark, location)
+    versions = tables[VERSIONS] if VERSIONS in tables else admission_versions(spark, location)
+    return changes.as_of(versions, F.lit(instant if instant.tzinfo else instant.replace(tzinfo=UTC)))
 
 
 def billing_restatements(spark: SparkSession, location: str) -> DataFrame:
@@ -90,16 +109,18 @@ def billing_restatements(spark: SparkSession, location: str) -> DataFrame:
     return changes.restatements(*read_tables(spark, location, "admission", "admission_changes"))
 
 
-def exchange_with_database(spark: SparkSession, location: str, database: Database | None = None) -> DataFrame:
+def exchange_with_database(
+    spark: SparkSession, location: str, database: Database | None = None, strict: bool = False
+) -> DataFrame:
     """Append the eight tables to a database in one transaction, read them back and count what arrived.
 
     The database comes from the argument or the session's settings. Without either, a local session rehearses
-    the exchange on an embedded Derby database that only its own process sees. Missing tables are created
-    without foreign keys, because copies of the tables may hold orphans; create them beforehand to enforce those.
+    the exchange on an embedded Derby database that only its own process sees. Missing tables are created with
+    foreign keys and unique names only if ``strict``, because copies of the tables may hold orphans.
     """
     database = database or Database.from_settings(spark) or _rehearsal_database(spark)
     tables = open_tables(spark, location)
-    exchange.create_tables(database, strict=False)
+    exchange.create_tables(database, strict)
     exchange.append_tables(tables, database)
     return exchange.compare_tables(tables, exchange.read_tables(database))
 

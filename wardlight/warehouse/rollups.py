@@ -11,10 +11,14 @@ from wardlight.operators.combine import union_all
 from wardlight.operators.timeline import with_readmission_flag
 from wardlight.sources.scratch import materialize, temporary_tables
 from wardlight.sources.store import Snapshot, Store
-from wardlight.warehouse.changes import SETS_ROW, apply_changes, winning_changes
+from wardlight.warehouse.changes import SETS_ROW
+from wardlight.warehouse.ledger import record_changes
 
 MONTHLY_BILLING = "monthly_billing"
+MONTHLY_BILLING_BASE = "monthly_billing_base"
 
+_BILLING_LEDGER = "monthly_billing_changes"
+_BILLING_SOURCE_NOTE = "monthly_billing_source"
 _HOSPITAL_MONTH = ["hospital_id", "month_start"]
 _CUBE_DIMENSIONS = ("admission_year", "admission_type", "insurance_id", "condition_id")
 
@@ -32,29 +36,56 @@ def monthly_billing(admission: DataFrame) -> DataFrame:
     )
 
 
-def store_monthly_billing(admission: DataFrame, store: Store) -> Snapshot:
-    """Publish ``monthly_billing`` with one folder per month."""
+def store_monthly_billing(admission: DataFrame, store: Store, signature: str | None = None) -> Snapshot:
+    """Publish ``monthly_billing`` with one folder per month, and beside it a base copy that refreshes leave alone.
+
+    Nothing is written if the rollup was last stored from a table with the same ``signature``.
+    """
     draft = store.draft()
-    draft.replace(MONTHLY_BILLING, monthly_billing(admission), partition_by=["month_start"])
+    if signature and draft.notes.get(_BILLING_SOURCE_NOTE) == signature:
+        return store.snapshot()
+    draft.replace(MONTHLY_BILLING_BASE, monthly_billing(admission))
+    draft.replace(MONTHLY_BILLING, draft[MONTHLY_BILLING_BASE], partition_by=["month_start"])
+    draft.drop(_BILLING_LEDGER)
+    draft.notes[_BILLING_SOURCE_NOTE] = signature
     return draft.publish()
 
 
 def refresh_monthly_billing(admission: DataFrame, changes: DataFrame, store: Store) -> Snapshot:
-    """Bring the stored rollup of ``admission`` up to date with changes to that table.
+    """Bring the rollup that was stored from ``admission`` up to date with changes to that table.
 
-    Only the hospital months that a changed admission leaves or enters are recomputed, and only their
-    months rewritten. They are recomputed rather than adjusted, so a repeated refresh does no harm.
+    Each changed admission is subtracted where it was and added where it is now, and only those months are rewritten.
+    Applied changes are remembered, so a log may come again or in parts, in any order. ``admission`` is scanned once,
+    for the rows that are changed for the first time.
     """
     draft = store.draft()
     with temporary_tables(store.spark):
-        winners = materialize(winning_changes(changes))
-        moved = union_all([admission.join(winners, "admission_id", "semi"), winners.where(SETS_ROW)])
-        touched = materialize(_with_month(moved).select(_HOSPITAL_MONTH).distinct())
-        affected = _with_month(apply_changes(admission, winners)).join(touched, _HOSPITAL_MONTH, "semi")
-        draft.merge(MONTHLY_BILLING, materialize(monthly_billing(affected)), touched, ["month_start"])
+        newer = record_changes(draft, _BILLING_LEDGER, changes)
+        versions = [
+            (-1, admission.join(newer.where("replaces is null"), "admission_id", "semi")),
+            (-1, newer.select("replaces.*").where(SETS_ROW)),
+            (1, newer.where(SETS_ROW)),
+        ]
+        moves = union_all(
+            _with_month(rows).selectExpr(
+                *_HOSPITAL_MONTH, f"{sign} as admissions", f"{sign} * billing_amount as total_billing"
+            )
+            for sign, rows in versions
+        )
+        deltas = materialize(_add_up(moves).where("admissions != 0 or total_billing != 0"))
+        months = [row[0] for row in deltas.select("month_start").distinct().collect()]
+        if months:
+            stored = draft[MONTHLY_BILLING].where(F.col("month_start").isin(months))
+            adjusted = materialize(_add_up(stored.unionByName(deltas)).where("admissions > 0"))
+            draft.merge(MONTHLY_BILLING, adjusted, deltas.select("month_start").distinct(), ["month_start"])
     return draft.publish()
 
 
+def _add_up(parts: DataFrame) -> DataFrame:
+    sums = F.sum("admissions").alias("admissions"), total("total_billing").alias("total_billing")
+    return parts.groupBy(_HOSPITAL_MONTH).agg(*sums)
+
+
 def compare_monthly_billing(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two versions of the rollup side by side, with 0 where one lacks a hospital month."""
     sides = {"before": before, "after": after}

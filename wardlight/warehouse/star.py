@@ -20,11 +20,15 @@ from wardlight.schema import (
     TEST_RESULT,
     Table,
 )
-from wardlight.sources.store import Draft, Store
-from wardlight.sources.tables import Tables
+from wardlight.sources import files
+from wardlight.sources.store import Draft, Snapshot, Store
+from wardlight.sources.tables import StoredTables, Tables, open_tables
 
 FACT = "fact_admissions"
 
+# Where the sources of the models that are views lie. An empty location means the star's own store.
+_SOURCES_NOTE = "star_sources"
+
 DIMENSIONS = {
     "dim_patient": PATIENT,
     "dim_doctor": DOCTOR,
@@ -93,28 +97,34 @@ class StarViews(dict[str, DataFrame]):
         return self[name]
 
 
-def write_star(sources: Tables, draft: Draft, views: Collection[str] = tuple(STAGING_MODELS)) -> None:
-    """Put every model into a draft as a table, except the ``views``, whose earlier tables are left out."""
+def write_star(sources: StoredTables, draft: Draft, views: Collection[str] = tuple(STAGING_MODELS)) -> None:
+    """Put every model into a draft as a table, except the ``views``, for which the sources' location is noted."""
     unknown = sorted(set(views) - set(MODELS))
     if unknown:
         raise ValueError(f"Unknown models: {', '.join(unknown)}")
     draft.replace_all({name: model(sources) for name, model in MODELS.items() if name not in views})
     for name in views:
         draft.drop(name)
+    location = sources.store.root if isinstance(sources, Snapshot) else sources.folder
+    draft.notes[_SOURCES_NOTE] = "" if location == draft.store.root else files.absolute(draft.spark, location)
+
+
+def has_star(tables: StoredTables) -> bool:
+    return isinstance(tables, Snapshot) and _SOURCES_NOTE in tables.notes
 
 
-def open_star(sources: Tables, store: Store) -> StarViews:
-    """All models of a published star. Each is also registered under its name for Spark SQL."""
-    published = store.snapshot()
+def open_star(published: Snapshot) -> StarViews:
+    """All models of a published star, in any session. Each is also registered under its name for Spark SQL."""
+    location = published.notes[_SOURCES_NOTE]
+    sources = open_tables(published.spark, location) if location else published
     star = StarViews(sources, **{name: published[name] for name in MODELS if name in published})
     for name in MODELS:
         star[name].createOrReplaceTempView(name)
     return star
 
 
-def publish_star(sources: Tables, store: Store, views: Collection[str] = tuple(STAGING_MODELS)) -> StarViews:
-    """Build or replace all models in one step: ``views`` as session views, the others as tables."""
+def publish_star(sources: StoredTables, store: Store, views: Collection[str] = tuple(STAGING_MODELS)) -> StarViews:
+    """Build or replace all models in one step: ``views`` as views of the sources, the others as tables."""
     draft = store.draft()
     write_star(sources, draft, views)
-    draft.publish()
-    return open_star(sources, store)
+    return open_star(draft.publish())
