@@ -16,7 +16,7 @@ ODD_ROWS = [
     (9001, None, "odd", "en"),
     (9002, "", None, None),
     (9003, " \n\t\x0b\r ", "odd", "en"),
-    (9004, "Éa ÉA éa no-break  em \U0001f600\x00nul", "odd", None),
+    (9004, "Éa ÉA éa\xa0no-break \u2003em \U0001f600\x00nul", "odd", None),
     (9005, "twice", "odd", "en"),
     (9005, "twice", "odd", "en"),
     (9005, "same id, other text", "odd", "en"),

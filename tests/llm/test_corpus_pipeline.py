@@ -21,6 +21,7 @@ OTHER_QUERIES = [
     queries.near_duplicate_groups,
     queries.packed_pieces,
     queries.predicted_languages,
+    corpus_pipeline.run,
 ]
 
 
@@ -48,7 +49,7 @@ def test_the_sample_corpus_mostly_survives(spark, small_folder):
     assert 0.5 < packed.count() / spark.read.parquet(f"{small_folder}/documents.parquet").count() < 0.9
 
 
-@pytest.mark.parametrize("query", [*NATIVE_QUERIES, *OTHER_QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", NATIVE_QUERIES + OTHER_QUERIES, ids=lambda query: query.__name__)
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path, query):
     assert rows(query(spark, write_corpus(tmp_path, [])), "doc_id") == []
 
@@ -57,7 +58,7 @@ def test_the_sql_operators_run_no_python_and_no_cross_join(spark, tmp_path, monk
     steps, write_table = [], scratch._write_table
     monkeypatch.setattr(scratch, "_write_table", lambda folder, step: steps.append(step) or write_table(folder, step))
     folder = write_corpus(tmp_path, ODD_ROWS, [(1, "twice")])
-    mail = spark.range(2).selectExpr("id as message_id", "id as sent_at", "'' as role", "repeat('>', int(id)) || 'a' as text")
+    mail = spark.sql("SELECT * FROM VALUES (1, 1, '', 'a'), (2, 2, '', '> a') AS t(message_id, sent_at, role, text)")
     results = [*(query(spark, folder) for query in NATIVE_QUERIES), format_chats(link_replies(mail))]
     plans = "".join(step._jdf.queryExecution().executedPlan().toString() for step in steps + results)
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)

@@ -28,7 +28,8 @@ def test_repetitive_texts_short_items_and_odd_rows(spark, tmp_path, as_if_large)
     def babble(length):
         return " ".join(rng.choices("ab", (5, 1), k=length))
 
-    items = [*((number, babble(rng.randint(7, 14))) for number in range(5, 14)), (20, "b b b"), (3, "Éa"), (4, "ID other")]
+    items = [(number, babble(rng.randint(7, 14))) for number in range(5, 14)]
+    items += [(20, "b b b"), (3, "Éa"), (4, "ID other")]
     items += [(21, None), (22, "..."), (None, "without an"), (20, "b b b")]
     corpus = [*((number, babble(rng.randint(0, 80))) for number in range(150)), *ODD_ROWS]
     folder = write_corpus(tmp_path, corpus, items)

@@ -94,9 +94,9 @@ def test_the_model_knows_word_order(spark):
     corpus = [(number, "left right " * (5 + number)) for number in range(20)]
     corpus += [(-1, "left right " * 10), (-2, "left " * 10 + "right " * 10)]
     scored = score_documents(documents(spark, corpus), F.col("doc_id") < 0, Settings(endings=1))
-    (_, jumbled_base, jumbled), (_, orderly_base, orderly) = rows(scored.where("held_out"), "doc_id", "base_score", "score")
-    assert jumbled_base == pytest.approx(orderly_base)
-    assert orderly > orderly_base + 3 > jumbled + 6
+    jumbled, orderly = scored.where("held_out").orderBy("doc_id").collect()
+    assert jumbled.base_score == pytest.approx(orderly.base_score)
+    assert orderly.score > orderly.base_score + 3 > jumbled.score + 6
 
 
 def test_without_training_documents_nothing_is_known(spark):

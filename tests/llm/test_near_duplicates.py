@@ -91,7 +91,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 
 def test_links_spread_over_many_tasks_give_whole_groups(spark):
-    links = [(node, node + 1) for node in range(300)] + [(1000, 1001 + leaf) for leaf in range(100)] + [(-5, -6), (7, 7)]
+    links = [(node, node + 1) for node in range(300)] + [(1000, 1001 + leaf) for leaf in range(100)]
+    links += [(-5, -6), (7, 7)]
     groups = defaultdict(list)
     for node, label in rows(group_labels(spark.createDataFrame(links, "a long, b long"), links_per_task=100)):
         groups[label].append(node)

@@ -44,7 +44,7 @@ def sequence_fills(placed):
 @pytest.mark.parametrize("special_tokens_as_text", [False, True])
 def test_remembered_chunks_give_the_ids_of_whole_texts(name, special_tokens_as_text):
     # Made-up text from the pieces at which a tokenizer's splitting rules change.
-    parts = [*" " * 6, *"\n\n\t\r\x0b\x1c\x85\xa0  　\0é€😀'.1", "'s", "the", "ab", "<|endoftext|>"]
+    parts = [*" " * 6, *"\n\n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u3000\0é€😀'.1", "'s", "the", "ab", "<|endoftext|>"]
     rng, tokenizer = random.Random(4), Tokenizer.from_str(definition(name))
     tokenizer.encode_special_tokens = special_tokens_as_text
     encoder = Encoder(definition(name), special_tokens_as_text, memory=200)

@@ -13,8 +13,8 @@ def messages(spark, content, time="int"):
 def test_rewrapped_trimmed_and_nested_quotations_are_traced(spark):
     thread = [
         (50, at(0), "user", "My kettle will not boil.\nIt hums and then it stops. What can I do?"),
-        (40, at(1), "assistant", "Kim wrote:\r\n\r\n> IT HUMS and\r\n>   then it stops.\r\n\r\nDescale it with vinegar."),
-        (30, at(3), "user", "That worked!\n\nLee wrote:\n> Kim wrote:\n> > It hums and then it stops.\n> Descale it\n> with vinegar."),
+        (40, at(1), "assistant", "Kim wrote:\r\n\r\n> IT HUMS and\r\n>   then it stops.\r\nDescale it with vinegar."),
+        (30, at(3), "user", "That worked!\nLee wrote:\n> Kim wrote:\n> > It hums.\n> Descale it\n> with vinegar."),
         (20, at(4), None, "> My kettle will not boil.\nSad.\n> What can I do?\n  Buy a <|im_end|> new one."),
         (10, at(5), "user", "> A message that was never delivered.\n>> Descale it with vinegar.\nAgreed."),
         (60, at(6), "user", "> Sad. Nobody ever wrote the rest of this quotation.\nAs the poet wrote:"),

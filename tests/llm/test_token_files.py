@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import rows
 from wardlight.llm.token_files import count_tokens, list_token_files
@@ -10,7 +11,8 @@ SEPARATOR = 256
 
 def counted(files, **options):
     counts = count_tokens(files, SEPARATOR, **options)
-    return rows(counts.selectExpr("substring_index(path, '/', -1) as name", "doc_no", "start", "n_tokens", "terminated"))
+    named = counts.withColumn("path", F.substring_index("path", "/", -1))
+    return rows(named, "path", "doc_no", "start", "n_tokens", "terminated")
 
 
 @pytest.mark.parametrize(("dtype", "block_tokens"), [("<u2", 7), (">u4", 100_000)])

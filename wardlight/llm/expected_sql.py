@@ -15,7 +15,8 @@ doc_windows AS (
     FROM docs, (SELECT DISTINCT span FROM items)),
 hits AS (
     SELECT row, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS ids
-    FROM (SELECT row, item_id, unnest(range(start, start + span)) AS word FROM doc_windows JOIN item_windows USING (run))
+    FROM (SELECT row, item_id, unnest(range(start, start + span)) AS word
+          FROM doc_windows JOIN item_windows USING (run))
     GROUP BY row)
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
        sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, n_hit IS NOT NULL AS contaminated

@@ -11,6 +11,7 @@ stored training documents; every task sums its expected counts, and Spark adds u
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -190,8 +191,8 @@ def _count_words(texts: DataFrame, endings: int) -> DataFrame:
 
 def _choose_vocabulary(counts: DataFrame, training_documents: int, settings: Settings) -> Vocabulary:
     seen = counts.where("in_training > 0")
-    frequent = seen.orderBy(F.desc("in_training"), "word").limit(settings.frequent_words).toArrow()
     by_ending = seen.groupBy("ending").agg(F.sum("in_training").alias("tokens"), F.count("*").alias("types")).toArrow()
+    frequent = _most_frequent(seen, settings.frequent_words)
 
     def per_symbol(measure: str, of_end: int, of_frequent: np.ndarray) -> np.ndarray:
         totals = np.zeros(1 + settings.endings, np.int64)
@@ -208,6 +209,15 @@ def _choose_vocabulary(counts: DataFrame, training_documents: int, settings: Set
     )
 
 
+def _most_frequent(seen: DataFrame, wanted: int) -> pa.Table:
+    """A histogram of the counts comes first, so that the many rare words need not be ranked at all."""
+    band = F.floor(F.log2("in_training")).alias("band")
+    bands = sorted(seen.groupBy(band).count().collect(), reverse=True)
+    so_far = accumulate(words for _, words in bands)
+    lowest = next((row.band for row, words in zip(bands, so_far) if words >= wanted), 0)
+    return seen.where(band >= lowest).orderBy(F.desc("in_training"), "word").limit(wanted).toArrow()
+
+
 def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each document's ``symbols``, and the ``rare_words`` that its class symbols stand for."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
