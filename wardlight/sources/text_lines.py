@@ -23,6 +23,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     A line ends in LF, CRLF or CR, and ``text`` includes that. Empty lines at the top of a file are left out, and the
     first other line ``is_first``. The files are read once into a scratch table, so the numbers survive retries.
+    No file may match more than one of the ``paths``.
     """
     landed = materialize(_scan(spark, paths).withColumn("serial", F.monotonically_increasing_id()))
     # One task reads a block from start to end, so the serial numbers within a block are consecutive.

@@ -51,7 +51,8 @@ def ingest_csv_files(
     )
 
     def load_files(draft: Draft, batch: DataFrame) -> None:
-        if paths := [as_pattern(row.path) for row in batch.collect()]:
+        # Spark lists a batch's files several times if some of their names hold brackets.
+        if paths := sorted({as_pattern(row.path) for row in batch.collect()}):
             _load_batch(draft, read_delivery(spark, *paths), rules)
 
     return sink.start("ingest_csv_files", names, load_files)
