@@ -1,3 +1,4 @@
+import logging
 import random
 from collections import Counter
 from itertools import combinations, pairwise
@@ -77,11 +78,15 @@ def test_planted_teams_are_found_despite_a_placeholder_patient_and_doctor(spark)
     assert community[98] == 98
 
 
-def test_doctor_communities_explain_handovers_better_than_hospitals_do(spark, medium_folder):
+def test_modularity_never_falls_and_ends_above_that_of_the_hospitals(spark, medium_folder, caplog):
     edges = rows(care.handovers(*read_tables(spark, medium_folder, "admission", "patient", "doctor")))
-    found = dict(rows(queries.doctor_communities(spark, medium_folder), "doctor_id", "community_id"))
+    with caplog.at_level(logging.DEBUG, "wardlight.operators.communities"):
+        found = dict(rows(queries.doctor_communities(spark, medium_folder), "doctor_id", "community_id"))
+    reached = [entry.args[-1] for entry in caplog.records if entry.name.endswith("communities")]
+    assert reached == sorted(reached)
+    assert modularity(edges, found) == pytest.approx(reached[-1])
     main_hospital = dict(rows(run_sql("SELECT doctor_id, mode(hospital_id) FROM admission GROUP BY 1", medium_folder)))
-    assert modularity(edges, found) > modularity(edges, main_hospital)
+    assert reached[-1] > modularity(edges, main_hospital)
 
 
 @pytest.mark.parametrize("query", [queries.hospital_flow_rank, queries.doctor_communities])

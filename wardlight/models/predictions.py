@@ -30,7 +30,10 @@ FIRST_SCORED_DAY = date(2024, 1, 1)
 
 _CASE = ("condition_id", "admission_type", "age_decade")
 _HASHED_FEATURES = 2**13
-_TRAINING = {"weightCol": "weight", "maxIter": 15, "tol": 1e-5}
+
+# Spark ML needs an iteration limit. This one is never reached, so the tolerance alone ends a fit.
+UNTIL_CONVERGED = 2**31 - 1
+_TRAINING = {"weightCol": "weight", "maxIter": UNTIL_CONVERGED, "tol": 1e-5}
 
 # A hospital's own price level counts as much as the general level once it has this many past bills.
 _BILLS_FOR_HALF_TRUST = 5

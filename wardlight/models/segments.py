@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.money import total
+from wardlight.models.predictions import UNTIL_CONVERGED
 from wardlight.sources.scratch import materialize
 
 _COORDINATES = ("double(age)", "log1p(admissions)", "log1p(greatest(total_billing, 0))")
@@ -36,7 +37,7 @@ def segment_patients(admission: DataFrame, patient: DataFrame, segments: int = 6
     ).withColumn("features", array_to_vector("mean"))
     if cells.count() < 2:
         return profiles.withColumn("segment", F.lit(1))
-    model = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=50, tol=0.01).fit(cells)
+    model = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=UNTIL_CONVERGED, tol=0.01).fit(cells)
     placed = model.transform(profiles.withColumn("features", array_to_vector(F.array(point))))
     return placed.selectExpr(*profiles.columns, "prediction + 1 as segment")
 

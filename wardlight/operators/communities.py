@@ -1,50 +1,87 @@
-"""Communities of high modularity, by the Louvain method (Blondel et al., 2008) with all nodes moving at once.
+"""Communities of high modularity, by the Louvain method (Blondel et al., 2008) with many nodes moving at once.
 
 Nodes join the neighbouring community that gains them the most modularity; then each community becomes one
 node, and the smaller graph is treated likewise. Modularity discounts what degree alone explains, so a hub
 does not pull everything into one community.
+
+Moves that each gain can lose together. So a sweep is kept only if the modularity has risen, and after a sweep that
+lost, fewer nodes move at once. Sweeps and levels end when they stop gaining.
 """
 
 from __future__ import annotations
 
+import logging
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.operators.combine import fresh_key, union_all
 from wardlight.operators.components import relabel
-from wardlight.sources.scratch import materialize
+from wardlight.sources.scratch import LoopTable, materialize, temporary_tables
+
+log = logging.getLogger(__name__)
 
 
-def communities(edges: DataFrame, levels: int = 3, sweeps: int = 3) -> DataFrame:
+def communities(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """The ``community`` of each ``node`` of undirected ``edges`` (a, b, weight), named by one of its nodes.
 
-    Weights should be whole numbers: their sums are then exact, and the result is the same on every run.
+    A gain in modularity of at most ``tolerance`` counts as none. Weights should be whole numbers: their sums are
+    then exact, and the result is the same on every run.
     """
+    spark = edges.sparkSession
+    graphs, memberships, members = LoopTable(spark), LoopTable(spark), None
     arcs = edges.selectExpr("stack(2, a, b, b, a) as (a, b)", "weight")
-    assignments = []
-    for level in range(levels):
-        arcs = materialize(arcs.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
-        assignments.append(_assign(arcs, level, sweeps))
-        arcs = relabel(arcs, assignments[-1])
+    for level in count():
+        arcs = graphs.replace(arcs.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+        with temporary_tables(spark) as keep:
+            assigned, gain = _assign(arcs, level, tolerance)
+            assigned = keep(assigned)
+        if members:
+            merged = members.join(assigned.toDF("community", "merged"), "community")
+            members = memberships.replace(merged.selectExpr("node", "merged as community"))
+        else:
+            members = assigned
+        if gain <= tolerance:
+            return members
+        arcs = relabel(arcs, assigned)
 
-    members = assignments[0]
-    for coarser in assignments[1:]:
-        merged = members.join(coarser.toDF("community", "merged"), "community")
-        members = merged.selectExpr("node", "merged as community")
-    return members
 
-
-def _assign(arcs: DataFrame, level: int, sweeps: int) -> DataFrame:
+def _assign(arcs: DataFrame, level: int, tolerance: float) -> tuple[DataFrame, float]:
+    """Each node's community on one level, and how much modularity that gains over leaving every node alone."""
     degrees = materialize(arcs.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree")))
     total_degree = degrees.agg(F.sum("degree")).first()[0] or 1
     members = degrees.withColumn("community", F.col("node"))
-    for sweep in range(sweeps):
-        members = materialize(_sweep(arcs, members, total_degree, level, downhill=sweep % 2 == 0))
-    return members.select("node", "community")
+    first = modularity = _modularity(arcs, members.withColumn("hope", F.lit(0.0)), total_degree)[0]
+    accepted, trials = LoopTable(arcs.sparkSession), LoopTable(arcs.sparkSession)
+    one_in, idle_sweeps = 1, 0
+    for sweep in count():
+        trial = trials.replace(_sweep(arcs, members, total_degree, level, sweep, one_in))
+        reached, hoped = _modularity(arcs, trial, total_degree)
+        gain = reached - modularity
+        if gain > 0:
+            members, modularity, accepted, trials = trial.drop("hope"), reached, trials, accepted
+            log.debug("Level %d, sweep %d: modularity %f", level, sweep, modularity)
+        if gain <= 0 and hoped > tolerance:
+            one_in *= 2
+            continue
+        idle_sweeps = 0 if gain > tolerance else idle_sweeps + 1
+        if idle_sweeps == 2:
+            return members.select("node", "community"), modularity - first
+
+
+def _modularity(arcs: DataFrame, members: DataFrame, total_degree: int) -> tuple[float, float]:
+    """The modularity of an assignment, and the sum of the gains that its moves would each have made alone."""
+    inside = relabel(arcs, members.select("node", "community")).where("a = b").select("weight")
+    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"), F.sum("hope").alias("hope"))
+    squared = "cast(volume as decimal(19,0)) * cast(volume as decimal(18,0))"
+    sums = union_all([inside, volumes]).selectExpr("sum(weight)", f"sum({squared})", "sum(hope)").first()
+    weight, squares, hope = (float(value or 0) for value in sums)
+    return weight / total_degree - squares / total_degree**2, 2 * hope / total_degree
 
 
-def _sweep(arcs: DataFrame, members: DataFrame, total_degree: int, seed: int, downhill: bool) -> DataFrame:
-    """Move every node to its best community.
+def _sweep(arcs: DataFrame, members: DataFrame, total_degree: int, level: int, sweep: int, one_in: int) -> DataFrame:
+    """Move one node in ``one_in`` to its best community. ``hope`` is the weight that the move alone would gain.
 
     Two nodes that chose each other would swap places forever. So communities are put in a random order,
     and one sweep allows only moves down that order, the next only moves up.
@@ -53,15 +90,18 @@ def _sweep(arcs: DataFrame, members: DataFrame, total_degree: int, seed: int, do
     own = members.selectExpr("node", "community", "0L as weight")
     volumes = members.groupBy(fresh_key("community")).agg(F.sum("degree").alias("volume")).select("key.*", "volume")
     gain = f"weight - degree / {total_degree} * (volume - if(community = current, degree, 0))"
-    direction = "<=" if downhill else ">="
+    in_direction = f"xxhash64({level}, community) {'>' if sweep % 2 else '<'} xxhash64({level}, current)"
     return (
         union_all([ties.selectExpr("a as node", "community", "weight"), own])
         .groupBy("node", "community")
         .agg(F.sum("weight").alias("weight"))
         .join(volumes, "community")
         .join(members.withColumnRenamed("community", "current"), "node")
-        .where(f"xxhash64({seed}, community) {direction} xxhash64({seed}, current)")
+        .where(f"community = current or ({in_direction} and xxhash64({sweep}, node) % {one_in} = 0)")
         .groupBy(fresh_key("node", "degree"))
-        .agg(F.expr(f"max_by(community, struct({gain}, community = current, community)) as community"))
-        .select("key.*", "community")
+        .agg(
+            F.expr(f"max_by(community, struct({gain}, community = current, community)) as community"),
+            F.expr(f"max({gain}) - max(if(community = current, {gain}, null)) as hope"),
+        )
+        .select("key.*", "community", "hope")
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.sources.scratch import materialize
+from wardlight.sources.scratch import LoopTable, materialize, temporary_tables
 
 
 def connected_components(members: DataFrame, edges: DataFrame) -> DataFrame:
@@ -18,7 +18,9 @@ def connected_components(members: DataFrame, edges: DataFrame) -> DataFrame:
 
     Several members may share a ``node``. ``edges`` are undirected, with the columns ``a`` and ``b``.
     """
-    return name_groups(members, _roots(edges))
+    with temporary_tables(edges.sparkSession) as keep:
+        roots = keep(_roots(edges))
+    return name_groups(members, roots)
 
 
 def name_groups(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -38,13 +40,14 @@ def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct())
+    return edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
 
 
 def _roots(edges: DataFrame) -> DataFrame:
     """For each node with an edge, some node of its component: the same one for the whole component."""
     merges: list[DataFrame] = []
-    edges = _simplify(edges)
+    graphs = LoopTable(edges.sparkSession)
+    edges = graphs.replace(_simplify(edges))
     while not edges.isEmpty():
         seed = len(merges)
         leaders = materialize(
@@ -55,7 +58,7 @@ def _roots(edges: DataFrame) -> DataFrame:
             .agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) as leader"))
         )
         merges.append(leaders)
-        edges = _simplify(relabel(edges, leaders))
+        edges = graphs.replace(_simplify(relabel(edges, leaders)))
 
     roots = edges.toDF("node", "root").where("false")
     for leaders in reversed(merges):

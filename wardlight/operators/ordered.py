@@ -24,12 +24,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from wardlight.session import shuffle_width
+
 SLICE_ROWS_SETTING = "spark.wardlight.sliceRows"
 _DEFAULT_SLICE_ROWS = 16_384
 
-# Slices grow beyond the configured size once there would be more than this many. That bounds the sample,
-# the cuts and the broadcast summaries, whatever the size of the input.
-_MAX_SLICES = 32_768
+# Slices grow beyond the configured size once there would be more than a few per shuffle task, within these limits.
+# That bounds the sample, the cuts and the broadcast summaries, whatever the size of the input.
+_SLICES_PER_TASK = 4
+_MIN_SLICES, _MAX_SLICES = 1024, 32_768
 _SAMPLES_PER_SLICE = 8
 
 _SLICE = "_slice"
@@ -162,15 +165,17 @@ def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[dict]:
     """The points at which large groups are cut, in ascending order."""
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
-    max_samples = _MAX_SLICES * _SAMPLES_PER_SLICE
+    max_slices = min(_MAX_SLICES, max(_MIN_SLICES, _SLICES_PER_TASK * shuffle_width(rows.sparkSession)))
     as_json = F.to_json(_point(keys, order), {"timeZone": "UTC"})
 
     def sampled(fraction: float) -> DataFrame:
         return rows.select(*keys, *order).sample(min(fraction, 1.0), seed=0).select(as_json)
 
-    sample = sampled(_SAMPLES_PER_SLICE / slice_rows).take(max_samples)
-    if len(sample) == max_samples:
-        sample = sampled(max_samples / rows.count()).collect()
+    # This stops after the first few million rows. An input that goes on beyond them is counted and sampled once.
+    probe_size = min(_MIN_SLICES, max_slices) * _SAMPLES_PER_SLICE
+    sample = sampled(_SAMPLES_PER_SLICE / slice_rows).take(probe_size)
+    if len(sample) == probe_size:
+        sample = sampled(_SAMPLES_PER_SLICE / max(slice_rows, rows.count() / max_slices)).collect()
     points = sorted((json.loads(row[0]) for row in sample), key=lambda point: list(point.values()))
     return [
         cut

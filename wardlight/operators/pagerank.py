@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.operators.combine import union_all
-from wardlight.sources.scratch import materialize
+from wardlight.sources.scratch import LoopTable, materialize
 
 _STEPS_PER_BLOCK = 5
 
@@ -36,11 +36,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     estimate = senders.selectExpr("node", "shards", "1D as y0")
     # Scaling to sum 1 can double the relative error.
     allowed_residual = (1 - damping) * tolerance / (2 + tolerance)
-    residual = float("inf")
+    residual, blocks = float("inf"), LoopTable(nodes.sparkSession)
     while residual > allowed_residual:
         for step in range(_STEPS_PER_BLOCK):
             estimate = _step(estimate, links, step, damping)
-        estimate, residual = _extrapolate(materialize(estimate))
+        estimate, residual = _extrapolate(blocks.replace(estimate))
     return estimate.select("node", (F.col("y0") / estimate.agg(F.sum("y0")).scalar()).alias("score"))
 
 
