@@ -44,8 +44,10 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert docs.where("4 * length != octet_length(token_ids)").isEmpty()
 
 
-def test_the_sample_corpus_mostly_survives(spark, small_folder):
-    packed = corpus_pipeline.run(spark, small_folder).select("doc_id").distinct()
+def test_the_sample_corpus_mostly_survives(spark, small_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", small_folder, str(tmp_path / "sequences")])
+    corpus_pipeline.main()
+    packed = spark.read.parquet(str(tmp_path / "sequences")).selectExpr("explode(pieces.doc_id)").distinct()
     assert 0.5 < packed.count() / spark.read.parquet(f"{small_folder}/documents.parquet").count() < 0.9
 
 

@@ -6,7 +6,7 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import rows
 from wardlight.llm import gru, queries
-from wardlight.llm.language_id import Training, fit_language_model, identify_languages
+from wardlight.llm.language_id import Training, fit_language_model, identify_languages, language_spans
 
 QUICK = Training(sample_rows=60, window=32, steps=120, windows_per_step=32)
 
@@ -68,6 +68,15 @@ def test_a_very_long_text_is_read_to_its_end(spark, model):
     assert (language, score, share) == ("down", pytest.approx(2 / 3, abs=0.1), pytest.approx(2 / 3, abs=0.05))
 
 
+def test_spans_cover_each_text_and_find_where_the_language_changes(spark, model):
+    first, second = speak("down", 50, 1), speak("greek", 40, 2)
+    spans = rows(language_spans(documents(spark, [(1, f"{first} {second}"), (2, None), (3, "α")]), model))
+    per_byte = [language for doc_id, start, end, language in spans if doc_id == 1 for _ in range(start, end)]
+    assert len(per_byte) == 399
+    assert per_byte[:200].count("down") > 180 < per_byte[200:].count("greek")
+    assert (spans[-1][0], spans[-1][2]) == (3, 2)
+
+
 def test_texts_without_a_letter_are_undetermined(spark, model):
     predicted = rows(identify_languages(documents(spark, [(1, "12 + 3 \U0001f600"), (2, "é"), *ODD_ROWS]), model))
     assert len(predicted) == len(ODD_ROWS) + 2

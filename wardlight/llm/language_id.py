@@ -2,7 +2,7 @@
 
 The network is fitted to a bounded sample of labelled excerpts. It then reads every text whole, in consecutive windows
 that are labelled side by side, and the probabilities of all bytes are averaged per document. Prediction is a map over
-the corpus, with no shuffle.
+the corpus, with no shuffle. A to Z are read in lower case, since texts in capitals are too rare to learn from.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,22 +91,53 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_batches(texts, identify, "lang_pred string, score double, share double", keep="doc_id")
 
 
-def _pool(model: LanguageModel, texts: pa.Array) -> np.ndarray:
-    """Two arrays by text and language: the bytes' mean probability, and the share of bytes with that label."""
-    data, offsets = unpack(texts)
-    lengths = np.diff(offsets)
-    counts = -(-lengths // model.window)
+def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The label of every position, as runs: ``doc_id``, ``start`` and ``end`` (UTF-8 bytes, end exclusive), ``lang``.
+
+    The runs of a text cover it without gaps. A null or empty text has none.
+    """
+
+    def label(batches: Batches) -> Batches:
+        names = np.array(model.languages or [UNDETERMINED], object)
+        for batch in text_slices(batches, _TEXT_BYTES):
+            offsets = unpack(batch["text"])[1]
+            parts = _label_windows(model, batch["text"])
+            labels = np.concatenate([probabilities.argmax(axis=1).T[is_byte.T] for _, is_byte, probabilities in parts])
+            bounds = np.union1d(offsets, 1 + np.flatnonzero(np.diff(labels)))
+            rows = np.searchsorted(offsets, bounds[:-1], "right") - 1
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(rows),
+                    "start": bounds[:-1] - offsets[rows],
+                    "end": bounds[1:] - offsets[rows],
+                    "lang": names[labels[bounds[:-1]]],
+                }
+            )
+
+    texts = docs.select("doc_id", whole_text().alias("text")).where("text != ''")
+    return map_batches(texts, label, "start bigint, end bigint, lang string", keep="doc_id")
+
+
+def _label_windows(model: LanguageModel, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For some consecutive windows at a time: the text of each, which positions hold a byte, and the probabilities."""
+    data, offsets = unpack(pc.ascii_lower(texts))
+    counts = -(-np.diff(offsets) // model.window)
     owners = np.repeat(np.arange(len(counts)), counts)
     starts = offsets[owners] + ranks_within(counts) * model.window
-    totals = np.zeros((2, len(counts), model.network.outputs.shape[1]))
     for first in range(0, len(owners), _WINDOWS_AT_ONCE):
         part = slice(first, first + _WINDOWS_AT_ONCE)
         windows = _windows(data, starts[part], offsets[owners[part] + 1], model.window)
-        probabilities = gru.label_probabilities(model.network, windows)
-        is_label = (probabilities == probabilities.max(axis=1, keepdims=True)) & (windows != gru.PADDING)[:, None]
+        yield owners[part], windows != gru.PADDING, gru.label_probabilities(model.network, windows)
+
+
+def _pool(model: LanguageModel, texts: pa.Array) -> np.ndarray:
+    """Two arrays by text and language: the bytes' mean probability, and the share of bytes with that label."""
+    totals = np.zeros((2, len(texts), model.network.outputs.shape[1]))
+    for owners, is_byte, probabilities in _label_windows(model, texts):
+        is_label = (probabilities == probabilities.max(axis=1, keepdims=True)) & is_byte[:, None]
         for total, per_byte in zip(totals, (probabilities, is_label)):
-            np.add.at(total, owners[part], per_byte.sum(axis=0).T)
-    return totals / np.maximum(lengths, 1)[:, None]
+            np.add.at(total, owners, per_byte.sum(axis=0).T)
+    return totals / np.maximum(np.diff(unpack(texts)[1]), 1)[:, None]
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, limits: np.ndarray, width: int) -> np.ndarray:
@@ -136,7 +168,7 @@ def _training_batches(
     excerpts: pa.Array, labels: np.ndarray, training: Training, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Random windows. A quarter of them go on in another excerpt, which teaches where a language ends."""
-    data, offsets = unpack(excerpts)
+    data, offsets = unpack(pc.ascii_lower(excerpts))
     size, width = training.windows_per_step, training.window
 
     def draw() -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,8 @@
 """Turning links between documents into groups, by local contraction.
 
 The links are dealt over as many tasks as they need. Each task joins what its own links connect, each node then
-follows the best leader that any task offered it, and the links between leaders go round again. Leaders are ranked
-at random, so every pass removes a constant share of the nodes whatever the graph's shape, and usually far more.
+follows the best leader that any task offered it, and the links between leaders are treated likewise. Leaders are
+ranked at random, so every pass removes at least a constant share of the nodes, whatever the graph's shape.
 """
 
 from __future__ import annotations
