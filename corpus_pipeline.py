@@ -7,11 +7,14 @@ repeated rows one stays; the operators' own docstrings tell how each treats odd
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.llm import boilerplate, decontamination, near_duplicates, packing, quality_rules
 from wardlight.llm.documents import read_corpus_table
+from wardlight.session import build_session
 from wardlight.sources.scratch import LoopTable, temporary_tables
 
 
@@ -37,7 +40,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each document with its token ids, their checksum, and its place in a sequence of 2048 tokens."""
-    return packing.place_pieces(packing.cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("token_ids")))
+    placed = packing.place_pieces(packing.cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("token_ids")))
+    return placed.select(*placed.drop("token_ids").columns, "token_ids")
 
 
 STAGES = [
@@ -56,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with temporary_tables(spark):
             docs = results.replace(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="a new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), args.tables)).write.parquet(args.target)
+
+
+if __name__ == "__main__":
+    main()
