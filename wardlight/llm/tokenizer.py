@@ -77,9 +77,7 @@ class Encoder:
 
     def _by_chunks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = unpack(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = _IS_SPACE[data[:-1]] & self._begins_word[data[1:]]
-        is_cut[text_offsets - 1] = False
+        is_cut = self._safe_cuts(data, text_offsets)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -91,15 +89,22 @@ class Encoder:
         self._forget_least_used(coded.indices[known:].to_numpy())
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
+    def _safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each byte and the end, whether it is white space before a word of the same text."""
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = _IS_SPACE[data[:-1]] & self._begins_word[data[1:]]
+        is_cut[offsets - 1] = False
+        return is_cut
+
     def _tokenize(self, chunks: pa.Array) -> pa.Array:
-        """A list of ids per chunk. Many chunks share a call, and the tokens' lengths tell where each one ends."""
-        texts = chunks.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        groups = (texts[first : first + _CHUNKS_PER_CALL] for first in range(0, len(texts), _CHUNKS_PER_CALL))
-        encode = self._tokenizer.encode_batch_fast
-        encoded = (encode([group], is_pretokenized=True, add_special_tokens=False)[0].ids for group in groups)
+        """A list of ids per chunk. Chunks are joined at safe cuts, and the tokens' lengths tell where each one ends."""
+        data, offsets = unpack(chunks)
+        begins_text = ~self._safe_cuts(data, offsets)[offsets]
+        begins_text[::_CHUNKS_PER_CALL] = True
+        texts = pack(data, offsets[begins_text]).cast(pa.string()).to_pylist()
+        encoded = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
         ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), unpack(chunks)[1])
-        return pa.LargeListArray.from_arrays(ends, ids)
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
     def _forget_least_used(self, used: np.ndarray) -> None:
         uses = np.bincount(used, minlength=len(self._chunks))
