@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,9 @@ from wardlight.sources.scratch import scratch_path
 
 Batches = Iterable[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCH_BYTES = 4_000_000
+
 _applications_with_library: set[str] = set()
 
 
@@ -36,6 +40,19 @@ def ship_library(spark: SparkSession) -> None:
     _applications_with_library.add(context.applicationId)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run in the block hand Python a few megabytes at a time, unless the session has its own limit."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None):
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES_SETTING, _SMALL_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES_SETTING)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], columns: str, keep: str = "") -> DataFrame:
     """``mapInArrow``. The result has the input's column ``keep``, if one is named, and then ``columns``."""
     ship_library(rows.sparkSession)

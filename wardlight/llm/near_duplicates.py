@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.llm.batches import Batches, map_batches, text_slices
+from wardlight.llm.batches import Batches, map_batches, small_batches, text_slices
 from wardlight.llm.crowded_buckets import remaining_links
 from wardlight.llm.documents import row_key, whole_text, with_findings
 from wardlight.llm.hamming_index import shared_keys
@@ -63,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each row its ``row_key``, ``n_shingles``, and the key of its group's ``keeper``."""
     ids_first = F.struct(F.isnull("row_key.doc_id"), "row_key")
-    with temporary_tables(docs.sparkSession) as keep:
+    with temporary_tables(docs.sparkSession) as keep, small_batches(docs.sparkSession):
         sketches = materialize(_sketch(docs, similarity))
         nodes = materialize(
             sketches.where("n_shingles > 0")
