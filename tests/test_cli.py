@@ -63,6 +63,12 @@ def test_a_strict_exchange_lets_the_database_refuse_orphans(spark, tmp_path):
         cli.main(["run", "exchange_with_database", write_tables(tmp_path, **tables), "--option", "strict=true"])
 
 
+def test_replaced_folders_are_listed_for_retention(spark, store, capsys):
+    first, *_ = [store.publish({"a": spark.range(size)}) for size in (1, 2, 3)]
+    assert cli.main(["unused", store.root, "--earlier-versions", "1"]) == cli.OK
+    assert capsys.readouterr().out.split() == [f"file:{path}" for path in first.paths("a")]
+
+
 def test_a_database_is_imported_with_the_declared_types(spark, store):
     assert cli.main(["import-database", store.root]) == cli.BAD_INPUT
     database = Database(spark, "jdbc:derby:memory:imported;create=true")

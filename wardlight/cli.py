@@ -185,6 +185,13 @@ def _export(args: argparse.Namespace) -> int:
     return OK
 
 
+def _unused(args: argparse.Namespace) -> int:
+    store = Store(build_session(), args.store)
+    for path in store.unused_folders(max(store.latest_version() - args.earlier_versions, 0)):
+        print(path)
+    return OK
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardlight", description="Hospital admissions analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -194,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
         "inbox": {"help": "the folder into which CSV files are dropped"},
         "statement": {"help": "a Spark SQL query"},
         "location": {"help": "a store, or a folder of <table>.parquet"},
+        "store": {"help": "a store that jobs have published to"},
         "target": {"help": "the store to publish to"},
     }
 
@@ -225,6 +233,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("import-database", _import_database, "Copy the eight tables from a database and check them.", "target")
 
+    lister = command("unused", _unused, "List the folders of a store that a retention job may remove.", "store")
+    lister.add_argument("--earlier-versions", type=int, default=0, help="how many are to stay readable")
+
     builder = command("star", _star, "Build the star schema.", "location", "target")
     builder.add_argument(
         "--views", nargs="*", default=list(star.STAGING_MODELS), metavar="MODEL", help="models not to store as tables"
