@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM does not compile longer methods, and typing a record's fifteen fields would make one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.limit.initialNumPartitions": "16",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
