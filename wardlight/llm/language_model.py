@@ -23,7 +23,7 @@ from wardlight.llm.batches import Batches, map_batches, offsets_of, pack, split_
 from wardlight.llm.documents import whole_text
 from wardlight.llm.forward_backward import END, Chain, add_expected_counts, log10_probabilities
 from wardlight.operators.lookup import look_up_stored
-from wardlight.sources.scratch import materialize
+from wardlight.sources.scratch import materialize, temporary_tables
 
 _TEXT_BYTES = 8 << 20
 _SYMBOL_BYTES = 1 << 20
@@ -80,22 +80,12 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, settings: S
     """
     is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
     texts = docs.select(F.struct("doc_id", is_held_out.alias("held_out")).alias("doc"), whole_text().alias("text"))
-    counts = materialize(_count_words(texts, settings.endings))
-    vocabulary = _choose_vocabulary(counts, texts.where("not doc.held_out").count(), settings)
-    encoded = materialize(_encode(texts, vocabulary).withColumn("row", F.monotonically_increasing_id()))
-    chain, _ = train(encoded.where("not doc.held_out"), vocabulary.tokens, settings)
-
-    parts = _symbol_scores(encoded, vocabulary, chain).join(_rare_word_scores(encoded, counts), "row", "left")
-    rare, train_tokens = F.zeroifnull("rare_log_counts"), int(vocabulary.tokens.sum())
-    log_total = float(np.log10(train_tokens + _PSEUDO_COUNT * (vocabulary.types.sum() + 1)))
-    return parts.select(
-        "doc.*",
-        "n_tokens",
-        (F.col("frequent_known") + F.zeroifnull("rare_known")).alias("n_known"),
-        F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-        (F.col("frequent_log_counts") + rare - F.col("n_tokens") * log_total).alias("base_score"),
-        (F.col("chain_score") + rare).alias("score"),
-    )
+    with temporary_tables(docs.sparkSession) as keep:
+        counts = materialize(_count_words(texts, settings.endings))
+        vocabulary = _choose_vocabulary(counts, texts.where("not doc.held_out").count(), settings)
+        encoded = materialize(_encode(texts, vocabulary).withColumn("row", F.monotonically_increasing_id()))
+        chain, _ = train(encoded.where("not doc.held_out"), vocabulary.tokens, settings)
+        return keep(_scores(encoded, counts, vocabulary, chain))
 
 
 def train(encoded: DataFrame, frequencies: np.ndarray, settings: Settings = Settings()) -> tuple[Chain, list[float]]:
@@ -242,6 +232,20 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_batches(texts, encode, "symbols binary, rare_words array<string>", keep="doc")
 
 
+def _scores(encoded: DataFrame, counts: DataFrame, vocabulary: Vocabulary, chain: Chain) -> DataFrame:
+    parts = _symbol_scores(encoded, vocabulary, chain).join(_rare_word_scores(encoded, counts), "row", "left")
+    rare, train_tokens = F.zeroifnull("rare_log_counts"), int(vocabulary.tokens.sum())
+    log_total = float(np.log10(train_tokens + _PSEUDO_COUNT * (vocabulary.types.sum() + 1)))
+    return parts.select(
+        "doc.*",
+        "n_tokens",
+        (F.col("frequent_known") + F.zeroifnull("rare_known")).alias("n_known"),
+        F.lit(train_tokens).cast("bigint").alias("train_tokens"),
+        (F.col("frequent_log_counts") + rare - F.col("n_tokens") * log_total).alias("base_score"),
+        (F.col("chain_score") + rare).alias("score"),
+    )
+
+
 def _symbol_scores(encoded: DataFrame, vocabulary: Vocabulary, chain: Chain) -> DataFrame:
     """All terms of a document's scores but the counts of its rare words."""
     tokens, is_class = vocabulary.tokens, vocabulary.is_class
