@@ -1,8 +1,10 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import final_plan, rows, settings
-from wardlight.operators.lookup import BROADCAST_BYTES_SETTING, look_up
+from wardlight.operators.lookup import BROADCAST_BYTES_SETTING, look_up, look_up_counted
 
 NO_OWN_CHOICES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -27,6 +29,30 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed):
     assert len({task for key, task in placed if key == 0}) > 3
 
 
+def test_null_keys_are_spread_over_tasks(spark):
+    facts = spark.range(6000, numPartitions=16).selectExpr("if(id % 3 = 0, null, id) as key")
+    with settings(spark, {BROADCAST_BYTES_SETTING: "100", **NO_OWN_CHOICES}):
+        joined = look_up(facts, facts.dropna().groupBy("key").count(), "key", uses="count")
+        placed = rows(joined.select("key", F.spark_partition_id()))
+    loads = Counter(task for key, task in placed if key is None)
+    assert loads.total() == 2000
+    assert max(loads.values()) < 1000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_counted_lookup_equals_a_plain_join(spark, skewed, how):
+    table = spark.range(8000).selectExpr("nullif(id div 2 * 2, 12) as key", "id as payload")
+    with settings(spark, {BROADCAST_BYTES_SETTING: "100"}):
+        assert rows(look_up_counted(skewed, table, "key", how)) == rows(skewed.join(table, "key", how))
+
+
+def test_counting_finds_the_hot_key(spark, skewed):
+    with settings(spark, {BROADCAST_BYTES_SETTING: "100", **NO_OWN_CHOICES}):
+        joined = look_up_counted(skewed, spark.range(6000).toDF("key"), "key", "inner")
+        placed = rows(joined.select("key", F.spark_partition_id()))
+    assert max(Counter(task for key, task in placed if key == 0).values()) < 1000
+
+
 @pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (1000, False)])
 def test_the_size_in_memory_decides_on_a_broadcast(spark, skewed, length, is_broadcast):
     table = spark.range(5).selectExpr("id as key", f"array(struct(repeat('x', {length}) as text)) as payload")

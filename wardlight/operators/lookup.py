@@ -6,6 +6,8 @@ and the keys that would fill more than a task's share are salted. The result is
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -17,6 +19,9 @@ BROADCAST_BYTES_SETTING = "spark.wardlight.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 16 << 20
 _SLOT_BYTES = 8
 
+# A hot key is cut into parts smaller than a task's share, because some of them will hash to the same task.
+_SALTS_PER_SHARE = 4
+
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left", uses: str | None = None) -> DataFrame:
     """Join ``rows`` with ``table`` on the column ``key``.
@@ -38,6 +43,20 @@ def look_up_stored(
     return _salted_join(rows, table, key, how, uses)
 
 
+def look_up_counted(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", counted_in: DataFrame | None = None
+) -> DataFrame:
+    """Like ``look_up_stored``, when the table does not tell which keys are hot.
+
+    If the table is large, the keys of ``rows`` are counted, and only the part of the table that they name is joined.
+    ``counted_in`` may offer the same keys, row for row, in a form that is cheaper to read.
+    """
+    if _is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    counts = (rows if counted_in is None else counted_in).groupBy(key).agg(F.count("*").alias("_uses"))
+    return look_up(rows, table.join(counts, key), key, how, "_uses").drop("_uses")
+
+
 def _is_small(table: DataFrame) -> bool:
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     row_bytes = sum(_bytes_in_memory(F.col(field.name), field.dataType) for field in table.schema)
@@ -57,13 +76,24 @@ def _bytes_in_memory(value: Column, kind: DataType) -> Column:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, uses: str) -> DataFrame:
+    """Rows with a null key are spread as well, if the join keeps them. They match nothing, so they need no copies."""
     width = shuffle_width(rows.sparkSession)
-    task_share = (table.agg(F.sum(uses)).first()[0] or 0) / width
-    # Fewer than ``width`` keys can exceed a task's share, which bounds this list.
-    hot = [row[0] for row in table.where(F.col(uses) > task_share).select(F.xxhash64(key)).collect()]
-    if not hot:
+    hot = _salts_of_hot_keys(table, key, uses, width)
+    if not hot and how in ("inner", "left_semi"):
         return rows.join(table, key, how)
-    salts = F.when(F.xxhash64(key).isin(hot), width).otherwise(1)
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    salts = F.lit(1)
+    for count in set(hot.values()):
+        salts = F.when(F.xxhash64(key).isin([hashed for hashed in hot if hot[hashed] == count]), count).otherwise(salts)
+    spread = rows.withColumn("_salt", F.spark_partition_id() % F.when(F.isnull(key), width).otherwise(salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def _salts_of_hot_keys(table: DataFrame, key: str, uses: str, width: int) -> dict[int, int]:
+    """For the hash of each key that exceeds a task's share, a power of two in proportion to its uses.
+
+    There are fewer than ``width`` such keys, and together they have only a few salts per task.
+    """
+    share = max(1, (table.agg(F.sum(uses)).first()[0] or 0) / width)
+    hot = table.where(F.col(uses) > share).select(F.xxhash64(key), uses).collect()
+    return {hashed: min(width, 2 ** math.ceil(math.log2(_SALTS_PER_SHARE * count / share))) for hashed, count in hot}
