@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +11,7 @@ from wardlight.ingest import load
 from wardlight.ingest.cleaning import TextRules
 from wardlight.ingest.deliveries import read_delivery
 from wardlight.schema import ADMISSION, RAW_FIELDS
+from wardlight.session import shuffle_width
 from wardlight.sources.files import as_pattern
 from wardlight.sources.scratch import materialize
 from wardlight.sources.store import Draft
@@ -61,20 +62,28 @@ def ingest_csv_files(
 def drop_resent_records(raw: DataFrame, sink: Sink) -> StreamingQuery:
     """Append each distinct raw record to ``FIRST_COPIES`` once, however late it is sent again.
 
-    ``dropDuplicates`` would shuffle every copy of a record to one task. An aggregate combines copies before
-    the shuffle, and a record is new if the first and the last batch that held it are the same one.
+    The state holds digests, and none of the patients' data. Copies are dropped in two steps, first among those that
+    share a salt, so that a record which is sent millions of times does not fill one task.
     """
-    sightings = (
-        raw.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*RAW_FIELDS)
-        .agg(F.expr("min(batch_time) = max(batch_time) as is_new"))
+    salt = F.spark_partition_id() % shuffle_width(raw.sparkSession)
+    first_copies = (
+        raw.select(*RAW_FIELDS, _record_digest().alias("digest"), salt.alias("salt"))
+        .dropDuplicates(["digest", "salt"])
+        .dropDuplicates(["digest"])
+        .select(*RAW_FIELDS)
     )
 
     def append_new(draft: Draft, batch: DataFrame) -> None:
-        draft.append(FIRST_COPIES, batch.where("is_new").drop("is_new"))
+        draft.append(FIRST_COPIES, batch)
 
     with state_on_disk(raw.sparkSession):
-        return sink.start("drop_resent_records", sightings, append_new, output_mode="update")
+        return sink.start("drop_resent_records", first_copies, append_new)
+
+
+def _record_digest() -> Column:
+    """128 bits of the SHA-256 of a raw record. The fields' lengths tell null from empty, and where each field ends."""
+    lengths = (F.coalesce(F.octet_length(field), F.lit(-1)).cast("string") for field in RAW_FIELDS)
+    return F.substring(F.unhex(F.sha2(F.concat_ws(",", *lengths, *RAW_FIELDS), 256)), 1, 16)
 
 
 def follow_changes(admission: DataFrame, changes: DataFrame, sink: Sink) -> StreamingQuery:
