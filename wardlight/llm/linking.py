@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardlight.llm.batches import Batches, map_batches
 from wardlight.llm.shingles import mix
-from wardlight.operators.components import relabel
+from wardlight.operators.lookup import look_up_counted
 from wardlight.sources.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
@@ -40,15 +40,24 @@ def group_labels(links: DataFrame, links_per_task: int = LINKS_PER_TASK, seed: i
         return links.toDF("node", "label").where("false")
     offers = map_batches(links.repartition(tasks), contract, "node bigint, leader bigint, rank bigint")
     leaders = materialize(offers.groupBy("node").agg(F.min_by("leader", "rank").alias("label")))
-    return merge_labels(leaders, group_labels(relabel(links, leaders).distinct(), links_per_task, seed + 1))
+    above = materialize(group_labels(_between_leaders(links, leaders), links_per_task, seed + 1))
+    return merge_labels(leaders, above)
 
 
 def merge_labels(labels: DataFrame, labels_of_labels: DataFrame) -> DataFrame:
-    """Give each node the label of its label, where there is one."""
-    merged = labels.join(labels_of_labels.toDF("label", "merged"), "label", "left")
+    """Give each node the label of its label, where there is one. The second table is stored; any label may be hot."""
+    merged = look_up_counted(labels, labels_of_labels.toDF("label", "merged"), "label")
     return merged.withColumn("label", F.coalesce("merged", "label")).select(labels.columns)
 
 
+def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The distinct links that result when both ends move to their leaders. One pivot may have most of the links."""
+    moved = links
+    for end in ("a", "b"):
+        moved = look_up_counted(moved, leaders.toDF(end, f"leader_{end}"), end, "inner", counted_in=links)
+    return moved.selectExpr("leader_a as a", "leader_b as b").where("a != b").distinct()
+
+
 def _lowest_connected(size: int, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:
     roots = np.arange(size)
     while (roots[one_end] != roots[other_end]).any():

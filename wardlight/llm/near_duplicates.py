@@ -26,7 +26,7 @@ from wardlight.llm.hamming_index import shared_keys
 from wardlight.llm.linking import group_labels, merge_labels
 from wardlight.llm.shingles import TEXT_BYTES, shingle_sets, signatures
 from wardlight.llm.similarity import Similarity
-from wardlight.operators.lookup import look_up
+from wardlight.operators.lookup import look_up, look_up_counted
 from wardlight.sources.scratch import materialize, temporary_tables
 
 
@@ -74,7 +74,7 @@ def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
         members = materialize(shared_keys(nodes, similarity.index))
         texts = materialize(_texts_of(nodes.join(members.select("node").distinct(), "node"), docs))
         labels = materialize(group_labels(_links_to_pivots(members, texts, similarity)))
-        further = group_labels(remaining_links(members, labels, texts, similarity))
+        further = materialize(group_labels(remaining_links(members, labels, texts, similarity)))
 
         alone = nodes.select("digest", "row_key", "copies", F.col("node").alias("label"))
         labelled = materialize(merge_labels(merge_labels(alone, labels), further))
@@ -126,10 +126,13 @@ def _links_to_pivots(members: DataFrame, texts: DataFrame, similarity: Similarit
 
     def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
         side = texts.select("node", *columns)
-        return pairs.join(side, "node").join(side.toDF("pivot", *(f"pivot_{name}" for name in columns)), "pivot")
+        pivots = side.toDF("pivot", *(f"pivot_{name}" for name in columns))
+        # All near copies of a text have one pivot. Its row is sent to them, so that they stay spread over the tasks.
+        return look_up_counted(pairs.join(side, "node"), pivots, "pivot", "inner", counted_in=pairs)
 
+    proposed = materialize(members.where("node != pivot").select("node", "pivot").distinct())
     near = materialize(
-        with_both(members.where("node != pivot").select("node", "pivot").distinct(), "n_shingles", "signature")
+        with_both(proposed, "n_shingles", "signature")
         .where(similarity.allows_sizes(F.col("n_shingles"), F.col("pivot_n_shingles")))
         .where(similarity.index.is_near(F.col("signature"), F.col("pivot_signature")))
         .select("node", "pivot")
