@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm.documents import let, lower_ascii, row_key, whole_text, window_starts, without, words_of
-from wardlight.operators.lookup import look_up, look_up_stored
+from wardlight.operators.lookup import look_up, look_up_counted
 from wardlight.sources.scratch import materialize
 
 SPAN = 10
@@ -147,9 +147,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, span: int, gram: int) -> Dat
     windows = materialize(_benchmark_windows(benchmark, span))
     suspects = look_up(docs.select(row_key(), "text"), _hits(docs, windows, gram), "row_key", "inner")
     extended = let(_words(), lambda words: F.flatten(F.transform("hits", lambda hit: _extend(words, hit, gram))))
-    matched = look_up_stored(
-        suspects.select("row_key", F.inline(extended)), windows.drop("fingerprint"), "window", "inner"
-    )
+    # One leaked passage may account for nearly all suspects, so its windows are hot keys.
+    matched = look_up_counted(suspects.select("row_key", F.inline(extended)), windows, "window", "inner")
     per_document = matched.groupBy("row_key").agg(
         F.collect_set(F.struct("start", "span")).alias("windows"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
