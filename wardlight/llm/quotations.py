@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from wardlight.llm.documents import WHITE_SPACE, let, whole_text
-from wardlight.operators.lookup import look_up
+from wardlight.operators.lookup import look_up, look_up_counted, look_up_stored
 from wardlight.operators.ordered import position, running_max, scan
 from wardlight.sources.scratch import LoopTable, materialize, temporary_tables
 
@@ -40,11 +40,11 @@ def link_replies(messages: DataFrame, min_quoted_chars: int = MIN_QUOTED_CHARS)
     earliest. A row without an id gets a hash of its content as one.
     """
     with temporary_tables(messages.sparkSession) as keep:
-        parsed = materialize(_parse(messages))
+        parsed = _once_per_id(materialize(_parse(messages)))
         parents = materialize(_parents(parsed, min_quoted_chars))
         threads = _threads(parsed.select("message_id", "sent").join(parents, "message_id", "left"))
         ordered = scan(threads, ["conversation_id"], ["depth", "sent", "message_id"], {"place": position()})
-        linked = ordered.join(parsed.select("message_id", "role", "text"), "message_id")
+        linked = look_up(parsed.select("message_id", "role", "text"), ordered.drop("sent"), "message_id", "inner")
         placement = ("conversation_id", "place - 1 as turn", "depth")
         return keep(linked.selectExpr(*placement, "message_id", "parent_id", "quote_level", "role", "text"))
 
@@ -65,7 +65,7 @@ def format_chats(linked: DataFrame, messages_per_chat: int = MESSAGES_PER_CHAT)
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """One row per message id, with ``sent`` as a number, its own ``text``, and its ``passages``."""
+    """Each row with its ``message_id``, ``sent`` as a number, ``role``, its own ``text``, and its ``passages``."""
     is_number = isinstance(messages.schema["sent_at"].dataType, NumericType)
     sent = F.col("sent_at").cast("bigint") if is_number else F.unix_micros(F.col("sent_at").try_cast("timestamp"))
     content_hash = F.xxhash64("sent_at", "role", "text")
@@ -79,15 +79,24 @@ def _parse(messages: DataFrame) -> DataFrame:
             _passages(lines).alias("passages"),
         )
 
-    return (
-        messages.select(
-            F.coalesce(F.col("message_id").cast("bigint"), content_hash).alias("message_id"),
-            let(_lines(whole_text()), take_apart).alias("message"),
-        )
+    return messages.select(
+        F.coalesce(F.col("message_id").cast("bigint"), content_hash).alias("message_id"),
+        F.inline(F.transform(F.array(_lines(whole_text())), take_apart)),
+    )
+
+
+def _once_per_id(parsed: DataFrame) -> DataFrame:
+    """The earliest stored row of each ``message_id``. Only the texts of repeated ids are compared."""
+    repeated = materialize(parsed.groupBy("message_id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return parsed
+    single = look_up_stored(parsed, repeated, "message_id", "left_anti", uses="count")
+    earliest = (
+        look_up_stored(parsed, repeated, "message_id", "left_semi", uses="count")
         .groupBy("message_id")
-        .agg(F.min("message").alias("message"))
-        .select("message_id", "message.*")
+        .agg(F.min(F.struct("sent", "role", "text", "passages")).alias("message"))
     )
+    return materialize(single.unionByName(earliest.select("message_id", "message.*")))
 
 
 def _lines(text: Column) -> Column:
@@ -141,8 +150,11 @@ def _parents(parsed: DataFrame, min_quoted_chars: int) -> DataFrame:
     writer = running_max(F.when(F.col("level") == 0, F.struct("sent", "message_id")))
     traced = scan(passages, ["passage"], ["sent", "message_id", "is_own"], {"writer": writer}).where("level > 0")
     best = F.max(F.struct((-F.col("level")).alias("shallowness"), "chars", "writer"))
+    # A message's passages came from one row, so they fit one task, and one shuffle serves all three groupings.
     return (
-        traced.groupBy("message_id", "level", "writer")
+        traced.select("message_id", "level", "writer", "chars")
+        .repartition("message_id")
+        .groupBy("message_id", "level", "writer")
         .agg(F.sum("chars").alias("chars"))
         .withColumn("quoted", F.sum("chars").over(Window.partitionBy("message_id", "level")))
         .where(f"writer is not null and (chars >= {min_quoted_chars} or 2 * chars >= quoted)")
@@ -164,8 +176,7 @@ def _threads(messages: DataFrame) -> DataFrame:
     )
     while not (climbing := state.where("not at_root")).isEmpty():
         onward = state.selectExpr("message_id as ancestor", "struct(ancestor, depth, at_root) as up")
-        wanted = climbing.groupBy("ancestor").count().join(onward, "ancestor")
-        jumped = look_up(climbing, wanted, "ancestor", "inner", uses="count").withColumns(
+        jumped = look_up_counted(climbing, onward, "ancestor", "inner").withColumns(
             {"ancestor": F.col("up.ancestor"), "depth": F.expr("depth + up.depth"), "at_root": F.col("up.at_root")}
         )
         state = table.replace(state.where("at_root").unionByName(jumped.select(state.columns)))
