@@ -236,3 +236,14 @@ def test_tables_without_their_checkpoint_are_refused(spark, store, tmp_path):
     shutil.copytree(store.root, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
     with pytest.raises(RuntimeError, match="checkpoint is gone"):
         queries.stream_daily_revenue(spark, feed.path, str(tmp_path / "copy"))
+
+
+def test_records_that_only_look_alike_when_joined_are_all_passed_on(spark, store, tmp_path):
+    distinct = [("a,", "b"), ("a", ",b"), ("a", None), ("a", ""), (None, "a"), ("", "a"), ("A", "")]
+    records = [record(row, doctor=doctor, hospital=hospital) for row, (doctor, hospital) in enumerate(distinct * 50)]
+    feed = Feed(tmp_path / "feed")
+    for files in ([records[:3]], [records[3:100], records[100:]]):
+        for content in files:
+            feed.deliver("raw_admissions", content)
+        passed_on = queries.stream_drop_resent_rows(spark, feed.path, store.root)
+    assert sorted(rows(passed_on, "doctor", "hospital"), key=repr) == sorted(distinct, key=repr)
