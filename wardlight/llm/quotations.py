@@ -22,8 +22,10 @@ from wardlight.sources.scratch import LoopTable, materialize, temporary_tables
 MIN_QUOTED_CHARS = 20
 MESSAGES_PER_CHAT = 256
 
-_QUOTE_MARKS = r"^[> \t]*"
+_QUOTE_MARKS = "> \t"
 _ATTRIBUTION = r"(wrote|writes|schrieb.{0,80}|a écrit|escribió)\s*:\s*$"
+# Any white space but a single blank, which needs no replacing.
+_ODD_SPACING = r"\s(?:\s+|(?<! ))"
 _BETWEEN_SENTENCES = r" (?<=[.!?] )"
 _EARLIEST = -(2**63)
 
@@ -103,9 +105,12 @@ def _lines(text: Column) -> Column:
     """Structs of quote ``level`` and ``text`` after the marks, without lines like "On Monday, Kim wrote:"."""
 
     def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        unquoted = F.when(level > 0, F.regexp_replace(line, _QUOTE_MARKS, "")).otherwise(line)
-        return F.struct(level.alias("level"), unquoted.alias("text"))
+        def after(marks: Column) -> Column:
+            level = F.octet_length(marks) - F.octet_length(F.replace(marks, F.lit(">")))
+            unquoted = F.when(level > 0, F.ltrim(line, F.lit(_QUOTE_MARKS))).otherwise(line)
+            return F.struct(level.alias("level"), unquoted.alias("text"))
+
+        return let(F.left(line, F.octet_length(line) - F.octet_length(F.ltrim(line, F.lit(_QUOTE_MARKS)))), after)
 
     def without_attributions(lines: Column) -> Column:
         def stays(line: Column, number: Column) -> Column:
@@ -122,13 +127,14 @@ def _passages(lines: Column) -> Column:
 
     def opens_paragraph(number: Column) -> Column:
         line, before = lines[number], F.get(lines, number - 1)
-        return (number == 0) | (line["level"] != before["level"]) | ~line["text"].rlike(r"\S")
+        is_blank = F.ltrim(line["text"], F.lit(WHITE_SPACE)) == ""
+        return (number == 0) | (line["level"] != before["level"]) | is_blank
 
     def paragraphs(starts: Column) -> Column:
         def sentences(start: Column, rank: Column) -> Column:
             count = F.coalesce(F.get(starts, rank + 1), F.size(lines)) - start
             joined = F.concat_ws(" ", F.slice(lines, start + 1, count)["text"])
-            normalised = F.trim(F.regexp_replace(F.lower(joined), r"\s+", " "))
+            normalised = F.trim(F.regexp_replace(F.lower(joined), _ODD_SPACING, " "))
             return F.transform(
                 F.array_remove(F.split(normalised, _BETWEEN_SENTENCES), ""),
                 lambda sentence: F.struct(
