@@ -5,14 +5,23 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import at, frame, rows, run_sql, stay
+from tests.support import at, frame, rows, run_sql, settings, stay
 from wardlight.networks import care, persons, queries
 from wardlight.networks.expected_sql import HOSPITAL_MOVES
 from wardlight.operators import pagerank
-from wardlight.operators.components import connected_components
+from wardlight.operators.components import connected_components, relabel
+from wardlight.operators.lookup import BROADCAST_BYTES_SETTING
 from wardlight.sources.tables import read_tables
 
+ONLY_PLAIN_SHUFFLES = {
+    BROADCAST_BYTES_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.files.minPartitionNum": "16",
+}
+
 
 def exact_pagerank(nodes, moves):
     place, size = {node: index for index, node in enumerate(nodes)}, len(nodes)
@@ -39,6 +48,25 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
     assert rows(found) == [*expected, (701, 701, 1), (702, 702, 1)]
 
 
+def test_a_giant_component_is_spread_over_tasks(spark):
+    nodes = spark.range(3000, numPartitions=16).toDF("node")
+    with settings(spark, ONLY_PLAIN_SHUFFLES):
+        found = connected_components(nodes, nodes.where("node < 2000").selectExpr("node as a", "7L as b"))
+        placed = rows(found.select("node", "component", "size", F.spark_partition_id()))
+    expected = [(node, 0, 2000) for node in range(2000)] + [(node, node, 1) for node in range(2000, 3000)]
+    assert [row[:3] for row in placed] == expected
+    assert max(Counter(row[3] for row in placed[:2000]).values()) < 1000
+
+
+def test_the_edges_of_a_hub_stay_spread_over_tasks(spark):
+    edges = spark.range(1, 2001, numPartitions=16).selectExpr("id as a", "0L as b")
+    with settings(spark, ONLY_PLAIN_SHUFFLES):
+        moved = relabel(edges, spark.range(2001).selectExpr("id", "id + 5"))
+        placed = rows(moved.select("a", "b", F.spark_partition_id()))
+    assert [row[:2] for row in placed] == [(leaf + 5, 5) for leaf in range(1, 2001)]
+    assert max(Counter(row[2] for row in placed).values()) < 1000
+
+
 def test_pagerank_with_a_sharded_hub_a_cycle_and_dead_ends(spark, monkeypatch):
     monkeypatch.setattr(pagerank, "_EDGES_PER_SHARD", 8)
     moves = [*((0, leaf) for leaf in range(1, 60)), *((leaf, 0) for leaf in range(1, 30)), *pairwise(range(59, 66))]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wardlight.operators.combine import fresh_key, union_all
 from wardlight.operators.components import relabel
+from wardlight.operators.lookup import look_up_counted
 from wardlight.sources.scratch import LoopTable, materialize, temporary_tables
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,7 @@ def communities(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
             assigned, gain = _assign(arcs, level, tolerance)
             assigned = keep(assigned)
         if members:
-            merged = members.join(assigned.toDF("community", "merged"), "community")
+            merged = look_up_counted(members, assigned.toDF("community", "merged"), "community", "inner")
             members = memberships.replace(merged.selectExpr("node", "merged as community"))
         else:
             members = assigned

@@ -2,7 +2,7 @@
 
 In each pass every node merges into the neighbour with the lowest hash. The graph shrinks by a constant
 factor per pass whatever its shape, so a long chain takes logarithmic time, and finished components drop
-out. Neighbours are only ever aggregated, so a hub is no harder than any other node.
+out. Neighbours are only ever aggregated, and the joins on a hub or on a giant component are salted.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.operators.lookup import look_up, look_up_counted
 from wardlight.sources.scratch import LoopTable, materialize, temporary_tables
 
 
@@ -24,19 +25,21 @@ def connected_components(members: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def name_groups(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``component`` and ``size`` for groups given as (node, label) rows. An unlabelled node is alone."""
+    """Add ``component`` and ``size`` for groups stored as (node, label) rows. An unlabelled node is alone."""
     labelled = materialize(
-        members.join(labels.toDF("node", "label"), "node", "left").withColumn("label", F.coalesce("label", "node"))
+        look_up_counted(members, labels.toDF("node", "label"), "node").withColumn("label", F.coalesce("label", "node"))
     )
     totals = labelled.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return labelled.join(materialize(totals), "label").drop("label")
+    return look_up(labelled, totals, "label", "inner", uses="size").drop("label")
 
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace the ends ``a`` and ``b`` of each edge by their labels, given as (node, label) rows."""
+    """Replace the ends ``a`` and ``b`` of each stored edge by their labels, stored as (node, label) rows."""
+    moved = edges
     for end in ("a", "b"):
-        edges = edges.join(labels.toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
-    return edges
+        labelled = look_up_counted(moved, labels.toDF(end, "label"), end, "inner", counted_in=edges)
+        moved = labelled.drop(end).withColumnRenamed("label", end)
+    return moved
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
@@ -60,8 +63,8 @@ def _roots(edges: DataFrame) -> DataFrame:
         merges.append(leaders)
         edges = graphs.replace(_simplify(relabel(edges, leaders)))
 
-    roots = edges.toDF("node", "root").where("false")
+    roots, levels = edges.toDF("node", "root").where("false"), LoopTable(edges.sparkSession)
     for leaders in reversed(merges):
-        followed = leaders.join(roots.toDF("leader", "root"), "leader", "left")
-        roots = followed.selectExpr("node", "coalesce(root, leader) as root")
+        followed = look_up_counted(leaders, roots.toDF("leader", "root"), "leader")
+        roots = levels.replace(followed.selectExpr("node", "coalesce(root, leader) as root"))
     return roots
