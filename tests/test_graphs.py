@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, rows, run_sql, settings, stay
+from tests.support import at, final_plan, frame, rows, run_sql, settings, stay
 from wardlight.networks import care, persons, queries
 from wardlight.networks.expected_sql import HOSPITAL_MOVES
 from wardlight.operators import pagerank
+from wardlight.operators.communities import communities
 from wardlight.operators.components import connected_components, relabel
 from wardlight.operators.lookup import BROADCAST_BYTES_SETTING
+from wardlight.sources import scratch
 from wardlight.sources.tables import read_tables
 
 ONLY_PLAIN_SHUFFLES = {
@@ -143,3 +145,18 @@ def test_no_link_between_patients_is_missed_or_invented(spark):
             person.update(dict.fromkeys(merged, merged))
     expected = [(number, min(members), len(members)) for number, members in person.items()]
     assert rows(persons.link_patients(frame(spark, "patient", patients))) == expected
+
+
+def test_no_sweep_broadcasts_the_nodes(spark, monkeypatch):
+    plans, write_table = [], scratch._write_table
+
+    def observe(folder, step):
+        if "hope" in step.columns:
+            plans.append(final_plan(step))
+        return write_table(folder, step)
+
+    monkeypatch.setattr(scratch, "_write_table", observe)
+    found = dict(rows(communities(spark.range(2).selectExpr("2 * id as a", "2 * id + 1 as b", "1L as weight"))))
+    assert found[0] == found[1] != found[2] == found[3]
+    assert plans
+    assert not any("Broadcast" in plan for plan in plans)

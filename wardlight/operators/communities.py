@@ -11,6 +11,8 @@ lost, fewer nodes move at once. Sweeps and levels end when they stop gaining.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from wardlight.operators.combine import fresh_key, union_all
 from wardlight.operators.components import relabel
 from wardlight.operators.lookup import look_up_counted
+from wardlight.session import shuffle_width
 from wardlight.sources.scratch import LoopTable, materialize, temporary_tables
 
 log = logging.getLogger(__name__)
@@ -35,8 +38,8 @@ def communities(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
     arcs = edges.selectExpr("stack(2, a, b, b, a) as (a, b)", "weight")
     for level in count():
         arcs = graphs.replace(arcs.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
-        with temporary_tables(spark) as keep:
-            assigned, gain = _assign(arcs, level, tolerance)
+        with temporary_tables(spark) as keep, _links_by_end(arcs) as links:
+            assigned, gain = _assign(arcs, links, level, tolerance)
             assigned = keep(assigned)
         if members:
             merged = look_up_counted(members, assigned.toDF("community", "merged"), "community", "inner")
@@ -48,20 +51,33 @@ def communities(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
         arcs = relabel(arcs, assigned)
 
 
-def _assign(arcs: DataFrame, level: int, tolerance: float) -> tuple[DataFrame, float]:
+@contextmanager
+def _links_by_end(arcs: DataFrame) -> Iterator[DataFrame]:
+    """The arcs between different nodes, partitioned by ``b`` once for all sweeps of a level."""
+    links = arcs.where("a != b").repartition(shuffle_width(arcs.sparkSession), "b").sortWithinPartitions("b").persist()
+    try:
+        yield links
+    finally:
+        links.unpersist()
+
+
+def _assign(arcs: DataFrame, links: DataFrame, level: int, tolerance: float) -> tuple[DataFrame, float]:
     """Each node's community on one level, and how much modularity that gains over leaving every node alone."""
-    degrees = materialize(arcs.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree")))
-    total_degree = degrees.agg(F.sum("degree")).first()[0] or 1
-    members = degrees.withColumn("community", F.col("node"))
-    first = modularity = _modularity(arcs, members.withColumn("hope", F.lit(0.0)), total_degree)[0]
+    weights = F.sum("weight").alias("degree"), F.expr("sum(if(a = b, weight, 0)) as loop")
+    degrees = materialize(arcs.groupBy(F.col("a").alias("node")).agg(*weights))
+    total_degree, loops = degrees.agg(F.sum("degree"), F.sum("loop")).first()
+    total_degree, loops = total_degree or 1, loops or 0
     accepted, trials = LoopTable(arcs.sparkSession), LoopTable(arcs.sparkSession)
+    alone = degrees.selectExpr("node", "degree", "node as community", "0D as hope")
+    members = accepted.replace(_with_moves(links, alone, total_degree, level))
+    first = modularity = _modularity(members, loops, total_degree)[0]
     one_in, idle_sweeps = 1, 0
     for sweep in count():
-        trial = trials.replace(_sweep(arcs, members, total_degree, level, sweep, one_in))
-        reached, hoped = _modularity(arcs, trial, total_degree)
+        trial = trials.replace(_with_moves(links, _sweep(members, sweep, one_in), total_degree, level))
+        reached, hoped = _modularity(trial, loops, total_degree)
         gain = reached - modularity
         if gain > 0:
-            members, modularity, accepted, trials = trial.drop("hope"), reached, trials, accepted
+            members, modularity, accepted, trials = trial, reached, trials, accepted
             log.debug("Level %d, sweep %d: modularity %f", level, sweep, modularity)
         if gain <= 0 and hoped > tolerance:
             one_in *= 2
@@ -71,38 +87,54 @@ def _assign(arcs: DataFrame, level: int, tolerance: float) -> tuple[DataFrame, f
             return members.select("node", "community"), modularity - first
 
 
-def _modularity(arcs: DataFrame, members: DataFrame, total_degree: int) -> tuple[float, float]:
+def _modularity(members: DataFrame, loops: int, total_degree: int) -> tuple[float, float]:
     """The modularity of an assignment, and the sum of the gains that its moves would each have made alone."""
-    inside = relabel(arcs, members.select("node", "community")).where("a = b").select("weight")
-    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"), F.sum("hope").alias("hope"))
-    squared = "cast(volume as decimal(19,0)) * cast(volume as decimal(18,0))"
-    sums = union_all([inside, volumes]).selectExpr("sum(weight)", f"sum({squared})", "sum(hope)").first()
+    volumes = members.groupBy("community").agg(*(F.sum(name).alias(name) for name in ("inside", "degree", "hope")))
+    squared = "cast(degree as decimal(19,0)) * cast(degree as decimal(18,0))"
+    sums = volumes.select(F.sum("inside") + loops, F.expr(f"sum({squared})"), F.sum("hope")).first()
     weight, squares, hope = (float(value or 0) for value in sums)
     return weight / total_degree - squares / total_degree**2, 2 * hope / total_degree
 
 
-def _sweep(arcs: DataFrame, members: DataFrame, total_degree: int, level: int, sweep: int, one_in: int) -> DataFrame:
+def _sweep(members: DataFrame, sweep: int, one_in: int) -> DataFrame:
     """Move one node in ``one_in`` to its best community. ``hope`` is the weight that the move alone would gain.
 
     Two nodes that chose each other would swap places forever. So communities are put in a random order,
     and one sweep allows only moves down that order, the next only moves up.
     """
-    ties = arcs.where("a != b").join(members.selectExpr("node as b", "community"), "b")
-    own = members.selectExpr("node", "community", "0L as weight")
+    move, is_chosen = "up" if sweep % 2 else "down", f"xxhash64({sweep}, node) % {one_in} = 0"
+    return members.selectExpr(
+        "node",
+        "degree",
+        f"if({is_chosen}, {move}, community) as community",
+        f"if({is_chosen}, hope_{move}, 0D) as hope",
+    )
+
+
+def _with_moves(links: DataFrame, members: DataFrame, total_degree: int, level: int) -> DataFrame:
+    """Add each member's weight ``inside`` its community, and its best communities ``up`` and ``down`` with their hopes.
+
+    This one pass over the links both rates an assignment and prepares the next sweep. Its joins are merged:
+    a broadcast would take all nodes through the driver in every sweep.
+    """
     volumes = members.groupBy(fresh_key("community")).agg(F.sum("degree").alias("volume")).select("key.*", "volume")
+    placed = members.selectExpr("node as b", "community").join(volumes.hint("merge"), "community")
+    ties = links.join(placed.hint("merge"), "b").selectExpr("a as node", "community", "volume", "weight")
+    own = placed.selectExpr("b as node", "community", "volume", "0L as weight")
     gain = f"weight - degree / {total_degree} * (volume - if(community = current, degree, 0))"
-    in_direction = f"xxhash64({level}, community) {'>' if sweep % 2 else '<'} xxhash64({level}, current)"
+    moves = []
+    for move, order in {"up": ">", "down": "<"}.items():
+        allowed = f"stays or xxhash64({level}, community) {order} xxhash64({level}, current)"
+        moves.append(f"max(if({allowed}, struct(gain, stays, community), null)).community as {move}")
+        moves.append(f"max(if({allowed}, gain, null)) - max(if(stays, gain, null)) as hope_{move}")
     return (
-        union_all([ties.selectExpr("a as node", "community", "weight"), own])
-        .groupBy("node", "community")
+        union_all([ties, own])
+        .repartition("node")
+        .groupBy("node", "community", "volume")
         .agg(F.sum("weight").alias("weight"))
-        .join(volumes, "community")
-        .join(members.withColumnRenamed("community", "current"), "node")
-        .where(f"community = current or ({in_direction} and xxhash64({sweep}, node) % {one_in} = 0)")
-        .groupBy(fresh_key("node", "degree"))
-        .agg(
-            F.expr(f"max_by(community, struct({gain}, community = current, community)) as community"),
-            F.expr(f"max({gain}) - max(if(community = current, {gain}, null)) as hope"),
-        )
-        .select("key.*", "community", "hope")
+        .join(members.withColumnRenamed("community", "current").hint("merge"), "node")
+        .selectExpr("*", f"{gain} as gain", "community = current as stays")
+        .groupBy("node", "degree", "current")
+        .agg(F.max("hope").alias("hope"), F.expr("max(if(stays, weight, null)) as inside"), *map(F.expr, moves))
+        .withColumnRenamed("current", "community")
     )
