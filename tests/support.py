@@ -2,7 +2,8 @@
 
 import csv
 import math
-from contextlib import contextmanager
+import random
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -159,3 +160,25 @@ def final_plan(result):
     """The physical plan as it was run, after adaptive execution."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def noise(seed, length=10_000):
+    """Made-up text that a shuffle cannot compress."""
+    return random.Random(seed).randbytes(length // 2).hex()
+
+
+def with_shuffled_bytes(spark, action):
+    """The action's result, and the size of the shuffle files that it leaves if Spark itself broadcasts nothing."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def sizes():
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).rglob("shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = action()
+    return result, sum(size for file, size in sizes().items() if file not in before)

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import at, record, rows, settings, write_tables
+from tests.support import at, noise, record, rows, settings, with_shuffled_bytes, write_tables
 from wardlight.ingest import load, queries
 from wardlight.ingest.cleaning import TextRules
 from wardlight.operators.ordered import SLICE_ROWS_SETTING
@@ -155,3 +155,13 @@ def test_very_long_lines_are_split_whole(spark):
     lines = spark.createDataFrame([(1, quoted + ",x"), (2, quoted[:-1]), (3, '"",' * 50_000)], "line int, text string")
     split = lines.select("line", csv_records.split_record("text"))
     assert rows(split) == [(1, [note, "x"]), (2, None), (3, [""] * 50_001)]
+
+
+def test_only_records_of_several_lines_are_shuffled(spark, tmp_path):
+    texts = ["a", '"first\nenclosed\nlast"', *map(noise, range(100))]
+    folder = write_files(tmp_path / "in", a="\n".join(texts))
+    found, shuffled = with_shuffled_bytes(
+        spark, lambda: rows(csv_records.read_records(spark, [folder]), "line_id", "line_text")
+    )
+    assert [text for _, text in found] == texts
+    assert shuffled < sum(map(len, texts)) / 10

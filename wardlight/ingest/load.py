@@ -18,7 +18,7 @@ from wardlight.operators.combine import union_all
 from wardlight.operators.ordered import position, scan
 from wardlight.schema import ADMISSION, PARENT_TABLES, RAW_FIELDS, STORED_TABLES, TEST_RESULT, Table
 from wardlight.session import run_together
-from wardlight.sources.scratch import materialize, temporary_tables
+from wardlight.sources.scratch import compressed_tables, materialize, temporary_tables
 from wardlight.sources.store import Draft, Store
 from wardlight.sources.tables import Tables
 
@@ -60,6 +60,7 @@ class Delivery:
     Without a ``name``, a delivery is known by a digest of its records as they came, with their order and file names.
     """
 
+    @compressed_tables()
     def __init__(self, raw: DataFrame, name: str | None = None, rules: TextRules = TextRules()):
         self.has_lines = "line" in raw.columns
         content = ["line"] if self.has_lines else [part for part in ("file_name", *RAW_FIELDS) if part in raw.columns]
@@ -199,6 +200,7 @@ def add_records(draft: Draft, delivery: Delivery) -> LoadReport:
     return report
 
 
+@compressed_tables()
 def _add_accepted(draft: Draft, records: DataFrame, label: Column) -> dict[str, int]:
     append = KeyedAppend(draft)
     known, numbered = _number_new_rows(append, records)

@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.operators.lookup import look_up_stored
 from wardlight.operators.ordered import following, position, running_max, scan
-from wardlight.sources.scratch import materialize
+from wardlight.sources.scratch import compressed_tables, materialize
 from wardlight.sources.text_lines import read_lines
 
 # A quote that stays open for more lines than this was left open by mistake.
@@ -26,6 +27,7 @@ _WELL_QUOTED = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _ENDS_IN_QUOTES = rf'^(?:(?:{_OPENED_FIELD}"|(?!"))[^,]*+,)*+{_OPENED_FIELD}\z'
 
 
+@compressed_tables()
 def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The records of CSV files as ``line_text``, with the ``read_lines`` columns of the line on which each begins.
 
@@ -33,9 +35,14 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     a later line against the rules. From there on, the file's records cannot be told apart with certainty.
     """
     lines = read_lines(spark, paths)
-    parts = materialize(_parts_of_long_records(lines))
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
+    odd, even = materialize(lines.where(quotes % 2 == 1)), lines.where(quotes % 2 == 0)
+    parts = materialize(_parts_of_long_records(odd))
+    # A line with an even number of quotes is part of a longer record only between that record's first and last line.
+    enclosed = materialize(parts.select("line_id").join(odd, "line_id", "anti"))
     rejoined = (
-        lines.join(parts, "line_id")
+        odd.unionByName(look_up_stored(even, enclosed, "line_id", "left_semi"))
+        .join(parts, "line_id")
         .groupBy("file_name", "received_at", F.col("first_line").alias("line_id"))
         .agg(
             F.min("line_no").alias("line_no"),
@@ -44,20 +51,20 @@ def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         )
     )
     record = F.btrim("text", F.lit("\r\n"))
-    single = lines.join(parts, "line_id", "anti").withColumn("is_tangled", F.lit(False))
+    single = odd.join(parts, "line_id", "anti").unionByName(look_up_stored(even, enclosed, "line_id", "left_anti"))
+    single = single.withColumn("is_tangled", F.lit(False))
     records = single.unionByName(materialize(rejoined.withColumn("is_tangled", ~record.rlike(_WELL_QUOTED))))
     return records.withColumn("line_text", record).drop("text")
 
 
-def _parts_of_long_records(lines: DataFrame) -> DataFrame:
+def _parts_of_long_records(odd: DataFrame) -> DataFrame:
     """The ``line_id`` and the record's ``first_line`` for each line of a record that ends its first line in quotes.
 
     Take the lines with an odd number of quotes. One that cannot open a field leaves the file outside quotes, whether
     it closed a field or held a stray quote. The others after it open and close a field by turns.
     """
-    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
     can_open = F.col("text").rlike(_ENDS_IN_QUOTES).alias("can_open")
-    odd = materialize(lines.where(quotes % 2 == 1).select("file_name", "line_id", can_open))
+    odd = materialize(odd.select("file_name", "line_id", can_open))
     outside = running_max(F.when(~F.col("can_open"), F.col("place")))
     last_line = f"if(next_odd - line_id < {MAX_RECORD_LINES}, next_odd, line_id)"
     return (

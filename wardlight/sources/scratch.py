@@ -16,7 +16,11 @@ from wardlight.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Version 2 of Parquet stores rising numbers, such as those of lines and rows, as their differences.
+_COMPRESSED = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _block_folder: ContextVar[OwnFolder | None] = ContextVar("block_folder", default=None)
+_is_compressed: ContextVar[bool] = ContextVar("is_compressed", default=False)
 _run_folders: dict[str, OwnFolder] = {}
 _run_folders_lock = Lock()
 
@@ -50,7 +54,8 @@ def _current_folder(spark: SparkSession) -> OwnFolder:
 
 def _write_table(folder: OwnFolder, rows: DataFrame) -> DataFrame:
     path = f"{folder.path}/table-{uuid4().hex}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    writer = rows.write.options(**_COMPRESSED) if _is_compressed.get() else rows.write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -70,6 +75,16 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
         folder.remove()
 
 
+@contextmanager
+def compressed_tables() -> Iterator[None]:
+    """Spend more time on compressing what is materialized inside the block, or the function that this decorates."""
+    token = _is_compressed.set(True)
+    try:
+        yield
+    finally:
+        _is_compressed.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table, and return that table.
 

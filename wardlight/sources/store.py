@@ -266,5 +266,5 @@ class Draft(Snapshot):
             # Rebalancing gives each partition few files, and still spreads a large one over many tasks.
             rows.hint("rebalance", *entry.partition_by).write.partitionBy(entry.partition_by).parquet(path)
         else:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression="zstd")
         return folder

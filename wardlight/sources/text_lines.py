@@ -33,7 +33,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.max("serial").alias("last"),
         F.min(F.when(~F.col("text").isin("\n", "\r\n", "\r", "\n\r"), F.col("serial"))).alias("first_filled"),
     )
-    # These windows see one row per input split.
+    # These windows and the broadcast see one row per input split.
     in_file = Window.partitionBy("file_name")
     shifts = blocks.withColumns(
         {
@@ -42,7 +42,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         }
     ).withColumn("first_line_no", F.min(F.col("first_filled") + F.col("to_line_no")).over(in_file))
     return (
-        landed.join(materialize(shifts), block_key)
+        landed.join(F.broadcast(materialize(shifts)), block_key)
         .withColumn("line_no", F.expr("serial + to_line_no"))
         .where("line_no >= first_line_no")
         .selectExpr(

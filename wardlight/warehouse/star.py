@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable, Collection
 from functools import partial
 
@@ -102,7 +103,9 @@ def write_star(sources: StoredTables, draft: Draft, views: Collection[str] = tup
     unknown = sorted(set(views) - set(MODELS))
     if unknown:
         raise ValueError(f"Unknown models: {', '.join(unknown)}")
-    draft.replace_all({name: model(sources) for name, model in MODELS.items() if name not in views})
+    # Stored results compress so well that Spark would broadcast millions of them.
+    merged = {TEST_RESULT.name: sources[TEST_RESULT.name].hint("merge")} if FACT not in views else {}
+    draft.replace_all({name: model(ChainMap(merged, sources)) for name, model in MODELS.items() if name not in views})
     for name in views:
         draft.drop(name)
     location = sources.store.root if isinstance(sources, Snapshot) else sources.folder
