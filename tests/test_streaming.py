@@ -16,10 +16,12 @@ from tests.support import (
     assert_matches_sql,
     at,
     change,
+    noise,
     record,
     rows,
     run_sql,
     stay,
+    with_shuffled_bytes,
     write_csv,
     write_tables,
 )
@@ -247,3 +249,13 @@ def test_records_that_only_look_alike_when_joined_are_all_passed_on(spark, store
             feed.deliver("raw_admissions", content)
         passed_on = queries.stream_drop_resent_rows(spark, feed.path, store.root)
     assert sorted(rows(passed_on, "doctor", "hospital"), key=repr) == sorted(distinct, key=repr)
+
+
+def test_records_are_not_shuffled_whole_for_every_parent(spark, tmp_path):
+    expected = [(row, f"Patient {row % 7}", f"Doctor {row % 5}", f"Hill {row % 3}", noise(row)) for row in range(100)]
+    fields = ("name", "doctor", "hospital", "test_results")
+    folder = write_tables(tmp_path, raw_admissions=[record(row, **dict(zip(fields, rest))) for row, *rest in expected])
+    columns = ("source_row", "patient_name", "doctor_name", "hospital_name", "test_result")
+    found, size = with_shuffled_bytes(spark, lambda: rows(queries.stream_ingest_admissions(spark, folder), *columns))
+    assert found == expected
+    assert size < 4 * sum(len(row[-1]) for row in expected)

@@ -216,7 +216,8 @@ def _add_accepted(draft: Draft, records: DataFrame, label: Column) -> dict[str,
         "admission_id": F.col("place") + append.highest_id(ADMISSION),
         "test_result_id": F.when(F.isnotnull("test_result"), F.col("place") + append.highest_id(TEST_RESULT)),
     }
-    resolved = normalize.attach_ids(records, dict(zip(PARENT_TABLES, parents))).join(places, "source_row")
+    resolved = normalize.attach_ids_by_row(records, dict(zip(PARENT_TABLES, parents)))
+    resolved = resolved.join(places.hint("merge"), "source_row")
     columns = (*ADMISSION.columns, "test_result_id", "test_result", "source_row")
     keyed = materialize(resolved.withColumns(ids).select(*columns))
     run_together(

@@ -35,6 +35,9 @@ NATURAL_KEYS = {
     MEDICATION: ["medication_name"],
 }
 
+# The parent tables that grow with the admissions. The others are short lists.
+_GROWING = (PATIENT, DOCTOR, HOSPITAL)
+
 
 def first_seen(records: DataFrame, parent: Table) -> DataFrame:
     """The distinct parent rows that the records name, each with the ``first_row`` that names it."""
@@ -113,6 +116,23 @@ def attach_ids(records: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFr
     return records
 
 
+def attach_ids_by_row(records: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFrame:
+    """``attach_ids`` for stored records with a ``source_row``, without shuffling whole records once per parent.
+
+    Only a row's number and one name go to each large parent, and the ids meet the rest of the record by that number.
+    Records whose numbers repeat cannot be put together that way, and are joined whole.
+    """
+    if not records.groupBy("source_row").count().where("count > 1").isEmpty():
+        return attach_ids(records, parents)
+    resolved = attach_ids(records, {parent: rows for parent, rows in parents.items() if parent not in _GROWING})
+    for parent in _GROWING:
+        # Patients are nearly as many as the records, and their compressed size would invite a broadcast.
+        rows = parents[parent].hint("merge") if parent is PATIENT else parents[parent]
+        ids = attach_ids(records, {parent: rows}).select("source_row", parent.key)
+        resolved = resolved.join(ids, "source_row")
+    return resolved
+
+
 def resolve_ids(records: DataFrame, tables: Tables) -> DataFrame:
     """Look up each record's six ids in the stored tables, without adding to those."""
     lookups = run_together(

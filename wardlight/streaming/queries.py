@@ -21,8 +21,11 @@ def stream_ingest_admissions(spark: SparkSession, folder: str, target: str | Non
     intake.ingest_records(arriving(spark, folder, "raw_admissions"), Sink(store)).awaitTermination()
     tables = store.snapshot()
     loaded = delivered_admissions(tables)
+    # Names are looked up beside the admissions, so that each is shuffled once instead of through every later join.
     for parent in (PATIENT, DOCTOR, HOSPITAL):
-        loaded = loaded.join(tables[parent.name], parent.key)
+        names = tables[parent.name].hint("merge") if parent is PATIENT else tables[parent.name]
+        named = tables["admission"].select("admission_id", parent.key).join(names, parent.key)
+        loaded = loaded.drop(parent.key).join(named, "admission_id")
     return loaded.selectExpr(
         "source_row",
         "admission_id",
