@@ -20,15 +20,16 @@ _DIALECT = {
 _RECORDS_PER_FILE = 1_000_000
 
 
-def write(rows: DataFrame, folder: str) -> None:
+def write(rows: DataFrame, folder: str, compression: str = "none", partition_by: Sequence[str] = ()) -> None:
     """Write to a new folder, with a header in each file. Null and empty text both become an empty field."""
-    rows.write.options(
+    writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
+    writer.options(
         **_DIALECT,
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=_RECORDS_PER_FILE,
-    ).csv(folder)
+    ).csv(folder, compression=compression)
 
 
 def read_typed(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
