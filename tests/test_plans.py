@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import odd_tables
-from tests.support import arrow_table, final_plan, settings
+from tests.support import arrow_table, final_plan, frame, settings, stay
 from wardlight.dashboard import figures
 from wardlight.dashboard import queries as dashboard
 from wardlight.dashboard.filters import DEFAULT_SELECTION
@@ -124,3 +124,11 @@ def test_the_cube_does_not_shuffle_expanded_patients(spark, small_folder):
     plan = final_plan(rollups.billing_cube(read_table(spark, small_folder, "admission")))
     after_expansion = plan.partition("Generate")[0]
     assert set(re.findall(r"Exchange hashpartitioning\((\w+)#", after_expansion)) == {"admission_year"}
+
+
+@pytest.mark.parametrize(("stays", "tasks"), [(60_000, 2), (190_000, 4)])
+def test_the_cube_expands_more_stays_in_more_tasks(spark, stays, tasks):
+    admission = spark.range(stays).toDF("patient_id").crossJoin(frame(spark, "admission", [stay(1)]).drop("patient_id"))
+    cube = rollups.billing_cube(admission)
+    assert re.search(rf"hashpartitioning\(patient_id#\w+, {tasks}\), REPARTITION_BY_NUM", final_plan(cube))
+    assert [row.patients for row in cube.collect()] == [stays] * 16

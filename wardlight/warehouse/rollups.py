@@ -21,6 +21,7 @@ _BILLING_LEDGER = "monthly_billing_changes"
 _BILLING_SOURCE_NOTE = "monthly_billing_source"
 _HOSPITAL_MONTH = ["hospital_id", "month_start"]
 _CUBE_DIMENSIONS = ("admission_year", "admission_type", "insurance_id", "condition_id")
+_CUBE_STAYS_PER_TASK = 50_000
 
 
 def _with_month(admissions: DataFrame) -> DataFrame:
@@ -134,14 +135,16 @@ def _patients_per_slice(stays: DataFrame) -> DataFrame:
 
     ``cube`` with a distinct count would shuffle 16 rows per admission. Here each patient's distinct finest
     cells, which are few however many stays they have, are brought together first. The 16-fold expansion and
-    the removal of repeats then need no shuffle.
+    the removal of repeats then need no shuffle. Spark would size those tasks by the bytes before the expansion,
+    so their number is set from the rows instead.
     """
+    tasks = stays.count() // _CUBE_STAYS_PER_TASK + 1
     subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(_CUBE_DIMENSIONS) - 1)))
     kept = [f"if(getbit(subset, {bit}) = 1, {name}, null) as {name}" for bit, name in enumerate(_CUBE_DIMENSIONS)]
     return (
         stays.select("patient_id", *_CUBE_DIMENSIONS)
         .distinct()
-        .repartition("patient_id")
+        .repartition(tasks, "patient_id")
         .withColumn("subset", subsets)
         .selectExpr("patient_id", *kept)
         .distinct()
