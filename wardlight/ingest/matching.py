@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.ingest.normalize import NATURAL_KEYS
+from wardlight.operators.combine import union_all
+from wardlight.operators.lookup import look_up_stored
 from wardlight.schema import CONDITION, DOCTOR, HOSPITAL, INSURER, MEDICATION, PATIENT, Table
-from wardlight.sources.scratch import materialize
+from wardlight.sources.scratch import compressed_tables, materialize
 from wardlight.sources.tables import Tables
 
 # What makes two rows the same stay, and what may then differ between them.
@@ -25,16 +27,27 @@ COMPARED = (
 _SUBSETS = 2 ** len(COMPARED)
 
 
+@compressed_tables()
 def match_records(records: DataFrame, tables: Tables) -> DataFrame:
     """For each typed record, the stored admission of the same stay that differs least, then has the lowest id.
 
     Copies on either side are compared once. A stay with more stored variants than there are subsets of the compared
     columns, as a placeholder patient's may have, is matched by an equi-join per subset instead of pair by pair.
+
+    Both sides are first narrowed to the visits that they share, by a hash of patient and date, so that only those
+    rows are shuffled with their texts. Equal hashes decide nothing: what remains is compared by value.
     """
     keyed = [F.struct(*_STAY).alias("stay"), F.struct(*COMPARED).alias("facts")]
-    delivered = materialize(records.select("source_row", *keyed))
+    patient = F.xxhash64(*(f"stay.{column}" for column in NATURAL_KEYS[PATIENT]))
+    typed = materialize(records.select("source_row", *keyed)).select("*", _visit(patient, "stay.date_of_admission"))
+    shared = materialize(_stored_visits(tables).join(typed, "visit", "semi"))
+    visits = materialize(shared.select("visit").distinct())
+    delivered = materialize(look_up_stored(typed, visits, "visit", "left_semi").drop("visit"))
+    unseen = look_up_stored(typed.select("source_row", "visit"), visits, "visit", "left_anti")
+
     versions = delivered.select("stay", "facts").distinct()
-    stored = materialize(_stored_versions(tables, delivered.select("stay").distinct()))
+    candidates = look_up_stored(tables["admission"], shared.select("admission_id"), "admission_id", "left_semi")
+    stored = materialize(_stored_versions(candidates, tables))
     crowded = materialize(stored.groupBy("stay").count().where(F.col("count") > _SUBSETS))
 
     pairs = versions.join(stored.join(crowded, "stay", "anti"), "stay")
@@ -49,7 +62,8 @@ def match_records(records: DataFrame, tables: Tables) -> DataFrame:
     closest = pairs.withColumn("differing", differing).groupBy("stay", "facts").agg(
         F.min(F.struct(F.size("differing").alias("differences"), "admission_id", "differing")).alias("best")
     )
-    return delivered.join(materialize(closest), ["stay", "facts"], "left").selectExpr(
+    compared = delivered.join(materialize(closest), ["stay", "facts"], "left")
+    return union_all([compared.select("source_row", "best"), unseen.select("source_row")]).selectExpr(
         "source_row",
         "case when best is null then 'new' when best.differences = 0 then 'stored' else 'differs' end as status",
         "best.admission_id",
@@ -57,17 +71,28 @@ def match_records(records: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def _stored_versions(tables: Tables, stays: DataFrame) -> DataFrame:
-    """The distinct ``stored`` facts of the given stays, each with its lowest ``admission_id``."""
+def _visit(patient_hash: Column, date: str) -> Column:
+    return F.xxhash64(patient_hash, date).alias("visit")
+
+
+def _stored_visits(tables: Tables) -> DataFrame:
+    """The ``admission_id`` and ``visit`` of each stored admission of a listed patient."""
+    patients = tables[PATIENT.name].select(PATIENT.key, F.xxhash64(*PATIENT.attributes).alias("patient"))
+    listed = tables["admission"].join(patients, PATIENT.key)
+    return listed.select("admission_id", _visit(F.col("patient"), "date_of_admission"))
+
+
+def _stored_versions(admission: DataFrame, tables: Tables) -> DataFrame:
+    """The distinct ``stored`` facts of the given admissions' stays, each with its lowest ``admission_id``."""
 
     def with_names(rows: DataFrame, parents: tuple[Table, ...], how: str) -> DataFrame:
         for parent in parents:
             rows = rows.join(tables[parent.name].toDF(parent.key, *NATURAL_KEYS[parent]), parent.key, how)
         return rows
 
-    named = with_names(tables["admission"], (PATIENT, HOSPITAL), "inner").withColumn("stay", F.struct(*_STAY))
+    named = with_names(admission, (PATIENT, HOSPITAL), "inner").withColumn("stay", F.struct(*_STAY))
     return (
-        with_names(named.join(stays, "stay", "semi"), (DOCTOR, INSURER, CONDITION, MEDICATION), "left")
+        with_names(named, (DOCTOR, INSURER, CONDITION, MEDICATION), "left")
         .groupBy("stay", F.struct(*COMPARED).alias("stored"))
         .agg(F.min("admission_id").alias("admission_id"))
     )
