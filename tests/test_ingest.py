@@ -3,7 +3,20 @@ from pathlib import Path
 import pytest
 
 from tests import odd_tables
-from tests.support import assert_matches_sql, at, frame, record, rows, run_sql, settings, stay, write_csv, write_tables
+from tests.support import (
+    assert_matches_sql,
+    at,
+    frame,
+    noise,
+    record,
+    rows,
+    run_sql,
+    settings,
+    stay,
+    with_shuffled_bytes,
+    write_csv,
+    write_tables,
+)
 from wardlight.ingest import cleaning, expected_sql, load, queries
 from wardlight.ingest.deliveries import read_delivery
 from wardlight.ingest.keys import DuplicateKey, KeyedAppend
@@ -158,3 +171,20 @@ def test_merging_a_delivery_again_adds_no_patient(spark, store, odd_folder):
     merged = queries.merge_patients(spark, odd_folder).drop("is_new")
     store.publish({"patient": merged, "raw_admissions": raw(spark, *odd_tables.build()["raw_admissions"])})
     assert rows(queries.merge_patients(spark, store.root).drop("is_new")) == rows(merged)
+
+
+def test_an_append_does_not_shuffle_the_stored_admissions(spark, tmp_path):
+    stays = [stay(key, admission_type=noise(key)) for key in range(1, 101)]
+    stored = {table.name: [] for table in STORED_TABLES} | {"admission": stays}
+    folder = write_tables(tmp_path, raw_admissions=[record(7), record(9)], **stored)
+    found, shuffled = with_shuffled_bytes(
+        spark, lambda: rows(queries.append_admissions(spark, folder), "source_row", "admission_id", "test_result")
+    )
+    assert found == [(7, 101, "Normal"), (9, 102, "Normal")]
+    assert shuffled < sum(len(row["admission_type"]) for row in stays) / 10
+
+
+def test_a_delivery_without_accepted_records_has_no_admissions(spark, store):
+    load.append_delivery(raw(spark, record(1)), store)
+    report = load.append_delivery(raw(spark, record(1, age="-1")), store)
+    assert load.delivered_admissions(store.snapshot(), report.delivery).isEmpty()

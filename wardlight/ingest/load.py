@@ -260,7 +260,14 @@ def copy_tables(tables: Tables, store: Store) -> None:
 
 def delivered_admissions(tables: Tables, delivery: str | None = None) -> DataFrame:
     """The stored admission and test result of each loaded record, for one delivery or for all."""
-    lineage = tables[LINEAGE].where(F.col("delivery") == delivery) if delivery else tables[LINEAGE]
-    return lineage.join(tables[ADMISSION.name], "admission_id").join(
-        tables[TEST_RESULT.name], ["admission_id", "test_result_id"], "left"
-    )
+    lineage, admission, results = tables[LINEAGE], tables[ADMISSION.name], tables[TEST_RESULT.name]
+    if delivery:
+        # A delivery's ids are consecutive, so the scans can skip the rows of all others.
+        lineage = lineage.where(F.col("delivery") == delivery)
+        in_range = F.col(ADMISSION.key).between(*lineage.agg(F.min(ADMISSION.key), F.max(ADMISSION.key)).first())
+        admission, results = admission.where(in_range), results.where(in_range)
+    keys = [ADMISSION.key, TEST_RESULT.key]
+    # The narrow tables are joined first, so that the admissions are shuffled once. All three have a row per record,
+    # so none is broadcast, however small its files are.
+    joined = lineage.join(results.hint("merge"), keys, "left").join(admission.hint("merge"), ADMISSION.key)
+    return joined.select(*keys, "delivery", "source_row", *ADMISSION.attributes, "test_result")
