@@ -17,10 +17,11 @@ from tests.support import (
     write_csv,
     write_tables,
 )
-from wardlight.ingest import cleaning, expected_sql, load, queries
+from wardlight.ingest import cleaning, expected_sql, load, normalize, queries
 from wardlight.ingest.deliveries import read_delivery
 from wardlight.ingest.keys import DuplicateKey, KeyedAppend
 from wardlight.schema import DOCTOR, PARENT_TABLES, RAW_FIELDS, STORED_TABLES
+from wardlight.sources.scratch import materialize
 
 
 def raw(spark, *records):
@@ -188,3 +189,16 @@ def test_a_delivery_without_accepted_records_has_no_admissions(spark, store):
     load.append_delivery(raw(spark, record(1)), store)
     report = load.append_delivery(raw(spark, record(1, age="-1")), store)
     assert load.delivered_admissions(store.snapshot(), report.delivery).isEmpty()
+
+
+def test_looking_up_all_six_ids_shuffles_whole_records_once(spark):
+    names = [column for columns in normalize.NATURAL_KEYS.values() for column in columns]
+    content = [(row, noise(row), *[str(row % 3)] * len(names)) for row in range(100)]
+    records = materialize(spark.createDataFrame(content, ["source_row", "test_result", *names]))
+    parents = {table: normalize.number_parents(normalize.first_seen(records, table), table) for table in PARENT_TABLES}
+    # While the result is held here, Spark cannot clean up its shuffle files before they are counted.
+    resolved = normalize.attach_ids_by_row(records, parents)
+    resolved = resolved.select("source_row", "test_result", *(table.key for table in PARENT_TABLES))
+    found, shuffled = with_shuffled_bytes(spark, resolved.collect)
+    assert sorted(found) == [(row, noise(row), *[row % 3 + 1] * len(PARENT_TABLES)) for row in range(100)]
+    assert shuffled < 1.5 * sum(len(row[1]) for row in content)

@@ -119,16 +119,21 @@ def attach_ids(records: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFr
 def attach_ids_by_row(records: DataFrame, parents: Mapping[Table, DataFrame]) -> DataFrame:
     """``attach_ids`` for stored records with a ``source_row``, without shuffling whole records once per parent.
 
-    Only a row's number and one name go to each large parent, and the ids meet the rest of the record by that number.
+    Only a row's number and names go to the parents, and the ids meet the rest of the record by that number.
     Records whose numbers repeat cannot be put together that way, and are joined whole.
     """
     if not records.groupBy("source_row").count().where("count > 1").isEmpty():
         return attach_ids(records, parents)
-    resolved = attach_ids(records, {parent: rows for parent, rows in parents.items() if parent not in _GROWING})
-    for parent in _GROWING:
+    short_lists = {parent: rows for parent, rows in parents.items() if parent not in _GROWING}
+    lookups = [
         # Patients are nearly as many as the records, and their compressed size would invite a broadcast.
-        rows = parents[parent].hint("merge") if parent is PATIENT else parents[parent]
-        ids = attach_ids(records, {parent: rows}).select("source_row", parent.key)
+        {PATIENT: parents[PATIENT].hint("merge")},
+        {DOCTOR: parents[DOCTOR]},
+        {**short_lists, HOSPITAL: parents[HOSPITAL]},
+    ]
+    resolved = records
+    for lookup in lookups:
+        ids = attach_ids(records, lookup).select("source_row", *(parent.key for parent in lookup))
         resolved = resolved.join(ids, "source_row")
     return resolved
 
