@@ -129,7 +129,9 @@ def attach_ids_by_row(records: DataFrame, parents: Mapping[Table, DataFrame]) ->
         # Patients are nearly as many as the records, and their compressed size would invite a broadcast.
         {PATIENT: parents[PATIENT].hint("merge")},
         {DOCTOR: parents[DOCTOR]},
-        {**short_lists, HOSPITAL: parents[HOSPITAL]},
+        {HOSPITAL: parents[HOSPITAL]},
+        # These stay apart: a shuffle by a short list leaves the rows in too few tasks to split a later join's hot key.
+        short_lists,
     ]
     resolved = records
     for lookup in lookups:
